@@ -89,4 +89,4 @@ class TripData:
         if not all(map(self.tables.has, names)):
             return False
         version = self.version()
-        return all(self.tables.is_marked(name, version) for name in names)
+        return all(version in self.tables.marks(name) for name in names)

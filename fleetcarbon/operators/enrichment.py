@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcarbon.fleets import VEHICLE_TYPES
+from fleetcarbon.fleets import VEHICLE_TYPES, Fleet
 from fleetcarbon.functions.clock import seconds_between
 from fleetcarbon.functions.emissions import co2_kg, speed_mph
 from fleetcarbon.functions.periods import hour_of, month_of, weekday_of, zero_based_week_of
@@ -58,3 +58,8 @@ def add_features(trips: DataFrame, factor: Column, week_of: WeekNumbering = zero
 def enrich(trips: DataFrame, factors: Factors, week_of: WeekNumbering = zero_based_week_of) -> DataFrame:
     """Append the feature columns to trips of any fleets, each by the factor of its `vehicle_type`."""
     return add_features(trips, factor_of_fleet(factors), week_of)
+
+
+def enrich_fleet(trips: DataFrame, fleet: Fleet, factors: Factors) -> DataFrame:
+    """Append the feature columns to one fleet's own table, which has no `vehicle_type`."""
+    return add_features(trips, F.lit(factors.get(fleet.vehicle_type)))

@@ -9,7 +9,7 @@ from fleetcarbon.catalog import query
 from fleetcarbon.fleets import VEHICLE_TYPES
 from fleetcarbon.functions.csv_fields import csv_values, value_named, whole_number
 from fleetcarbon.operators.frames import stack
-from fleetcarbon.session import concurrently, materialize
+from fleetcarbon.session import materialize
 from fleetcarbon.sources.deliveries import FACTOR_COLUMNS
 from fleetcarbon.sources.warehouse import Warehouse
 
@@ -74,7 +74,7 @@ def vet_editions(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         QUARANTINE: judged.where(~is_good).select("file_name", "line_no", "line_text", "status"),
         GAPS: missing_fleets(lines, judged),
     }
-    concurrently(warehouse.spark, lambda name: warehouse.write(name, tables[name]), tables)
+    warehouse.write_all(tables)
     if gaps := warehouse.read(GAPS).count():
         log.warning("%d times a factor file has no good line for a fleet; see %s", gaps, warehouse.path(GAPS))
     return judged

@@ -14,7 +14,16 @@ from fleetcarbon.functions.aggregates import total_co2, trip_count
 from fleetcarbon.functions.clock import seconds_between
 from fleetcarbon.functions.emissions import speed_mph
 from fleetcarbon.functions.periods import hour_of, month_of
-from fleetcarbon.operators.ranking import interpolated_percentile, running_totals
+from fleetcarbon.operators.columns import ROUTE
+from fleetcarbon.operators.ranking import interpolated_percentile, running_totals, top_rows
+
+
+def heaviest_trips(trips: DataFrame, limit: int = 10) -> DataFrame:
+    """The trips with the most CO2 in each fleet and month. Ties go by earliest times, then lowest zones."""
+    tie_breakers = ["pickup", "dropoff", *ROUTE]
+    order = [F.desc("trip_co2_kgs"), *map(F.asc_nulls_last, tie_breakers)]
+    top = top_rows(trips.withColumnRenamed("month_of_year", "month"), ["vehicle_type", "month"], order, limit)
+    return top.select("vehicle_type", "month", "place", *tie_breakers, "trip_distance", "trip_co2_kgs")
 
 
 def mile_bands(trips: DataFrame) -> DataFrame:
@@ -91,6 +100,12 @@ def distance_drift(trips: DataFrame) -> DataFrame:
     )
 
 
+@query
+def top_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten trips with the most CO2 for each fleet and month."""
+    return heaviest_trips(TripData(spark, data_dir).enriched())
+
+
 @query
 def distance_band_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trips and CO2 are spread over trip length, in one-mile bands."""

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
 from fleetcarbon.fleets import FLEETS
-from fleetcarbon.functions.aggregates import mean_co2, total_co2, trip_count
+from fleetcarbon.functions.aggregates import mean_co2, sum_if, total_co2, trip_count
+from fleetcarbon.functions.emissions import GRAMS_PER_KG
 from fleetcarbon.functions.periods import iso_week_of, label_month, year_of
-from fleetcarbon.operators.cleaning import DECADE_RULES, CleaningRules
+from fleetcarbon.operators.cleaning import DECADE_RULES, CleaningRules, first_arrivals
+from fleetcarbon.operators.enrichment import enrich
 from fleetcarbon.sources.warehouse import Warehouse
 
 SERIES = "monthly_series"
@@ -70,6 +72,29 @@ def totals_by_iso_week(trips: DataFrame) -> DataFrame:
     )
 
 
+def per_passenger(trips: DataFrame) -> DataFrame:
+    """Monthly CO2 per passenger and per passenger-mile, as ratios of sums, and the share of lone riders."""
+    riders, kg = F.col("passenger_count"), F.sum("trip_co2_kgs")
+    passenger_miles = F.sum(riders * F.col("trip_distance"))
+    return trips.groupBy("vehicle_type", F.col("month_of_year").alias("month")).agg(
+        F.try_sum(riders).try_cast("bigint").alias("passengers"),
+        passenger_miles.alias("passenger_miles"),
+        (kg / F.sum(riders.cast("double"))).alias("kg_per_passenger"),
+        (GRAMS_PER_KG * kg / passenger_miles).alias("grams_per_passenger_mile"),
+        F.try_divide(sum_if(riders == 1, "trip_co2_kgs"), kg).alias("solo_co2_share"),
+    )
+
+
+def totals_as_known(arrivals: DataFrame) -> DataFrame:
+    """How much of each pickup month's CO2 was known after each file, from trips with their first `file_month`."""
+    added = arrivals.groupBy("vehicle_type", F.col("month_of_year").alias("month"), "file_month").agg(
+        trip_count(), F.sum("trip_co2_kgs").alias("added_kg")
+    )
+    month = Window.partitionBy("vehicle_type", "month")
+    known = added.withColumn("known_kg", F.sum("added_kg").over(month.orderBy("file_month")))
+    return known.withColumn("known_share", F.try_divide("known_kg", F.max("known_kg").over(month)))
+
+
 @query
 def monthly_co2_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each fleet's labelled monthly CO2 totals for the year, written out in calendar order."""
@@ -106,3 +131,16 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def iso_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten years of CO2 by true calendar week, so that late December is not mixed with the January before."""
     return totals_by_iso_week(TripData(spark, data_dir, DECADE_RULES).enriched())
+
+
+@query
+def co2_per_passenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 per passenger and per passenger-mile by month, and the share caused by people riding alone."""
+    return per_passenger(TripData(spark, data_dir).enriched())
+
+
+@query
+def late_trip_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's CO2 grows as later files bring late trips, to judge when a month is final."""
+    data = TripData(spark, data_dir)
+    return totals_as_known(enrich(first_arrivals(data.raw()), data.factors))

@@ -36,8 +36,7 @@ def months_of(years: Iterable[int]) -> list[date]:
 
 def month_of_file() -> Column:
     """The month in the name of the file that a row is being read from."""
-    month = F.regexp_extract("_metadata.file_path", f".*{_MONTH_IN_NAME}", 1)
-    return F.concat(month, F.lit("-01")).cast("date")
+    return F.substring(F.substring_index("_metadata.file_path", "_tripdata_", -1), 1, len("YYYY-MM")).cast("date")
 
 
 class Landing:

@@ -15,22 +15,23 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The one full spelling of a path."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names of a folder's entries; none if there is no such folder."""
-        if not self.exists(folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
+    def names_in(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted names of a folder's entries that match a glob; none if there is no such folder."""
+        return sorted(entry.getPath().getName() for entry in self._matches(f"{folder}/{pattern}"))
 
     def size_of(self, pattern: str) -> int:
         """The bytes in and below everything that a path or glob matches."""
-        matches = self._hadoop.globStatus(self._path(pattern)) or []
-        return sum(self._hadoop.getContentSummary(match.getPath()).getLength() for match in matches)
+        return sum(self._hadoop.getContentSummary(match.getPath()).getLength() for match in self._matches(pattern))
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -43,7 +44,7 @@ class FileSystem:
         """Create a file that appears whole or not at all. An existing file is left as it is."""
         if self.exists(path):
             return
-        draft = f"{path}.{uuid.uuid4().hex}"
+        draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
         stream = self._hadoop.create(self._path(draft))
         try:
             stream.write(bytearray(text.encode()))
@@ -55,6 +56,9 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._hadoop.globStatus(self._path(pattern)) or []
+
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], settings: object = None) -> str:
     """A digest of the names, sizes and times of all data files under `paths`, and of a job's settings.

@@ -1,23 +1,24 @@
 """A folder of named Parquet tables, through which the stages hand their results to each other."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetcarbon.operators.frames import stack
-from fleetcarbon.session import scratch_path
+from fleetcarbon.session import concurrently, scratch_path
 from fleetcarbon.sources.files import FileSystem
 
-SCHEMA_FILE = "_schema.json"
+DESCRIPTION_FILE = "_table.json"
+MARK_PREFIX = "_mark_"
 
 
 class Warehouse:
     """Tables stored as `root/NAME.parquet`, each a Parquet file or a folder of them.
 
-    A table written here gets its schema as a last file. That marks it as complete, and keeps the types
+    A table written here gets a description as its last file. That marks it as complete, and keeps the types
     of partition columns and of empty tables, which Parquet alone forgets.
     """
 
@@ -31,10 +32,9 @@ class Warehouse:
         return f"{self.root}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        """Whether a table exists and was written to the end."""
+        """Whether a table was written here to the end, or is a single file."""
         path = self.path(name)
-        markers = (f"{path}/{SCHEMA_FILE}", f"{path}/_SUCCESS")
-        return self.files.is_file(path) or any(self.files.exists(marker) for marker in markers)
+        return self.files.is_file(path) or self.files.exists(f"{path}/{DESCRIPTION_FILE}")
 
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming them, if tables are missing or half written."""
@@ -42,26 +42,41 @@ class Warehouse:
         if missing:
             raise FileNotFoundError(f"No complete table in {self.root} for: {', '.join(missing)}")
 
-    def is_partitioned_by(self, name: str, column: str) -> bool:
-        """Whether all of a table's data lies in folders named after the values of `column`."""
-        return all(entry.startswith(("_", ".", f"{column}=")) for entry in self.files.names_in(self.path(name)))
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns that a table was written by; none if it is not partitioned or was not written here."""
+        return self._description(name).get("partition_by", [])
 
-    def read(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if not self.files.exists(f"{path}/{SCHEMA_FILE}"):
-            return self.spark.read.parquet(path)
-        schema = StructType.fromJson(json.loads(self.files.read_text(f"{path}/{SCHEMA_FILE}")))
-        rows = self.spark.read.schema(schema).parquet(path)
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+    def partition_values(self, name: str, column: str) -> list[str]:
+        """The values, as text, for which a table has a partition folder."""
+        return self._suffixes(name, f"{column}=")
 
-    def declare(self, name: str, schema: StructType) -> None:
-        """Record the schema of a table that has none yet."""
-        self.files.create_text(f"{self.path(name)}/{SCHEMA_FILE}", schema.json())
+    def read(self, name: str) -> DataFrame:
+        description = self._description(name)
+        if not description:
+            return self.spark.read.parquet(self.path(name))
+        schema = StructType.fromJson(description["schema"])
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        return rows.select(*schema.names) if description["partition_by"] else rows
+
+    def declare(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Describe a table that has no description yet."""
+        description = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
+        self.files.create_text(f"{self.path(name)}/{DESCRIPTION_FILE}", json.dumps(description))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a table, replacing an earlier one."""
         self._overwrite(name, rows, partition_by, "static")
 
+    def write_all(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
+        """Store several tables side by side, replacing earlier ones."""
+        concurrently(self.spark, lambda name: self.write(name, tables[name], partition_by), tables)
+
+    def copy_from(self, source: "Warehouse", name: str, partition_by: Sequence[str] = ()) -> None:
+        """Store a working copy of another warehouse's table."""
+        if self.files.qualified(self.root) == source.files.qualified(source.root):
+            raise ValueError(f"A copy of {name} needs a folder other than {source.root}")
+        self.write(name, source.read(name), partition_by)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
         rows.write.mode("append").parquet(self.path(name))
@@ -69,36 +84,40 @@ class Warehouse:
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions for which there are rows, and leave the others. Safe to repeat."""
-        if not self.is_partitioned_by(name, partition_by[0]):
-            raise ValueError(f"{self.path(name)} is not partitioned by {partition_by[0]}")
+        if self.has(name) and self.partition_columns(name) != list(partition_by):
+            raise ValueError(f"{self.path(name)} is not partitioned by {', '.join(partition_by)}")
         self._overwrite(name, rows, partition_by, "dynamic")
 
+    def write_partition(self, name: str, column: str, value: object, rows: DataFrame) -> None:
+        """Replace one partition of a declared table by some rows, which lack the partition column."""
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+
     def empty_partition(self, name: str, column: str, value: object) -> None:
         """Replace one partition by no rows."""
-        nothing = self.read(name).drop(column).limit(0)
-        nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+        self.write_partition(name, column, value, self.read(name).drop(column).limit(0))
 
-    def update(self, name: str, change: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()) -> None:
+    def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table by a function of itself.
 
         The new rows are stored as a draft first, so that one complete copy exists at every moment.
         """
-        self.recover(name, partition_by)
-        self.write(_draft(name), change(self.read(name)), partition_by)
-        self._publish_draft(name, partition_by)
+        self.recover(name)
+        self.write(_draft(name), change(self.read(name)), self.partition_columns(name))
+        self._publish_draft(name)
 
-    def recover(self, name: str, partition_by: Sequence[str] = ()) -> None:
+    def recover(self, name: str) -> None:
         """Finish an update that was stopped while it overwrote the table."""
         draft = _draft(name)
-        if not self.has(name) and self.has(draft) and not self.is_marked(draft, "published"):
-            self._publish_draft(name, partition_by)
+        if not self.has(name) and self.has(draft) and "published" not in self.marks(draft):
+            self._publish_draft(name)
 
     def mark(self, name: str, tag: str) -> None:
         """Attach a tag to a table. It lasts until the whole table is next replaced."""
-        self.files.create_text(f"{self.path(name)}/_mark_{tag}")
+        self.files.create_text(f"{self.path(name)}/{MARK_PREFIX}{tag}")
 
-    def is_marked(self, name: str, tag: str) -> bool:
-        return self.files.exists(f"{self.path(name)}/_mark_{tag}")
+    def marks(self, name: str, prefix: str = "") -> list[str]:
+        """A table's tags that start with a prefix, sorted and without that prefix."""
+        return self._suffixes(name, MARK_PREFIX + prefix)
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """`table_name` and `row_count` of stored tables. Parquet answers this from its footers."""
@@ -107,13 +126,21 @@ class Warehouse:
             for name in names
         )
 
+    def _description(self, name: str) -> dict:
+        path = f"{self.path(name)}/{DESCRIPTION_FILE}"
+        return json.loads(self.files.read_text(path)) if self.files.exists(path) else {}
+
+    def _suffixes(self, name: str, prefix: str) -> list[str]:
+        entries = self.files.names_in(self.path(name), f"{prefix}*")
+        return [entry.removeprefix(prefix) for entry in entries]
+
     def _overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
         writer.partitionBy(*partition_by).parquet(self.path(name))
-        self.declare(name, rows.schema)
+        self.declare(name, rows.schema, partition_by)
 
-    def _publish_draft(self, name: str, partition_by: Sequence[str]) -> None:
-        self.write(name, self.read(_draft(name)), partition_by)
+    def _publish_draft(self, name: str) -> None:
+        self.write(name, self.read(_draft(name)), self.partition_columns(_draft(name)))
         self.mark(_draft(name), "published")
 
 
