@@ -65,12 +65,12 @@ def tag_fleet(trips: DataFrame, fleet: Fleet) -> DataFrame:
     return trips.withColumn("vehicle_type", F.lit(fleet.vehicle_type))
 
 
-def common_names(trips: DataFrame) -> DataFrame:
-    """Rename the four required columns to the names that all fleets share."""
-    renames = zip(astuple(TripColumns.of(trips)), astuple(TripColumns()))
-    return as_wall_clock(trips).withColumnsRenamed({old: new for old, new in renames if old != new})
+def unify(tables: Mapping[Fleet, DataFrame]) -> DataFrame:
+    """The fleets' tables as one: `vehicle_type`, then all columns, the four required ones under common names."""
+    return stack(_with_common_names(as_wall_clock(trips), fleet) for fleet, trips in tables.items())
 
 
-def unify(tables: Mapping[Fleet, DataFrame]) -> DataFrame:
-    """The fleets' tables as one, with common names and a `vehicle_type`. No row or value changes."""
-    return stack(tag_fleet(common_names(trips), fleet) for fleet, trips in tables.items())
+def _with_common_names(trips: DataFrame, fleet: Fleet) -> DataFrame:
+    renames = dict(zip(astuple(TripColumns.of(trips)), astuple(TripColumns())))
+    columns = [f"`{name}` AS `{renames.get(name, name)}`" for name in trips.columns if name != "vehicle_type"]
+    return trips.selectExpr(f"'{fleet.vehicle_type}' AS vehicle_type", *columns)
