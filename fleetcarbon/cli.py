@@ -9,12 +9,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcarbon.catalog import named_queries
-from fleetcarbon.dataset import TripData, read_stage
+from fleetcarbon.dataset import LOOKUP, TripData, read_stage
 from fleetcarbon.fleets import FLEETS
 from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules
 from fleetcarbon.plans import analysis, clean, end_to_end, factors, load, merge, reissues, transform
 from fleetcarbon.quality.checks import ACCEPTED_WEEKS, DataTestError
-from fleetcarbon.session import build_session, partitions_for, temporary_settings
+from fleetcarbon.session import SHUFFLE_PARTITIONS, build_session, partitions_for, temporary_settings
 from fleetcarbon.sources.deliveries import Landing
 from fleetcarbon.sources.warehouse import Warehouse
 from fleetcarbon.streaming import jobs
@@ -23,8 +23,6 @@ from fleetcarbon.streaming.feed import Feed
 
 log = logging.getLogger(__name__)
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Invocation:
@@ -71,7 +69,9 @@ def _load(call: Invocation) -> DataFrame:
 
 
 def _append(call: Invocation) -> DataFrame:
-    """Add the delivered files that the raw tables don't hold yet."""
+    """Add the delivered files that the raw tables don't hold yet, and the lookup if there is none."""
+    if not call.warehouse.has(LOOKUP):
+        call.warehouse.write(LOOKUP, call.landing.read_factors())
     load.load_new_files(call.landing, call.warehouse)
     return load.loaded_files(call.warehouse)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcarbon.operators.frames import join_nulls_equal
-from fleetcarbon.session import checkpoint, materialize
+from fleetcarbon.session import SHUFFLE_PARTITIONS, checkpoint, materialize
 
 MAX_WINDOW_ROWS = 200_000
 SIZING_BUCKETS = 16_384
@@ -93,7 +93,8 @@ def _sliced_totals(rows: DataFrame, by: Sequence[str], order: Column, measures:
         )
         .where(F.col("_slices") > 1)
     )
-    local = _window_totals(sliced, piece, order, measures)
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    local = _window_totals(sliced.repartitionById(partitions, "_slice"), piece, order, measures)
     corrected = {}
     for name in measures:
         corrected[f"{name}_through"] = F.col(f"{name}_through") + F.coalesce(f"_{name}_before", F.lit(0))

@@ -1,4 +1,6 @@
-SELECT *, high_kg >= max(low_kg) OVER rivals AS maybe_heaviest, low_kg <= min(high_kg) OVER rivals AS maybe_lightest
+SELECT *,
+       round(high_kg, 9) >= max(round(low_kg, 9)) OVER rivals AS maybe_heaviest,
+       round(low_kg, 9) <= min(round(high_kg, 9)) OVER rivals AS maybe_lightest
 FROM (
     SELECT vehicle_type, grain, period, n, avg_co2,
            avg_co2 - 1.96 * deviation / sqrt(n) AS low_kg,

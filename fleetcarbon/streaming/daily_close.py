@@ -25,6 +25,7 @@ CLOSED_DAYS = "closed_days"
 OPEN_DAYS = "open_days"
 ADJUSTMENTS = "late_adjustments"
 DAY_LAYOUT = "vehicle_type string, pickup_date date, trips bigint, kg double, batch bigint"
+YEAR_END = "year_end"
 YEAR_END_BATCH = -1
 
 
@@ -55,10 +56,10 @@ class DailyClose:
         return feed.start(trips.writeStream.outputMode("update").foreachBatch(self._book), self.warehouse, CLOSED_DAYS)
 
     def close_year(self) -> None:
-        """Close the days that are still open because no file for their month, or a later one, had trips."""
+        """End the bookkeeping: close the days for whose month, or a later one, no file had trips."""
+        self.warehouse.mark(CLOSED_DAYS, YEAR_END)
         still_open = F.col("pickup_date") > F.last_day(_of_fleet(self._closed_through()))
         self._store(CLOSED_DAYS, _add_up(self.warehouse.read(OPEN_DAYS).where(still_open)), YEAR_END_BATCH)
-        self._record(dict.fromkeys(VEHICLE_TYPES, date.max), YEAR_END_BATCH)
 
     def statement(self) -> DataFrame:
         """Per fleet and day: the trips and CO2 that were closed, and those that were booked late."""
@@ -69,6 +70,8 @@ class DailyClose:
 
     def _book(self, seen: DataFrame, batch: int) -> None:
         """Book the trips that a batch saw, some of which are copies of trips in earlier files."""
+        if YEAR_END in self.warehouse.marks(CLOSED_DAYS):
+            raise ValueError("A file arrived after the year was closed")
         seen.persist()
         try:
             before = self._closed_through(before_batch=batch)

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType
 from fleetcarbon.fleets import FLEETS
 from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, clean
 from fleetcarbon.operators.columns import unify
-from fleetcarbon.session import partitions_for, temporary_settings
+from fleetcarbon.session import SHUFFLE_PARTITIONS, partitions_for, temporary_settings
 from fleetcarbon.sources.deliveries import Landing, month_of_file
 from fleetcarbon.sources.warehouse import Warehouse
 
@@ -76,7 +76,7 @@ class Feed:
     def start(self, writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
         """Start a job, or resume it from the progress that it keeps beside its tables."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        settings = {SHUFFLE_PARTITIONS: str(self.state_partitions)}
         if warehouse.spark.conf.get(STATE_PROVIDER, None) is None:
             settings |= ROCKSDB_STATE
         with temporary_settings(warehouse.spark, settings):
