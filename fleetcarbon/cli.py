@@ -52,7 +52,7 @@ class Invocation:
         """A partition count that fits the raw trips, unless the user chose one. Spark merges small partitions."""
         if self.spark.conf.get(SHUFFLE_PARTITIONS, None):
             return {}
-        size = self.warehouse.files.size_of(self.warehouse.path("*_{trips,archive}"))
+        size = sum(map(self.data.raw_bytes, FLEETS))
         if self.args.landing:
             size = max(size, sum(self.landing.files.size_of(self.landing.pattern(fleet)) for fleet in FLEETS))
         return {SHUFFLE_PARTITIONS: str(partitions_for(self.spark, size))}
@@ -164,6 +164,12 @@ def _query(call: Invocation) -> DataFrame:
     return function(call.spark, call.args.warehouse, **options)
 
 
+def _sql(call: Invocation) -> DataFrame:
+    """Run a Spark SQL statement over the tables of the warehouse."""
+    call.warehouse.create_views()
+    return call.spark.sql(call.args.statement)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetcarbon", description="Carbon accounting for cab fleets.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -208,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(_query)
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     options.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="such as out_dir=FOLDER")
+    command(_sql).add_argument("statement")
     commands.add_parser("list", help="List the named queries.")
     return parser
 

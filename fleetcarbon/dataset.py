@@ -10,7 +10,7 @@ from fleetcarbon.operators.cleaning import REPORTING_YEAR, STANDARD_RULES, Clean
 from fleetcarbon.operators.columns import unify
 from fleetcarbon.operators.enrichment import FEATURE_COLUMNS, Factors, enrich, factor_of_fleet, fleet_factors
 from fleetcarbon.operators.frames import stack
-from fleetcarbon.session import concurrently
+from fleetcarbon.session import concurrently, side_by_side
 from fleetcarbon.sources.files import fingerprint
 from fleetcarbon.sources.warehouse import Warehouse
 
@@ -33,6 +33,8 @@ class TripData:
     If the end-to-end job has stored enriched trips in the same folder, from these very files and under
     these rules, they are read instead of cleaning again. A report then scans a few columns and never
     shuffles whole rows.
+
+    Files are listed on first use. Make a new object to see tables that have changed since.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = STANDARD_RULES):
@@ -51,14 +53,19 @@ class TripData:
     def zones(self) -> DataFrame:
         return self.tables.read(ZONES)
 
+    @cached_property
     def raw_tables(self) -> dict[Fleet, DataFrame]:
         """Each fleet's raw rows under its own column names."""
         rows = concurrently(self.spark, lambda fleet: stack(map(self.tables.read, self._sources(fleet))), FLEETS)
         return dict(zip(FLEETS, rows))
 
+    def raw_bytes(self, fleet: Fleet) -> int:
+        """The stored size of a fleet's raw rows."""
+        return sum(self.tables.size(name) for name in self._sources(fleet))
+
     def raw(self) -> DataFrame:
         """All raw rows, with common column names and a `vehicle_type`."""
-        return unify(self.raw_tables())
+        return unify(self.raw_tables)
 
     def clean(self) -> DataFrame:
         """The distinct plausible trips."""
@@ -70,7 +77,7 @@ class TripData:
         """The clean trips with their CO2, speed and calendar columns."""
         if self._is_stored:
             return read_stage(self.tables, "transformed")
-        return enrich(self.clean(), self.factors)
+        return enrich(*side_by_side(self.spark, self.clean, lambda: self.factors))
 
     def version(self) -> str:
         """A digest that changes whenever the raw tables, the lookup or the rules do."""
@@ -89,4 +96,4 @@ class TripData:
         if not all(map(self.tables.has, names)):
             return False
         version = self.version()
-        return all(version in self.tables.marks(name) for name in names)
+        return all(self.tables.is_marked(name, version) for name in names)

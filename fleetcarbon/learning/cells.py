@@ -7,7 +7,7 @@ complete inputs, and can be read by a person.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetcarbon.operators.frames import join_nulls_equal
@@ -30,8 +30,8 @@ class Grouping:
     target: str
 
     @property
-    def keys(self) -> str:
-        return f"CAST({self.first} AS BIGINT), CAST({self.second} AS BIGINT)"
+    def keys(self) -> list[str]:
+        return [f"CAST({key} AS BIGINT)" for key in (self.first, self.second)]
 
     @property
     def mean(self) -> str:
@@ -54,9 +54,9 @@ class CellModel:
 
     def fit(self, rows: DataFrame) -> None:
         """Replace the stored model. A null key is a cell like any other; a null target is left out."""
-        entries = ", ".join(f"'{each.name}', {each.keys}, CAST({each.target} AS DOUBLE)" for each in self.groupings)
+        entries = [f"'{each.name}', {', '.join(each.keys)}, CAST({each.target} AS DOUBLE)" for each in self.groupings]
         cells = (
-            rows.selectExpr(f"stack({len(self.groupings)}, {entries}) AS (grouping, first, second, target)")
+            rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (grouping, first, second, target)")
             .where(F.col("target").isNotNull())
             .groupBy("grouping", "first", "second")
             .agg(F.count("*").alias("n"), F.avg("target").alias("mean"), F.var_pop("target").alias("variance"))
@@ -69,24 +69,12 @@ class CellModel:
         The cells are not hinted for broadcast, so Spark does that only while their stored size allows it.
         """
         cells = self.warehouse.read(self.name)
-        overall = {row.grouping: row for row in _summarize(cells).collect()}
+        summaries = {row.grouping: row for row in _summarize(cells).collect()}
         for each in self.groupings:
-            if each.name not in overall:
+            if each.name in summaries:
+                rows = _with_estimates(rows, each, cells.where(F.col("grouping") == each.name), summaries[each.name])
+            else:
                 rows = rows.withColumns(dict.fromkeys([each.mean, each.variance], F.lit(None).cast("double")))
-                continue
-            _, mean, variance, within = overall[each.name]
-            within = max(variance if within is None else within, MIN_VARIANCE)
-            prior_trips = within / max(variance - within, MIN_VARIANCE)
-            spread = f"(n * variance + {VARIANCE_PRIOR_TRIPS * within!r}D) / (n - 1 + {VARIANCE_PRIOR_TRIPS})"
-            estimates = cells.where(F.col("grouping") == each.name).selectExpr(
-                "first AS _first",
-                "second AS _second",
-                f"(n * mean + {prior_trips * mean!r}D) / (n + {prior_trips!r}D) AS {each.mean}",
-                f"greatest({spread}, {MIN_VARIANCE}D) * (1 + 1 / (n + {prior_trips!r}D)) AS {each.variance}",
-            )
-            keyed = rows.selectExpr("*", f"CAST({each.first} AS BIGINT) _first", f"CAST({each.second} AS BIGINT) _second")
-            rows = join_nulls_equal(keyed, estimates, ["_first", "_second"], "left").drop("_first", "_second")
-            rows = rows.fillna({each.mean: mean, each.variance: within * (1 + 1 / prior_trips)})
         return rows
 
     def consensus(self) -> Column:
@@ -102,7 +90,25 @@ class CellModel:
 def _summarize(cells: DataFrame) -> DataFrame:
     """One row per grouping: the target's overall mean and variance, and its pooled variance within cells."""
     return cells.groupBy("grouping").agg(
-        F.expr("sum(n * mean) / sum(n)"),
-        F.expr("sum(n * (variance + mean * mean)) / sum(n) - pow(sum(n * mean) / sum(n), 2)"),
-        F.expr("try_divide(sum(n * variance), sum(n - 1))"),
+        F.expr("sum(n * mean) / sum(n) AS overall_mean"),
+        F.expr("sum(n * (variance + mean * mean)) / sum(n) - pow(sum(n * mean) / sum(n), 2) AS overall_variance"),
+        F.expr("try_divide(sum(n * variance), sum(n - 1)) AS within"),
     )
+
+
+def _with_estimates(rows: DataFrame, grouping: Grouping, cells: DataFrame, summary: Row) -> DataFrame:
+    within = max(summary.overall_variance if summary.within is None else summary.within, MIN_VARIANCE)
+    between = max(summary.overall_variance - within, MIN_VARIANCE)
+    # The overall mean counts for as much as this many trips of the cell's own.
+    prior_trips = within / between
+    spread = f"(n * variance + {VARIANCE_PRIOR_TRIPS * within!r}D) / (n - 1 + {VARIANCE_PRIOR_TRIPS})"
+    estimates = cells.selectExpr(
+        "first AS _first",
+        "second AS _second",
+        f"(n * mean + {prior_trips * summary.overall_mean!r}D) / (n + {prior_trips!r}D) AS {grouping.mean}",
+        f"greatest({spread}, {MIN_VARIANCE}D) * (1 + 1 / (n + {prior_trips!r}D)) AS {grouping.variance}",
+    )
+    cell = ["_first", "_second"]
+    keyed = rows.withColumns(dict(zip(cell, map(F.expr, grouping.keys))))
+    unseen = {grouping.mean: summary.overall_mean, grouping.variance: within + between}
+    return join_nulls_equal(keyed, estimates, cell, "left").drop(*cell).fillna(unseen)

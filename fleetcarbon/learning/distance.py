@@ -39,7 +39,8 @@ def estimate(warehouse: Warehouse, rows: DataFrame, max_miles: float = STANDARD_
     model = CellModel(warehouse, MODEL, GROUPINGS)
     miles = F.exp(model.consensus())
     expected = model.expect(rows.withColumn("seconds", seconds_between()))
-    return expected.select(*rows.columns, F.when(miles > max_miles, max_miles).otherwise(miles).alias("predicted_miles"))
+    capped = F.when(miles > max_miles, max_miles).otherwise(miles)
+    return expected.select(*rows.columns, capped.alias("predicted_miles"))
 
 
 def train_and_fill(warehouse: Warehouse, all_rides: DataFrame, held_out: date = HELD_OUT_FROM) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcarbon.catalog import query
@@ -23,7 +23,8 @@ def fit(history: DataFrame, recent_days: int = 21, horizon_days: int = 31) -> Da
 
     `baseline_kg` is the weekday's mean. `recent_level` is the share by which the last days lay above the
     baseline. `persistence`, from 0 to 1, is how much of such a level has carried over into the following
-    `horizon_days` in the past, by least squares.
+    `horizon_days` in the past, by least squares. A level outside the range that this was learned from is
+    taken back into it, so one freak month cannot run away with the forecast.
     """
     fleet = Window.partitionBy("vehicle_type")
     in_time = fleet.orderBy("pickup_date")
@@ -32,23 +33,29 @@ def fit(history: DataFrame, recent_days: int = 21, horizon_days: int = 31) -> Da
     days = (
         history.withColumn("weekday", F.dayofweek("pickup_date"))
         .withColumn("baseline_kg", F.avg(kg).over(Window.partitionBy("vehicle_type", "weekday")))
-        .withColumn("level", F.try_divide(kg - F.col("baseline_kg"), F.avg(kg).over(fleet)))
+        .withColumn("level", F.try_divide(kg, F.col("baseline_kg")) - 1)
         .withColumns({"recent": F.avg("level").over(behind), "coming": F.avg("level").over(ahead)})
         .withColumn("is_whole", F.count("*").over(behind) + F.count("*").over(ahead) == recent_days + horizon_days)
     )
     known = F.when(F.col("is_whole"), F.col("recent"))
     slope = F.try_divide(F.sum(known * F.col("coming")).over(fleet), F.sum(known * known).over(fleet))
+    latest = F.max_by("recent", "pickup_date").over(fleet)
+    level = _clamp(latest, F.min(known).over(fleet), F.max(known).over(fleet))
     fitted = days.select(
         "vehicle_type",
         "weekday",
         "baseline_kg",
-        F.coalesce(F.max_by("recent", "pickup_date").over(fleet), F.lit(0.0)).alias("recent_level"),
-        F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0)).alias("persistence"),
+        F.coalesce(level, F.lit(0.0)).alias("recent_level"),
+        _clamp(slope, F.lit(0.0), F.lit(1.0)).alias("persistence"),
         F.sum("n").over(fleet).alias("trips"),
     )
     return fitted.where(F.col("trips") > 0).distinct()
 
 
+def _clamp(value: Column, lowest: Column, highest: Column) -> Column:
+    return F.least(F.greatest(value, lowest), highest)
+
+
 def predict(model: DataFrame, days: DataFrame) -> DataFrame:
     """Append `baseline_kg` and `forecast_kg` to the days of those fleets that the model knows."""
     forecast = F.col("baseline_kg") * F.greatest(1 + F.col("persistence") * F.col("recent_level"), F.lit(0.0))

@@ -50,9 +50,8 @@ def cluster_profiles(zones: DataFrame, clusters: int = 4, max_passes: int = 500)
         centres = moved
     else:
         raise RuntimeError(f"The zone clusters did not settle in {max_passes} passes")
-    return zones.withColumn("nearest", _nearest(centres)).selectExpr(
-        "pulocationid", "n", "total_co2_kg", "nearest.cluster + 1L AS cluster_no", "sqrt(nearest.squares) AS centre_distance"
-    )
+    placement = ["nearest.cluster + 1L AS cluster_no", "sqrt(nearest.squares) AS centre_distance"]
+    return zones.withColumn("nearest", _nearest(centres)).selectExpr("pulocationid", "n", "total_co2_kg", *placement)
 
 
 def _nearest(centres: Centres) -> Column:

@@ -1,6 +1,6 @@
 """Finding the trip columns under each fleet's names, and bringing the fleets into one table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,12 +35,16 @@ class TripColumns:
 
     @classmethod
     def of(cls, trips: DataFrame) -> "TripColumns":
-        """Find the columns, ignoring case. Raises ValueError if one is missing."""
-        spelling = {name.lower(): name for name in reversed(trips.columns)}
+        return cls.among(trips.columns, "The trip table")
+
+    @classmethod
+    def among(cls, columns: Sequence[str], source: str) -> "TripColumns":
+        """Find the columns, ignoring case. Raises ValueError, naming the source, if one is missing."""
+        spelling = {name.lower(): name for name in reversed(columns)}
         found = {role: [spelling[name] for name in names if name in spelling] for role, names in ACCEPTED_NAMES.items()}
         missing = [" or ".join(ACCEPTED_NAMES[role]) for role, names in found.items() if not names]
         if missing:
-            raise ValueError(f"Required trip columns are missing: {'; '.join(missing)}. Found: {trips.columns}")
+            raise ValueError(f"{source} has required columns missing: {'; '.join(missing)}. It has: {list(columns)}")
         return cls(**{role: names[0] for role, names in found.items()})
 
 

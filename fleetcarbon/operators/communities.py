@@ -46,9 +46,10 @@ def _move_nodes(links: DataFrame, chance: float, min_gain: float, level: int) ->
             return state.select("node", "community") if sweep else None
         # If all moved at once, neighbours would swap places for ever. First the weaker goes to the
         # stronger; after that a pseudo-random two thirds of the nodes get their turn.
-        has_turn = "(best.size, best.community) > (strength, node)" if sweep == 0 else (
-            f"pmod(xxhash64(node, {level}, {sweep}), 3) > 0"
-        )
+        if sweep == 0:
+            has_turn = "(best.size, best.community) > (strength, node)"
+        else:
+            has_turn = f"pmod(xxhash64(node, {level}, {sweep}), 3) > 0"
         state = offers.selectExpr("node", "strength", f"IF({has_turn}, best.community, community) AS community")
     return state.select("node", "community")
 

@@ -12,6 +12,7 @@ from fleetcarbon.operators.columns import unify
 from fleetcarbon.plans.transform import store_transformed_from_raw
 from fleetcarbon.reports.monthly import store_series, totals_by_month
 from fleetcarbon.reports.periods import report, report_lines
+from fleetcarbon.session import side_by_side
 from fleetcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,8 +46,10 @@ def store_report(warehouse: Warehouse, trips: DataFrame) -> list[str]:
 def analyse(warehouse: Warehouse) -> list[str]:
     """Replace the report and the monthly series, and return the report's lines."""
     trips = transformed_trips(warehouse)
-    store_series(warehouse, totals_by_month(trips))
-    return store_report(warehouse, trips)
+    lines, _ = side_by_side(
+        warehouse.spark, lambda: store_report(warehouse, trips), lambda: store_series(warehouse, totals_by_month(trips))
+    )
+    return lines
 
 
 def report_from_raw(data: TripData, warehouse: Warehouse) -> DataFrame:

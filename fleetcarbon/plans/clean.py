@@ -1,30 +1,35 @@
 """The clean stage: store each fleet's distinct plausible trips, and account for the rows that were dropped."""
 
 import logging
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData, read_stage
-from fleetcarbon.operators.cleaning import CleaningRules, clean, plausible
+from fleetcarbon.fleets import Fleet
+from fleetcarbon.operators.cleaning import CleaningRules, clean, drop_repeats, plausible
 from fleetcarbon.operators.columns import ROUTE, TripColumns, as_wall_clock, identity_columns, unify
 from fleetcarbon.operators.frames import fleet_frame, repeat_rows, stack
 from fleetcarbon.quality.checks import DataTestError, cleaning_checks
 from fleetcarbon.session import concurrently, materialize
+from fleetcarbon.sources.deliveries import months_of
 from fleetcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+MAX_BYTES_PER_SHUFFLE = 1024**4
 QUARANTINE = "rejected_trips"
 MAIN_COLUMNS = ["vehicle_type", "pickup", "dropoff", "passenger_count", "trip_distance", *ROUTE, "total_amount"]
 
 
 def cleaning_summary(raw: DataFrame, trips: DataFrame, rules: CleaningRules) -> DataFrame:
     """Per fleet: `rows_before` and `rows_after` cleaning, and how many of the latter still break each rule."""
-    rows = stack([raw.select("vehicle_type", F.lit(False).alias("is_clean")), trips.withColumn("is_clean", F.lit(True))])
+    before = raw.select("vehicle_type", F.lit(False).alias("is_clean"))
     return (
-        stack([rows, fleet_frame(raw.sparkSession)])
+        stack([before, trips.withColumn("is_clean", F.lit(True)), fleet_frame(raw.sparkSession)])
         .groupBy("vehicle_type")
         .agg(
             F.count_if(~F.col("is_clean")).alias("rows_before"),
@@ -34,14 +39,49 @@ def cleaning_summary(raw: DataFrame, trips: DataFrame, rules: CleaningRules) ->
     )
 
 
-def store_clean(data: TripData, warehouse: Warehouse) -> list[Row]:
-    """Replace the `FLEET_clean` tables, which keep the raw column names, and verify them as stored.
+def clean_month_by_month(raw: DataFrame, rules: CleaningRules) -> dict[date, DataFrame]:
+    """The clean trips of each pickup month, as frames with a shuffle each that can be run in turn.
 
-    Nothing is written if any fleet lacks a required column. Returns the rows of `cleaning_summary`.
+    Copies of a trip share its pickup, so the months don't depend on each other. The few rows that came in
+    another month's file are set aside first; each month then reads only them and its own file.
+    """
+    rows, pickup_month = plausible(raw, rules), F.trunc(TripColumns.of(raw).pickup, "month")
+    strays = materialize(rows.where(~pickup_month.eqNullSafe(F.col("file_month"))))
+    return {
+        month: drop_repeats(stack([rows.where(F.col("file_month") == month), strays]).where(pickup_month == month))
+        for month in months_of(rules.years)
+    }
+
+
+def write_cleaned(
+    data: TripData,
+    warehouse: Warehouse,
+    stage: str,
+    finish: Callable[[DataFrame, Fleet], DataFrame] = lambda trips, fleet: trips,
+    max_bytes_per_shuffle: int = MAX_BYTES_PER_SHUFFLE,
+) -> None:
+    """Replace each fleet's table of a stage by its clean trips, after a last row-by-row step `finish`.
+
+    A very large fleet is cleaned month by month, which needs a twelfth of the shuffle space at a time.
+    Nothing is written if any fleet lacks a required column.
     """
-    raw = data.raw_tables()
-    warehouse.write_all({fleet.table("clean"): clean(rows, data.rules) for fleet, rows in raw.items()})
-    summary = sorted(cleaning_summary(unify(raw), read_stage(warehouse, "clean"), data.rules).collect())
+    trips = {fleet: finish(clean(raw, data.rules), fleet) for fleet, raw in data.raw_tables.items()}
+
+    def write(fleet: Fleet) -> None:
+        raw = data.raw_tables[fleet]
+        if data.raw_bytes(fleet) > max_bytes_per_shuffle and "file_month" in raw.columns:
+            months = {month: finish(rows, fleet) for month, rows in clean_month_by_month(raw, data.rules).items()}
+            warehouse.write_in_parts(fleet.table(stage), "pickup_month", months)
+        else:
+            warehouse.write(fleet.table(stage), trips[fleet])
+
+    concurrently(data.spark, write, trips)
+
+
+def store_clean(data: TripData, warehouse: Warehouse) -> list[Row]:
+    """Replace the `FLEET_clean` tables, which keep the raw column names, and return their `cleaning_summary`."""
+    write_cleaned(data, warehouse, "clean")
+    summary = sorted(cleaning_summary(data.raw(), read_stage(warehouse, "clean"), data.rules).collect())
     for row in summary:
         log.info("Cleaned: %s", ", ".join(f"{name} = {value}" for name, value in row.asDict().items()))
     return summary
@@ -68,7 +108,7 @@ def tally_copies(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def store_clean_and_rejected(data: TripData, warehouse: Warehouse) -> None:
     """Replace the clean tables and a quarantine table of every dropped row. Fails unless they add up."""
-    raw = data.raw_tables()
+    raw = data.raw_tables
     tallies = concurrently(data.spark, materialize, [tally_copies(rows, data.rules) for rows in raw.values()])
     tables, dropped = {}, {}
     for (fleet, rows), tally in zip(raw.items(), tallies):
@@ -76,7 +116,7 @@ def store_clean_and_rejected(data: TripData, warehouse: Warehouse) -> None:
         copies = repeat_rows(tally.drop("is_first"), "surplus").withColumn("reasons", F.lit("duplicate"))
         dropped[fleet] = stack([failed_rows(rows, data.rules), copies])
     warehouse.write_all({**tables, QUARANTINE: unify(dropped)})
-    reconcile(unify(raw), read_stage(warehouse, "clean"), warehouse.read(QUARANTINE))
+    reconcile(data.raw(), read_stage(warehouse, "clean"), warehouse.read(QUARANTINE))
 
 
 def reconcile(raw: DataFrame, kept: DataFrame, dropped: DataFrame) -> None:

@@ -59,7 +59,7 @@ def accounts(warehouse: Warehouse) -> DataFrame:
 
 
 def _build(warehouse: Warehouse, tables: Sequence[str], version: str, stage: Callable[[], object]) -> None:
-    if all(warehouse.has(name) and version in warehouse.marks(name) for name in tables):
+    if all(warehouse.has(name) and warehouse.is_marked(name, version) for name in tables):
         log.info("Up to date: %s", ", ".join(tables))
         return
     stage()

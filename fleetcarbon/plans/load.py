@@ -13,7 +13,7 @@ from fleetcarbon.fleets import FLEETS, Fleet, stage_tables
 from fleetcarbon.functions.periods import year_of
 from fleetcarbon.operators.cleaning import STANDARD_RULES
 from fleetcarbon.operators.frames import local_frame, stack
-from fleetcarbon.session import concurrently
+from fleetcarbon.session import concurrently, side_by_side
 from fleetcarbon.sources.deliveries import Landing, months_of
 from fleetcarbon.sources.warehouse import Warehouse
 
@@ -39,21 +39,21 @@ def files_of(landing: Landing, years: range, allow_gaps: bool = False) -> Files:
     return files
 
 
-def load_trips(landing: Landing, warehouse: Warehouse, files: Files) -> None:
-    """Replace the fleets' raw tables by the rows of these files. The tables are partitioned by `file_month`."""
-    tables = {fleet.table("trips"): landing.read_months(fleet, months) for fleet, months in files.items()}
-    warehouse.write_all(tables, partition_by=["file_month"])
-    warehouse.write(LOADED_FILES, _record(warehouse.spark, files, run=1))
-
-
 def load(
     landing: Landing, warehouse: Warehouse, years: range = STANDARD_RULES.years, allow_gaps: bool = False
 ) -> DataFrame:
-    """Replace the three raw tables and return their row counts. Nothing is written if a file is missing."""
-    files = files_of(landing, years, allow_gaps)
-    lookup = landing.read_factors()
-    load_trips(landing, warehouse, files)
-    warehouse.write(LOOKUP, lookup)
+    """Replace the three raw tables and return their row counts. The trip tables are partitioned by `file_month`.
+
+    Nothing is written if a file or a required column is missing.
+    """
+    spark, files = warehouse.spark, files_of(landing, years, allow_gaps)
+    lookup, trips = side_by_side(
+        spark,
+        landing.read_factors,
+        lambda: {fleet.table("trips"): landing.read_months(fleet, months) for fleet, months in files.items()},
+    )
+    side_by_side(spark, lambda: warehouse.write(LOOKUP, lookup), lambda: warehouse.write_all(trips, ["file_month"]))
+    warehouse.write(LOADED_FILES, _record(spark, files, run=1))
     return warehouse.row_counts(RAW_TABLES)
 
 
@@ -104,10 +104,9 @@ def _record(spark: SparkSession, files: Files, run: int) -> DataFrame:
 def loaded_files(warehouse: Warehouse) -> DataFrame:
     """Each file that has rows in the raw tables: the run that loaded it, its rows and its span of pickups."""
     file = ["vehicle_type", "file_month"]
-    contents = (
-        read_stage(warehouse, "trips")
-        .groupBy(*file)
-        .agg(F.count("*").alias("row_count"), F.min("pickup").alias("first_pickup"), F.max("pickup").alias("last_pickup"))
+    rows = read_stage(warehouse, "trips").groupBy(*file)
+    contents = rows.agg(
+        F.count("*").alias("row_count"), F.min("pickup").alias("first_pickup"), F.max("pickup").alias("last_pickup")
     )
     return warehouse.read(LOADED_FILES).join(contents, file)
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
 from fleetcarbon.fleets import Fleet
-from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, first_arrivals
+from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, plausible
 from fleetcarbon.operators.columns import TripColumns, as_wall_clock, identity_columns
-from fleetcarbon.operators.frames import join_nulls_equal, local_frame, stack
+from fleetcarbon.operators.frames import local_frame, stack
 from fleetcarbon.session import concurrently
 from fleetcarbon.sources.warehouse import Warehouse
 
@@ -31,6 +31,18 @@ MERGE_COLUMNS = {
 }
 
 
+def new_trips(arriving: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arriving rows that are not stored, once each and with their earliest `file_month`.
+
+    One aggregation finds the repeats both among the arriving rows and against the stored ones.
+    """
+    rows = stack([arriving.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True))])
+    trips = rows.groupBy(*identity_columns(arriving)).agg(
+        F.min("file_month").alias("file_month"), F.bool_or("is_stored").alias("is_stored")
+    )
+    return trips.where(~F.col("is_stored")).drop("is_stored")
+
+
 class CleanTable:
     """One fleet's clean table together with the record of its merges."""
 
@@ -77,11 +89,9 @@ class CleanTable:
 
     def _merge(self, raw: DataFrame, files: Sequence[Row], stored: int) -> int:
         in_files = F.col("file_month").isin([file.file_month for file in files])
-        trips = first_arrivals(raw.where(in_files), self.rules)
         days = ", ".join(sorted({f"DATE '{day}'" for file in files for day in file.days}))
-        if stored and days:
-            same_days = self.warehouse.read(self.name).where(f"to_date(`{TripColumns.of(raw).pickup}`) IN ({days})")
-            trips = join_nulls_equal(trips, same_days, identity_columns(raw), "left_anti")
+        same_days = f"to_date(`{TripColumns.of(raw).pickup}`) IN ({days or 'NULL'})"
+        trips = new_trips(plausible(raw.where(in_files), self.rules), self.warehouse.read(self.name).where(same_days))
         self.warehouse.replace_partitions(self.name, trips, ["file_month"])
 
         inserted = dict(self.warehouse.read(self.name).where(in_files).groupBy("file_month").count().collect())
@@ -97,7 +107,7 @@ class CleanTable:
 
 def merge_new_files(data: TripData, warehouse: Warehouse, files_per_merge: int = FILES_PER_MERGE) -> DataFrame:
     """Bring every fleet's clean table up to date with its raw table, and return the counts of all merges."""
-    raw = data.raw_tables()
+    raw = data.raw_tables
 
     def catch_up(fleet: Fleet) -> DataFrame:
         return CleanTable(warehouse, fleet, data.rules).catch_up(raw[fleet], files_per_merge)

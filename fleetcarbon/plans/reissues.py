@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from fleetcarbon.functions.aggregates import total_co2, trip_count
 from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, clean, plausible
 from fleetcarbon.operators.columns import TripColumns
 from fleetcarbon.operators.enrichment import Factors, enrich_fleet
-from fleetcarbon.operators.frames import stack
+from fleetcarbon.operators.frames import local_frame, stack
 from fleetcarbon.plans.load import fit_to_table
 from fleetcarbon.session import checkpoint
 from fleetcarbon.sources.warehouse import Warehouse
@@ -22,6 +22,7 @@ from fleetcarbon.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 MONTH = "month_of_year"
+ISSUE = {"file_month": "date", "issued_at": "timestamp_ntz"}
 
 
 class FleetTables:
@@ -37,24 +38,19 @@ class FleetTables:
         Those pickup months are marked on the raw table before it is touched, and an issue is marked as
         applied last of all. A stopped run is thus repeated in full, even if the old rows are gone.
         """
-        warehouse = self.warehouse
-        latest = reissues.groupBy("file_month").agg(F.max("issued_at")).collect()
-        due = {
-            month: issued_at
-            for month, issued_at in latest
-            if _stamp(issued_at) > max(warehouse.marks(self.raw, f"issue_{month}_"), default="")
-        }
+        warehouse, due = self.warehouse, self._unapplied(reissues)
         if not due:
             return
-        is_due = " OR ".join(f"file_month = DATE '{m}' AND issued_at = TIMESTAMP_NTZ '{at}'" for m, at in due.items())
         stored = warehouse.read(self.raw)
-        new_rows = fit_to_table(reissues.where(is_due).drop("issued_at"), stored)
+        one_row_per_month = local_frame(warehouse.spark, list(due.items()), ISSUE)
+        new_rows = fit_to_table(reissues.join(F.broadcast(one_row_per_month), list(ISSUE)).drop("issued_at"), stored)
         old_rows = stored.where(F.col("file_month").isin(list(due)))
         for file_month, pickup_month in self._pickup_months(stack([old_rows, new_rows])):
             warehouse.mark(self.raw, f"reaches_{file_month}_{pickup_month}")
+        reached = {int(month) for file in due for month in warehouse.marks(self.raw, f"reaches_{file}_")}
 
         warehouse.replace_partitions(self.raw, new_rows, ["file_month"])
-        self.refresh({int(month) for file_month in due for month in warehouse.marks(self.raw, f"reaches_{file_month}_")})
+        self.refresh(reached)
         for month, issued_at in due.items():
             warehouse.mark(self.raw, f"issue_{month}_{_stamp(issued_at)}")
             log.info("Replaced %s in %s by the issue of %s", f"{month:%Y-%m}", self.raw, issued_at)
@@ -70,12 +66,22 @@ class FleetTables:
             warehouse.write(self.enriched, self._derive(raw), [MONTH])
         else:
             affected = raw.where(F.month(TripColumns.of(raw).pickup).isin(list(months)))
-            warehouse.replace_partitions(self.enriched, self._derive(affected), [MONTH])
-            for month in set(months) - {month for _, month in self._pickup_months(affected)}:
+            holdings = self._pickup_months(affected)
+            in_those_files = F.col("file_month").isin([*{file_month for file_month, _ in holdings}])
+            warehouse.replace_partitions(self.enriched, self._derive(affected.where(in_those_files)), [MONTH])
+            for month in set(months) - {month for _, month in holdings}:
                 warehouse.empty_partition(self.enriched, MONTH, month)
         by_month = warehouse.read(self.enriched).groupBy(F.col(MONTH).alias("month"))
         warehouse.write(self.totals, by_month.agg(trip_count(), total_co2()))
 
+    def _unapplied(self, reissues: DataFrame) -> dict[date, datetime]:
+        """Each month's latest issue, unless that or a later one is in place already."""
+        return {
+            month: issued_at
+            for month, issued_at in reissues.groupBy("file_month").agg(F.max("issued_at")).collect()
+            if _stamp(issued_at) > max(self.warehouse.marks(self.raw, f"issue_{month}_"), default="")
+        }
+
     def _derive(self, raw: DataFrame) -> DataFrame:
         # Without the hint every task would write a sliver of every month. A large month is still split.
         return enrich_fleet(clean(raw, self.rules), self.fleet, self.factors).hint("rebalance", MONTH)

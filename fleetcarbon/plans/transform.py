@@ -14,10 +14,9 @@ from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData, read_stage
 from fleetcarbon.fleets import FLEETS, stage_tables
 from fleetcarbon.functions.periods import iso_week_of
-from fleetcarbon.operators.cleaning import clean
 from fleetcarbon.operators.columns import tag_fleet
 from fleetcarbon.operators.enrichment import FEATURE_COLUMNS, Factors, enrich, enrich_fleet
-from fleetcarbon.plans.clean import MAIN_COLUMNS, store_clean
+from fleetcarbon.plans.clean import MAIN_COLUMNS, store_clean, write_cleaned
 from fleetcarbon.quality.checks import ACCEPTED_WEEKS, co2_check, enforce, week_check
 from fleetcarbon.sources.warehouse import Warehouse
 
@@ -40,12 +39,7 @@ def store_transformed(warehouse: Warehouse, factors: Factors) -> dict[str, int]:
 
 def store_transformed_from_raw(data: TripData, warehouse: Warehouse) -> None:
     """Clean and transform in one go, for jobs that have no use for the clean tables in between."""
-    warehouse.write_all(
-        {
-            fleet.table("transformed"): enrich_fleet(clean(raw, data.rules), fleet, data.factors)
-            for fleet, raw in data.raw_tables().items()
-        }
-    )
+    write_cleaned(data, warehouse, "transformed", lambda trips, fleet: enrich_fleet(trips, fleet, data.factors))
 
 
 def transformed_model(staged: DataFrame, factors: Factors) -> DataFrame:

@@ -1,5 +1,6 @@
 """Audits of the raw files, before any cleaning: gaps, corrections and what the columns hold."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,15 +10,13 @@ from pyspark.sql.types import DataType, IntegralType, NumericType, TimestampNTZT
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
 from fleetcarbon.fleets import YELLOW, stage_tables
-from fleetcarbon.functions.aggregates import sum_if, sum_or_zero
+from fleetcarbon.functions.aggregates import sum_if
 from fleetcarbon.operators.cleaning import DECADE_RULES
 from fleetcarbon.operators.columns import identity_columns
 from fleetcarbon.operators.frames import fleet_frame, local_frame, stack
+from fleetcarbon.session import materialize
 from fleetcarbon.sources.warehouse import Warehouse
 
-# Values are profiled in a slot of their own kind, so that no cast can merge two of them.
-VALUE_SLOTS = {"whole": "bigint", "fraction": "double", "time": "timestamp_ntz", "text": "string"}
-
 
 def file_coverage(raw: DataFrame, years: range) -> DataFrame:
     """For every fleet and month of `years`: whether its file came, and where in time its pickups lie."""
@@ -45,11 +44,12 @@ def compare_issues(originals: DataFrame, reissues: DataFrame) -> DataFrame:
     """Rows kept, removed and added by each corrected file against the issue before it. Repeats count.
 
     Every row is entered for its own issue and for the next one, and a single aggregation then pairs up
-    equal rows. Original files that were never reissued drop out before it.
+    equal rows. The list of issues is stored first: knowing its size, Spark joins it on without moving the
+    rows, and files that were never reissued drop out at the scan.
     """
     issue = ["file_month", "issued_at"]
     in_order = Window.partitionBy("file_month").orderBy("issued_at")
-    issues = (
+    issues = materialize(
         reissues.select(*issue)
         .distinct()
         .withColumns({"successor": F.lead("issued_at").over(in_order), "number": F.row_number().over(in_order)})
@@ -74,47 +74,56 @@ def compare_issues(originals: DataFrame, reissues: DataFrame) -> DataFrame:
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, exact distinct count and range of every trip column, from one scan of each table.
+    """Rows, nulls, exact distinct count and range of every trip column. Each column is read once.
 
     Cells are counted by value, which spreads even a column of a billion distinct times over all tasks.
+    Until the end a column goes by a number, which is much cheaper to hash than two names.
     """
     spark = next(iter(tables.values())).sparkSession
-    column = ["table_name", "column_name"]
-    names = [(table, name) for table, rows in tables.items() for name in identity_columns(rows)]
-    values = stack(_cells(table, rows) for table, rows in tables.items()).groupBy(*column, *VALUE_SLOTS).count()
-    is_null = F.expr(" AND ".join(f"`{slot}` IS NULL" for slot in VALUE_SLOTS))
-    number = F.coalesce(F.col("whole").cast("double"), "fraction")
+    columns, cells = [], defaultdict(list)
+    for table, rows in tables.items():
+        entries = defaultdict(list)
+        for name in identity_columns(rows):
+            kind = _profiled_as(rows.schema[name].dataType)
+            entries[kind].append(f"{len(columns)}, CAST(`{name}` AS {kind})")
+            columns.append((len(columns), table, name))
+        for kind, alike in entries.items():
+            cells[kind].append(rows.selectExpr(f"stack({len(alike)}, {', '.join(alike)}) AS (column_no, value)"))
+
+    profiles = stack(_profile_cells(stack(alike), kind) for kind, alike in cells.items())
+    names = local_frame(spark, columns, {"column_no": "int", "table_name": "string", "column_name": "string"})
+    named = names.join(F.broadcast(profiles), "column_no", "left").drop("column_no")
+    return named.fillna(0, ["row_count", "null_count", "distinct_count"])
+
+
+def _profiled_as(kind: DataType) -> str:
+    """The widest type of a column's own kind, so that no cast can merge two of its values."""
+    if isinstance(kind, NumericType):
+        return "bigint" if isinstance(kind, IntegralType) else "double"
+    return "timestamp_ntz" if isinstance(kind, (TimestampNTZType, TimestampType)) else "string"
+
+
+def _profile_cells(cells: DataFrame, kind: str) -> DataFrame:
+    """One row per column."""
+    value, nothing = F.col("value"), F.lit(None)
+    number = (value if kind in ("bigint", "double") else nothing).cast("double")
+    time = (value if kind == "timestamp_ntz" else nothing).cast("timestamp_ntz")
     return (
-        stack([values, local_frame(spark, names, dict.fromkeys(column, "string"))])
-        .groupBy(*column)
+        cells.groupBy("column_no", value)
+        .count()
+        .groupBy("column_no")
         .agg(
-            sum_or_zero("count").alias("row_count"),
-            sum_if(is_null, "count").alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
+            F.sum("count").alias("row_count"),
+            sum_if(value.isNull(), "count").alias("null_count"),
+            F.count(value).alias("distinct_count"),
             F.min(number).alias("min_number"),
             F.max(number).alias("max_number"),
-            F.min("time").alias("min_time"),
-            F.max("time").alias("max_time"),
+            F.min(time).alias("min_time"),
+            F.max(time).alias("max_time"),
         )
     )
 
 
-def _slot_of(kind: DataType) -> str:
-    if isinstance(kind, NumericType):
-        return "whole" if isinstance(kind, IntegralType) else "fraction"
-    return "time" if isinstance(kind, (TimestampNTZType, TimestampType)) else "text"
-
-
-def _cells(table: str, rows: DataFrame) -> DataFrame:
-    """One row per cell. Each kind of column is unpivoted by itself and scans only its own columns."""
-    slots = {name: _slot_of(rows.schema[name].dataType) for name in identity_columns(rows)}
-    kinds = []
-    for slot in dict.fromkeys(slots.values()):
-        alike = [f"CAST(`{name}` AS {VALUE_SLOTS[slot]}) AS `{name}`" for name in slots if slots[name] == slot]
-        kinds.append(rows.selectExpr(*alike).unpivot([], None, "column_name", slot))
-    return stack(kinds).withColumn("table_name", F.lit(table))
-
-
 @query
 def monthly_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten years of deliveries, checked for missing monthly files and rows dated outside their file's month."""

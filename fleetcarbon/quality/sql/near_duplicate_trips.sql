@@ -6,7 +6,8 @@ WITH rides AS (
 ), gaps AS (
     SELECT *, date_diff('second', lag(pickup) OVER (PARTITION BY ride ORDER BY pickup), pickup) AS gap FROM rides
 ), clustered AS (
-    SELECT ride.*, pickup, kg, count(*) FILTER (gap > 60) OVER (PARTITION BY ride ORDER BY pickup) AS cluster_no FROM gaps
+    SELECT ride.*, pickup, kg, count(*) FILTER (gap > 60) OVER (PARTITION BY ride ORDER BY pickup) AS cluster_no
+    FROM gaps
 )
 SELECT * EXCLUDE (cluster_no)
 FROM (

@@ -1,7 +1,11 @@
 WITH unmetered AS (
-    SELECT DISTINCT * EXCLUDE (file_month) FROM tested_trips WHERE passengers_ok AND duration_ok AND year_ok AND NOT all_ok
+    SELECT DISTINCT * EXCLUDE (file_month)
+    FROM tested_trips
+    WHERE passengers_ok AND duration_ok AND year_ok AND NOT all_ok
 ), of_route AS (
-    SELECT vehicle_type, pulocationid, dolocationid, quantile_disc(trip_distance, 0.5) AS route_miles FROM trips GROUP BY ALL
+    SELECT vehicle_type, pulocationid, dolocationid, quantile_disc(trip_distance, 0.5) AS route_miles
+    FROM trips
+    GROUP BY ALL
 ), of_fleet AS (
     SELECT vehicle_type, factor, quantile_disc(trip_distance, 0.5) AS fleet_miles FROM trips GROUP BY ALL
 )

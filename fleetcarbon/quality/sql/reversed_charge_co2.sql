@@ -1,5 +1,6 @@
 WITH rides AS (
-    SELECT vehicle_type, vendorid, pickup, dropoff, pulocationid, dolocationid, trip_distance, kg, total_amount FROM trips
+    SELECT vehicle_type, vendorid, pickup, dropoff, pulocationid, dolocationid, trip_distance, kg, total_amount
+    FROM trips
 ), paired AS (
     SELECT * FROM rides WHERE total_amount < 0
     INTERSECT ALL

@@ -65,8 +65,8 @@ def speed_spread(trips: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> Da
     timed = trips.withColumn("seconds", seconds_between()).where(F.col("seconds") > 0)
     by = ["vehicle_type", "hour_of_day"]
     counts = (
-        timed.withColumns({"hour_of_day": hour_of("pickup"), "mph": speed_mph(F.col("trip_distance"), F.col("seconds"))})
-        .groupBy(*by, "mph")
+        timed.withColumn("hour_of_day", hour_of("pickup"))
+        .groupBy(*by, speed_mph(F.col("trip_distance"), F.col("seconds")).alias("mph"))
         .agg(trip_count(), F.sum("trip_distance").alias("miles"), F.sum("seconds").alias("seconds"))
     )
     return (

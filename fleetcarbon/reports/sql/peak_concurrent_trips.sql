@@ -3,7 +3,8 @@ WITH spans AS (
     FROM trips
     WHERE seconds > 0
 ), events AS (
-    SELECT vehicle_type, unnest([starts, ends, starts::DATE::TIMESTAMP]) AS moment, unnest([1, -1, 0]) AS step FROM spans
+    SELECT vehicle_type, unnest([starts, ends, starts::DATE::TIMESTAMP]) AS moment, unnest([1, -1, 0]) AS step
+    FROM spans
 ), levels AS (
     SELECT vehicle_type, moment::DATE AS pickup_date,
            (sum(step) OVER (PARTITION BY vehicle_type ORDER BY moment))::BIGINT AS peak_trips, moment AS peak_at

@@ -1,7 +1,8 @@
 WITH totals AS (
     SELECT vehicle_type, factor, sum(trip_distance) AS miles, sum(kg) AS current_kg FROM trips GROUP BY ALL
 ), scenarios AS (
-    SELECT * RENAME (vehicle_type AS scenario_type), unnest(['yellow_taxi', 'green_taxi']) AS fleet FROM vehicle_emissions
+    SELECT * RENAME (vehicle_type AS scenario_type), unnest(['yellow_taxi', 'green_taxi']) AS fleet
+    FROM vehicle_emissions
 )
 SELECT vehicle_type, scenario_type, miles, current_kg,
        miles * co2_grams_per_mile / 1000 AS scenario_kg,

@@ -17,13 +17,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_PARALLEL_ACTIONS = 8
 
-# Trip rows are about eight times larger in memory than in Parquet, so this yields tasks of about 128 MB.
-PARQUET_BYTES_PER_PARTITION = 16 * 1024 * 1024
+# Trip rows are about eight times larger in memory than in Parquet, so this yields tasks of about 256 MB.
+PARQUET_BYTES_PER_PARTITION = 32 * 1024**2
+
+# Beyond this, keeping track of shuffle blocks costs more than letting larger tasks spill.
+MAX_PARTITIONS = 200_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Nearly every key of the duplicate removal is new, so the small first-level hash map only ever misses.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording Python call sites costs several JVM calls for each column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,7 +38,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def partitions_for(spark: SparkSession, parquet_bytes: int) -> int:
     """How many shuffle partitions whole trip rows of this stored size need."""
-    return max(spark.sparkContext.defaultParallelism, parquet_bytes // PARQUET_BYTES_PER_PARTITION)
+    return max(spark.sparkContext.defaultParallelism, min(parquet_bytes // PARQUET_BYTES_PER_PARTITION, MAX_PARTITIONS))
 
 
 @contextmanager
@@ -100,3 +101,8 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run different independent actions at the same time, and return their results in order."""
+    return concurrently(spark, lambda action: action(), actions)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcarbon.fleets import Fleet
+from fleetcarbon.operators.columns import TripColumns
 from fleetcarbon.operators.frames import stack
 from fleetcarbon.session import concurrently
 from fleetcarbon.sources.files import FileSystem
@@ -75,6 +76,7 @@ class Landing:
 
         Layouts drift over the years, and one Parquet scan cannot read a column as two types. So files
         are scanned layout by layout and stacked by column name: numbers widen, absent columns are null.
+        A file that lacks a required column is refused, as cleaning would silently drop all its rows.
         """
         if not months:
             raise FileNotFoundError(f"Not delivered: {self.pattern(fleet)}")
@@ -83,6 +85,7 @@ class Landing:
         schemas = concurrently(self.spark, lambda path: self.spark.read.parquet(path).schema, paths)
         layouts = defaultdict(list)
         for schema, path in zip(schemas, paths):
+            TripColumns.among(schema.names, path)
             layouts[schema].append(path)
         rows = stack(
             self.spark.read.schema(schema).parquet(*alike).withColumn("file_month", month_of_file())

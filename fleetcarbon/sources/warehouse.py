@@ -42,6 +42,10 @@ class Warehouse:
         if missing:
             raise FileNotFoundError(f"No complete table in {self.root} for: {', '.join(missing)}")
 
+    def size(self, name: str) -> int:
+        """A table's bytes in storage; 0 if there is no such table."""
+        return self.files.size_of(self.path(name))
+
     def partition_columns(self, name: str) -> list[str]:
         """The columns that a table was written by; none if it is not partitioned or was not written here."""
         return self._description(name).get("partition_by", [])
@@ -56,7 +60,13 @@ class Warehouse:
             return self.spark.read.parquet(self.path(name))
         schema = StructType.fromJson(description["schema"])
         rows = self.spark.read.schema(schema).parquet(self.path(name))
-        return rows.select(*schema.names) if description["partition_by"] else rows
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+    def create_views(self) -> None:
+        """Offer every table to the session's SQL under its own name."""
+        for entry in self.files.names_in(self.root, "*.parquet"):
+            name = entry.removesuffix(".parquet")
+            self.read(name).createOrReplaceTempView(f"`{name}`")
 
     def declare(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Describe a table that has no description yet."""
@@ -71,6 +81,15 @@ class Warehouse:
         """Store several tables side by side, replacing earlier ones."""
         concurrently(self.spark, lambda name: self.write(name, tables[name], partition_by), tables)
 
+    def write_in_parts(self, name: str, column: str, parts: Mapping[object, DataFrame]) -> None:
+        """Store a table with one job per part, replacing an earlier one. `column` only names the parts' folders."""
+        schema = next(iter(parts.values())).schema
+        nothing = self.spark.range(0).withColumn(column, F.lit(0)).write.partitionBy(column)
+        nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
+        for value, rows in parts.items():
+            self.write_partition(name, column, value, rows)
+        self.declare(name, schema)
+
     def copy_from(self, source: "Warehouse", name: str, partition_by: Sequence[str] = ()) -> None:
         """Store a working copy of another warehouse's table."""
         if self.files.qualified(self.root) == source.files.qualified(source.root):
@@ -89,7 +108,7 @@ class Warehouse:
         self._overwrite(name, rows, partition_by, "dynamic")
 
     def write_partition(self, name: str, column: str, value: object, rows: DataFrame) -> None:
-        """Replace one partition of a declared table by some rows, which lack the partition column."""
+        """Replace one partition by some rows, which lack the partition column."""
         rows.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
 
     def empty_partition(self, name: str, column: str, value: object) -> None:
@@ -108,14 +127,17 @@ class Warehouse:
     def recover(self, name: str) -> None:
         """Finish an update that was stopped while it overwrote the table."""
         draft = _draft(name)
-        if not self.has(name) and self.has(draft) and "published" not in self.marks(draft):
+        if not self.has(name) and self.has(draft) and not self.is_marked(draft, "published"):
             self._publish_draft(name)
 
     def mark(self, name: str, tag: str) -> None:
         """Attach a tag to a table. It lasts until the whole table is next replaced."""
         self.files.create_text(f"{self.path(name)}/{MARK_PREFIX}{tag}")
 
-    def marks(self, name: str, prefix: str = "") -> list[str]:
+    def is_marked(self, name: str, tag: str) -> bool:
+        return self.files.exists(f"{self.path(name)}/{MARK_PREFIX}{tag}")
+
+    def marks(self, name: str, prefix: str) -> list[str]:
         """A table's tags that start with a prefix, sorted and without that prefix."""
         return self._suffixes(name, MARK_PREFIX + prefix)
 

@@ -1,5 +1,7 @@
 """Reading, naming, stacking and storing tables."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from fleetcarbon.catalog import query
 from fleetcarbon.dataset import LOOKUP, TripData
 from fleetcarbon.fleets import stage_tables
 from fleetcarbon.operators.cleaning import DECADE_RULES, clean
-from fleetcarbon.operators.columns import tag_fleet
+from fleetcarbon.operators.columns import TripColumns, tag_fleet
 from fleetcarbon.operators.frames import stack
 from fleetcarbon.plans.clean import store_clean
 from fleetcarbon.plans.transform import build_models, store_transformed_from_raw
@@ -35,13 +37,13 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four columns that cleaning reads, found under each fleet's own names."""
-    return TripData(spark, data_dir).raw().select("vehicle_type", "pickup", "dropoff", "passenger_count", "trip_distance")
+    return TripData(spark, data_dir).raw().select("vehicle_type", *astuple(TripColumns()))
 
 
 @query
 def tag_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips under their raw column names, with the fleet tag that the staging models add."""
-    return stack(tag_fleet(clean(raw), fleet) for fleet, raw in TripData(spark, data_dir).raw_tables().items())
+    return stack(tag_fleet(clean(raw), fleet) for fleet, raw in TripData(spark, data_dir).raw_tables.items())
 
 
 @query

@@ -1,10 +1,11 @@
 """Daily CO2 totals that are published once and never changed, with late trips booked as adjustments."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,8 +15,8 @@ from fleetcarbon.functions.aggregates import sum_or_zero
 from fleetcarbon.operators.cleaning import plausible
 from fleetcarbon.operators.columns import identity_columns
 from fleetcarbon.operators.enrichment import Factors, enrich
-from fleetcarbon.operators.frames import stack
-from fleetcarbon.session import concurrently
+from fleetcarbon.operators.frames import local_frame, stack
+from fleetcarbon.session import side_by_side
 from fleetcarbon.sources.warehouse import Warehouse
 from fleetcarbon.streaming.feed import Feed
 
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 CLOSED_DAYS = "closed_days"
 OPEN_DAYS = "open_days"
 ADJUSTMENTS = "late_adjustments"
+DAY = ["vehicle_type", "pickup_date"]
 DAY_LAYOUT = "vehicle_type string, pickup_date date, trips bigint, kg double, batch bigint"
 YEAR_END = "year_end"
 YEAR_END_BATCH = -1
@@ -53,51 +55,55 @@ class DailyClose:
         self.warehouse.declare(ADJUSTMENTS, trips.drop("last_file").schema.add("batch", "long"), ["batch"])
         for name in (CLOSED_DAYS, OPEN_DAYS):
             self.warehouse.declare(name, StructType.fromDDL(DAY_LAYOUT), ["batch"])
-        return feed.start(trips.writeStream.outputMode("update").foreachBatch(self._book), self.warehouse, CLOSED_DAYS)
+        writer = trips.writeStream.outputMode("update").foreachBatch(self._on_batch)
+        return feed.start(writer, self.warehouse, CLOSED_DAYS)
 
     def close_year(self) -> None:
         """End the bookkeeping: close the days for whose month, or a later one, no file had trips."""
         self.warehouse.mark(CLOSED_DAYS, YEAR_END)
-        still_open = F.col("pickup_date") > F.last_day(_of_fleet(self._closed_through()))
-        self._store(CLOSED_DAYS, _add_up(self.warehouse.read(OPEN_DAYS).where(still_open)), YEAR_END_BATCH)
+        still_open = self.warehouse.read(OPEN_DAYS).where(_month() > _of_fleet(self._closed_through()))
+        self.warehouse.write_partition(CLOSED_DAYS, "batch", YEAR_END_BATCH, _add_up(still_open))
 
     def statement(self) -> DataFrame:
         """Per fleet and day: the trips and CO2 that were closed, and those that were booked late."""
-        closed = self.warehouse.read(CLOSED_DAYS).withColumnsRenamed({"trips": "closed_trips", "kg": "closed_kg"})
-        late = _as_days(self.warehouse.read(ADJUSTMENTS)).withColumnsRenamed({"trips": "late_trips", "kg": "late_kg"})
+        closed = self.warehouse.read(CLOSED_DAYS).selectExpr(*DAY, "trips AS closed_trips", "kg AS closed_kg")
+        late = self.warehouse.read(ADJUSTMENTS).selectExpr(*DAY, "1L AS late_trips", "trip_co2_kgs AS late_kg")
         totals = [sum_or_zero(name).alias(name) for name in ("closed_trips", "closed_kg", "late_trips", "late_kg")]
-        return stack([closed, late]).groupBy("vehicle_type", "pickup_date").agg(*totals)
+        return stack([closed, late]).groupBy(*DAY).agg(*totals)
 
-    def _book(self, seen: DataFrame, batch: int) -> None:
-        """Book the trips that a batch saw, some of which are copies of trips in earlier files."""
-        if YEAR_END in self.warehouse.marks(CLOSED_DAYS):
+    def _on_batch(self, seen: DataFrame, batch: int) -> None:
+        if self.warehouse.is_marked(CLOSED_DAYS, YEAR_END):
             raise ValueError("A file arrived after the year was closed")
-        seen.persist()
         try:
-            before = self._closed_through(before_batch=batch)
-            now = {**before, **_latest_files(seen, before)}
-            month = F.trunc("pickup_date", "month")
-            is_late, is_due = F.col("first_file") > month, month <= _of_fleet(now)
-            new = seen.where(F.col("first_file") > _of_fleet(before)).drop("last_file")
-            on_time = _as_days(new.where(~is_late))
-            waiting = self.warehouse.read(OPEN_DAYS).where((F.col("batch") < batch) & (month > _of_fleet(before)))
-            entries = {
-                ADJUSTMENTS: new.where(is_late).hint("rebalance"),
-                OPEN_DAYS: _add_up(on_time.where(~is_due)),
-                CLOSED_DAYS: _add_up(stack([on_time, waiting]).where(is_due)),
-            }
-            concurrently(seen.sparkSession, lambda name: self._store(name, entries[name], batch), entries)
-            self._record(now, batch)
+            self._book(seen.persist(), batch)
         finally:
             seen.unpersist()
 
-    def _store(self, name: str, rows: DataFrame, batch: int) -> None:
-        self.warehouse.write_partition(name, "batch", batch, rows)
-
-    def _record(self, months: Mapping[str, date], batch: int) -> None:
-        for vehicle_type, month in months.items():
-            self.warehouse.mark(CLOSED_DAYS, f"{vehicle_type}_{batch}_{month}")
-        log.info("Batch %d closed the books through %s", batch, {key: str(month) for key, month in months.items()})
+    def _book(self, seen: DataFrame, batch: int) -> None:
+        """Book the trips that a batch saw, some of which are copies of trips in earlier files.
+
+        Their sums per day and file are bounded by the calendar, and all but the adjustments derive from them.
+        """
+        warehouse = self.warehouse
+        per_day_and_files = seen.groupBy(*DAY, "first_file", "last_file")
+        days = per_day_and_files.agg(F.count("*").alias("trips"), F.sum("trip_co2_kgs").alias("kg"))
+        day_rows = days.collect()
+        before = self._closed_through(before_batch=batch)
+        now = _read_through(day_rows, before)
+        is_new, is_late = F.col("first_file") > _of_fleet(before), F.col("first_file") > _month()
+        is_due = _month() <= _of_fleet(now)
+        on_time = local_frame(warehouse.spark, day_rows, dict(days.dtypes)).where(is_new & ~is_late)
+        waiting = warehouse.read(OPEN_DAYS).where((F.col("batch") < batch) & (_month() > _of_fleet(before)))
+        entries = {
+            ADJUSTMENTS: seen.where(is_new & is_late).drop("last_file"),
+            OPEN_DAYS: _add_up(on_time.where(~is_due)),
+            CLOSED_DAYS: _add_up(stack([on_time, waiting]).where(is_due)),
+        }
+        writes = [partial(warehouse.write_partition, name, "batch", batch, rows) for name, rows in entries.items()]
+        side_by_side(warehouse.spark, *writes)
+        for vehicle_type, month in now.items():
+            warehouse.mark(CLOSED_DAYS, f"{vehicle_type}_{batch}_{month}")
+            log.info("Batch %d leaves %s closed through %s", batch, vehicle_type, month.isoformat()[:7])
 
     def _closed_through(self, before_batch: float = float("inf")) -> dict[str, date]:
         """The last closed month of each fleet."""
@@ -109,13 +115,18 @@ class DailyClose:
         return months
 
 
-def _latest_files(seen: DataFrame, closed_through: Mapping[str, date]) -> dict[str, date]:
-    """The latest file that a batch read of each fleet. Raises ValueError if it read one of a closed month."""
-    spans = seen.groupBy("vehicle_type").agg(F.min("last_file"), F.max("last_file")).collect()
-    for vehicle_type, earliest, _ in spans:
-        if earliest <= closed_through[vehicle_type]:
-            raise ValueError(f"A {vehicle_type} file arrived for a closed month, {earliest:%Y-%m} or earlier")
-    return {vehicle_type: latest for vehicle_type, _, latest in spans}
+def _read_through(days: Sequence[Row], closed_through: Mapping[str, date]) -> dict[str, date]:
+    """Each fleet's latest file after a batch. Raises ValueError if the batch read a file of a closed month."""
+    latest = dict(closed_through)
+    for day in days:
+        if day.last_file <= closed_through[day.vehicle_type]:
+            raise ValueError(f"A {day.vehicle_type} file arrived for a closed month, {day.last_file:%Y-%m} or earlier")
+        latest[day.vehicle_type] = max(latest[day.vehicle_type], day.last_file)
+    return latest
+
+
+def _month() -> Column:
+    return F.trunc("pickup_date", "month")
 
 
 def _of_fleet(months: Mapping[str, date]) -> Column:
@@ -123,9 +134,5 @@ def _of_fleet(months: Mapping[str, date]) -> Column:
     return F.expr(f"map({entries})[vehicle_type]")
 
 
-def _as_days(trips: DataFrame) -> DataFrame:
-    return trips.selectExpr("vehicle_type", "pickup_date", "1L AS trips", "trip_co2_kgs AS kg")
-
-
 def _add_up(days: DataFrame) -> DataFrame:
-    return days.groupBy("vehicle_type", "pickup_date").agg(F.sum("trips").alias("trips"), F.sum("kg").alias("kg"))
+    return days.groupBy(*DAY).agg(F.sum("trips").alias("trips"), F.sum("kg").alias("kg"))

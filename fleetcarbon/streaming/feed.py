@@ -15,6 +15,9 @@ from fleetcarbon.session import SHUFFLE_PARTITIONS, partitions_for, temporary_se
 from fleetcarbon.sources.deliveries import Landing, month_of_file
 from fleetcarbon.sources.warehouse import Warehouse
 
+# A backlog is worked off in batches of a few minutes, which is all that a stop can cost.
+BATCH_BYTES_PER_CORE = 256 * 1024**2
+
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # The state holds a year of trips, so it has to live on disk, and a batch should upload only its changes.
@@ -41,7 +44,8 @@ class Feed:
 
     @classmethod
     def of_tables(cls, tables: Warehouse, **options: object) -> "Feed":
-        """Follow the files of the raw tables. `options` go to Spark's file source, such as `maxBytesPerTrigger`."""
+        """Follow the files of the raw tables. `options` for Spark's file source replace the default batch size."""
+        options = options or {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * tables.spark.sparkContext.defaultParallelism}
         streams, size = {}, 0
         for fleet in FLEETS:
             name = fleet.table("trips")
@@ -49,7 +53,7 @@ class Feed:
             # A file source takes a folder or a glob, so a table that is one file is named by a glob.
             is_file = tables.files.is_file(tables.path(name))
             streams[fleet] = reader.parquet(tables.path(f"{{{name}}}" if is_file else name))
-            size += tables.files.size_of(tables.path(name))
+            size += tables.size(name)
         return cls(unify(streams), partitions_for(tables.spark, size))
 
     @classmethod

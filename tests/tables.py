@@ -102,8 +102,8 @@ def _value(row: dict, column: str) -> object:
 
 
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
-    layout = LAYOUTS[name]
-    return pa.table({column: pa.array([_value(row, column) for row in rows], ARROW_TYPES[layout[column]]) for column in layout})
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in LAYOUTS[name].items()})
+    return pa.table({column: [_value(row, column) for row in rows] for column in schema.names}, schema)
 
 
 def frame(spark: SparkSession, rows: Sequence[dict], name: str = "yellow_trips") -> DataFrame:
@@ -140,6 +140,8 @@ def _awkward_trips(chance: random.Random, count: int, years: Sequence[int]) -> l
     anchors = ["01-01 00:00:00", "01-31 23:58:00", "02-28 23:50:00", "03-10 01:58:00", "03-10 02:30:00"]
     anchors += ["06-15 12:09:00", "07-04 08:00:00", "11-03 01:30:00", "12-30 10:00:00", "12-31 23:58:00"]
     zones = [1, 1, 1, 2, 2, 3, 4, 99, -(2**63), 2**63 - 1, None]
+    faulty_distances = [100.01, 0.0, -0.0, -1.0, None]
+    small_changes = [{"extra": 0.0}, {"extra": -0.0}, {"total_amount": -12.0}, {"tip_amount": 1.0}]
     rows = []
     while len(rows) < count:
         year = pick(years)
@@ -150,7 +152,7 @@ def _awkward_trips(chance: random.Random, count: int, years: Sequence[int]) -> l
             pick([600] * 5 + [0, 0.2, -60, 1, 45, 3600, 7200, 10800, 86400, 86400.5, 86401, 172800, None]),
             vendorid=pick([1, 1, 1, 2, None]),
             passenger_count=pick([1] * 7 + [2, 5, 2**40, 0, -1, None]),
-            trip_distance=pick([1.0] * 4 + [2.0, 2.5, 25.0, 100.0, chance.uniform(0, 9), 1e-7, 100.01, 0.0, -0.0, -1.0, None]),
+            trip_distance=pick([1.0] * 4 + [2.0, 2.5, 25.0, 100.0, chance.uniform(0, 9), 1e-7, *faulty_distances]),
             pulocationid=pick(zones),
             dolocationid=pick(zones),
             store_and_fwd_flag=pick(["N", "N", "n", "N ", "", None]),
@@ -165,8 +167,7 @@ def _awkward_trips(chance: random.Random, count: int, years: Sequence[int]) -> l
         rows.append(row)
         while chance.random() < 0.35:
             resent = {"file_month": date(year, pick([1, 2, 3, 6, 7, 11]), 1)}
-            change = pick([{}, resent, resent, {"extra": 0.0}, {"extra": -0.0}, {"total_amount": -12.0}, {"tip_amount": 1.0}])
-            rows.append({**row, **change})
+            rows.append({**row, **pick([{}, resent, resent, *small_changes])})
     return rows
 
 
@@ -191,9 +192,10 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         for number in chance.sample(range(100), 60)
     ]
     editions = {
-        "plain.csv": ["", "Vehicle_Type, co2_grams_per_mile ", "yellow_taxi,1", '"a,""b""",007', "c,", ",5", "d,1,2", "e,1", "e,2"],
+        "plain.csv": ["", "Vehicle_Type, co2_grams_per_mile ", "yellow_taxi,1", '"a,""b""",007', "c,", ",5", "d,1,2"],
+        "repeats.csv": ["vehicle_type,co2_grams_per_mile", "e,1", "e,2", "f,1", "f,x", None],
         "broken_header.csv": ['"vehicle_type,co2_grams_per_mile', "yellow_taxi,1"],
-        "twice.csv": ["co2_grams_per_mile,vehicle_type,vehicle_type", "1,green_taxi,x", '2,"y" ,x', None, "x,green_taxi,"],
+        "twice.csv": ["co2_grams_per_mile,vehicle_type,vehicle_type", "1,green_taxi,x", '2,"y" ,x', "x,green_taxi,"],
         "no_factor.csv": ["vehicle_type", "yellow_taxi", "   ", '""'],
     }
     return {

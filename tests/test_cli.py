@@ -23,7 +23,8 @@ def landing(small_city, tmp_path):
 
 
 def test_the_stages_one_by_one_and_then_new_factors(spark, command, landing, small_city, warehouse, tmp_path, capsys):
-    for words in (["load", "--landing", landing], ["totals"], ["clean", "--quarantine"], ["models"], ["transform"], ["report"]):
+    assert command("load", "--landing", landing) == 0
+    for words in (["totals"], ["clean", "--quarantine"], ["models"], ["transform"], ["report"]):
         assert command(*words) == 0
     assert "green_taxi heaviest weekday: " in capsys.readouterr().out
     assert_same_rows(warehouse.read(REPORT), run_sql(small_city, plain_sql(emissions_report)))
@@ -67,3 +68,8 @@ def test_a_named_query_with_options(spark, small_city, capsys):
 def test_a_missing_input_is_an_error_status(command, tmp_path, caplog):
     assert command("run", "--landing", tmp_path) == 1
     assert "yellow_tripdata_2024-01.parquet" in caplog.text
+
+
+def test_sql_over_the_tables(spark, awkward, capsys):
+    assert main(["sql", "SELECT max(co2_grams_per_mile) AS g FROM vehicle_emissions", "--warehouse", awkward]) == 0
+    assert "|380|" in capsys.readouterr().out

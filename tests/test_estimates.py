@@ -51,7 +51,7 @@ def test_a_month_without_routes_has_none(spark, tmp_path):
 
 def test_the_sample_is_of_real_trips_and_stands_for_its_stratum(spark, folder):
     sample = stratified_trip_sample(spark, folder).toArrow().to_pandas()
-    trips = from_relations(folder, "SELECT vehicle_type, month(pickup) AS month, pickup, dropoff, kg FROM trips").to_pandas()
+    trips = from_relations(folder, "SELECT *, month(pickup) AS month FROM trips").to_pandas()
     assert sample.weight.sum() == pytest.approx(len(trips))
     for (fleet, month), stratum in trips.groupby(["vehicle_type", "month"]):
         drawn = sample[(sample.vehicle_type == fleet) & (sample.month == month)].rename(columns={"trip_co2_kgs": "kg"})
@@ -64,5 +64,6 @@ def test_the_sample_is_of_real_trips_and_stands_for_its_stratum(spark, folder):
 
 def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, small_city):
     trips = TripData(spark, small_city).enriched()
-    assert_same_rows(sample_by_month(trips.repartition(5).sortWithinPartitions("dropoff"), 20), sample_by_month(trips, 20))
+    reordered = trips.repartition(5).sortWithinPartitions("dropoff")
+    assert_same_rows(sample_by_month(reordered, 20), sample_by_month(trips, 20))
     assert not sample_by_month(trips, 20, seed=1).exceptAll(sample_by_month(trips, 20)).isEmpty()

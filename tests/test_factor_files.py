@@ -28,23 +28,29 @@ def split_by_hand(line):
 def test_every_short_line_and_some_long_ones_split_as_by_hand(spark):
     lines = ["".join(chars) for length in range(1, 7) for chars in product('a," \n', repeat=length)]
     lines += ['"' + 'é"",' * 20_000 + '"', '"' + "x" * 100_000, "," * 20_000, "\ttab\t,\\\",🚕"]
-    parsed = local_frame(spark, [[line] for line in lines], {"line": "string"}).select("line", csv_values(F.col("line")))
+    text = local_frame(spark, [[line] for line in lines], {"line": "string"})
+    parsed = text.select("line", csv_values(F.col("line")))
     assert dict(parsed.collect()) == {line: split_by_hand(line) for line in lines}
 
 
 def test_good_lines_are_stored_and_the_rest_is_reported(spark, warehouse):
     files = {
-        "a.csv": ["MPG_CITY,vehicle_type,co2_grams_per_mile", '20,yellow_taxi," 0380"', "1,green_taxi,1", "2,green_taxi,2"],
+        "a.csv": ["MPG_CITY,vehicle_type,co2_grams_per_mile", '20,yellow_taxi," 0380"', *["1,green_taxi,1"] * 2],
         "b.csv": ["vehicle_type,co2_grams_per_mile", "yellow_taxi,1234567890", "green_taxi,٣", "green_taxi,7"],
         "c.csv": [None],
     }
-    lines = [{"file_name": name, "line_no": n, "line_text": text} for name in files for n, text in enumerate(files[name])]
+    lines = [
+        {"file_name": name, "line_no": number, "line_text": text}
+        for name, texts in files.items()
+        for number, text in enumerate(texts)
+    ]
     vet_editions(frame(spark, lines, "emission_csv_lines"), warehouse)
     assert sorted(warehouse.read(EDITIONS).collect()) == [
         ("a.csv", "yellow_taxi", None, 20, None, 380, None),
         ("b.csv", "green_taxi", None, None, None, 7, None),
     ]
-    assert [row.status for row in sorted(warehouse.read(QUARANTINE).collect())] == ["repeated_type"] * 2 + ["bad_factor"] * 2
+    quarantined = sorted(warehouse.read(QUARANTINE).collect())
+    assert [row.status for row in quarantined] == ["repeated_type"] * 2 + ["bad_factor"] * 2
     assert sorted(warehouse.read(GAPS).collect()) == [
         ("a.csv", "green_taxi"),
         ("b.csv", "yellow_taxi"),

@@ -3,7 +3,6 @@
 from datetime import date
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +11,7 @@ from fleetcarbon.operators.cleaning import DECADE_RULES
 from fleetcarbon.plans.load import LOADED_FILES, control_totals, load, load_new_files, loaded_files
 from fleetcarbon.sources.deliveries import Landing
 from tests.compare import assert_same_rows, from_relations
-from tests.tables import deliver
+from tests.tables import arrow_table, deliver, trip
 
 
 def test_files_come_back_unchanged_however_often_they_are_loaded(spark, awkward, tmp_path, warehouse):
@@ -30,6 +29,15 @@ def test_a_missing_month_is_named_before_anything_is_written(spark, awkward, tmp
     assert not Path(warehouse.root).exists()
 
 
+def test_one_file_without_a_required_column_is_named(spark, awkward, tmp_path, warehouse):
+    landing = Landing(spark, deliver(awkward, tmp_path / "in"))
+    path = tmp_path / "in" / "green_tripdata_2024-03.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("trip_distance"), path)
+    with pytest.raises(ValueError, match="green_tripdata_2024-03.parquet .* missing: trip_distance"):
+        load(landing, warehouse)
+    assert not Path(warehouse.root).exists()
+
+
 def test_layouts_are_matched_by_name_and_widened(spark, awkward, tmp_path, warehouse):
     for year in (2015, 2016, 2020, 2021, 2023, 2024):
         landing = Landing(spark, deliver(awkward, tmp_path / "in", year=year))
@@ -46,7 +54,8 @@ def test_layouts_are_matched_by_name_and_widened(spark, awkward, tmp_path, wareh
 def test_the_lookup_is_read_by_header_name_and_type(spark, tmp_path):
     path, landing = tmp_path / "vehicle_emissions.csv", Landing(spark, tmp_path)
     path.write_text("CO2_grams_per_mile,note,vehicle_type\n380,new,yellow_taxi\n")
-    assert landing.read_factors().first().asDict() == {"co2_grams_per_mile": 380, "note": "new", "vehicle_type": "yellow_taxi"}
+    row = landing.read_factors().first()
+    assert row.asDict() == {"co2_grams_per_mile": 380, "note": "new", "vehicle_type": "yellow_taxi"}
     path.write_text("vehicle_type,co2_grams_per_mile\nyellow_taxi,lots\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         landing.read_factors().collect()
@@ -67,12 +76,14 @@ def test_no_file_is_lost_or_loaded_twice_after_a_stop(spark, awkward, tmp_path,
     assert load_new_files(landing, warehouse)
     assert not load_new_files(landing, warehouse)
     assert_same_rows(read_stage(warehouse, "trips"), TripData(spark, awkward).raw())
-    assert {(row.file_month.month > 6, row.load_run) for row in loaded_files(warehouse).collect()} == {(False, 1), (True, 2)}
+    runs = {(row.file_month.month > 6, row.load_run) for row in loaded_files(warehouse).collect()}
+    assert runs == {(False, 1), (True, 2)}
 
 
 def test_a_file_that_the_table_cannot_hold_is_refused(spark, awkward, tmp_path, warehouse):
     landing = Landing(spark, deliver(awkward, tmp_path / "in", [1]))
     load_new_files(landing, warehouse)
-    pq.write_table(pa.table({"passenger_count": [1.5]}), tmp_path / "in" / "yellow_tripdata_2024-02.parquet")
+    older_layout = arrow_table("yellow_archive", [trip(passenger_count=1.5)]).drop_columns("file_month")
+    pq.write_table(older_layout, tmp_path / "in" / "yellow_tripdata_2024-02.parquet")
     with pytest.raises(ValueError, match="passenger_count double"):
         load_new_files(landing, warehouse)

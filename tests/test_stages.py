@@ -10,7 +10,7 @@ from fleetcarbon.dataset import TripData, read_stage
 from fleetcarbon.operators.cleaning import CleaningRules
 from fleetcarbon.operators.enrichment import FEATURE_COLUMNS
 from fleetcarbon.plans import analysis, end_to_end
-from fleetcarbon.plans.clean import QUARANTINE, reconcile, store_clean, store_clean_and_rejected
+from fleetcarbon.plans.clean import QUARANTINE, reconcile, store_clean, store_clean_and_rejected, write_cleaned
 from fleetcarbon.plans.transform import build_models, store_transformed
 from fleetcarbon.quality.checks import DataTestError
 from fleetcarbon.reports.monthly import SERIES, decade_monthly_totals
@@ -36,9 +36,18 @@ def test_stored_tables_keep_their_raw_column_names(spark, awkward, warehouse):
     assert green == ("green_taxi", raw.count(), counts["green_transformed"], 0, 0, 0, 0)
 
 
+def test_cleaning_month_by_month_stores_the_same_tables(spark, awkward, warehouse):
+    data = TripData(spark, awkward)
+    write_cleaned(data, warehouse, "clean")
+    write_cleaned(data, warehouse, "clean", max_bytes_per_shuffle=0)
+    assert len(warehouse.partition_values("yellow_clean", "pickup_month")) == 12
+    assert_same_rows(read_stage(warehouse, "clean"), data.clean())
+
+
 def test_nothing_is_cleaned_if_one_fleet_lacks_a_column(spark, tmp_path, warehouse):
     folder = write_tables(tmp_path / "in", yellow_trips=[trip()])
-    pq.write_table(arrow_table("green_trips", [trip()]).drop_columns("passenger_count"), f"{folder}/green_trips.parquet")
+    incomplete = arrow_table("green_trips", [trip()]).drop_columns("passenger_count")
+    pq.write_table(incomplete, f"{folder}/green_trips.parquet")
     with pytest.raises(ValueError, match="passenger_count"):
         store_clean(TripData(spark, folder), warehouse)
     assert not Path(warehouse.root).exists()

@@ -1,13 +1,13 @@
 """The streams end in the batch result, whatever the batching and wherever they are stopped."""
 
 from dataclasses import replace
-from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetcarbon.crosscheck import plain_sql
+from fleetcarbon.plans.load import load_new_files
 from fleetcarbon.sources.deliveries import Landing
 from fleetcarbon.streaming import jobs
 from fleetcarbon.streaming.daily_close import ADJUSTMENTS, CLOSED_DAYS, DailyClose
@@ -49,14 +49,23 @@ def forget_last_commit(warehouse, name):
 @pytest.mark.parametrize("table", STREAMS)
 def test_files_in_any_order_with_a_replayed_batch(spark, awkward, tmp_path, warehouse, table):
     query, start = STREAMS[table]
-    start(feed_of(spark, deliver(awkward, tmp_path / "in", [11, 3, 7]), maxFilesPerTrigger=4), warehouse).awaitTermination()
+    landing = deliver(awkward, tmp_path / "in", [11, 3, 7])
+    start(feed_of(spark, landing, maxFilesPerTrigger=4), warehouse).awaitTermination()
     assert not warehouse.read(table).isEmpty()
     forget_last_commit(warehouse, table)
-    start(feed_of(spark, deliver(awkward, tmp_path / "in", [1, 2, 4, 5, 6, 8, 9, 10, 12])), warehouse).awaitTermination()
+    deliver(awkward, tmp_path / "in", [1, 2, 4, 5, 6, 8, 9, 10, 12])
+    start(feed_of(spark, landing), warehouse).awaitTermination()
     expected = run_sql(awkward, plain_sql(query))
     assert_same_rows(warehouse.read(table).select(expected.column_names), expected)
 
 
+def test_a_stream_can_follow_raw_tables_that_grow(spark, awkward, tmp_path, warehouse):
+    for months in (range(1, 4), range(4, 13)):
+        load_new_files(Landing(spark, deliver(awkward, tmp_path / "in", months)), warehouse)
+        counts = jobs.stream_quality_monitor(spark, warehouse.root, warehouse.root)
+    assert_same_rows(counts, run_sql(awkward, plain_sql(jobs.stream_quality_monitor)))
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, empty):
     jobs.stream_quality_monitor(spark, empty)
     assert spark.conf.get(STATE_PROVIDER, None) is None

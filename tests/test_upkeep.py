@@ -50,7 +50,8 @@ def test_an_unrecorded_merge_is_undone_before_an_overdue_file_comes_in(spark, wa
 def test_a_stopped_reissue_is_finished_by_the_next_run(spark, warehouse, stop_at, method, table):
     also_in_january = trip("2024-01-10 10:00:00")
     only_late = trip("2024-02-10 10:00:00", file_month=MARCH)
-    originals = [also_in_january, {**also_in_january, "file_month": MARCH}, only_late, trip("2024-03-10 10:00:00"), trip()]
+    resent = {**also_in_january, "file_month": MARCH}
+    originals = [also_in_january, resent, only_late, trip("2024-03-10 10:00:00"), trip()]
     outdated = trip("2024-03-10 10:00:00", trip_distance=50.0, issued_at=datetime(2024, 6, 1))
     latest = trip("2024-03-10 10:00:00", trip_distance=10.0, issued_at=datetime(2024, 6, 1, 0, 0, 0, 1))
     tables = FleetTables(warehouse, YELLOW, FACTORS)

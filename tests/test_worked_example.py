@@ -126,7 +126,8 @@ def test_the_lowest_period_wins_a_tie_at_both_ends(spark):
 
 
 def test_a_fleet_without_a_factor(spark):
-    trips, factors = clean(unify({YELLOW: frame(spark, ROWS)})), fleet_factors(frame(spark, LOOKUP[1:], "vehicle_emissions"))
+    trips = clean(unify({YELLOW: frame(spark, ROWS)}))
+    factors = fleet_factors(frame(spark, LOOKUP[1:], "vehicle_emissions"))
     assert enrich(trips, factors).where("trip_co2_kgs IS NULL").count() == len(KEPT)
     assert report(enrich(trips, factors)).isEmpty()
     assert transformed_model(trips, factors).isEmpty()
