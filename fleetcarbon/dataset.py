@@ -79,10 +79,10 @@ class TripData:
             return read_stage(self.tables, "transformed")
         return enrich(*side_by_side(self.spark, self.clean, lambda: self.factors))
 
-    def version(self) -> str:
-        """A digest that changes whenever the raw tables, the lookup or the rules do."""
-        names = [name for fleet in FLEETS for name in self._sources(fleet)]
-        return fingerprint(self.spark, [self.tables.path(name) for name in [*names, LOOKUP]], self.rules)
+    def version(self, with_factors: bool = True) -> str:
+        """A digest that changes whenever the raw tables, the rules or, unless left out, the lookup do."""
+        names = [name for fleet in FLEETS for name in self._sources(fleet)] + ([LOOKUP] if with_factors else [])
+        return fingerprint(self.spark, [self.tables.path(name) for name in names], self.rules)
 
     def _sources(self, fleet: Fleet) -> list[str]:
         archive = fleet.table("archive")

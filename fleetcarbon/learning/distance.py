@@ -9,7 +9,7 @@ from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
 from fleetcarbon.functions.clock import midnight, seconds_between
 from fleetcarbon.learning.cells import CellModel, Grouping
-from fleetcarbon.learning.evaluation import absolute_errors, report_errors
+from fleetcarbon.learning.evaluation import absolute_errors, report_errors, rough_median
 from fleetcarbon.learning.features import HIGHER_ZONE, LOG_MILES, LOWER_ZONE, SAME_ZONE, size_class
 from fleetcarbon.learning.quotes import HELD_OUT_FROM
 from fleetcarbon.operators.cleaning import STANDARD_RULES, rides
@@ -53,7 +53,7 @@ def train_and_fill(warehouse: Warehouse, all_rides: DataFrame, held_out: date =
     estimates = estimate(warehouse, rows.where("kind != 'train'"))
     warehouse.write(ESTIMATES, estimates.select("vehicle_type", "kind", *shown, "predicted_miles"))
 
-    median = training.agg(F.percentile_approx("trip_distance", 0.5)).first()[0]
+    median = training.agg(rough_median("trip_distance")).first()[0]
     tested = warehouse.read(ESTIMATES).where("kind = 'test'")
     report_errors(warehouse, ERRORS, absolute_errors(tested, "trip_distance", "predicted_miles", F.lit(median)))
     return warehouse.read(ESTIMATES)

@@ -11,6 +11,11 @@ from fleetcarbon.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def rough_median(value: str) -> Column:
+    """A value within a thousandth of the middle rank. As a guess its error hardly differs from the median's."""
+    return F.percentile_approx(value, 0.5, 1000)
+
+
 def absolute_errors(rows: DataFrame, actual: str, model: str, baseline: Column, by: Sequence[str] = ()) -> DataFrame:
     """The number of rows, and the mean absolute errors `model_mae` and `baseline_mae`."""
     guesses = {"model_mae": F.col(model), "baseline_mae": baseline}

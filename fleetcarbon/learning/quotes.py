@@ -10,7 +10,7 @@ from fleetcarbon.dataset import TripData
 from fleetcarbon.functions.clock import midnight
 from fleetcarbon.functions.emissions import co2_kg
 from fleetcarbon.learning.cells import CellModel, Grouping
-from fleetcarbon.learning.evaluation import absolute_errors, report_errors
+from fleetcarbon.learning.evaluation import absolute_errors, report_errors, rough_median
 from fleetcarbon.learning.features import HIGHER_ZONE, LOG_MILES, LOWER_ZONE, SAME_ZONE
 from fleetcarbon.operators.cleaning import REPORTING_YEAR
 from fleetcarbon.operators.columns import ROUTE
@@ -50,9 +50,8 @@ def train_and_test(warehouse: Warehouse, trips: DataFrame, factor: Column, held_
     train(warehouse, trips.where(is_training))
     warehouse.write(QUOTES, quote(warehouse, trips.where(~is_training).select(*shown), factor))
 
-    fleet_medians = trips.where(is_training).groupBy("vehicle_type").agg(
-        F.percentile_approx("trip_co2_kgs", 0.5).alias("median_kg")
-    )
+    fleets = trips.where(is_training).groupBy("vehicle_type")
+    fleet_medians = fleets.agg(rough_median("trip_co2_kgs").alias("median_kg"))
     compared = warehouse.read(QUOTES).join(F.broadcast(fleet_medians), "vehicle_type", "left")
     report_errors(warehouse, ERRORS, absolute_errors(compared, "trip_co2_kgs", "predicted_kg", F.col("median_kg")))
     return warehouse.read(QUOTES)

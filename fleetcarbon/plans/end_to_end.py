@@ -2,20 +2,22 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcarbon.dataset import TripData, read_stage
+from fleetcarbon.dataset import LOOKUP, TripData, read_stage
 from fleetcarbon.fleets import stage_tables
 from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules
 from fleetcarbon.operators.frames import stack
 from fleetcarbon.plans.analysis import REPORT, analyse
 from fleetcarbon.plans.clean import store_clean
-from fleetcarbon.plans.load import RAW_TABLES, files_of, load
+from fleetcarbon.plans.load import RAW_TABLES, files_of, load_trips
 from fleetcarbon.plans.transform import store_transformed
 from fleetcarbon.quality.checks import DataTestError, cleaning_checks, co2_check, enforce
 from fleetcarbon.reports.monthly import SERIES
+from fleetcarbon.session import concurrently, side_by_side
 from fleetcarbon.sources.deliveries import Landing
 from fleetcarbon.sources.files import fingerprint
 from fleetcarbon.sources.warehouse import Warehouse
@@ -28,18 +30,20 @@ def run(
 ) -> DataFrame:
     """Take the delivered files to a stored report, and return the accounts of all nine tables.
 
-    When a stage has been stored and verified, its tables are marked with a digest of the input files and
-    rules. A later run skips the stages whose tables carry the present digest, and redoes the others.
+    When a stage has been stored and verified, its tables are marked with a digest of its input files and
+    rules. A later run skips the stages whose tables carry the present digest, and redoes the others. New
+    factors alone thus cost neither a load nor the shuffle of cleaning.
     """
-    files = files_of(landing, rules.years, allow_gaps)
-    landing.require([landing.factor_path])
-    paths = [landing.factor_path, *(landing.path(fleet, month) for fleet in files for month in files[fleet])]
-    delivery = fingerprint(warehouse.spark, paths)
-    _build(warehouse, RAW_TABLES, delivery, lambda: load(landing, warehouse, rules.years, allow_gaps))
-
-    data = TripData(warehouse.spark, warehouse.root, rules)
-    version = data.version()
-    _build(warehouse, stage_tables("clean"), version, lambda: _clean_and_verify(data, warehouse))
+    spark, files = warehouse.spark, files_of(landing, rules.years, allow_gaps)
+    paths = [landing.path(fleet, month) for fleet in files for month in files[fleet]]
+    lookup = landing.read_factors()
+    trip_files, factor_file = concurrently(spark, partial(fingerprint, spark), [paths, [landing.factor_path]])
+    _build(warehouse, stage_tables("trips"), trip_files, lambda: load_trips(landing, warehouse, files))
+    _build(warehouse, [LOOKUP], factor_file, lambda: warehouse.write(LOOKUP, lookup))
+
+    data = TripData(spark, warehouse.root, rules)
+    raw_version, version = side_by_side(spark, partial(data.version, with_factors=False), data.version)
+    _build(warehouse, stage_tables("clean"), raw_version, lambda: _clean_and_verify(data, warehouse))
     _build(warehouse, stage_tables("transformed"), version, lambda: _transform_and_verify(data, warehouse))
     _build(warehouse, [REPORT, SERIES], version, lambda: analyse(warehouse))
     return accounts(warehouse)

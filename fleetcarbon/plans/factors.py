@@ -24,8 +24,14 @@ UNUSABLE = "unusable_revisions"
 
 
 def apply_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
-    """Upsert a batch of revisions into the stored lookup, set unusable ones aside, and return the lookup."""
+    """Upsert a batch of revisions into the stored lookup, set unusable ones aside, and return the lookup.
+
+    The lookup stays marked with the CSV it was loaded from, so the end-to-end job does not load that again.
+    """
+    loaded_from = warehouse.marks(LOOKUP)
     warehouse.update(LOOKUP, lambda lookup: revise_lookup(lookup, revisions))
+    for digest in loaded_from:
+        warehouse.mark(LOOKUP, digest)
     warehouse.recover(UNUSABLE)
     if warehouse.has(UNUSABLE):
         warehouse.update(UNUSABLE, lambda known: stack([known, unusable(revisions)]).distinct())

@@ -13,7 +13,7 @@ from fleetcarbon.fleets import FLEETS, Fleet, stage_tables
 from fleetcarbon.functions.periods import year_of
 from fleetcarbon.operators.cleaning import STANDARD_RULES
 from fleetcarbon.operators.frames import local_frame, stack
-from fleetcarbon.session import concurrently, side_by_side
+from fleetcarbon.session import concurrently
 from fleetcarbon.sources.deliveries import Landing, months_of
 from fleetcarbon.sources.warehouse import Warehouse
 
@@ -39,21 +39,22 @@ def files_of(landing: Landing, years: range, allow_gaps: bool = False) -> Files:
     return files
 
 
+def load_trips(landing: Landing, warehouse: Warehouse, files: Files) -> None:
+    """Replace the fleets' raw tables, partitioned by `file_month`. Nothing is written if a file lacks a column."""
+    spark = warehouse.spark
+    rows = concurrently(spark, lambda fleet: landing.read_months(fleet, files[fleet]), FLEETS)
+    warehouse.write_all(dict(zip(stage_tables("trips"), rows)), partition_by=["file_month"])
+    warehouse.write(LOADED_FILES, _record(spark, files, run=1))
+    log.info("Loaded %d monthly files", sum(map(len, files.values())))
+
+
 def load(
     landing: Landing, warehouse: Warehouse, years: range = STANDARD_RULES.years, allow_gaps: bool = False
 ) -> DataFrame:
-    """Replace the three raw tables and return their row counts. The trip tables are partitioned by `file_month`.
-
-    Nothing is written if a file or a required column is missing.
-    """
-    spark, files = warehouse.spark, files_of(landing, years, allow_gaps)
-    lookup, trips = side_by_side(
-        spark,
-        landing.read_factors,
-        lambda: {fleet.table("trips"): landing.read_months(fleet, months) for fleet, months in files.items()},
-    )
-    side_by_side(spark, lambda: warehouse.write(LOOKUP, lookup), lambda: warehouse.write_all(trips, ["file_month"]))
-    warehouse.write(LOADED_FILES, _record(spark, files, run=1))
+    """Replace the three raw tables and return their row counts. Nothing is written if a file is missing."""
+    files, lookup = files_of(landing, years, allow_gaps), landing.read_factors()
+    load_trips(landing, warehouse, files)
+    warehouse.write(LOOKUP, lookup)
     return warehouse.row_counts(RAW_TABLES)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
-from fleetcarbon.functions.aggregates import trip_count
+from fleetcarbon.functions.aggregates import distinct_months, trip_count
 from fleetcarbon.functions.clock import seconds_between, whole_seconds
 from fleetcarbon.operators.columns import ROUTE, identity_columns
 
@@ -14,8 +14,7 @@ def exact_copies(raw: DataFrame) -> DataFrame:
     """One row for each record that came more than once, with its `copies` and the files that held them."""
     groups = raw.groupBy(*identity_columns(raw)).agg(
         F.count("*").alias("copies"),
-        # A set of months is bounded by the calendar, and saves the second shuffle of a distinct count.
-        F.size(F.collect_set("file_month")).cast("bigint").alias("files"),
+        distinct_months("file_month").alias("files"),
         F.min("file_month").alias("first_file_month"),
         F.max("file_month").alias("last_file_month"),
     )
@@ -61,10 +60,16 @@ def near_copies(trips: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
         )
     )
     in_time = Window.partitionBy(*ride).orderBy("stretch")
-    gap = whole_seconds("first_pickup") - F.lag(whole_seconds("last_pickup")).over(in_time)
+    first, last = whole_seconds("first_pickup"), whole_seconds("last_pickup")
+    links = {
+        "joins_previous": first - F.lag(last).over(in_time) <= max_gap_seconds,
+        "joins_next": F.lead(first).over(in_time) - last <= max_gap_seconds,
+    }
+    starts_cluster = ~F.col("joins_previous").eqNullSafe(True)
     clusters = (
-        stretches.withColumn("is_break", gap > max_gap_seconds)
-        .withColumn("cluster", F.count_if("is_break").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+        stretches.withColumns(links)
+        .where("n > 1 OR joins_previous OR joins_next")
+        .withColumn("cluster", F.count_if(starts_cluster).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*ride, "cluster")
         .agg(
             F.min("first_pickup").alias("first_pickup"),
@@ -73,7 +78,7 @@ def near_copies(trips: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
             (F.max("kg") * (F.sum("n") - 1)).alias("excess_kg"),
         )
     )
-    return clusters.where(F.col("n") > 1).drop("cluster")
+    return clusters.drop("cluster")
 
 
 @query

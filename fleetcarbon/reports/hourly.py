@@ -53,12 +53,13 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         F.sum("step").alias("step"), F.bool_or("is_pickup").alias("has_pickup")
     )
     so_far = Window.partitionBy("vehicle_type", "slot").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    busiest_then_earliest = F.col("under_way") * (SECONDS_PER_DAY + 1) - F.col("second")
     days = (
         seconds.withColumn("under_way", F.sum("step").over(so_far))
         .groupBy("vehicle_type", "slot")
         .agg(
             F.max("under_way").alias("peak_trips"),
-            F.max_by("second", F.struct("under_way", -F.col("second"))).alias("second"),
+            F.max_by("second", busiest_then_earliest).alias("second"),
             F.bool_or("has_pickup").alias("has_pickup"),
         )
     )

@@ -83,12 +83,29 @@ def apply_dated_factors(trips: DataFrame, revisions: DataFrame, flat_factor: Col
         .agg(
             F.sum("n").alias("n"),
             sum_if(F.col("in_force").isNull(), "n").alias("fallback_trips"),
+            F.sum(miles).alias("miles"),
             F.sum(co2_kg(miles, F.coalesce("in_force", flat_factor))).alias("dated_kg"),
             F.sum(co2_kg(miles, flat_factor)).alias("flat_kg"),
         )
     )
 
 
+def split_yearly_change(years: DataFrame) -> DataFrame:
+    """Split each year's change in `dated_kg` among number of trips, miles per trip and CO2 per mile.
+
+    This is the logarithmic mean Divisia index (Ang, 2005), whose parts add up to the change with nothing
+    left over. A year is left out unless it and the year before both have emissions.
+    """
+    year_before = Window.partitionBy("vehicle_type").orderBy("year").rangeBetween(-1, -1)
+    kg, base = F.col("dated_kg"), F.col("base_kg")
+    causes = {"trips": F.col("n"), "distance": F.col("miles") / F.col("n"), "factor": kg / F.col("miles")}
+    growth = {name: F.log(level) - F.max(F.log(level)).over(year_before) for name, level in causes.items()}
+    paired = years.withColumns({"base_kg": F.max(kg).over(year_before), **growth}).where((kg > 0) & (base > 0))
+    log_mean = F.coalesce(F.try_divide(kg - base, F.log1p((kg - base) / base)), kg)
+    parts = [(log_mean * F.col(name)).alias(f"from_{name}_kg") for name in causes]
+    return paired.select("vehicle_type", "year", kg.alias("total_co2_kg"), (kg - base).alias("change_kg"), *parts)
+
+
 @query
 def vehicle_swap_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet's yearly CO2 and fuel use if it were made up of each vehicle type in the lookup."""
@@ -106,4 +123,11 @@ def ride_pooling_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dated_factor_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten years of CO2 by the factor in force on each trip's day, instead of one factor for all years."""
     data = TripData(spark, data_dir, DECADE_RULES)
-    return apply_dated_factors(data.clean(), data.tables.read(REVISIONS), data.factor())
+    return apply_dated_factors(data.clean(), data.tables.read(REVISIONS), data.factor()).drop("miles")
+
+
+@query
+def co2_change_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's change in CO2 came from fewer trips, from shorter trips and from cleaner cabs."""
+    data = TripData(spark, data_dir, DECADE_RULES)
+    return split_yearly_change(apply_dated_factors(data.clean(), data.tables.read(REVISIONS), data.factor()))

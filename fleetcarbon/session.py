@@ -25,6 +25,12 @@ MAX_PARTITIONS = 200_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Monthly merges, micro-batches and graph passes repeat their plans; keep their compiled code around.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spreads the few small files of a small fleet over all cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording Python call sites costs several JVM calls for each column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetcarbon.fleets import Fleet
-from fleetcarbon.operators.columns import TripColumns
+from fleetcarbon.operators.columns import TripColumns, as_wall_clock
 from fleetcarbon.operators.frames import stack
-from fleetcarbon.session import concurrently
 from fleetcarbon.sources.files import FileSystem
 
 FACTOR_FILE = "vehicle_emissions.csv"
@@ -71,6 +71,13 @@ class Landing:
         if missing:
             raise FileNotFoundError(f"Not delivered: {', '.join(missing)}")
 
+    def latest_schema(self, fleet: Fleet) -> StructType:
+        """The layout of a fleet's latest delivery."""
+        months = self.delivered(fleet)
+        if not months:
+            raise FileNotFoundError(f"Not delivered: {self.pattern(fleet)}")
+        return self.spark.read.parquet(self.path(fleet, months[-1])).schema
+
     def read_months(self, fleet: Fleet, months: Sequence[date]) -> DataFrame:
         """The rows of some monthly files, each with the `file_month` that brought it.
 
@@ -82,15 +89,10 @@ class Landing:
             raise FileNotFoundError(f"Not delivered: {self.pattern(fleet)}")
         paths = [self.path(fleet, month) for month in months]
         self.require(paths)
-        schemas = concurrently(self.spark, lambda path: self.spark.read.parquet(path).schema, paths)
         layouts = defaultdict(list)
-        for schema, path in zip(schemas, paths):
-            TripColumns.among(schema.names, path)
-            layouts[schema].append(path)
-        rows = stack(
-            self.spark.read.schema(schema).parquet(*alike).withColumn("file_month", month_of_file())
-            for schema, alike in reversed(layouts.items())
-        )
+        for path in reversed(paths):
+            layouts[self.files.parquet_layout(path)].append(path)
+        rows = stack(map(self._read_alike, layouts.values()))
         return rows.select(*rows.drop("file_month").columns, "file_month")
 
     def read_factors(self) -> DataFrame:
@@ -103,3 +105,8 @@ class Landing:
             raise ValueError(f"{self.factor_path} lacks the columns {', '.join(missing)}")
         schema = ", ".join(f"`{name}` {FACTOR_COLUMNS.get(name, 'string')}" for name in header)
         return self.spark.read.csv(self.factor_path, schema=schema, **options)
+
+    def _read_alike(self, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*paths)
+        TripColumns.among(rows.columns, ", ".join(paths))
+        return as_wall_clock(rows.withColumn("file_month", month_of_file()))

@@ -1,8 +1,9 @@
-"""Listings and small marker files on whatever file system Spark is configured for."""
+"""Listings, footers and small marker files on whatever file system Spark is configured for."""
 
 import hashlib
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ class FileSystem:
     """The Hadoop file system that holds `root`. Data is only ever written through Spark."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(root).getFileSystem(self._settings)
 
     def qualified(self, path: str) -> str:
         """The one full spelling of a path."""
@@ -33,23 +35,27 @@ class FileSystem:
         """The bytes in and below everything that a path or glob matches."""
         return sum(self._hadoop.getContentSummary(match.getPath()).getLength() for match in self._matches(pattern))
 
+    def parquet_layout(self, path: str) -> str:
+        """The columns and types in the footer of a Parquet file, or of a folder's first part, as text.
+
+        Asking Spark for the schema would start a job for every file.
+        """
+        file = self._path(path) if self.is_file(path) else self._matches(f"{path}/[!_.]*")[0].getPath()
+        source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(file, self._settings)
+        with closing(getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+            return reader.getFileMetaData().getSchema().toString()
+
     def read_text(self, path: str) -> str:
-        stream = self._hadoop.open(self._path(path))
-        try:
+        with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str = "") -> None:
         """Create a file that appears whole or not at all. An existing file is left as it is."""
         if self.exists(path):
             return
         draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
-        stream = self._hadoop.create(self._path(draft))
-        try:
+        with closing(self._hadoop.create(self._path(draft))) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:

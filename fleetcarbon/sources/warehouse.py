@@ -55,8 +55,11 @@ class Warehouse:
         return self._suffixes(name, f"{column}=")
 
     def read(self, name: str) -> DataFrame:
+        """A table written here or by anyone else. Fails if it is missing, or a stopped write left only a part."""
         description = self._description(name)
         if not description:
+            if not self.files.exists(self.path(name)) or self.files.exists(f"{self.path(name)}/_temporary"):
+                self.require([name])
             return self.spark.read.parquet(self.path(name))
         schema = StructType.fromJson(description["schema"])
         rows = self.spark.read.schema(schema).parquet(self.path(name))
@@ -137,7 +140,7 @@ class Warehouse:
     def is_marked(self, name: str, tag: str) -> bool:
         return self.files.exists(f"{self.path(name)}/{MARK_PREFIX}{tag}")
 
-    def marks(self, name: str, prefix: str) -> list[str]:
+    def marks(self, name: str, prefix: str = "") -> list[str]:
         """A table's tags that start with a prefix, sorted and without that prefix."""
         return self._suffixes(name, MARK_PREFIX + prefix)
 

@@ -61,8 +61,7 @@ class Feed:
         """Follow the monthly deliveries, which must share the layout of each fleet's latest one."""
         streams, size = {}, 0
         for fleet in FLEETS:
-            layout = landing.read_months(fleet, landing.delivered(fleet)[-1:]).drop("file_month").schema
-            reader = landing.spark.readStream.schema(layout).options(**options)
+            reader = landing.spark.readStream.schema(landing.latest_schema(fleet)).options(**options)
             streams[fleet] = reader.parquet(landing.pattern(fleet)).withColumn("file_month", month_of_file())
             size += landing.files.size_of(landing.pattern(fleet))
         return cls(unify(streams), partitions_for(landing.spark, size))

@@ -40,12 +40,14 @@ def test_the_incremental_route_gives_the_same_report(command, landing, small_cit
     assert_same_rows(warehouse.read(REPORT), run_sql(small_city, plain_sql(emissions_report)))
 
 
-def test_a_reissue_survives_the_next_whole_run(command, landing, small_city, warehouse):
-    whole_run = ["run", "--landing", landing]
-    for words in (whole_run, ["reissue", "yellow", f"{small_city}/yellow_reissues.parquet"], whole_run):
-        assert command(*words) == 0
+def test_corrections_survive_the_next_whole_run(command, landing, small_city, warehouse):
+    assert command("run", "--landing", landing) == 0
+    assert command("reissue", "yellow", f"{small_city}/yellow_reissues.parquet") == 0
+    assert command("revise", f"{small_city}/emission_revisions.parquet") == 0
+    assert command("run", "--landing", landing) == 0
     after = run_sql(small_city, plain_sql(replace_reissued_months))["n_after"].to_pylist()
     assert warehouse.read("yellow_clean").count() == sum(after)
+    assert "revision_id" in warehouse.read("vehicle_emissions").columns
 
 
 def test_streams(command, landing, small_city, warehouse):

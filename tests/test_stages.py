@@ -135,10 +135,19 @@ def test_stored_trips_serve_queries_only_while_they_are_current(spark, awkward,
     assert not reads_stored(TripData(spark, warehouse.root))
 
 
-def test_the_whole_job_starts_over_for_new_files_and_refuses_a_missing_factor(spark, awkward, tmp_path, warehouse):
+def test_new_factors_redo_the_transform_only_and_must_cover_all_fleets(spark, awkward, tmp_path, warehouse):
     landing = Landing(spark, deliver(awkward, tmp_path / "in"))
     end_to_end.run(landing, warehouse)
+    stored = {name: files_of(warehouse, name) for name in ("yellow_trips", "green_clean")}
     Path(landing.factor_path).write_text("vehicle_type,co2_grams_per_mile\nyellow_taxi,1\n")
     for _ in range(2):
         with pytest.raises(DataTestError, match="green_taxi fails co2_not_null"):
             end_to_end.run(landing, warehouse)
+    assert stored == {name: files_of(warehouse, name) for name in stored}
+
+
+def test_a_half_written_table_is_not_read(spark, warehouse):
+    spark.range(3).write.parquet(warehouse.path("yellow_trips"))
+    Path(warehouse.path("yellow_trips"), "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="yellow_trips"):
+        warehouse.read("yellow_trips")

@@ -6,16 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcarbon.fleets import YELLOW
+from fleetcarbon.functions.aggregates import distinct_months
 from fleetcarbon.functions.clock import from_seconds, seconds_between, whole_seconds
 from fleetcarbon.functions.periods import iso_week_of, label_hour, label_month, label_weekday
 from fleetcarbon.operators.cleaning import CleaningRules, clean
 from fleetcarbon.operators.columns import TripColumns, unify
 from fleetcarbon.operators.enrichment import FEATURE_COLUMNS, enrich, enrich_fleet, fleet_factors
+from fleetcarbon.operators.frames import local_frame
 from fleetcarbon.plans.transform import transformed_model
 from fleetcarbon.quality.checks import DataTestError, audit_rows, co2_check, enforce, run_checks, week_check
 from fleetcarbon.reports.daily import daily_totals, unusual_days
 from fleetcarbon.reports.monthly import totals_by_month
 from fleetcarbon.reports.periods import report, report_lines
+from fleetcarbon.reports.scenarios import split_yearly_change
 from fleetcarbon.session import temporary_settings
 from tests.compare import assert_same_rows
 from tests.tables import FACTORS, LOOKUP, enriched, frame, trip
@@ -152,3 +155,21 @@ def test_days_that_differ_only_by_the_order_of_addition_are_not_unusual(spark):
     rows = [trip(f"{day} 10:00:00", trip_distance=0.3) for day in mondays[1:]]
     rows += [trip(f"{first} 10:00:00", trip_distance=miles) for miles in (0.1, 0.2)]
     assert unusual_days(daily_totals(enriched(spark, rows), first, last)).isEmpty()
+
+
+def test_distinct_months_are_exact_or_refused(spark):
+    def count(months):
+        days = spark.range(months * 2).selectExpr("add_months(DATE '2009-03-01', id div 2) AS day")
+        return days.agg(distinct_months("day")).first()[0]
+
+    assert [count(months) for months in (1, 65, 192)] == [1, 65, 192]
+    with pytest.raises(Exception, match="spans more than 192 months"):
+        count(193)
+
+
+def test_a_yearly_change_goes_to_the_cause_that_moved(spark):
+    layout = {"vehicle_type": "string", "year": "bigint", "n": "bigint", "miles": "double", "dated_kg": "double"}
+    years = [(2015, 10, 100.0, 40.0), (2016, 20, 200.0, 80.0), (2017, 20, 200.0, 60.0), (2018, 20, 200.0, 60.0)]
+    rows = local_frame(spark, [("green_taxi", *year) for year in [*years, (2020, 1, 1.0, 1.0)]], layout)
+    parts = sorted(split_yearly_change(rows).drop("vehicle_type", "total_co2_kg").collect())
+    assert parts == [pytest.approx(row) for row in [(2016, 40, 40, 0, 0), (2017, -20, 0, 0, -20), (2018, 0, 0, 0, 0)]]
