@@ -47,22 +47,18 @@ def transformed_model(staged: DataFrame, factors: Factors) -> DataFrame:
     return enrich(staged.where(F.col("vehicle_type").isin(list(factors))), factors, iso_week_of)
 
 
-def publish_staging(warehouse: Warehouse) -> None:
-    """Offer each clean table with its fleet tag as the session's view `FLEET_staging`."""
+def build_models(warehouse: Warehouse, factors: Factors, accepted_weeks: Collection[int] = ACCEPTED_WEEKS) -> None:
+    """Build the session's views `FLEET_staging` and the transformed tables on them, then test those.
+
+    Raises DataTestError if a test fails.
+    """
     warehouse.require(stage_tables("clean"))
+    tables = {}
     for fleet in FLEETS:
-        tag_fleet(warehouse.read(fleet.table("clean")), fleet).createOrReplaceTempView(fleet.table("staging"))
-
-
-def build_models(warehouse: Warehouse, factors: Factors, accepted_weeks: Collection[int] = ACCEPTED_WEEKS) -> None:
-    """Build the staging views and the transformed tables on them. Raises DataTestError if a test fails."""
-    publish_staging(warehouse)
-    warehouse.write_all(
-        {
-            fleet.table("transformed"): transformed_model(warehouse.spark.table(fleet.table("staging")), factors)
-            for fleet in FLEETS
-        }
-    )
+        staged = tag_fleet(warehouse.read(fleet.table("clean")), fleet)
+        staged.createOrReplaceTempView(fleet.table("staging"))
+        tables[fleet.table("transformed")] = transformed_model(staged, factors)
+    warehouse.write_all(tables)
     enforce(read_stage(warehouse, "transformed"), [co2_check(), week_check(accepted_weeks)])
     log.info("Built and tested %s", ", ".join(stage_tables("transformed")))
 

@@ -1,5 +1,6 @@
 """The stream of raw rows from all fleets, and how jobs on it are started."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,6 +28,9 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so two must not start at the same moment.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -79,11 +83,11 @@ class Feed:
     def start(self, writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
         """Start a job, or resume it from the progress that it keeps beside its tables."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = {SHUFFLE_PARTITIONS: str(self.state_partitions)}
-        if warehouse.spark.conf.get(STATE_PROVIDER, None) is None:
-            settings |= ROCKSDB_STATE
-        with temporary_settings(warehouse.spark, settings):
-            return writer.option("checkpointLocation", f"{warehouse.root}/progress/{name}").trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", f"{warehouse.root}/progress/{name}").trigger(**trigger)
+        with _STARTING:
+            state = {} if warehouse.spark.conf.get(STATE_PROVIDER, None) else ROCKSDB_STATE
+            with temporary_settings(warehouse.spark, {SHUFFLE_PARTITIONS: str(self.state_partitions), **state}):
+                return writer.start()
 
     def keep_table(
         self,
