@@ -44,7 +44,7 @@ def load_trips(landing: Landing, warehouse: Warehouse, files: Files) -> None:
     spark = warehouse.spark
     rows = concurrently(spark, lambda fleet: landing.read_months(fleet, files[fleet]), FLEETS)
     warehouse.write_all(dict(zip(stage_tables("trips"), rows)), partition_by=["file_month"])
-    warehouse.write(LOADED_FILES, _record(spark, files, run=1))
+    warehouse.write(LOADED_FILES, _record(spark, files, run=1), partition_by=["load_run"])
     log.info("Loaded %d monthly files", sum(map(len, files.values())))
 
 
@@ -75,8 +75,7 @@ def load_new_files(landing: Landing, warehouse: Warehouse) -> Files:
     if new:
         concurrently(warehouse.spark, lambda fleet: _add_files(landing, warehouse, fleet, new[fleet]), new)
         run = max((row.load_run for row in record), default=0) + 1
-        store = warehouse.append if record else warehouse.write
-        store(LOADED_FILES, _record(warehouse.spark, new, run))
+        warehouse.replace_partitions(LOADED_FILES, _record(warehouse.spark, new, run), ["load_run"])
     log.info("Loaded %d new files", sum(map(len, new.values())))
     return new
 

@@ -27,7 +27,7 @@ FILES_PER_MERGE = 4
 MERGE_COLUMNS = {
     "vehicle_type": "string",
     "file_month": "date",
-    **dict.fromkeys(["raw_rows", "rejected", "inserted", "repeats", "stored_after"], "bigint"),
+    **dict.fromkeys(["raw_rows", "rejected", "inserted", "repeats", "stored_after", "merge_no"], "bigint"),
 }
 
 
@@ -59,15 +59,16 @@ class CleanTable:
         merged = self._open(raw)
         stored = sum(row.inserted for row in merged)
         backlog = self._describe(raw.where(~F.col("file_month").isin([row.file_month for row in merged])))
-        for first in range(0, len(backlog), files_per_merge):
-            stored = self._merge(raw, backlog[first : first + files_per_merge], stored)
-        return self.warehouse.read(self.record)
+        next_number = max((row.merge_no for row in merged), default=0) + 1
+        for number, first in enumerate(range(0, len(backlog), files_per_merge), start=next_number):
+            stored = self._merge(raw, backlog[first : first + files_per_merge], stored, number)
+        return self.warehouse.read(self.record).drop("merge_no")
 
     def _open(self, raw: DataFrame) -> list[Row]:
         """The recorded merges, after undoing whatever a stopped merge wrote without recording it."""
         warehouse = self.warehouse
         if warehouse.partition_columns(self.name) != ["file_month"]:
-            warehouse.write(self.record, local_frame(warehouse.spark, [], MERGE_COLUMNS))
+            warehouse.write(self.record, local_frame(warehouse.spark, [], MERGE_COLUMNS), ["merge_no"])
             warehouse.write(self.name, raw.select(*identity_columns(raw), "file_month").limit(0), ["file_month"])
             return []
         merged = warehouse.read(self.record).collect()
@@ -87,7 +88,8 @@ class CleanTable:
         )
         return sorted(files.collect())
 
-    def _merge(self, raw: DataFrame, files: Sequence[Row], stored: int) -> int:
+    def _merge(self, raw: DataFrame, files: Sequence[Row], stored: int, number: int) -> int:
+        """Store and record the new trips of some files, and return how many trips the table then holds."""
         in_files = F.col("file_month").isin([file.file_month for file in files])
         days = ", ".join(sorted({f"DATE '{day}'" for file in files for day in file.days}))
         same_days = f"to_date(`{TripColumns.of(raw).pickup}`) IN ({days or 'NULL'})"
@@ -98,10 +100,13 @@ class CleanTable:
         counts = []
         for month, raw_rows, rejected, _ in files:
             new = inserted.get(month, 0)
+            repeats = raw_rows - rejected - new
             stored += new
-            counts.append((self.fleet.vehicle_type, month, raw_rows, rejected, new, raw_rows - rejected - new, stored))
+            counts.append((self.fleet.vehicle_type, month, raw_rows, rejected, new, repeats, stored, number))
             log.info("Merged the file of %s into %s: %d new trips", f"{month:%Y-%m}", self.name, new)
-        self.warehouse.append(self.record, local_frame(self.warehouse.spark, counts, MERGE_COLUMNS).coalesce(1))
+        # Not an append, which would also commit the leftovers of an attempt that was killed.
+        entry = local_frame(self.warehouse.spark, counts, MERGE_COLUMNS).coalesce(1)
+        self.warehouse.replace_partitions(self.record, entry, ["merge_no"])
         return stored
 
 

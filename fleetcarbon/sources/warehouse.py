@@ -99,11 +99,6 @@ class Warehouse:
             raise ValueError(f"A copy of {name} needs a folder other than {source.root}")
         self.write(name, source.read(name), partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
-        rows.write.mode("append").parquet(self.path(name))
-        self.declare(name, rows.schema)
-
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions for which there are rows, and leave the others. Safe to repeat."""
         if self.has(name) and self.partition_columns(name) != list(partition_by):

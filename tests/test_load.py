@@ -64,11 +64,11 @@ def test_the_lookup_is_read_by_header_name_and_type(spark, tmp_path):
         landing.read_factors()
 
 
-@pytest.mark.parametrize("method, table", [("replace_partitions", "green_trips"), ("append", LOADED_FILES)])
-def test_no_file_is_lost_or_loaded_twice_after_a_stop(spark, awkward, tmp_path, warehouse, stop_at, method, table):
+@pytest.mark.parametrize("table", ["green_trips", LOADED_FILES])
+def test_no_file_is_lost_or_loaded_twice_after_a_stop(spark, awkward, tmp_path, warehouse, stop_at, table):
     load_new_files(Landing(spark, deliver(awkward, tmp_path / "in", range(1, 7))), warehouse)
     landing = Landing(spark, deliver(awkward, tmp_path / "in", range(7, 13)))
-    with pytest.raises(stop_at(method, table)):
+    with pytest.raises(stop_at("replace_partitions", table)):
         load_new_files(landing, warehouse)
     half_a_file = warehouse.read("yellow_trips").where("file_month = '2024-01-01'").drop("file_month").limit(3)
     warehouse.write_partition("yellow_trips", "file_month", date(2024, 7, 1), half_a_file)

@@ -23,7 +23,7 @@ JANUARY, MARCH = date(2024, 1, 1), date(2024, 3, 1)
 
 def test_merging_file_by_file_equals_cleaning_at_once(spark, awkward, warehouse, stop_at):
     data = TripData(spark, awkward)
-    with pytest.raises(stop_at("append", "yellow_merges", skip=2)):
+    with pytest.raises(stop_at("replace_partitions", "yellow_merges", skip=2)):
         merge_new_files(data, warehouse, files_per_merge=1)
     for _ in range(2):
         assert_same_rows(merge_new_files(data, warehouse), run_sql(awkward, plain_sql(merge_monthly_clean)))
@@ -32,7 +32,7 @@ def test_merging_file_by_file_equals_cleaning_at_once(spark, awkward, warehouse,
 
 def test_an_unrecorded_merge_is_undone_before_an_overdue_file_comes_in(spark, warehouse, stop_at):
     table, copies = CleanTable(warehouse, YELLOW), [trip(file_month=MARCH), trip(file_month=JANUARY)]
-    with pytest.raises(stop_at("append", table.record)):
+    with pytest.raises(stop_at("replace_partitions", table.record)):
         table.catch_up(frame(spark, copies[:1]))
     record = table.catch_up(frame(spark, copies))
     assert sorted(record.select("file_month", "inserted", "repeats").collect()) == [(JANUARY, 1, 0), (MARCH, 0, 1)]
