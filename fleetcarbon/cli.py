@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from fleetcarbon.sources.warehouse import Warehouse
 from fleetcarbon.streaming import jobs
 from fleetcarbon.streaming.daily_close import DailyClose
 from fleetcarbon.streaming.feed import Feed
+from fleetcarbon.streaming.trips import Sink, follow_trips
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +50,10 @@ class Invocation:
     def data(self) -> TripData:
         return TripData(self.spark, self.args.warehouse, self.rules)
 
+    @property
+    def feed(self) -> Feed:
+        return replace(Feed.of_landing(self.landing), rules=self.rules, interval=self.args.every)
+
     def shuffle_settings(self) -> dict[str, str]:
         """A partition count that fits the raw trips, unless the user chose one. Spark merges small partitions."""
         if self.spark.conf.get(SHUFFLE_PARTITIONS, None):
@@ -125,28 +131,28 @@ def _restate(call: Invocation) -> DataFrame:
     return factors.restate(call.warehouse, call.data.factors)
 
 
-STREAMS = {
-    "trips": lambda feed, call: jobs.append_enriched(feed, call.data.factors, call.warehouse),
-    "monthly": lambda feed, call: jobs.track_monthly_totals(feed, call.data.factors, call.warehouse),
-    "extremes": lambda feed, call: jobs.track_extremes(feed, call.data.factors, call.warehouse),
-    "boroughs": lambda feed, call: jobs.track_borough_windows(
-        feed, call.data.factors, call.data.zones(), call.warehouse
-    ),
-    "quality": lambda feed, call: jobs.monitor_quality(feed, call.warehouse),
-    "close": lambda feed, call: DailyClose(call.warehouse).start(feed, call.data.factors),
+SINKS: dict[str, Callable[[Invocation], Sink]] = {
+    "monthly": lambda call: jobs.upsert_monthly_totals,
+    "extremes": lambda call: jobs.refresh_extremes,
+    "boroughs": lambda call: partial(jobs.refresh_borough_windows, zones=call.data.zones()),
+    "close": lambda call: DailyClose(call.warehouse).book,
 }
 
 
 def _stream(call: Invocation) -> None:
-    """Run or resume a streaming job over the delivered files."""
-    feed = Feed.of_landing(call.landing)
-    partitions = call.args.state_partitions or feed.state_partitions
-    feed = replace(feed, rules=call.rules, interval=call.args.every, state_partitions=partitions)
-    STREAMS[call.args.job](feed, call).awaitTermination()
+    """Store enriched trips as their files are delivered, and keep the chosen tables current."""
+    sinks = [SINKS[name](call) for name in dict.fromkeys(call.args.keep)]
+    follow_trips(call.feed, call.data.factors, call.warehouse, sinks).awaitTermination()
+
+
+def _monitor(call: Invocation) -> DataFrame:
+    """Count rule violations per file and meter vendor as files are delivered."""
+    jobs.monitor_quality(call.feed, call.warehouse).awaitTermination()
+    return call.warehouse.read(jobs.QUALITY)
 
 
 def _close_year(call: Invocation) -> DataFrame:
-    """Close the days that the `close` stream still holds open, for good."""
+    """Close the days that the stream still holds open, for good."""
     books = DailyClose(call.warehouse)
     books.close_year()
     return books.statement()
@@ -206,10 +212,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("reissues", help="Parquet rows of the corrected files, with file_month and issued_at")
     command(_revise).add_argument("revisions", help="Parquet rows of the revisions")
     command(_restate)
-    options = command(_stream, landing=True, rules=True)
-    options.add_argument("job", choices=STREAMS)
-    options.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
-    options.add_argument("--state-partitions", type=int, help="fixed at the first start; size it for the whole year")
+    streams = [command(action, landing=True, rules=True) for action in (_stream, _monitor)]
+    streams[0].add_argument("--keep", nargs="+", choices=SINKS, default=[], help="tables to derive from the trips")
+    for options in streams:
+        options.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
     command(_close_year)
     options = command(_query)
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")

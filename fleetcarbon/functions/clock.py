@@ -5,6 +5,7 @@ such times through the session's zone and go wrong around daylight saving; these
 They take the names of `timestamp_ntz` columns.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -39,3 +40,9 @@ def from_seconds(seconds: Column) -> Column:
 def seconds_between(start: str = "pickup", end: str = "dropoff") -> Column:
     """Signed duration in seconds, each end first cut to its whole second."""
     return whole_seconds(end) - whole_seconds(start)
+
+
+def is_one_of_dates(time: str, days: Iterable[date]) -> Column:
+    """Whether a date or a time lies on one of some days. One expression, where `isin` would make a call per day."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
+    return F.expr(f"CAST(`{time}` AS DATE) IN ({listed})") if listed else F.lit(False)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
 from fleetcarbon.fleets import Fleet
-from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, plausible
+from fleetcarbon.functions.clock import is_one_of_dates
+from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, new_trips, plausible
 from fleetcarbon.operators.columns import TripColumns, as_wall_clock, identity_columns
 from fleetcarbon.operators.frames import local_frame, stack
 from fleetcarbon.session import concurrently
@@ -31,18 +32,6 @@ MERGE_COLUMNS = {
 }
 
 
-def new_trips(arriving: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arriving rows that are not stored, once each and with their earliest `file_month`.
-
-    One aggregation finds the repeats both among the arriving rows and against the stored ones.
-    """
-    rows = stack([arriving.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True))])
-    trips = rows.groupBy(*identity_columns(arriving)).agg(
-        F.min("file_month").alias("file_month"), F.bool_or("is_stored").alias("is_stored")
-    )
-    return trips.where(~F.col("is_stored")).drop("is_stored")
-
-
 class CleanTable:
     """One fleet's clean table together with the record of its merges."""
 
@@ -91,8 +80,7 @@ class CleanTable:
     def _merge(self, raw: DataFrame, files: Sequence[Row], stored: int, number: int) -> int:
         """Store and record the new trips of some files, and return how many trips the table then holds."""
         in_files = F.col("file_month").isin([file.file_month for file in files])
-        days = ", ".join(sorted({f"DATE '{day}'" for file in files for day in file.days}))
-        same_days = f"to_date(`{TripColumns.of(raw).pickup}`) IN ({days or 'NULL'})"
+        same_days = is_one_of_dates(TripColumns.of(raw).pickup, (day for file in files for day in file.days))
         trips = new_trips(plausible(raw.where(in_files), self.rules), self.warehouse.read(self.name).where(same_days))
         self.warehouse.replace_partitions(self.name, trips, ["file_month"])
 

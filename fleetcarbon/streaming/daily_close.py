@@ -1,24 +1,20 @@
 """Daily CO2 totals that are published once and never changed, with late trips booked as adjustments."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetcarbon.fleets import VEHICLE_TYPES
 from fleetcarbon.functions.aggregates import sum_or_zero
-from fleetcarbon.operators.cleaning import plausible
-from fleetcarbon.operators.columns import identity_columns
-from fleetcarbon.operators.enrichment import Factors, enrich
 from fleetcarbon.operators.frames import local_frame, stack
 from fleetcarbon.session import side_by_side
 from fleetcarbon.sources.warehouse import Warehouse
-from fleetcarbon.streaming.feed import Feed
+from fleetcarbon.streaming.trips import Batch
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +28,10 @@ YEAR_END_BATCH = -1
 
 
 class DailyClose:
-    """The books of a stream of whole monthly files that arrive in month order.
+    """The books of a stream of whole monthly files.
 
-    A day closes when the file of its month has been read. Trips that come in a later file go to the
-    adjustments. Trips that come in an earlier file wait as sums in the open days.
+    A day closes when the file of its month, or a later one, has been read. Trips that come in a later
+    file, or after the close, go to the adjustments. Those that come early wait as sums in the open days.
 
     All three tables are partitioned by batch, and a batch reads only what earlier batches wrote. A batch
     that is replayed after a stop therefore writes the same rows to the same place.
@@ -44,24 +40,24 @@ class DailyClose:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
-    def start(self, feed: Feed, factors: Factors) -> StreamingQuery:
-        """Start or resume the bookkeeping. The feed must not split a monthly file over several batches."""
-        sightings = (
-            plausible(feed.rows, feed.rules)
-            .groupBy(*identity_columns(feed.rows))
-            .agg(F.min("file_month").alias("first_file"), F.max("file_month").alias("last_file"))
-        )
-        trips = enrich(sightings, factors).withColumn("pickup_date", F.to_date("pickup"))
-        self.warehouse.declare(ADJUSTMENTS, trips.drop("last_file").schema.add("batch", "long"), ["batch"])
+    def book(self, batch: Batch) -> None:
+        """The sink for `follow_trips`, whose feed must not split a monthly file over several batches."""
+        new = batch.trips_since(batch.last_recorded(ADJUSTMENTS))
+        self.warehouse.declare(ADJUSTMENTS, new.schema)
         for name in (CLOSED_DAYS, OPEN_DAYS):
             self.warehouse.declare(name, StructType.fromDDL(DAY_LAYOUT), ["batch"])
-        writer = trips.writeStream.outputMode("update").foreachBatch(self._on_batch)
-        return feed.start(writer, self.warehouse, CLOSED_DAYS)
+        if batch.is_recorded(ADJUSTMENTS):
+            return
+        if self.warehouse.is_marked(CLOSED_DAYS, YEAR_END):
+            self.warehouse.write_partition(ADJUSTMENTS, "batch", batch.number, new)
+        else:
+            self._close_days(new, batch.number)
+        batch.record(ADJUSTMENTS)
 
     def close_year(self) -> None:
-        """End the bookkeeping: close the days for whose month, or a later one, no file had trips."""
+        """Close the days that are still open. Call it once the stream has caught up and stopped."""
         self.warehouse.mark(CLOSED_DAYS, YEAR_END)
-        still_open = self.warehouse.read(OPEN_DAYS).where(_month() > _of_fleet(self._closed_through()))
+        still_open = self.warehouse.read(OPEN_DAYS).where(~_closed(self._closed_through()))
         self.warehouse.write_partition(CLOSED_DAYS, "batch", YEAR_END_BATCH, _add_up(still_open))
 
     def statement(self) -> DataFrame:
@@ -71,42 +67,33 @@ class DailyClose:
         totals = [sum_or_zero(name).alias(name) for name in ("closed_trips", "closed_kg", "late_trips", "late_kg")]
         return stack([closed, late]).groupBy(*DAY).agg(*totals)
 
-    def _on_batch(self, seen: DataFrame, batch: int) -> None:
-        if self.warehouse.is_marked(CLOSED_DAYS, YEAR_END):
-            raise ValueError("A file arrived after the year was closed")
-        try:
-            self._book(seen.persist(), batch)
-        finally:
-            seen.unpersist()
-
-    def _book(self, seen: DataFrame, batch: int) -> None:
-        """Book the trips that a batch saw, some of which are copies of trips in earlier files.
-
-        Their sums per day and file are bounded by the calendar, and all but the adjustments derive from them.
-        """
+    def _close_days(self, new: DataFrame, batch: int) -> None:
+        """Book new trips and close the days that their files complete. The calendar bounds their daily sums."""
         warehouse = self.warehouse
-        per_day_and_files = seen.groupBy(*DAY, "first_file", "last_file")
-        days = per_day_and_files.agg(F.count("*").alias("trips"), F.sum("trip_co2_kgs").alias("kg"))
-        day_rows = days.collect()
+        sums = new.groupBy(*DAY, "file_month").agg(F.count("*").alias("trips"), F.sum("trip_co2_kgs").alias("kg"))
+        days = sums.collect()
         before = self._closed_through(before_batch=batch)
-        now = _read_through(day_rows, before)
-        is_new, is_late = F.col("first_file") > _of_fleet(before), F.col("first_file") > _month()
-        is_due = _month() <= _of_fleet(now)
-        on_time = local_frame(warehouse.spark, day_rows, dict(days.dtypes)).where(is_new & ~is_late)
-        waiting = warehouse.read(OPEN_DAYS).where((F.col("batch") < batch) & (_month() > _of_fleet(before)))
+        after = dict(before)
+        for day in days:
+            after[day.vehicle_type] = max(after[day.vehicle_type], day.file_month)
+
+        was_closed, is_closed = _closed(before), _closed(after)
+        is_late = was_closed | F.expr("file_month > pickup_date")
+        on_time = local_frame(warehouse.spark, days, dict(sums.dtypes)).where(~is_late)
+        waiting = warehouse.read(OPEN_DAYS).where((F.col("batch") < batch) & ~was_closed)
         entries = {
-            ADJUSTMENTS: seen.where(is_new & is_late).drop("last_file"),
-            OPEN_DAYS: _add_up(on_time.where(~is_due)),
-            CLOSED_DAYS: _add_up(stack([on_time, waiting]).where(is_due)),
+            ADJUSTMENTS: new.where(is_late),
+            OPEN_DAYS: _add_up(on_time.where(~is_closed)),
+            CLOSED_DAYS: _add_up(stack([on_time, waiting]).where(is_closed)),
         }
         writes = [partial(warehouse.write_partition, name, "batch", batch, rows) for name, rows in entries.items()]
         side_by_side(warehouse.spark, *writes)
-        for vehicle_type, month in now.items():
+        for vehicle_type, month in after.items() - before.items():
             warehouse.mark(CLOSED_DAYS, f"{vehicle_type}_{batch}_{month}")
-            log.info("Batch %d leaves %s closed through %s", batch, vehicle_type, month.isoformat()[:7])
+            log.info("Batch %d closed %s through %s", batch, vehicle_type, f"{month:%Y-%m}")
 
     def _closed_through(self, before_batch: float = float("inf")) -> dict[str, date]:
-        """The last closed month of each fleet."""
+        """The last month of each fleet that a batch has closed."""
         months = {}
         for vehicle_type in VEHICLE_TYPES:
             marks = [mark.split("_") for mark in self.warehouse.marks(CLOSED_DAYS, f"{vehicle_type}_")]
@@ -115,23 +102,10 @@ class DailyClose:
         return months
 
 
-def _read_through(days: Sequence[Row], closed_through: Mapping[str, date]) -> dict[str, date]:
-    """Each fleet's latest file after a batch. Raises ValueError if the batch read a file of a closed month."""
-    latest = dict(closed_through)
-    for day in days:
-        if day.last_file <= closed_through[day.vehicle_type]:
-            raise ValueError(f"A {day.vehicle_type} file arrived for a closed month, {day.last_file:%Y-%m} or earlier")
-        latest[day.vehicle_type] = max(latest[day.vehicle_type], day.last_file)
-    return latest
-
-
-def _month() -> Column:
-    return F.trunc("pickup_date", "month")
-
-
-def _of_fleet(months: Mapping[str, date]) -> Column:
-    entries = ", ".join(f"'{vehicle_type}', DATE '{month}'" for vehicle_type, month in months.items())
-    return F.expr(f"map({entries})[vehicle_type]")
+def _closed(through: Mapping[str, date]) -> Column:
+    """Whether a row's day lies in or before its fleet's last closed month."""
+    months = ", ".join(f"'{vehicle_type}', DATE '{month}'" for vehicle_type, month in through.items())
+    return F.expr(f"trunc(pickup_date, 'month') <= map({months})[vehicle_type]")
 
 
 def _add_up(days: DataFrame) -> DataFrame:

@@ -1,104 +1,60 @@
-"""The stream of raw rows from all fleets, and how jobs on it are started."""
+"""The stream of raw rows from all fleets."""
 
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import DoubleType
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetcarbon.fleets import FLEETS
-from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, clean
+from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules
 from fleetcarbon.operators.columns import unify
-from fleetcarbon.session import SHUFFLE_PARTITIONS, partitions_for, temporary_settings
 from fleetcarbon.sources.deliveries import Landing, month_of_file
 from fleetcarbon.sources.warehouse import Warehouse
 
-# A backlog is worked off in batches of a few minutes, which is all that a stop can cost.
-BATCH_BYTES_PER_CORE = 256 * 1024**2
-
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
-# The state holds a year of trips, so it has to live on disk, and a batch should upload only its changes.
-ROCKSDB_STATE = {
-    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# A stream copies the session's settings as it starts, so two must not start at the same moment.
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Feed:
     """Raw rows as their files arrive, with common column names, `vehicle_type` and `file_month`.
 
-    A job's first start fixes its `state_partitions` for good. The default fits the files that are there
-    then, so raise it to fit the whole year if you start early. Without an `interval` a job works off
-    the files that are there and ends; with one, such as "5 minutes", it keeps looking for more.
+    Without an `interval` a job works off the files that are there and ends. With one, such as
+    "5 minutes", it keeps looking for more.
     """
 
     rows: DataFrame
-    state_partitions: int
     interval: str | None = None
     rules: CleaningRules = STANDARD_RULES
 
     @classmethod
     def of_tables(cls, tables: Warehouse, **options: object) -> "Feed":
-        """Follow the files of the raw tables. `options` for Spark's file source replace the default batch size."""
-        options = options or {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * tables.spark.sparkContext.defaultParallelism}
-        streams, size = {}, 0
+        """Follow the files of the raw tables. `options` go to Spark's file source, such as `maxBytesPerTrigger`."""
+        streams = {}
         for fleet in FLEETS:
             name = fleet.table("trips")
             reader = tables.spark.readStream.schema(tables.read(name).schema).options(**options)
             # A file source takes a folder or a glob, so a table that is one file is named by a glob.
             is_file = tables.files.is_file(tables.path(name))
             streams[fleet] = reader.parquet(tables.path(f"{{{name}}}" if is_file else name))
-            size += tables.size(name)
-        return cls(unify(streams), partitions_for(tables.spark, size))
+        return cls(unify(streams))
 
     @classmethod
     def of_landing(cls, landing: Landing, **options: object) -> "Feed":
         """Follow the monthly deliveries, which must share the layout of each fleet's latest one."""
-        streams, size = {}, 0
+        streams = {}
         for fleet in FLEETS:
             reader = landing.spark.readStream.schema(landing.latest_schema(fleet)).options(**options)
             streams[fleet] = reader.parquet(landing.pattern(fleet)).withColumn("file_month", month_of_file())
-            size += landing.files.size_of(landing.pattern(fleet))
-        return cls(unify(streams), partitions_for(landing.spark, size))
-
-    def trips(self) -> DataFrame:
-        """Each clean trip once, when its first copy arrives.
-
-        Copies come months late, so no watermark may expire the state. It is bounded by the years that
-        the rules admit; begin a new output folder for a new reporting year.
-        """
-        # The state compares bytes, and would tell 0.0 from -0.0 where a batch job does not.
-        fractions = [field.name for field in self.rows.schema if isinstance(field.dataType, DoubleType)]
-        return clean(self.rows.withColumns({name: F.expr(f"`{name}` + 0D") for name in fractions}), self.rules)
+        return cls(unify(streams))
 
-    def start(self, writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
-        """Start a job, or resume it from the progress that it keeps beside its tables."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{warehouse.root}/progress/{name}").trigger(**trigger)
-        with _STARTING:
-            state = {} if warehouse.spark.conf.get(STATE_PROVIDER, None) else ROCKSDB_STATE
-            with temporary_settings(warehouse.spark, {SHUFFLE_PARTITIONS: str(self.state_partitions), **state}):
-                return writer.start()
-
-    def keep_table(
+    def start(
         self,
-        totals: DataFrame,
+        rows: DataFrame,
+        store: Callable[[DataFrame, int], None],
         warehouse: Warehouse,
         name: str,
-        present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        output_mode: str = "append",
     ) -> StreamingQuery:
-        """Replace a table after every batch by a view of running totals whose size the calendar bounds."""
-
-        def publish(current: DataFrame, _: int) -> None:
-            warehouse.write(name, present(current))
-
-        return self.start(totals.writeStream.outputMode("complete").foreachBatch(publish), warehouse, name)
+        """Hand each batch of `rows` to `store`, resuming from the progress kept beside the job's tables."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{warehouse.root}/progress/{name}").start()

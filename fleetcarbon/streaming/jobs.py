@@ -4,77 +4,63 @@ Every job resumes from its checkpoint, and every sink can take the same batch tw
 point loses no trip and counts none twice, and the final tables don't depend on order or batching.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
-from fleetcarbon.functions.aggregates import mean_co2, total_co2, trip_count
+from fleetcarbon.functions.aggregates import total_co2, trip_count
 from fleetcarbon.geography.zones import with_borough
-from fleetcarbon.operators.enrichment import FEATURE_COLUMNS, Factors, enrich
+from fleetcarbon.operators.enrichment import FEATURE_COLUMNS
 from fleetcarbon.reports.periods import by_period, extremes
 from fleetcarbon.sources.warehouse import Warehouse
 from fleetcarbon.streaming.feed import Feed
+from fleetcarbon.streaming.trips import ENRICHED, Batch, Sink, follow_trips
 
-ENRICHED = "live_trips"
 MONTHLY_TOTALS = "live_monthly_totals"
 EXTREMES = "live_period_extremes"
 BOROUGH_WINDOWS = "live_borough_windows"
 QUALITY = "live_quality"
 
-
-def append_enriched(feed: Feed, factors: Factors, warehouse: Warehouse) -> StreamingQuery:
-    """Append each clean trip, with all its columns and features, to the enriched table exactly once."""
-    trips = enrich(feed.trips(), factors)
-    warehouse.declare(ENRICHED, trips.schema)
-    writer = trips.writeStream.format("parquet").option("path", warehouse.path(ENRICHED))
-    return feed.start(writer, warehouse, ENRICHED)
+SUMS = {"n": F.sum, "total_co2_kg": F.sum}
 
 
-def track_monthly_totals(feed: Feed, factors: Factors, warehouse: Warehouse) -> StreamingQuery:
+def upsert_monthly_totals(batch: Batch) -> None:
     """Keep one row per fleet and month. Each is a partition, so a batch rewrites only the months it changed."""
-    key = ["vehicle_type", "month"]
-    totals = (
-        enrich(feed.trips(), factors)
-        .groupBy("vehicle_type", F.col("month_of_year").alias("month"))
-        .agg(trip_count(), total_co2(), F.max("trip_co2_kgs").alias("max_co2"))
-    )
-    warehouse.declare(MONTHLY_TOTALS, totals.schema, key)
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        warehouse.replace_partitions(MONTHLY_TOTALS, changed, key)
+    def summarize(trips: DataFrame) -> DataFrame:
+        return trips.groupBy("vehicle_type", F.col("month_of_year").alias("month")).agg(
+            trip_count(), total_co2(), F.max("trip_co2_kgs").alias("max_co2"), F.lit(batch.number).alias("changed_in")
+        )
 
-    return feed.start(totals.writeStream.outputMode("update").foreachBatch(upsert), warehouse, MONTHLY_TOTALS)
+    totals = batch.accumulate(MONTHLY_TOTALS, summarize, {**SUMS, "max_co2": F.max, "changed_in": F.max})
+    changed = totals.where(F.col("changed_in") > batch.last_recorded(MONTHLY_TOTALS)).drop("changed_in")
+    batch.warehouse.replace_partitions(MONTHLY_TOTALS, changed, ["vehicle_type", "month"])
+    batch.record(MONTHLY_TOTALS)
 
 
-def track_extremes(feed: Feed, factors: Factors, warehouse: Warehouse) -> StreamingQuery:
-    """Keep the running mean of every period, and store the heaviest and lightest after each batch."""
-    means = by_period(enrich(feed.trips(), factors), trip_count(), mean_co2())
-    return feed.keep_table(means, warehouse, EXTREMES, extremes)
+def refresh_extremes(batch: Batch) -> None:
+    """Keep the totals of every period, and store the heaviest and lightest of each grain."""
+    totals = batch.accumulate(EXTREMES, lambda trips: by_period(trips, trip_count(), total_co2()), SUMS)
+    batch.warehouse.write(EXTREMES, extremes(totals.withColumn("avg_co2", F.col("total_co2_kg") / F.col("n"))))
 
 
-def track_borough_windows(
-    feed: Feed,
-    factors: Factors,
-    zones: DataFrame,
-    warehouse: Warehouse,
-    length: str = "60 minutes",
-    step: str = "15 minutes",
-) -> StreamingQuery:
+def refresh_borough_windows(batch: Batch, zones: DataFrame, length: str = "1 hour", step: str = "15 minutes") -> None:
     """Keep trips and CO2 per pickup borough in sliding windows, whose length is a multiple of their step.
 
-    The state counts each trip once, in its step. Overlapping windows are added up from the steps.
+    Each trip is counted once, in its step. The overlapping windows are added up from the steps.
     """
-    trips = with_borough(enrich(feed.trips(), factors), zones, "pulocationid", "borough")
-    steps = trips.groupBy("borough", F.window("pickup", step)).agg(trip_count(), total_co2())
 
-    def slide(current: DataFrame) -> DataFrame:
-        starts = current.withColumn("step_start", F.col("window.start")).drop("window")
-        windows = starts.groupBy("borough", F.window("step_start", length, step).start.alias("window_start"))
-        return windows.agg(F.sum("n").alias("n"), F.sum("total_co2_kg").alias("total_co2_kg"))
+    def summarize(trips: DataFrame) -> DataFrame:
+        located = with_borough(trips, zones, "pulocationid", "borough")
+        return located.groupBy("borough", F.window("pickup", step).start.alias("step")).agg(trip_count(), total_co2())
 
-    return feed.keep_table(steps, warehouse, BOROUGH_WINDOWS, slide)
+    steps = batch.accumulate(BOROUGH_WINDOWS, summarize, SUMS)
+    windows = steps.groupBy("borough", F.window("step", length, step).start.alias("window_start"))
+    batch.warehouse.write(BOROUGH_WINDOWS, windows.agg(*[F.sum(measure).alias(measure) for measure in SUMS]))
 
 
 def monitor_quality(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
@@ -90,40 +76,45 @@ def monitor_quality(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     counts = feed.rows.groupBy("vehicle_type", "file_month", "vendorid").agg(
         F.count("*").alias("row_count"), *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()]
     )
-    return feed.keep_table(counts.withColumn("rejected_share", F.expr("rejected / row_count")), warehouse, QUALITY)
+
+    def refresh(current: DataFrame, batch: int) -> None:
+        warehouse.write(QUALITY, current.withColumn("rejected_share", F.col("rejected") / F.col("row_count")))
+
+    return feed.start(counts, refresh, warehouse, QUALITY, output_mode="complete")
+
+
+def _catch_up(data: TripData, out_dir: str | None, *sinks: Sink) -> Warehouse:
+    """Stream the files of the raw tables that the output folder has not seen yet."""
+    warehouse = Warehouse(data.spark, out_dir)
+    follow_trips(Feed.of_tables(data.tables), data.factors, warehouse, sinks).awaitTermination()
+    return warehouse
 
 
 @query
 def stream_enriched_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and enrich trips as their files arrive, appending each to the enriched table exactly once."""
-    data, warehouse = TripData(spark, data_dir), Warehouse(spark, out_dir)
-    append_enriched(Feed.of_tables(data.tables), data.factors, warehouse).awaitTermination()
     own = ["vehicle_type", "pickup", "dropoff", "passenger_count", "trip_distance", "total_amount"]
-    return warehouse.read(ENRICHED).select(*own, *FEATURE_COLUMNS)
+    return _catch_up(TripData(spark, data_dir), out_dir).read(ENRICHED).select(*own, *FEATURE_COLUMNS)
 
 
 @query
 def stream_monthly_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep monthly CO2 totals current as trips arrive, revising the months that get late trips."""
-    data, warehouse = TripData(spark, data_dir), Warehouse(spark, out_dir)
-    track_monthly_totals(Feed.of_tables(data.tables), data.factors, warehouse).awaitTermination()
-    return warehouse.read(MONTHLY_TOTALS)
+    return _catch_up(TripData(spark, data_dir), out_dir, upsert_monthly_totals).read(MONTHLY_TOTALS)
 
 
 @query
 def stream_period_extremes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each fleet's heaviest and lightest hour, weekday, week and month current as trips arrive."""
-    data, warehouse = TripData(spark, data_dir), Warehouse(spark, out_dir)
-    track_extremes(Feed.of_tables(data.tables), data.factors, warehouse).awaitTermination()
-    return warehouse.read(EXTREMES).select("vehicle_type", "grain", "extreme", "period", "avg_co2", "n")
+    stored = _catch_up(TripData(spark, data_dir), out_dir, refresh_extremes).read(EXTREMES)
+    return stored.select("vehicle_type", "grain", "extreme", "period", "avg_co2", "n")
 
 
 @query
 def stream_borough_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track the last hour's CO2 per pickup borough, every fifteen minutes, over the trip streams."""
-    data, warehouse = TripData(spark, data_dir), Warehouse(spark, out_dir)
-    track_borough_windows(Feed.of_tables(data.tables), data.factors, data.zones(), warehouse).awaitTermination()
-    return warehouse.read(BOROUGH_WINDOWS)
+    data = TripData(spark, data_dir)
+    return _catch_up(data, out_dir, partial(refresh_borough_windows, zones=data.zones())).read(BOROUGH_WINDOWS)
 
 
 @query

@@ -51,7 +51,7 @@ def test_corrections_survive_the_next_whole_run(command, landing, small_city, wa
 
 
 def test_streams(command, landing, small_city, warehouse):
-    for words in (["load"], ["stream", "monthly"], ["stream", "close", "--state-partitions", 2]):
+    for words in (["load"], ["monitor"], ["stream"], ["stream", "--keep", "monthly", "close"]):
         assert command(*words, "--landing", landing) == 0
     assert command("close-year") == 0
     assert_same_rows(warehouse.read(MONTHLY_TOTALS), run_sql(small_city, plain_sql(stream_monthly_totals)))

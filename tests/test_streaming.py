@@ -1,6 +1,7 @@
 """The streams end in the batch result, whatever the batching and wherever they are stopped."""
 
-from dataclasses import replace
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,19 +12,16 @@ from fleetcarbon.plans.load import load_new_files
 from fleetcarbon.sources.deliveries import Landing
 from fleetcarbon.streaming import jobs
 from fleetcarbon.streaming.daily_close import ADJUSTMENTS, CLOSED_DAYS, DailyClose
-from fleetcarbon.streaming.feed import STATE_PROVIDER, Feed
+from fleetcarbon.streaming.feed import Feed
+from fleetcarbon.streaming.trips import ENRICHED, follow_trips
 from tests.compare import assert_same_rows, from_relations, run_sql
 from tests.tables import FACTORS, ZONES, deliver, frame, trip, write_tables
 
-STREAMS = {
-    jobs.ENRICHED: (jobs.stream_enriched_trips, lambda feed, out: jobs.append_enriched(feed, FACTORS, out)),
-    jobs.MONTHLY_TOTALS: (jobs.stream_monthly_totals, lambda feed, out: jobs.track_monthly_totals(feed, FACTORS, out)),
-    jobs.EXTREMES: (jobs.stream_period_extremes, lambda feed, out: jobs.track_extremes(feed, FACTORS, out)),
-    jobs.QUALITY: (jobs.stream_quality_monitor, jobs.monitor_quality),
-    jobs.BOROUGH_WINDOWS: (
-        jobs.stream_borough_windows,
-        lambda feed, out: jobs.track_borough_windows(feed, FACTORS, frame(out.spark, ZONES, "taxi_zones"), out),
-    ),
+QUERY_OF_TABLE = {
+    ENRICHED: jobs.stream_enriched_trips,
+    jobs.MONTHLY_TOTALS: jobs.stream_monthly_totals,
+    jobs.EXTREMES: jobs.stream_period_extremes,
+    jobs.BOROUGH_WINDOWS: jobs.stream_borough_windows,
 }
 
 DAILY_STATEMENT = """
@@ -34,8 +32,27 @@ DAILY_STATEMENT = """
     GROUP BY ALL"""
 
 
-def feed_of(spark, folder, **options):
-    return replace(Feed.of_landing(Landing(spark, folder), **options), state_partitions=2)
+@pytest.fixture
+def catch_up(spark, awkward, tmp_path, warehouse):
+    """Deliver some more months, and run the stream until it has read them."""
+
+    def run(months, sinks, tables=awkward, **options):
+        feed = Feed.of_landing(Landing(spark, deliver(tables, tmp_path / "in", months)), **options)
+        follow_trips(feed, FACTORS, warehouse, sinks).awaitTermination()
+
+    return run
+
+
+@pytest.fixture
+def sinks(spark):
+    windows = partial(jobs.refresh_borough_windows, zones=frame(spark, ZONES, "taxi_zones"))
+    return [jobs.upsert_monthly_totals, jobs.refresh_extremes, windows]
+
+
+def assert_tables_are_final(warehouse, folder):
+    for table, query in QUERY_OF_TABLE.items():
+        expected = run_sql(folder, plain_sql(query))
+        assert_same_rows(warehouse.read(table).select(expected.column_names), expected)
 
 
 def forget_last_commit(warehouse, name):
@@ -46,59 +63,60 @@ def forget_last_commit(warehouse, name):
         path.unlink()
 
 
-@pytest.mark.parametrize("table", STREAMS)
-def test_files_in_any_order_with_a_replayed_batch(spark, awkward, tmp_path, warehouse, table):
-    query, start = STREAMS[table]
-    landing = deliver(awkward, tmp_path / "in", [11, 3, 7])
-    start(feed_of(spark, landing, maxFilesPerTrigger=4), warehouse).awaitTermination()
-    assert not warehouse.read(table).isEmpty()
-    forget_last_commit(warehouse, table)
-    deliver(awkward, tmp_path / "in", [1, 2, 4, 5, 6, 8, 9, 10, 12])
-    start(feed_of(spark, landing), warehouse).awaitTermination()
-    expected = run_sql(awkward, plain_sql(query))
-    assert_same_rows(warehouse.read(table).select(expected.column_names), expected)
+def test_files_in_any_order_with_stops_and_a_replayed_batch(awkward, warehouse, catch_up, sinks, stop_at):
+    catch_up([11, 3, 7], sinks, maxFilesPerTrigger=2)
+    forget_last_commit(warehouse, ENRICHED)
+    for months, method, table in (([1, 2], "mark", ENRICHED), ([], "declare", f"running_totals/{jobs.EXTREMES}_0")):
+        stop_at(method, table)
+        with pytest.raises(StreamingQueryException):
+            catch_up(months, sinks)
+    catch_up([4, 5, 6, 8, 9, 10, 12], sinks)
+    assert_tables_are_final(warehouse, awkward)
+
 
+def test_sinks_that_missed_batches_catch_up(awkward, warehouse, catch_up, sinks):
+    for months, running in (([1], []), ([2], sinks), ([3, 4], []), ([5, 6], []), (range(7, 13), []), ([], sinks)):
+        catch_up(months, running)
+    assert_tables_are_final(warehouse, awkward)
 
-def test_a_stream_can_follow_raw_tables_that_grow(spark, awkward, tmp_path, warehouse):
+
+def test_the_monitor_follows_raw_tables_that_grow(spark, awkward, tmp_path, warehouse):
     for months in (range(1, 4), range(4, 13)):
         load_new_files(Landing(spark, deliver(awkward, tmp_path / "in", months)), warehouse)
         counts = jobs.stream_quality_monitor(spark, warehouse.root, warehouse.root)
+        forget_last_commit(warehouse, jobs.QUALITY)
     assert_same_rows(counts, run_sql(awkward, plain_sql(jobs.stream_quality_monitor)))
 
 
-def test_a_stream_leaves_the_session_settings_alone(spark, empty):
-    jobs.stream_quality_monitor(spark, empty)
-    assert spark.conf.get(STATE_PROVIDER, None) is None
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-
-
-def test_closed_days_never_change(spark, awkward, tmp_path, warehouse, stop_at):
-    def catch_up(months=()):
-        books.start(feed_of(spark, deliver(awkward, tmp_path / "in", months)), FACTORS).awaitTermination()
+def test_closed_days_never_change(awkward, warehouse, catch_up, stop_at):
+    def closed_after(months):
+        catch_up(months, [books.book])
         return set(warehouse.read(CLOSED_DAYS).collect())
 
     books = DailyClose(warehouse)
-    january = catch_up([1])
+    january = closed_after([1])
     assert {day.pickup_date.month for day in january} == {1}
-    stop_at("mark", CLOSED_DAYS)
+    stop_at("mark", ADJUSTMENTS)
     with pytest.raises(StreamingQueryException):
-        catch_up([2, 3])
-    catch_up()
-    forget_last_commit(warehouse, CLOSED_DAYS)
-    spring = catch_up([4, 5, 6])
-    catch_up(range(7, 13))
+        closed_after([2, 3])
+    closed_after([])
+    forget_last_commit(warehouse, ENRICHED)
+    spring = closed_after([4, 5, 6])
+    closed_after(range(7, 13))
     for _ in range(2):
         books.close_year()
-        closed = warehouse.read(CLOSED_DAYS).collect()
-        assert january < spring < set(closed)
-        assert len({day[:2] for day in closed}) == len(closed)
+        assert january < spring < closed_after([])
+        assert warehouse.read(CLOSED_DAYS).groupBy("vehicle_type", "pickup_date").count().where("count > 1").isEmpty()
         assert_same_rows(books.statement(), from_relations(awkward, DAILY_STATEMENT))
-    assert warehouse.read(ADJUSTMENTS).where("first_file <= pickup_date").isEmpty()
-
-
-def test_a_file_for_a_closed_month_stops_the_close(spark, tmp_path, warehouse):
-    folder = write_tables(tmp_path / "tables", yellow_trips=[trip("2024-04-01 10:00:00"), trip()])
-    books = DailyClose(warehouse)
-    books.start(feed_of(spark, deliver(folder, tmp_path / "in", [5])), FACTORS).awaitTermination()
-    with pytest.raises(StreamingQueryException, match="closed month"):
-        books.start(feed_of(spark, deliver(folder, tmp_path / "in", [4])), FACTORS).awaitTermination()
+    assert warehouse.read(ADJUSTMENTS).where("file_month <= pickup_date").isEmpty()
+
+
+def test_an_overdue_file_is_booked_as_adjustments(tmp_path, warehouse, catch_up):
+    rows = [trip("2024-04-01 10:00:00"), trip(), trip(file_month=date(2024, 4, 1)), trip("2024-06-01 10:00:00")]
+    folder, books = write_tables(tmp_path / "tables", yellow_trips=rows), DailyClose(warehouse)
+    for month in (5, 4):
+        catch_up([month], [books.book], folder)
+    books.close_year()
+    catch_up([6], [books.book], folder)
+    days = books.statement().selectExpr("month(pickup_date)", "closed_trips", "late_trips")
+    assert sorted(days.collect()) == [(4, 0, 1), (5, 1, 0), (6, 0, 1)]
