@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fleetcarbon.functions.clock import SECONDS_PER_DAY, midnight, seconds_between
 from fleetcarbon.operators.columns import DELIVERY_COLUMNS, TripColumns, as_wall_clock, identity_columns
-from fleetcarbon.operators.frames import stack
 
 REPORTING_YEAR = 2024
 DISTANCE_TESTS = ("min_distance", "max_distance")
@@ -91,18 +90,6 @@ def first_arrivals(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Dat
     return plausible(raw, rules).groupBy(*identity_columns(raw)).agg(F.min("file_month").alias("file_month"))
 
 
-def new_trips(arriving: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arriving rows that are not stored, once each and with their earliest `file_month`.
-
-    One aggregation finds the repeats both among the arriving rows and against the stored ones.
-    """
-    rows = stack([arriving.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True))])
-    trips = rows.groupBy(*identity_columns(arriving)).agg(
-        F.min("file_month").alias("file_month"), F.bool_or("is_stored").alias("is_stored")
-    )
-    return trips.where(~F.col("is_stored")).drop("is_stored")
-
-
 def rides(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The clean trips (`metered` is true) and the distinct rows that fail only on their distance (false)."""
     failures = rules.failures(TripColumns.of(raw))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
 from fleetcarbon.fleets import Fleet
-from fleetcarbon.functions.clock import is_one_of_dates
-from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, new_trips, plausible
+from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, plausible
 from fleetcarbon.operators.columns import TripColumns, as_wall_clock, identity_columns
 from fleetcarbon.operators.frames import local_frame, stack
+from fleetcarbon.operators.increments import new_trips
 from fleetcarbon.session import concurrently
 from fleetcarbon.sources.warehouse import Warehouse
 
@@ -67,26 +67,21 @@ class CleanTable:
         return merged
 
     def _describe(self, raw: DataFrame) -> list[Row]:
-        """One row per file, in month order: its rows, its rejected rows and the days its trips start on."""
-        columns = TripColumns.of(raw)
-        passes = self.rules.passes(columns)
-        files = raw.groupBy("file_month").agg(
-            F.count("*").alias("raw_rows"),
-            (F.count("*") - F.count_if(passes)).alias("rejected"),
-            F.collect_set(F.when(passes, F.to_date(columns.pickup))).alias("days"),
-        )
+        """One row per file, in month order: its `raw_rows` and how many of them are `rejected`."""
+        rejected = F.count("*") - F.count_if(self.rules.passes(TripColumns.of(raw)))
+        files = raw.groupBy("file_month").agg(F.count("*").alias("raw_rows"), rejected.alias("rejected"))
         return sorted(files.collect())
 
     def _merge(self, raw: DataFrame, files: Sequence[Row], stored: int, number: int) -> int:
         """Store and record the new trips of some files, and return how many trips the table then holds."""
         in_files = F.col("file_month").isin([file.file_month for file in files])
-        same_days = is_one_of_dates(TripColumns.of(raw).pickup, (day for file in files for day in file.days))
-        trips = new_trips(plausible(raw.where(in_files), self.rules), self.warehouse.read(self.name).where(same_days))
+        arriving = plausible(raw.where(in_files), self.rules)
+        trips = new_trips(arriving, self.warehouse.read(self.name) if stored else None)
         self.warehouse.replace_partitions(self.name, trips, ["file_month"])
 
         inserted = dict(self.warehouse.read(self.name).where(in_files).groupBy("file_month").count().collect())
         counts = []
-        for month, raw_rows, rejected, _ in files:
+        for month, raw_rows, rejected in files:
             new = inserted.get(month, 0)
             repeats = raw_rows - rejected - new
             stored += new

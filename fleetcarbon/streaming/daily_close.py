@@ -109,4 +109,5 @@ def _closed(through: Mapping[str, date]) -> Column:
 
 
 def _add_up(days: DataFrame) -> DataFrame:
-    return days.groupBy(*DAY).agg(F.sum("trips").alias("trips"), F.sum("kg").alias("kg"))
+    """Daily sums, of which a year has a few hundred, merged into one row per day and one file."""
+    return days.coalesce(1).groupBy(*DAY).agg(F.sum("trips").alias("trips"), F.sum("kg").alias("kg"))

@@ -2,7 +2,7 @@
 
 Copies of a trip come months apart, so no watermark could expire a streaming `dropDuplicates`: it would
 keep the whole year on the executors, and send all copies of a row to one task. Here the stored table is
-the memory instead. A batch is checked against the stored trips of the days that it touches.
+the memory instead. A batch is checked against the stored trips that share its pickup times.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetcarbon.functions.clock import is_one_of_dates
-from fleetcarbon.operators.cleaning import new_trips, plausible
+from fleetcarbon.operators.cleaning import plausible
 from fleetcarbon.operators.enrichment import Factors, enrich
 from fleetcarbon.operators.frames import stack
+from fleetcarbon.operators.increments import new_trips
 from fleetcarbon.session import concurrently
 from fleetcarbon.sources.warehouse import Warehouse
 from fleetcarbon.streaming.feed import Feed
@@ -82,10 +82,9 @@ def follow_trips(feed: Feed, factors: Factors, warehouse: Warehouse, sinks: Sequ
     def store(arriving: DataFrame, number: int) -> None:
         batch = Batch(warehouse, number)
         if not batch.is_recorded(ENRICHED):
-            days = [row.pickup_date for row in arriving.select("pickup_date").distinct().collect()] if number else []
-            earlier = Batch(warehouse, number - 1).trips_since(NO_BATCH).where(is_one_of_dates("pickup_date", days))
+            earlier = Batch(warehouse, number - 1).trips_since(NO_BATCH).select(*arriving.columns) if number else None
             # Sorted files let later batches skip the row groups of days that they don't touch.
-            new = new_trips(arriving, earlier.select(*arriving.columns)).sortWithinPartitions("pickup")
+            new = new_trips(arriving, earlier).sortWithinPartitions("pickup")
             warehouse.write_partition(ENRICHED, "batch", number, enrich(new, factors))
             batch.record(ENRICHED)
         publish(batch)

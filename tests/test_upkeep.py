@@ -8,8 +8,9 @@ import pytest
 from fleetcarbon.crosscheck import plain_sql
 from fleetcarbon.dataset import LOOKUP, REVISIONS, TripData, read_stage
 from fleetcarbon.fleets import YELLOW
-from fleetcarbon.operators.cleaning import clean
+from fleetcarbon.operators.cleaning import clean, plausible
 from fleetcarbon.operators.enrichment import enrich
+from fleetcarbon.operators.increments import possible_copies
 from fleetcarbon.operators.revisions import revise_lookup, unusable
 from fleetcarbon.plans.factors import UNUSABLE, apply_revisions, restate
 from fleetcarbon.plans.merge import CleanTable, merge_monthly_clean, merge_new_files
@@ -21,6 +22,15 @@ from tests.tables import FACTORS, frame, trip
 JANUARY, MARCH = date(2024, 1, 1), date(2024, 3, 1)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 20, 1_000_000])
+def test_no_stored_copy_is_overlooked_whatever_may_be_broadcast(spark, awkward, max_broadcast_rows):
+    raw = TripData(spark, awkward).raw()
+    stored, arriving = clean(raw.where("month(file_month) != 2")), plausible(raw.where("month(file_month) = 2"))
+    candidates, rows = possible_copies(stored, arriving, max_broadcast_rows), arriving.drop("file_month")
+    assert_same_rows(candidates.intersectAll(rows), stored.intersectAll(rows))
+    assert 0 < candidates.count() < stored.count()
+
+
 def test_merging_file_by_file_equals_cleaning_at_once(spark, awkward, warehouse, stop_at):
     data = TripData(spark, awkward)
     with pytest.raises(stop_at("replace_partitions", "yellow_merges", skip=2)):
