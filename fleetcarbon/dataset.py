@@ -69,13 +69,13 @@ class TripData:
 
     def clean(self) -> DataFrame:
         """The distinct plausible trips."""
-        if self._is_stored:
+        if self.has_stored_trips:
             return read_stage(self.tables, "transformed").drop(*FEATURE_COLUMNS)
         return cleaning.clean(self.raw(), self.rules)
 
     def enriched(self) -> DataFrame:
         """The clean trips with their CO2, speed and calendar columns."""
-        if self._is_stored:
+        if self.has_stored_trips:
             return read_stage(self.tables, "transformed")
         return enrich(*side_by_side(self.spark, self.clean, lambda: self.factors))
 
@@ -84,16 +84,17 @@ class TripData:
         names = [name for fleet in FLEETS for name in self._sources(fleet)] + ([LOOKUP] if with_factors else [])
         return fingerprint(self.spark, [self.tables.path(name) for name in names], self.rules)
 
-    def _sources(self, fleet: Fleet) -> list[str]:
-        archive = fleet.table("archive")
-        if self.rules.first_year < REPORTING_YEAR and self.tables.files.exists(self.tables.path(archive)):
-            return [fleet.table("trips"), archive]
-        return [fleet.table("trips")]
-
     @cached_property
-    def _is_stored(self) -> bool:
+    def has_stored_trips(self) -> bool:
+        """Whether the folder holds transformed tables that were built from its present files by these rules."""
         names = stage_tables("transformed")
         if not all(map(self.tables.has, names)):
             return False
         version = self.version()
         return all(self.tables.is_marked(name, version) for name in names)
+
+    def _sources(self, fleet: Fleet) -> list[str]:
+        archive = fleet.table("archive")
+        if self.rules.first_year < REPORTING_YEAR and self.tables.files.exists(self.tables.path(archive)):
+            return [fleet.table("trips"), archive]
+        return [fleet.table("trips")]

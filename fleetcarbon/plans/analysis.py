@@ -53,9 +53,10 @@ def analyse(warehouse: Warehouse) -> list[str]:
 
 
 def report_from_raw(data: TripData, warehouse: Warehouse) -> DataFrame:
-    """Store the enriched trips and the report on them, and return the report as stored."""
-    store_transformed_from_raw(data, warehouse)
-    store_report(warehouse, transformed_trips(warehouse))
+    """Store the enriched trips, unless the data has current ones, and the report on them. Returns that as stored."""
+    if not data.has_stored_trips:
+        store_transformed_from_raw(data, warehouse)
+    store_report(warehouse, transformed_trips(data.tables if data.has_stored_trips else warehouse))
     return warehouse.read(REPORT)
 
 

@@ -54,9 +54,13 @@ class CleanTable:
         return self.warehouse.read(self.record).drop("merge_no")
 
     def _open(self, raw: DataFrame) -> list[Row]:
-        """The recorded merges, after undoing whatever a stopped merge wrote without recording it."""
+        """The recorded merges, after undoing whatever a stopped merge wrote without recording it.
+
+        A table from the clean stage does not say which files it holds, so merging starts it afresh.
+        """
         warehouse = self.warehouse
         if warehouse.partition_columns(self.name) != ["file_month"]:
+            log.info("Starting %s empty", self.name)
             warehouse.write(self.record, local_frame(warehouse.spark, [], MERGE_COLUMNS), ["merge_no"])
             warehouse.write(self.name, raw.select(*identity_columns(raw), "file_month").limit(0), ["file_month"])
             return []

@@ -26,7 +26,7 @@ def append_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def enrich_tagged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same as the tested models derive them: with ISO weeks, and without fleets that the lookup lacks."""
+    """The enriched trips as the tested models derive them: ISO weeks, and no fleet that the lookup lacks."""
     data = TripData(spark, data_dir)
     return transformed_model(data.clean(), data.factors)
 

@@ -32,7 +32,7 @@ def from_relations(folder: str | Path, statement: str) -> pa.Table:
 
 def _in_order(table: pa.Table) -> pa.Table:
     exact = {field.name: table[field.name] for field in table.schema if not pa.types.is_floating(field.type)}
-    rough = {name: pc.round(table[name], 7) for name in table.column_names if name not in exact}
+    rough = {name: table[name].cast(pa.float32()) for name in table.column_names if name not in exact}
     keys = pa.table(exact | rough)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 

@@ -130,6 +130,9 @@ def test_stored_trips_serve_queries_only_while_they_are_current(spark, awkward,
     data, original = TripData(spark, warehouse.root), TripData(spark, awkward)
     assert reads_stored(data)
     assert_same_rows(data.clean(), original.clean())
+    elsewhere = Warehouse(spark)
+    assert_same_rows(analysis.report_from_raw(data, elsewhere), warehouse.read(analysis.REPORT))
+    assert not elsewhere.has("yellow_transformed")
     assert not reads_stored(TripData(spark, warehouse.root, CleaningRules(max_miles=50)))
     warehouse.empty_partition("yellow_trips", "file_month", "2024-03-01")
     assert not reads_stored(TripData(spark, warehouse.root))
