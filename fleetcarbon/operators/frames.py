@@ -16,6 +16,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def fit_to_table(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows in a stored table's layout. Raises ValueError if a column or a type would be lost."""
+    fitted = stack([table.limit(0), rows])
+    if fitted.dtypes != table.dtypes:
+        misfits = [f"{name} {kind}" for name, kind in fitted.dtypes if (name, kind) not in table.dtypes]
+        raise ValueError(f"The stored table cannot hold {', '.join(misfits)}; rebuild it to widen it")
+    return fitted
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: dict[str, str]) -> DataFrame:
     """A few Python rows as a DataFrame. They travel as Arrow, so no Python worker has to start."""
     columns = {name: [row[position] for row in rows] for position, name in enumerate(schema)}

@@ -12,7 +12,7 @@ from fleetcarbon.dataset import LOOKUP, TripData, read_stage
 from fleetcarbon.fleets import FLEETS, Fleet, stage_tables
 from fleetcarbon.functions.periods import year_of
 from fleetcarbon.operators.cleaning import STANDARD_RULES
-from fleetcarbon.operators.frames import local_frame, stack
+from fleetcarbon.operators.frames import fit_to_table, local_frame
 from fleetcarbon.session import concurrently
 from fleetcarbon.sources.deliveries import Landing, months_of
 from fleetcarbon.sources.warehouse import Warehouse
@@ -65,13 +65,13 @@ def load_new_files(landing: Landing, warehouse: Warehouse) -> Files:
     unrecorded files are simply written over their partitions again, so no row is lost or doubled.
     """
     record = warehouse.read(LOADED_FILES).collect() if warehouse.has(LOADED_FILES) else []
-    loaded = {(row.vehicle_type, row.file_month) for row in record}
-    warehouse.require(fleet.table("trips") for fleet in FLEETS if fleet.vehicle_type in dict(loaded))
-    new = {
-        fleet: months
-        for fleet in FLEETS
-        if (months := [month for month in landing.delivered(fleet) if (fleet.vehicle_type, month) not in loaded])
-    }
+    new = {}
+    for fleet in FLEETS:
+        loaded = {row.file_month for row in record if row.vehicle_type == fleet.vehicle_type}
+        if loaded:
+            warehouse.require([fleet.table("trips")])
+        if months := sorted(set(landing.delivered(fleet)) - loaded):
+            new[fleet] = months
     if new:
         concurrently(warehouse.spark, lambda fleet: _add_files(landing, warehouse, fleet, new[fleet]), new)
         run = max((row.load_run for row in record), default=0) + 1
@@ -80,15 +80,6 @@ def load_new_files(landing: Landing, warehouse: Warehouse) -> Files:
     return new
 
 
-def fit_to_table(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Rows in a stored table's layout. Raises ValueError if a column or a type would be lost."""
-    fitted = stack([table.limit(0), rows])
-    if fitted.dtypes != table.dtypes:
-        misfits = [f"{name} {kind}" for name, kind in fitted.dtypes if (name, kind) not in table.dtypes]
-        raise ValueError(f"The stored table cannot hold {', '.join(misfits)}; load all files again to widen it")
-    return fitted
-
-
 def _add_files(landing: Landing, warehouse: Warehouse, fleet: Fleet, months: Sequence[date]) -> None:
     name, rows = fleet.table("trips"), landing.read_months(fleet, months)
     if warehouse.has(name):

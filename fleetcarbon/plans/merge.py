@@ -15,7 +15,7 @@ from fleetcarbon.dataset import TripData
 from fleetcarbon.fleets import Fleet
 from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, plausible
 from fleetcarbon.operators.columns import TripColumns, as_wall_clock, identity_columns
-from fleetcarbon.operators.frames import local_frame, stack
+from fleetcarbon.operators.frames import fit_to_table, local_frame, stack
 from fleetcarbon.operators.increments import new_trips
 from fleetcarbon.session import concurrently
 from fleetcarbon.sources.warehouse import Warehouse
@@ -79,8 +79,9 @@ class CleanTable:
     def _merge(self, raw: DataFrame, files: Sequence[Row], stored: int, number: int) -> int:
         """Store and record the new trips of some files, and return how many trips the table then holds."""
         in_files = F.col("file_month").isin([file.file_month for file in files])
-        arriving = plausible(raw.where(in_files), self.rules)
-        trips = new_trips(arriving, self.warehouse.read(self.name) if stored else None)
+        table = self.warehouse.read(self.name)
+        arriving = fit_to_table(plausible(raw.where(in_files), self.rules), table)
+        trips = new_trips(arriving, table if stored else None)
         self.warehouse.replace_partitions(self.name, trips, ["file_month"])
 
         inserted = dict(self.warehouse.read(self.name).where(in_files).groupBy("file_month").count().collect())

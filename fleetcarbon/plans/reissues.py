@@ -14,8 +14,7 @@ from fleetcarbon.functions.aggregates import total_co2, trip_count
 from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, clean, plausible
 from fleetcarbon.operators.columns import TripColumns
 from fleetcarbon.operators.enrichment import Factors, enrich_fleet
-from fleetcarbon.operators.frames import local_frame, stack
-from fleetcarbon.plans.load import fit_to_table
+from fleetcarbon.operators.frames import fit_to_table, local_frame, stack
 from fleetcarbon.session import checkpoint
 from fleetcarbon.sources.warehouse import Warehouse
 
