@@ -29,6 +29,12 @@ def with_borough(rows: DataFrame, zones: DataFrame, id_column: str, name: str) -
     return describe_zone(rows, zones, id_column, **{name: "borough"}).fillna({name: UNKNOWN_BOROUGH})
 
 
+def with_both_boroughs(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """Append `from_borough` and `to_borough`."""
+    with_origin = with_borough(routes, zones, "pulocationid", "from_borough")
+    return with_borough(with_origin, zones, "dolocationid", "to_borough")
+
+
 def by_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, CO2 and share of the fleet's CO2 per pickup zone. Trips without a zone form a row of their own."""
     zone = ["vehicle_type", "pulocationid"]
@@ -43,14 +49,41 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, miles and CO2 from borough to borough, with each flow's share of the CO2 that starts there."""
     measures = ["n", "miles", "total_co2_kg"]
     routes = trips.groupBy("vehicle_type", *ROUTE).agg(trip_count(), F.sum("trip_distance").alias("miles"), total_co2())
-    for id_column, name in zip(ROUTE, ("from_borough", "to_borough")):
-        routes = with_borough(routes, zones, id_column, name)
+    routes = with_both_boroughs(routes, zones)
     origin = ["vehicle_type", "from_borough"]
     flows = routes.groupBy(*origin, "to_borough").agg(*[F.sum(name).alias(name) for name in measures])
     origin_kg = F.sum("total_co2_kg").over(Window.partitionBy(*origin))
     return flows.withColumn("origin_share", F.try_divide("total_co2_kg", origin_kg))
 
 
+def one_way_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per flow between two known boroughs: its trips, those without a fare back, and the CO2 of returning empty.
+
+    Each day's trips are netted against the same day's in the other direction. An unmatched cab is taken to
+    drive back the way it came, at that day's mean CO2 per trip. Fares by way of a third borough are not
+    credited, so the estimate is on the high side.
+    """
+    routes = trips.groupBy("vehicle_type", F.to_date("pickup").alias("day"), *ROUTE).agg(trip_count(), total_co2())
+    ends = ["from_borough", "to_borough"]
+    days = (
+        with_both_boroughs(routes, zones)
+        .where((F.col("from_borough") != F.col("to_borough")) & ~F.array_contains(F.array(*ends), UNKNOWN_BOROUGH))
+        .groupBy("vehicle_type", "day", *ends)
+        .agg(F.sum("n").alias("n"), F.sum("total_co2_kg").alias("kg"))
+    )
+    both_ways = Window.partitionBy("vehicle_type", "day", F.least(*ends), F.greatest(*ends))
+    trips_back = F.sum("n").over(both_ways) - F.col("n")
+    return (
+        days.withColumn("unmatched", F.greatest(F.col("n") - trips_back, F.lit(0)))
+        .groupBy("vehicle_type", *ends)
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("unmatched").alias("unmatched_trips"),
+            F.sum(F.col("unmatched") * F.col("kg") / F.col("n")).alias("empty_return_kg"),
+        )
+    )
+
+
 def heaviest_routes(trips: DataFrame, zones: DataFrame, limit: int = 20) -> DataFrame:
     """Each fleet's routes with the most CO2, by name. Equal totals go by lowest zone ids."""
     routes = trips.where(has_route()).groupBy("vehicle_type", *ROUTE).agg(trip_count(), total_co2())
@@ -87,6 +120,13 @@ def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return borough_flows(data.enriched(), data.zones())
 
 
+@query
+def empty_return_co2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of the CO2 that no meter records: cabs driving back empty where flows run one way."""
+    data = TripData(spark, data_dir)
+    return one_way_flows(data.enriched(), data.zones())
+
+
 @query
 def top_routes_by_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet's twenty zone-to-zone routes with the most CO2."""

@@ -16,6 +16,7 @@ from fleetcarbon.functions.aggregates import total_co2, trip_count
 from fleetcarbon.geography.zones import with_borough
 from fleetcarbon.operators.enrichment import FEATURE_COLUMNS
 from fleetcarbon.reports.periods import by_period, extremes
+from fleetcarbon.session import SHUFFLE_PARTITIONS, temporary_settings
 from fleetcarbon.sources.warehouse import Warehouse
 from fleetcarbon.streaming.feed import Feed
 from fleetcarbon.streaming.trips import ENRICHED, Batch, Sink, follow_trips
@@ -63,8 +64,11 @@ def refresh_borough_windows(batch: Batch, zones: DataFrame, length: str = "1 hou
     batch.warehouse.write(BOROUGH_WINDOWS, windows.agg(*[F.sum(measure).alias(measure) for measure in SUMS]))
 
 
-def monitor_quality(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
-    """Keep counts of the raw rows that fail each cleaning test, by fleet, monthly file and meter vendor."""
+def monitor_quality(feed: Feed, warehouse: Warehouse, state_partitions: int = 8) -> StreamingQuery:
+    """Keep counts of the raw rows that fail each cleaning test, by fleet, monthly file and meter vendor.
+
+    Only each task's partial counts are shuffled, so the state needs far fewer partitions than trips do.
+    """
     fails = feed.rules.failures()
     flaws = {
         "bad_passengers": fails["passengers"],
@@ -80,7 +84,8 @@ def monitor_quality(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     def refresh(current: DataFrame, batch: int) -> None:
         warehouse.write(QUALITY, current.withColumn("rejected_share", F.col("rejected") / F.col("row_count")))
 
-    return feed.start(counts, refresh, warehouse, QUALITY, output_mode="complete")
+    with temporary_settings(warehouse.spark, {SHUFFLE_PARTITIONS: str(state_partitions)}):
+        return feed.start(counts, refresh, warehouse, QUALITY, output_mode="complete")
 
 
 def _catch_up(data: TripData, out_dir: str | None, *sinks: Sink) -> Warehouse:
