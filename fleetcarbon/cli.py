@@ -229,8 +229,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if an input is missing or wrong, or a data test fails."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
-        for name, function in named_queries().items():
-            print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(function).splitlines()[0] for name, function in named_queries().items()}
+        print("".join(f"{name:28}{purpose}\n" for name, purpose in purposes.items()), end="")
         return 0
 
     logging.basicConfig(filename=args.log_file, format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -55,6 +55,12 @@ def test_zone_ranks(spark, request, tables):
         assert zone.arrivals == sum(n for _, target, n in edges if target == zone.locationid)
 
 
+@pytest.mark.parametrize("edges", [[(1, 1, 5)], [(1, 2, 1), (2, 1, 9)], [(1, 2, 1), (2, 3, 1)]])
+def test_ranks_on_graphs_that_settle_at_once(spark, edges):
+    scores = dict(page_rank(local_frame(spark, edges, WEIGHTED)).collect())
+    assert scores == pytest.approx(solved_ranks(edges), abs=1e-10)
+
+
 def test_ranks_converge_on_a_long_one_way_ring(spark):
     edges = [(node, (node + 1) % 40, 1) for node in range(40)] + [(100, 0, 1), (20, 200, 1)]
     scores = dict(page_rank(local_frame(spark, edges, WEIGHTED), damping=0.6).collect())
