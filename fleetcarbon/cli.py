@@ -69,6 +69,11 @@ def _run(call: Invocation) -> DataFrame:
     return end_to_end.run(call.landing, call.warehouse, call.rules, call.args.allow_gaps)
 
 
+def _refresh(call: Invocation) -> DataFrame:
+    """Clean, transform and report from the raw tables as they are, skipping the stages that are up to date."""
+    return end_to_end.refresh(call.warehouse, call.rules)
+
+
 def _load(call: Invocation) -> DataFrame:
     """Replace the raw tables and the lookup by the delivered files."""
     return load.load(call.landing, call.warehouse, call.rules.years, call.args.allow_gaps)
@@ -200,6 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
     for action in (_run, _load):
         options = command(action, landing=True, rules=True)
         options.add_argument("--allow-gaps", action="store_true", help="go on if a monthly file is missing")
+    command(_refresh, rules=True)
     command(_clean, rules=True).add_argument("--quarantine", action="store_true", help="also store the dropped rows")
     command(_transform)
     command(_models).add_argument("--last-week", type=int, default=ACCEPTED_WEEKS[-1], help="highest accepted week")

@@ -40,9 +40,13 @@ def run(
     trip_files, factor_file = concurrently(spark, partial(fingerprint, spark), [paths, [landing.factor_path]])
     _build(warehouse, stage_tables("trips"), trip_files, lambda: load_trips(landing, warehouse, files))
     _build(warehouse, [LOOKUP], factor_file, lambda: warehouse.write(LOOKUP, lookup))
+    return refresh(warehouse, rules)
 
-    data = TripData(spark, warehouse.root, rules)
-    raw_version, version = side_by_side(spark, partial(data.version, with_factors=False), data.version)
+
+def refresh(warehouse: Warehouse, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """The stages after the load: bring the derived tables up to date with the raw ones, however those got there."""
+    data = TripData(warehouse.spark, warehouse.root, rules)
+    raw_version, version = side_by_side(data.spark, partial(data.version, with_factors=False), data.version)
     _build(warehouse, stage_tables("clean"), raw_version, lambda: _clean_and_verify(data, warehouse))
     _build(warehouse, stage_tables("transformed"), version, lambda: _transform_and_verify(data, warehouse))
     _build(warehouse, [REPORT, SERIES], version, lambda: analyse(warehouse))

@@ -1,15 +1,18 @@
 """The commands, run in the order in which a team would use them."""
 
+from pathlib import Path
+
 import pytest
 
 from fleetcarbon.cli import main
 from fleetcarbon.crosscheck import plain_sql
+from fleetcarbon.dataset import TripData
 from fleetcarbon.plans.analysis import REPORT, emissions_report
 from fleetcarbon.plans.factors import restate_trip_co2
 from fleetcarbon.plans.reissues import replace_reissued_months
 from fleetcarbon.streaming.jobs import MONTHLY_TOTALS, stream_monthly_totals
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import deliver
+from tests.tables import deliver, trip, write_tables
 
 
 @pytest.fixture
@@ -50,6 +53,13 @@ def test_corrections_survive_the_next_whole_run(command, landing, small_city, wa
     assert "revision_id" in warehouse.read("vehicle_emissions").columns
 
 
+def test_raw_tables_from_elsewhere_can_be_refreshed(spark, command, warehouse):
+    write_tables(Path(warehouse.root), yellow_trips=[trip(), trip()])
+    assert command("refresh") == 0
+    assert TripData(spark, warehouse.root).has_stored_trips
+    assert warehouse.read(REPORT).count() == 9
+
+
 def test_streams(command, landing, small_city, warehouse):
     for words in (["load"], ["monitor"], ["stream"], ["stream", "--keep", "monthly", "close"]):
         assert command(*words, "--landing", landing) == 0
