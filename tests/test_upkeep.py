@@ -7,7 +7,7 @@ import pytest
 
 from fleetcarbon.crosscheck import plain_sql
 from fleetcarbon.dataset import LOOKUP, REVISIONS, TripData, read_stage
-from fleetcarbon.fleets import YELLOW
+from fleetcarbon.fleets import GREEN, YELLOW
 from fleetcarbon.operators.cleaning import clean, plausible
 from fleetcarbon.operators.enrichment import enrich
 from fleetcarbon.operators.increments import possible_copies
@@ -77,6 +77,17 @@ def test_a_stopped_reissue_is_finished_by_the_next_run(spark, warehouse, stop_at
     assert [path.exists() for path in of_may] == [True, True]
 
 
+def test_a_reissue_in_an_older_layout_is_matched_by_name(spark, warehouse):
+    tables = FleetTables(warehouse, GREEN, FACTORS)
+    warehouse.write(tables.raw, frame(spark, [trip()], "green_trips"), ["file_month"])
+    corrected = frame(spark, [trip(trip_distance=10.0)], "green_archive").drop("ratecodeid")
+    issue = corrected.selectExpr("*", "TIMESTAMP_NTZ '2024-07-01' AS issued_at")
+    with pytest.raises(ValueError, match="passenger_count double"):
+        tables.apply_reissues(issue)
+    tables.apply_reissues(issue.withColumn("passenger_count", issue.passenger_count.cast("int")))
+    assert warehouse.read(tables.totals).collect() == [(5, 1, 3.5)]
+
+
 def test_the_original_tables_are_never_the_working_copy(spark, awkward):
     with pytest.raises(ValueError, match="folder other than"):
         replace_reissued_months(spark, awkward, out_dir=f"file:{awkward}/")
