@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 Query = Callable[..., DataFrame]
 Function = TypeVar("Function", bound=Query)
 
+QUERY_PACKAGES = ("geography", "learning", "plans", "quality", "reports", "steps", "streaming")
+
 _QUERIES: dict[str, Query] = {}
 
 
@@ -20,8 +22,9 @@ def query(function: Function) -> Function:
 
 
 def named_queries() -> dict[str, Query]:
-    """Every query of the library by name, grouped by module."""
-    package = importlib.import_module(__package__)
-    for module in pkgutil.walk_packages(package.__path__, f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every query over the trip tables by name, grouped by module."""
+    for name in QUERY_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_QUERIES.items(), key=lambda item: item[1].__module__))

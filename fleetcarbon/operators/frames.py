@@ -1,5 +1,6 @@
 """Small general helpers for building and combining DataFrames."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from fleetcarbon.fleets import VEHICLE_TYPES
 
 
+def fresh_name() -> str:
+    """A name for a working column that no column of a caller's table has."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name. Absent columns are null and numbers widen."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -2,8 +2,8 @@
 
 import hashlib
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -50,18 +50,31 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str = "") -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is left as it is."""
         if self.exists(path):
             return
         draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
         with closing(self._hadoop.create(self._path(draft))) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new random name, and remove it again when the block ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self._hadoop.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
     def _matches(self, pattern: str) -> Sequence:
         return self._hadoop.globStatus(self._path(pattern)) or []
 
