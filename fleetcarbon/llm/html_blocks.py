@@ -46,6 +46,8 @@ CONTENT_WORDS = _names("article body content entry main post story text")
 DESCRIBING_WORDS = _names("category has no tag with without")
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# No character has such a number, and Python refuses to read very long ones.
+OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -95,7 +97,7 @@ class Page(HTMLParser):
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        self.feed(html)
+        self.feed(OVERLONG_REFERENCE.sub("\ufffd", html))
         self.close()
         self._end_block()
 
@@ -160,7 +162,8 @@ class Page(HTMLParser):
         if attributes and tag not in ("html", "body"):
             element.classes = attributes.get("class") or ""
             # The id of a heading is usually made from its text, and says nothing about its role.
-            words = _name_words(element.classes if tag in HEADINGS else f"{element.classes} {attributes.get('id') or ''}")
+            own_id = "" if tag in HEADINGS else attributes.get("id") or ""
+            words = _name_words(f"{element.classes} {own_id}")
             element.is_hidden |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
 
         is_main, is_article = "main" in (tag, role), "article" in (tag, role)

@@ -66,7 +66,7 @@ def count_grams(text: str) -> GramCounts:
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """`ranks[i, j]` is the place of `grams[i]` in language `j`, or `size` if it has none. A last row has none at all."""
+    """`ranks[i, j]` is the place of `grams[i]` in language `j`, or else `size`. The last row is for unknown grams."""
 
     languages: Sequence[str]
     grams: np.ndarray

@@ -111,7 +111,8 @@ def fit_domain_classifier(labelled: DataFrame) -> DomainClassifier:
     numbers = range(len(sizes))
     number = (F.array_position(F.lit(list(sizes)), F.col("domain")) - 1).alias("number")
     tokens = labelled.select(number, "text").select("number", F.explode(_tokens()).alias("token"))
-    counts = keep(tokens.groupBy(_bucket("token")).agg(*[F.count_if(F.col("number") == i).alias(f"n_{i}") for i in numbers]))
+    by_domain = [F.count_if(F.col("number") == i).alias(f"n_{i}") for i in numbers]
+    counts = keep(tokens.groupBy(_bucket("token")).agg(*by_domain))
 
     totals = [total or 0 for total in counts.agg(*[F.sum(f"n_{i}") for i in numbers]).first()]
     pooled = _total([F.col(f"n_{i}") for i in numbers]) / max(sum(totals), 1)
@@ -187,7 +188,8 @@ def _descend(
     for step in count(1):
         excess = [(expected[name] - targets[name]) / available[name] if available[name] else 0.0 for name in domains]
         gradient = _total([F.col(f"p_{i}") * share for i, share in enumerate(excess)])
-        texts = texts.withColumn("rate", F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(recipe.max_rate)))
+        projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(recipe.max_rate))
+        texts = texts.withColumn("rate", projected)
         if step % STEPS_PER_TABLE == 0:
             texts = store(texts)
         before, expected = expected, _expected_tokens(texts, domains)

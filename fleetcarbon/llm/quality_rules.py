@@ -152,7 +152,8 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFra
     """Append `kept`, `policy_version` and the names of all failed rules as `reasons`."""
     failed = F.col("failed_rules")
     reasons = F.array_compact(F.array(*[F.when(failed.bitwiseAND(bit) != 0, name) for name, bit in BITS.items()]))
-    return ledger.withColumns({"kept": policy.accepts(failed), "policy_version": F.lit(policy.version), "reasons": reasons})
+    verdict = {"kept": policy.accepts(failed), "policy_version": F.lit(policy.version), "reasons": reasons}
+    return ledger.withColumns(verdict)
 
 
 def _by_mask(ledger: DataFrame) -> DataFrame:
@@ -186,5 +187,5 @@ def rule_ablations(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataF
 def policy_changes(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
     """The documents and words for each pair of verdicts, `kept_before` and `kept_after` a change of policy."""
     failed = F.col("failed_rules")
-    verdicts = _by_mask(ledger).groupBy(old.accepts(failed).alias("kept_before"), new.accepts(failed).alias("kept_after"))
-    return verdicts.agg(F.sum("n_docs").alias("n_docs"), F.sum("n_words").alias("n_words"))
+    verdicts = old.accepts(failed).alias("kept_before"), new.accepts(failed).alias("kept_after")
+    return _by_mask(ledger).groupBy(*verdicts).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_words").alias("n_words"))

@@ -1,5 +1,8 @@
 """Each operator with its standard settings over the tables of a folder, reporting one row per document or page."""
 
+from collections.abc import Callable
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +48,7 @@ def domain_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
         for domain, tokens in mixture.targets.items()
     ]
     rated = with_rates(docs, mixture).withColumn("top", F.array_max(F.array(*options)))
-    return rated.select("doc_id", "source", "n_tokens", "top.domain", "top.posterior", "top.target_share", "rate", "n_draws")
+    return rated.select("doc_id", "source", "n_tokens", "top.*", "rate", "n_draws")
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,3 +125,23 @@ def packed_token_ids(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     out_dir = out_dir or scratch_path(spark)
     write_token_files(read_table(spark, sf_dir, "documents"), out_dir)
     return describe_token_files(spark, out_dir)
+
+
+QUERIES = (
+    page_main_texts,
+    web_archive_records,
+    language_predictions,
+    quality_verdicts,
+    toxicity_scores,
+    minhash_near_duplicates,
+    repeated_passage_removal,
+    benchmark_contamination,
+    domain_mixing_rates,
+    packed_token_ids,
+)
+
+
+def stated_sql(query: Callable[..., DataFrame]) -> str | None:
+    """The DuckDB statement that returns the same rows as a query, or None if SQL cannot state them."""
+    path = Path(__file__).parent / "sql" / f"{query.__name__}.sql"
+    return path.read_text("utf-8") if path.exists() else None

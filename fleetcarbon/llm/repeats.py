@@ -12,7 +12,6 @@ Hashes only decide what need not be sorted, so the result is exact to the byte.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -40,9 +40,10 @@ def encodes_words_apart(definition: str) -> bool:
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first, *later = splitter.get("pretokenizers", [splitter])
     keeps_matches = first["type"] == "Split" and first["invert"] and first["behavior"] == "Removed"
+    drops_white_space = keeps_matches and first["pattern"].get("Regex") in WORD_PATTERNS
     return (
         all(step["type"] in CHARACTER_NORMALIZERS or step == SQUEEZE_WHITE_SPACE for step in normalizers)
-        and (first["type"] in WHITE_SPACE_SPLITTERS or (keeps_matches and first["pattern"].get("Regex") in WORD_PATTERNS))
+        and (first["type"] in WHITE_SPACE_SPLITTERS or drops_white_space)
         and all(step["type"] == "ByteLevel" for step in later)
         and all(token["content"].split() == [token["content"]] for token in config["added_tokens"])
     )

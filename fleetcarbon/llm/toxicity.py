@@ -35,6 +35,7 @@ MAX_BIGRAMS = 1_000_000
 THRESHOLD = 0.5
 FAMILY_SHINGLE_WORDS = 5
 SCREEN_BITS = 20
+BYTES_PER_TALLY = 2**21
 
 # Evidence has long tails, so the curve is fitted to asinh(evidence / scale), in bins of a hundredth.
 EVIDENCE_SCALE = 0.02
@@ -104,7 +105,9 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def fit_toxicity_model(labelled: DataFrame, max_terms: int = MAX_TERMS, max_bigrams: int = MAX_BIGRAMS) -> ToxicityModel:
+def fit_toxicity_model(
+    labelled: DataFrame, max_terms: int = MAX_TERMS, max_bigrams: int = MAX_BIGRAMS
+) -> ToxicityModel:
     """Learn from all rows of a table of `text` and `label`, which is 1 for toxic and 0 for ordinary texts.
 
     Rows with another or no label are skipped. Copies and close variants count once per label, or the rare words
@@ -141,7 +144,7 @@ def _tally(examples: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray, np.
 
     def tally(batches: Batches) -> Batches:
         for batch in batches:
-            for part in text_slices(batch["text"], 2**22):
+            for part in text_slices(batch["text"], BYTES_PER_TALLY):
                 owners, keys = keys_of(_words(batch["text"][part]))
                 labels = batch["label"][part].to_numpy()[owners]
                 for label in (0, 1):

@@ -147,7 +147,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str, entries: DataFrame | None = None) -> DataFrame:
-    """The records of a normalised folder with the columns of `RECORD_SCHEMA`; only those of some index entries if given.
+    """All records of a normalised folder, or those of some index entries, with the columns of `RECORD_SCHEMA`.
 
     Each member is fetched by its offset and checked against its gzip checksum.
     """
