@@ -57,12 +57,16 @@ def cheapest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
 def draw_districts(trips: DataFrame, zones: DataFrame, resolution: float = DISTRICT_RESOLUTION) -> DataFrame:
     """Put every zone that has a route into a `district`, which goes by its lowest zone id.
 
-    Districts are communities of zones that exchange more trips than their traffic explains. Each row also
+    Districts are communities of zones that exchange more trips and CO2 than their traffic explains. Each row also
     has the zone's departing trips and CO2, the district's, and the shares of the district's that end in it.
+    Only a district that keeps most of both `is_candidate`; the long trips of an outlying one may go to the centre.
     """
     routes = trips.where(has_route()).withColumnsRenamed(ENDS).groupBy("source", "target")
     edges = materialize(routes.agg(F.count("*").alias("weight"), F.sum("trip_co2_kgs").alias("kg")))
-    members = materialize(louvain(edges, resolution))
+    # A route counts as much for its share of all CO2 as for its share of all trips, in thousandths of a trip.
+    trips_per_kg = edges.agg(F.try_divide(F.sum("weight"), F.sum("kg"))).first()[0] or 0.0
+    blended = F.round(1000 * (F.col("weight") + F.coalesce("kg", F.lit(0.0)) * trips_per_kg)).cast("bigint")
+    members = materialize(louvain(edges.withColumn("weight", blended), resolution))
     ends_in = members.selectExpr("node AS target", "community AS ends_in")
     stays = F.col("ends_in") == F.col("community")
     per_zone = (
@@ -84,6 +88,8 @@ def draw_districts(trips: DataFrame, zones: DataFrame, resolution: float = DISTR
         F.try_divide(F.sum("inside_trips"), F.sum("n")).alias("inside_trip_share"),
         F.try_divide(F.sum("inside_co2_kg"), F.sum("total_co2_kg")).alias("inside_co2_share"),
     )
+    keeps_most = (F.col("inside_trip_share") > 0.5) & (F.col("inside_co2_share") > 0.5)
+    per_district = per_district.withColumn("is_candidate", keeps_most.eqNullSafe(True))
     named = describe_zone(per_zone, zones, "locationid", borough="borough", zone_name="zone_name")
     return named.join(per_district, "community").select(
         "locationid", "borough", "zone_name", "district", "n", "total_co2_kg", *per_district.columns[2:]

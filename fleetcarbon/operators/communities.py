@@ -1,26 +1,31 @@
 """Community detection by the Louvain method (Blondel et al., 2008), with all nodes moving in parallel."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcarbon.session import checkpoint, materialize
 
-SWEEPS_PER_LEVEL = 3
+MAX_SWEEPS = 200
 
 
-def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3, max_levels: int = 12) -> DataFrame:
+def louvain(
+    edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3, max_sweeps: int = MAX_SWEEPS
+) -> DataFrame:
     """The `community` of each `node` of (`source`, `target`, whole `weight`) edges, taken as undirected.
 
     Nodes move to the neighbouring community that raises modularity most. Then each community becomes one
     node and the same is done again, until all moves together promise less than `min_gain`. A lower
     `resolution` gives larger communities. Sums are of whole numbers, so every run gives the same result.
+    Raises RuntimeError if a level has not settled after `max_sweeps`.
     """
     both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
     links = _links(both_ways)
     members = links.where("source = target").selectExpr("source AS member", "source AS node")
     total = links.agg(F.sum("weight")).first()[0]
-    for level in range(max_levels if total else 0):
-        moved = _move_nodes(links, resolution / total, min_gain * total / 2, level)
+    for level in count() if total else ():
+        moved = _move_nodes(links, resolution / total, min_gain * total / 2, level, max_sweeps)
         if moved is None:
             break
         members = members.join(moved, "node").selectExpr("member", "community AS node")
@@ -36,11 +41,11 @@ def _links(edges: DataFrame) -> DataFrame:
     return materialize(with_loops.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def _move_nodes(links: DataFrame, chance: float, min_gain: float, level: int) -> DataFrame | None:
-    """Communities after a few sweeps from every node on its own, or None if no move is worth making."""
+def _move_nodes(links: DataFrame, chance: float, min_gain: float, level: int, max_sweeps: int) -> DataFrame | None:
+    """Communities once moves no longer gain, starting from every node on its own; None if none ever did."""
     state = links.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS strength"))
     state = state.withColumn("community", F.col("node"))
-    for sweep in range(SWEEPS_PER_LEVEL):
+    for sweep in range(max_sweeps):
         offers = checkpoint(_best_offers(links, state, chance))
         if offers.agg(F.sum("gain")).first()[0] < min_gain:
             return state.select("node", "community") if sweep else None
@@ -51,7 +56,7 @@ def _move_nodes(links: DataFrame, chance: float, min_gain: float, level: int) ->
         else:
             has_turn = f"pmod(xxhash64(node, {level}, {sweep}), 3) > 0"
         state = offers.selectExpr("node", "strength", f"IF({has_turn}, best.community, community) AS community")
-    return state.select("node", "community")
+    raise RuntimeError(f"The communities did not settle within {max_sweeps} sweeps")
 
 
 def _best_offers(links: DataFrame, state: DataFrame, chance: float) -> DataFrame:

@@ -101,6 +101,8 @@ def test_planted_communities_are_found(spark):
     for node, community in louvain(local_frame(spark, edges, WEIGHTED)).collect():
         found[community].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        louvain(local_frame(spark, edges, WEIGHTED), max_sweeps=1)
 
 
 def test_districts_keep_most_trips_and_co2_inside(spark, city):
@@ -118,6 +120,11 @@ def test_districts_keep_most_trips_and_co2_inside(spark, city):
         assert zone.district == min(member for member in district if district[member] == zone.district)
         shares = staying[zone.district] / leaving[zone.district]
         assert [zone.inside_trip_share, zone.inside_co2_share] == pytest.approx(shares)
+        assert zone.is_candidate == all(shares > 0.5)
+        # The centre has most trips and the outskirts most zones; a district with both would be the whole city.
+        assert zone.district_zones < len(zones) / 2 or zone.district_trips < sum(leaving.values())[0] / 2
+    assert len({zone.district for zone in zones if zone.is_candidate}) >= 2
+    assert sum(zone.n for zone in zones if zone.is_candidate) > 0.9 * sum(zone.n for zone in zones)
 
 
 @pytest.mark.parametrize("tables, zones", [("awkward", 7), ("empty", 0)])
