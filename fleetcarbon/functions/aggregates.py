@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MEAN_TIE_DECIMALS = 9
-MONTH_MASK_WORDS = 3
 
 
 def trip_count() -> Column:
@@ -32,20 +31,6 @@ def sum_if(condition: Column, value: str) -> Column:
     return sum_or_zero(F.when(condition, F.col(value)))
 
 
-def distinct_months(day: str) -> Column:
-    """The exact number of different months among dates at most sixteen years apart; an error beyond that.
-
-    Months are collected as bits. A distinct count would shuffle twice, and a set would force a sort.
-    """
-    month, bits = f"(year({day}) * 12 + month({day}))", 64 * MONTH_MASK_WORDS
-    counts = [
-        f"bit_count(bit_or(IF(pmod({month}, {bits}) div 64 = {word}, shiftleft(1L, pmod({month}, 64)), 0L)))"
-        for word in range(MONTH_MASK_WORDS)
-    ]
-    too_wide = f"raise_error('{day} spans more than {bits} months')"
-    return F.expr(f"IF(max({month}) - min({month}) >= {bits}, {too_wide}, BIGINT({' + '.join(counts)}))")
-
-
 def comparable(value: str, decimals: int = MEAN_TIE_DECIMALS) -> Column:
     """A sum or mean without its last digits, so that the order of addition cannot decide a ranking."""
     return F.round(value, decimals)

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
-from fleetcarbon.functions.aggregates import distinct_months, trip_count
+from fleetcarbon.functions.aggregates import sum_or_zero, trip_count
 from fleetcarbon.functions.clock import seconds_between, whole_seconds
 from fleetcarbon.operators.columns import ROUTE, identity_columns
+from fleetcarbon.operators.frames import stack
+from fleetcarbon.operators.key_filter import KeyFilter
 
 
 def exact_copies(raw: DataFrame) -> DataFrame:
     """One row for each record that came more than once, with its `copies` and the files that held them."""
     groups = raw.groupBy(*identity_columns(raw)).agg(
         F.count("*").alias("copies"),
-        distinct_months("file_month").alias("files"),
+        F.size(F.collect_set("file_month")).cast("bigint").alias("files"),
         F.min("file_month").alias("first_file_month"),
         F.max("file_month").alias("last_file_month"),
     )
@@ -26,18 +28,25 @@ def match_reversals(trips: DataFrame) -> DataFrame:
 
     A reversal cancels a charge of the opposite amount for the same ride. Among equal rides any charge
     fits any reversal, so the number of pairs is the smaller of two counts and no pair is ever built.
+    Only trips that may share their times with a reversal are grouped by ride.
     """
     amount = F.col("total_amount")
     ride = ["vehicle_type", "vendorid", "pickup", "dropoff", *ROUTE, "trip_distance"]
-    charges = trips.groupBy(*ride, F.abs(amount), "month_of_year", "trip_co2_kgs").agg(
-        trip_count(), F.count_if(amount > 0).alias("charges"), F.count_if(amount < 0).alias("reversals")
+    suspects = KeyFilter(trips.where(amount < 0), ["pickup", "dropoff"]).passing(trips)
+    charges = suspects.groupBy(*ride, F.abs(amount).alias("amount"), "month_of_year", "trip_co2_kgs").agg(
+        F.count_if(amount > 0).alias("charges"), F.count_if(amount < 0).alias("reversals")
     )
+    months = trips.groupBy("vehicle_type", "month_of_year").agg(trip_count())
     pairs = F.least("charges", "reversals")
-    return charges.groupBy("vehicle_type", F.col("month_of_year").alias("month")).agg(
-        F.sum("n").alias("n"),
-        F.sum("reversals").alias("reversals"),
-        F.sum(pairs).alias("pairs"),
-        F.sum(pairs * F.col("trip_co2_kgs")).alias("double_counted_kg"),
+    return (
+        stack([charges, months])
+        .groupBy("vehicle_type", F.col("month_of_year").alias("month"))
+        .agg(
+            F.sum("n").alias("n"),
+            sum_or_zero("reversals").alias("reversals"),
+            sum_or_zero(pairs).alias("pairs"),
+            sum_or_zero(pairs * F.col("trip_co2_kgs")).alias("double_counted_kg"),
+        )
     )
 
 

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcarbon.fleets import YELLOW
-from fleetcarbon.functions.aggregates import distinct_months
 from fleetcarbon.functions.clock import from_seconds, seconds_between, whole_seconds
 from fleetcarbon.functions.periods import iso_week_of, label_hour, label_month, label_weekday
 from fleetcarbon.operators.cleaning import CleaningRules, clean
@@ -15,6 +14,7 @@ from fleetcarbon.operators.enrichment import FEATURE_COLUMNS, enrich, enrich_fle
 from fleetcarbon.operators.frames import local_frame
 from fleetcarbon.plans.transform import transformed_model
 from fleetcarbon.quality.checks import DataTestError, audit_rows, co2_check, enforce, run_checks, week_check
+from fleetcarbon.quality.duplicates import exact_copies
 from fleetcarbon.reports.daily import daily_totals, unusual_days
 from fleetcarbon.reports.monthly import totals_by_month
 from fleetcarbon.reports.periods import report, report_lines
@@ -157,14 +157,10 @@ def test_days_that_differ_only_by_the_order_of_addition_are_not_unusual(spark):
     assert unusual_days(daily_totals(enriched(spark, rows), first, last)).isEmpty()
 
 
-def test_distinct_months_are_exact_or_refused(spark):
-    def count(months):
-        days = spark.range(months * 2).selectExpr("add_months(DATE '2009-03-01', id div 2) AS day")
-        return days.agg(distinct_months("day")).first()[0]
-
-    assert [count(months) for months in (1, 65, 192)] == [1, 65, 192]
-    with pytest.raises(Exception, match="spans more than 192 months"):
-        count(193)
+@pytest.mark.parametrize("months", [1, 65, 192, 700])
+def test_the_files_of_a_repeated_record_are_counted_over_any_span(spark, months):
+    rows = spark.range(months * 2).selectExpr("1 AS vendorid", "add_months(DATE '2009-03-01', id div 2) AS file_month")
+    assert exact_copies(rows).select("copies", "files").collect() == [(2 * months, months)]
 
 
 def test_a_yearly_change_goes_to_the_cause_that_moved(spark):
