@@ -56,10 +56,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next to read."""
-    results, docs = Warehouse(spark), read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next to read.
+
+    The results, and the token files in `tokens`, go to a new folder `out_dir` or else to the shared folder.
+    """
+    results, docs = Warehouse(spark, out_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        results.write(name, stage(spark, docs, sf_dir))
+        options = {"folder": f"{results.root}/tokens"} if stage is pack_tokens else {}
+        results.write(name, stage(spark, docs, sf_dir, **options))
         docs = results.read(name)
     return docs
