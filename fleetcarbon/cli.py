@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetcarbon.catalog import named_queries
 from fleetcarbon.dataset import LOOKUP, TripData, read_stage
 from fleetcarbon.fleets import FLEETS
-from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules
-from fleetcarbon.plans import analysis, clean, end_to_end, factors, load, merge, reissues, transform
+from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, rule_settings
+from fleetcarbon.plans import analysis, backfill, clean, end_to_end, factors, load, merge, reissues, repair, transform
 from fleetcarbon.quality.checks import ACCEPTED_WEEKS, DataTestError
 from fleetcarbon.session import SHUFFLE_PARTITIONS, build_session, partitions_for, temporary_settings
 from fleetcarbon.sources.deliveries import Landing
@@ -25,6 +25,13 @@ from fleetcarbon.streaming.trips import Sink, follow_trips
 
 log = logging.getLogger(__name__)
 
+LIMITS = {
+    "first_year": "first pickup year",
+    "last_year": "last pickup year",
+    "max_miles": "longest distance",
+    "max_seconds": "longest duration",
+}
+
 
 @dataclass(frozen=True)
 class Invocation:
@@ -33,10 +40,14 @@ class Invocation:
     spark: SparkSession
     args: argparse.Namespace
 
+    @property
+    def limits(self) -> dict[str, float]:
+        """The cleaning limits that were given on the command line."""
+        return {name: limit for name in vars(STANDARD_RULES) if (limit := getattr(self.args, name, None)) is not None}
+
     @property
     def rules(self) -> CleaningRules:
-        args = self.args
-        return CleaningRules(args.first_year, args.last_year, args.max_miles, args.max_seconds)
+        return replace(STANDARD_RULES, **self.limits)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -58,22 +69,45 @@ class Invocation:
         """A partition count that fits the raw trips, unless the user chose one. Spark merges small partitions."""
         if self.spark.conf.get(SHUFFLE_PARTITIONS, None):
             return {}
-        size = sum(map(self.data.raw_bytes, FLEETS))
+        size = sum(self.warehouse.size(fleet.table(stage)) for fleet in FLEETS for stage in ("trips", "archive"))
         if self.args.landing:
             size = max(size, sum(self.landing.files.size_of(self.landing.pattern(fleet)) for fleet in FLEETS))
         return {SHUFFLE_PARTITIONS: str(partitions_for(self.spark, size))}
 
 
 def _run(call: Invocation) -> DataFrame:
-    """Load, clean, transform and report as one job, skipping the stages that are up to date."""
+    """Load, clean, transform and report as one job, redoing only the months that changed."""
     return end_to_end.run(call.landing, call.warehouse, call.rules, call.args.allow_gaps)
 
 
 def _refresh(call: Invocation) -> DataFrame:
-    """Clean, transform and report from the raw tables as they are, skipping the stages that are up to date."""
+    """Clean, transform and report from the raw tables as they are, redoing only the months that changed."""
     return end_to_end.refresh(call.warehouse, call.rules)
 
 
+def _update(call: Invocation) -> DataFrame:
+    """Apply whatever is new among files, reissues and revisions, and record the monthly totals."""
+    args, read = call.args, call.spark.read.parquet
+    issues = {fleet: read(path) for fleet in FLEETS if (path := getattr(args, f"{fleet.name}_reissues"))}
+    revisions = read(args.revisions) if args.revisions else None
+    return end_to_end.keep_current(call.landing, call.warehouse, issues, revisions, call.rules)
+
+
+def _backfill(call: Invocation) -> DataFrame:
+    """Add or rebuild a range of years, each with its own report, and leave the other years alone."""
+    return backfill.backfill(call.warehouse, call.warehouse, call.rules)
+
+
+def _audit(call: Invocation) -> DataFrame:
+    """Count invalid, repeated, stale and missing trips in the stored clean tables, and change nothing."""
+    return repair.audit_clean_tables(call.warehouse, call.data.raw_tables, call.rules)
+
+
+def _repair(call: Invocation) -> DataFrame:
+    """Rewrite the months of the clean tables in which the audit finds something."""
+    return repair.repair(call.warehouse, call.data.raw_tables, call.rules)
+
+
 def _load(call: Invocation) -> DataFrame:
     """Replace the raw tables and the lookup by the delivered files."""
     return load.load(call.landing, call.warehouse, call.rules.years, call.args.allow_gaps)
@@ -100,7 +134,7 @@ def _clean(call: Invocation) -> None:
 
 def _merge(call: Invocation) -> DataFrame:
     """Merge the raw tables' new files into the clean tables."""
-    return merge.merge_new_files(call.data, call.warehouse, call.args.files_per_merge)
+    return merge.merge_new_files(call.data, call.warehouse)
 
 
 def _transform(call: Invocation) -> None:
@@ -172,7 +206,8 @@ def _query(call: Invocation) -> DataFrame:
         if name not in defaults:
             raise ValueError(f"{call.args.name} has no option {name}; it has: {', '.join(defaults) or 'none'}")
         options[name] = text if defaults[name] is None else type(defaults[name])(text)
-    return function(call.spark, call.args.warehouse, **options)
+    with temporary_settings(call.spark, rule_settings(**call.limits)):
+        return function(call.spark, call.args.warehouse, **options)
 
 
 def _sql(call: Invocation) -> DataFrame:
@@ -192,27 +227,32 @@ def build_parser() -> argparse.ArgumentParser:
         if landing:
             options.add_argument("--landing", required=True, help="folder of the delivered files")
         if rules:
-            options.add_argument("--first-year", type=int, help="first pickup year (default: %(default)s)")
-            options.add_argument("--last-year", type=int, help="last pickup year (default: %(default)s)")
-            options.add_argument("--max-miles", type=float, help="longest distance (default: %(default)s)")
-            options.add_argument("--max-seconds", type=int, help="longest duration (default: %(default)s)")
+            for limit, meaning in LIMITS.items():
+                standard = getattr(STANDARD_RULES, limit)
+                flag = f"--{limit.replace('_', '-')}"
+                options.add_argument(flag, type=type(standard), help=f"{meaning} (standard: {standard})")
         options.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet; it must be new")
         options.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows of the result to print")
         options.add_argument("--log-file", help="append the log to this file instead of standard error")
-        options.set_defaults(action=action, landing=None, **vars(STANDARD_RULES))
+        options.set_defaults(action=action, landing=None)
         return options
 
     for action in (_run, _load):
         options = command(action, landing=True, rules=True)
         options.add_argument("--allow-gaps", action="store_true", help="go on if a monthly file is missing")
-    command(_refresh, rules=True)
+    options = command(_update, landing=True, rules=True)
+    for fleet in FLEETS:
+        options.add_argument(f"--{fleet.name}-reissues", help="Parquet rows of the fleet's corrected files")
+    options.add_argument("--revisions", help="Parquet rows of the factor revisions")
+    for action in (_refresh, _backfill, _audit, _repair):
+        command(action, rules=True)
     command(_clean, rules=True).add_argument("--quarantine", action="store_true", help="also store the dropped rows")
     command(_transform)
     command(_models).add_argument("--last-week", type=int, default=ACCEPTED_WEEKS[-1], help="highest accepted week")
     command(_report)
     command(_append, landing=True)
     command(_totals)
-    command(_merge, rules=True).add_argument("--files-per-merge", type=int, default=merge.FILES_PER_MERGE)
+    command(_merge, rules=True)
     options = command(_reissue, rules=True)
     options.add_argument("fleet", choices=[fleet.name for fleet in FLEETS])
     options.add_argument("reissues", help="Parquet rows of the corrected files, with file_month and issued_at")
@@ -223,7 +263,7 @@ def build_parser() -> argparse.ArgumentParser:
     for options in streams:
         options.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
     command(_close_year)
-    options = command(_query)
+    options = command(_query, rules=True)
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     options.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="such as out_dir=FOLDER")
     command(_sql).add_argument("statement")

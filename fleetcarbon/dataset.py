@@ -1,34 +1,41 @@
 """The trips of all fleets at each level of refinement, as every query starts from them."""
 
+import logging
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetcarbon.fleets import FLEETS, Fleet, stage_tables
 from fleetcarbon.operators import cleaning
-from fleetcarbon.operators.cleaning import REPORTING_YEAR, STANDARD_RULES, CleaningRules
-from fleetcarbon.operators.columns import unify
+from fleetcarbon.operators.cleaning import DECADE_RULES, REPORTING_YEAR, CleaningRules, session_rules
+from fleetcarbon.operators.columns import PICKUP_MONTH, unify
 from fleetcarbon.operators.enrichment import FEATURE_COLUMNS, Factors, enrich, factor_of_fleet, fleet_factors
 from fleetcarbon.operators.frames import stack
 from fleetcarbon.session import concurrently, side_by_side
-from fleetcarbon.sources.files import fingerprint
+from fleetcarbon.sources.deliveries import months_of
+from fleetcarbon.sources.files import digest, fingerprint
+from fleetcarbon.sources.trip_tables import TripTable
 from fleetcarbon.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LOOKUP = "vehicle_emissions"
 REVISIONS = "emission_revisions"
 ZONES = "taxi_zones"
 
 
-def read_stage(warehouse: Warehouse, stage: str) -> DataFrame:
-    """Every fleet's table of one stage as a single table with common column names."""
-    return unify({fleet: warehouse.read(fleet.table(stage)) for fleet in FLEETS})
+def read_stage(warehouse: Warehouse, stage: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Every fleet's table of one stage as a single table with common column names; only some pickup years if given."""
+    months = None if years is None else months_of(years)
+    return unify({fleet: TripTable(warehouse, fleet.table(stage)).read(months) for fleet in FLEETS}).drop(PICKUP_MONTH)
 
 
 class TripData:
     """A folder of raw tables, seen through a set of cleaning rules.
 
-    `FLEET_trips` is always read. `FLEET_archive`, where it exists, is added if the rules reach back
-    before the reporting year.
+    `FLEET_trips` is always read. `FLEET_archive`, where it exists, is added on request, or if the rules reach
+    back before the reporting year. Without rules, those of the session apply.
 
     If the end-to-end job has stored enriched trips in the same folder, from these very files and under
     these rules, they are read instead of cleaning again. A report then scans a few columns and never
@@ -37,10 +44,18 @@ class TripData:
     Files are listed on first use. Make a new object to see tables that have changed since.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = STANDARD_RULES):
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: CleaningRules | None = None, with_archives: bool = False
+    ):
         self.spark = spark
         self.tables = Warehouse(spark, folder)
-        self.rules = rules
+        self.rules = rules or session_rules(spark)
+        self.with_archives = with_archives or self.rules.first_year < REPORTING_YEAR
+
+    @classmethod
+    def decade(cls, spark: SparkSession, folder: str, rules: CleaningRules = DECADE_RULES) -> "TripData":
+        """Ten years, or any other range, from both tables of each fleet: a pickup may lie in another year's file."""
+        return cls(spark, folder, session_rules(spark, rules), with_archives=True)
 
     @cached_property
     def factors(self) -> Factors:
@@ -53,15 +68,16 @@ class TripData:
     def zones(self) -> DataFrame:
         return self.tables.read(ZONES)
 
+    def raw_table(self, fleet: Fleet) -> DataFrame:
+        """A fleet's raw rows under its own column names."""
+        sources = self.sources(fleet)
+        if self.rules.first_year < REPORTING_YEAR and fleet.table("archive") not in sources:
+            log.warning("There is no %s; earlier years come from %s alone", fleet.table("archive"), *sources)
+        return stack(map(self.tables.read, sources))
+
     @cached_property
     def raw_tables(self) -> dict[Fleet, DataFrame]:
-        """Each fleet's raw rows under its own column names."""
-        rows = concurrently(self.spark, lambda fleet: stack(map(self.tables.read, self._sources(fleet))), FLEETS)
-        return dict(zip(FLEETS, rows))
-
-    def raw_bytes(self, fleet: Fleet) -> int:
-        """The stored size of a fleet's raw rows."""
-        return sum(self.tables.size(name) for name in self._sources(fleet))
+        return dict(zip(FLEETS, concurrently(self.spark, self.raw_table, FLEETS)))
 
     def raw(self) -> DataFrame:
         """All raw rows, with common column names and a `vehicle_type`."""
@@ -70,19 +86,38 @@ class TripData:
     def clean(self) -> DataFrame:
         """The distinct plausible trips."""
         if self.has_stored_trips:
-            return read_stage(self.tables, "transformed").drop(*FEATURE_COLUMNS)
+            return self.stored_trips().drop(*FEATURE_COLUMNS)
         return cleaning.clean(self.raw(), self.rules)
 
     def enriched(self) -> DataFrame:
         """The clean trips with their CO2, speed and calendar columns."""
         if self.has_stored_trips:
-            return read_stage(self.tables, "transformed")
+            return self.stored_trips()
         return enrich(*side_by_side(self.spark, self.clean, lambda: self.factors))
 
-    def version(self, with_factors: bool = True) -> str:
-        """A digest that changes whenever the raw tables, the rules or, unless left out, the lookup do."""
-        names = [name for fleet in FLEETS for name in self._sources(fleet)] + ([LOOKUP] if with_factors else [])
-        return fingerprint(self.spark, [self.tables.path(name) for name in names], self.rules)
+    def stored_clean(self) -> DataFrame:
+        """The clean tables as they are stored, right or not. A fleet without one is cleaned now."""
+        tables = {}
+        for fleet in FLEETS:
+            name = fleet.table("clean")
+            is_stored = self.tables.files.exists(self.tables.path(name))
+            tables[fleet] = self.tables.read(name) if is_stored else cleaning.clean(self.raw_tables[fleet], self.rules)
+        return unify(tables).drop(PICKUP_MONTH)
+
+    def stored_trips(self) -> DataFrame:
+        """The rules' years of the transformed tables, current or not."""
+        return read_stage(self.tables, "transformed", self.rules.years)
+
+    def stored_version(self) -> str:
+        """A digest of the versions of the months in `stored_trips`."""
+        tables = [TripTable(self.tables, name).versions().items() for name in stage_tables("transformed")]
+        return digest([[entry for entry in versions if entry[0].year in self.rules.years] for versions in tables])
+
+    def certify_stored_trips(self) -> None:
+        """Note that `stored_trips` follows from the present raw tables, lookup and rules."""
+        certificate = self._certificate()
+        for name in stage_tables("transformed"):
+            self.tables.mark(name, certificate)
 
     @cached_property
     def has_stored_trips(self) -> bool:
@@ -90,11 +125,20 @@ class TripData:
         names = stage_tables("transformed")
         if not all(map(self.tables.has, names)):
             return False
-        version = self.version()
-        return all(self.tables.is_marked(name, version) for name in names)
+        certificate = self._certificate()
+        return all(self.tables.is_marked(name, certificate) for name in names)
 
-    def _sources(self, fleet: Fleet) -> list[str]:
+    def sources(self, fleet: Fleet) -> list[str]:
+        """The tables that a fleet's raw rows are read from."""
         archive = fleet.table("archive")
-        if self.rules.first_year < REPORTING_YEAR and self.tables.files.exists(self.tables.path(archive)):
+        if self.with_archives and self.tables.files.exists(self.tables.path(archive)):
             return [fleet.table("trips"), archive]
         return [fleet.table("trips")]
+
+    def warn_of_empty_years(self, years_with_trips: Iterable[int]) -> None:
+        if empty := sorted(set(self.rules.years) - set(years_with_trips)):
+            log.warning("No table in %s has a trip of %s", self.tables.root, ", ".join(map(str, empty)))
+
+    def _certificate(self) -> str:
+        names = [LOOKUP, *(name for fleet in FLEETS for name in self.sources(fleet))]
+        return fingerprint(self.spark, [self.tables.path(name) for name in names], (self.rules, self.stored_version()))

@@ -17,6 +17,7 @@ from fleetcarbon.operators.columns import ROUTE
 from fleetcarbon.session import materialize
 from fleetcarbon.sources.warehouse import Warehouse
 
+SHOWN = ["vehicle_type", "pickup", *ROUTE, "passenger_count", "trip_co2_kgs"]
 HELD_OUT_FROM = date(REPORTING_YEAR, 11, 1)
 MODEL = "co2_quote_model"
 QUOTES = "co2_quotes"
@@ -44,11 +45,9 @@ def quote(warehouse: Warehouse, bookings: DataFrame, factor: Column) -> DataFram
 
 def train_and_test(warehouse: Warehouse, trips: DataFrame, factor: Column, held_out: date = HELD_OUT_FROM) -> DataFrame:
     """Train on the trips before a date, quote the later ones, and report the error beside the fleet median's."""
-    shown = ["vehicle_type", "pickup", *ROUTE, "passenger_count", "trip_co2_kgs"]
-    trips = materialize(trips.select(*shown, "trip_distance"))
     is_training = F.col("pickup") < midnight(held_out)
     train(warehouse, trips.where(is_training))
-    warehouse.write(QUOTES, quote(warehouse, trips.where(~is_training).select(*shown), factor))
+    warehouse.write(QUOTES, quote(warehouse, trips.where(~is_training).select(*SHOWN), factor))
 
     fleets = trips.where(is_training).groupBy("vehicle_type")
     fleet_medians = fleets.agg(rough_median("trip_co2_kgs").alias("median_kg"))
@@ -61,4 +60,7 @@ def train_and_test(warehouse: Warehouse, trips: DataFrame, factor: Column, held_
 def predict_trip_co2(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The CO2 of November's and December's trips, quoted before they are driven by a model of the months before."""
     data = TripData(spark, data_dir)
-    return train_and_test(Warehouse(spark, out_dir), data.enriched(), data.factor())
+    trips = data.enriched().select(*SHOWN, "trip_distance")
+    # The trips are read several times, and should be cleaned only once.
+    trips = trips if data.has_stored_trips else materialize(trips)
+    return train_and_test(Warehouse(spark, out_dir), trips, data.factor())

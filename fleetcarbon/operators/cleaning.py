@@ -2,11 +2,11 @@
 
 import operator
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcarbon.functions.clock import SECONDS_PER_DAY, midnight, seconds_between
@@ -66,6 +66,17 @@ STANDARD_RULES = CleaningRules()
 DECADE_RULES = CleaningRules(first_year=REPORTING_YEAR - 9)
 
 
+def rule_settings(**limits: float | None) -> dict[str, str]:
+    """The session settings that make named queries use other limits, such as `first_year=2020`."""
+    return {f"spark.fleetcarbon.{name}": str(limit) for name, limit in limits.items() if limit is not None}
+
+
+def session_rules(spark: SparkSession, default: CleaningRules = STANDARD_RULES) -> CleaningRules:
+    """A query's default rules, with the limits that the session sets in their place."""
+    chosen = {name: spark.conf.get(f"spark.fleetcarbon.{name}", None) for name in vars(default)}
+    return replace(default, **{name: type(getattr(default, name))(text) for name, text in chosen.items() if text})
+
+
 def plausible(raw: DataFrame, rules: CleaningRules = STANDARD_RULES, waive: Collection[str] = ()) -> DataFrame:
     """The rows that pass the tests, repeats included."""
     return as_wall_clock(raw).where(rules.passes(TripColumns.of(raw), waive))

@@ -21,6 +21,9 @@ ACCEPTED_NAMES = {
 # These say how a row reached us. They are no part of the trip and never make two rows differ.
 DELIVERY_COLUMNS = ("file_month", "issued_at")
 
+# Stored trips are partitioned by this column, the first day of the month of their pickup.
+PICKUP_MONTH = "pickup_month"
+
 ROUTE = ["pulocationid", "dolocationid"]
 
 

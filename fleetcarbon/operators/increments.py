@@ -1,36 +1,46 @@
 """Telling which newly arrived rows are trips that a stored table does not hold yet."""
 
-from itertools import accumulate
+from collections.abc import Collection
+from datetime import date
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcarbon.functions.clock import is_one_of_dates
-from fleetcarbon.operators.columns import TripColumns, identity_columns
+from fleetcarbon.operators.columns import PICKUP_MONTH, TripColumns, identity_columns
 from fleetcarbon.operators.frames import stack
+from fleetcarbon.operators.key_filter import KeyFilter
+from fleetcarbon.session import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
+# With this many keys a filter lets about one other row in 200 pass.
+KEYS_PER_FILTER = 8_000_000
 
 
-def possible_copies(stored: DataFrame, arriving: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The stored trips that could equal one of the plausible `arriving` rows.
+def possible_copies(stored: DataFrame, arriving: DataFrame, keys_per_filter: int = KEYS_PER_FILTER) -> DataFrame:
+    """The stored trips that could equal one of the plausible `arriving` rows. Their number follows the arrivals.
 
-    A file brings a few late rows for nearly every past day. Their times are broadcast, quietest days
-    first and as far as the limit allows, so that history is filtered at the scan instead of shuffled.
-    Of the remaining days all stored trips are taken.
+    A file brings a few late rows for nearly every past day, so history is filtered at the scan by a Bloom
+    filter of their times. If they are too many for one filter, runs of days get a filter and a job each. Only a day
+    with no more stored than arriving rows is taken whole.
     """
     columns = TripColumns.of(arriving)
-    # A stored date column lets the filter reach the Parquet scan.
-    dated = "pickup_date" if "pickup_date" in stored.columns else columns.pickup
-    days = sorted(arriving.groupBy(F.to_date(dated).alias("day")).count().collect(), key=lambda row: row["count"])
-    so_far = accumulate(row["count"] for row in days)
-    quiet = [row.day for row, rows in zip(days, so_far) if rows <= max_broadcast_rows]
-    busy = [row.day for row in days[len(quiet) :]]
-
-    on_quiet_day, times = is_one_of_dates(dated, quiet), F.xxhash64(columns.pickup, columns.dropoff)
-    wanted = F.broadcast(arriving.where(on_quiet_day).select(times.alias("_times")))
-    same_times = stored.where(on_quiet_day).join(wanted, times == F.col("_times"), "left_semi")
-    return same_times.unionByName(stored.where(is_one_of_dates(dated, busy)))
+    times, day = [columns.pickup, columns.dropoff], F.to_date(columns.pickup).alias("day")
+    sides = stack([arriving.select(day, F.lit(True).alias("is_new")), stored.select(day)])
+    counts = sides.groupBy("day").agg(F.count("is_new").alias("new"), F.count("*").alias("both"))
+    days = counts.where(F.col("new") > 0).collect()
+    late = sorted(row for row in days if row.both > 2 * row.new)
+
+    def on_days(rows: DataFrame, wanted: Collection[date]) -> DataFrame:
+        if PICKUP_MONTH in rows.columns:
+            rows = rows.where(is_one_of_dates(PICKUP_MONTH, [each.replace(day=1) for each in wanted]))
+        return rows.where(is_one_of_dates(columns.pickup, wanted)).drop(PICKUP_MONTH)
+
+    numbers = ((keys - 1) // max(keys_per_filter, 1) for keys in accumulate(row.new for row in late))
+    runs = [[row.day for row, _ in run] for _, run in groupby(zip(late, numbers), lambda pair: pair[1])]
+    filtered = [KeyFilter(on_days(arriving, run), times).passing(on_days(stored, run)) for run in runs]
+    whole = on_days(stored, {row.day for row in days} - {row.day for row in late})
+    return stack([whole, *filtered[:1], *map(materialize, filtered[1:])])
 
 
 def new_trips(arriving: DataFrame, stored: DataFrame | None = None) -> DataFrame:

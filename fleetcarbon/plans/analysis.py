@@ -1,18 +1,22 @@
 """The analysis stage: from the transformed tables, which it only reads, to the stored report and series."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
-from fleetcarbon.fleets import FLEETS, stage_tables
+from fleetcarbon.fleets import FLEETS, Fleet, stage_tables
+from fleetcarbon.functions.periods import WEEK, zero_based_week_of
 from fleetcarbon.operators.cleaning import DECADE_RULES, CleaningRules
 from fleetcarbon.operators.columns import unify
 from fleetcarbon.plans.transform import store_transformed_from_raw
 from fleetcarbon.reports.monthly import store_series, totals_by_month
 from fleetcarbon.reports.periods import report, report_lines
 from fleetcarbon.session import side_by_side
+from fleetcarbon.sources.deliveries import months_of
+from fleetcarbon.sources.trip_tables import TripTable
 from fleetcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,43 +24,52 @@ log = logging.getLogger(__name__)
 REPORT = "emissions_report"
 
 
-def transformed_trips(warehouse: Warehouse) -> DataFrame:
-    """The stored enriched trips. A fleet without a table is skipped with a warning; having none is an error."""
-    tables = {}
+def transformed_trips(warehouse: Warehouse, years: Iterable[int] | None = None) -> DataFrame:
+    """The stored enriched trips. A fleet without a table is skipped with a warning; having none is an error.
+
+    The tables may have been built with either week numbering, so the report's week is taken from the pickup.
+    """
+    tables, months = {}, None if years is None else months_of(years)
     for fleet in FLEETS:
         name = fleet.table("transformed")
         if warehouse.has(name):
-            tables[fleet] = warehouse.read(name)
+            tables[fleet] = TripTable(warehouse, name).read(months)
         else:
             log.warning("Skipping the %s fleet: %s is missing, so the transform stage has to run", fleet.name, name)
     if not tables:
         warehouse.require(stage_tables("transformed"))
-    return unify(tables)
+    return unify(tables).withColumn(WEEK.column, zero_based_week_of("pickup"))
 
 
-def store_report(warehouse: Warehouse, trips: DataFrame) -> list[str]:
-    """Replace the report table, and return its answers as labelled lines."""
+def store_report(warehouse: Warehouse, trips: DataFrame, fleets: Iterable[Fleet] = FLEETS) -> list[str]:
+    """Replace the report table, and return its answers as labelled lines; `no data` for a fleet without any."""
     warehouse.write(REPORT, report(trips))
-    lines = report_lines(warehouse.read(REPORT))
+    lines = report_lines(warehouse.read(REPORT), [fleet.vehicle_type for fleet in fleets])
     for line in lines:
         log.info(line)
     return lines
 
 
-def analyse(warehouse: Warehouse) -> list[str]:
-    """Replace the report and the monthly series, and return the report's lines."""
-    trips = transformed_trips(warehouse)
+def analyse(warehouse: Warehouse, years: Iterable[int] | None = None) -> list[str]:
+    """Replace the report and the monthly series, over some or all stored years, and return the report's lines."""
+    trips = transformed_trips(warehouse, years)
+    fleets = [fleet for fleet in FLEETS if warehouse.has(fleet.table("transformed"))]
     lines, _ = side_by_side(
-        warehouse.spark, lambda: store_report(warehouse, trips), lambda: store_series(warehouse, totals_by_month(trips))
+        warehouse.spark,
+        lambda: store_report(warehouse, trips, fleets),
+        lambda: store_series(warehouse, totals_by_month(trips)),
     )
     return lines
 
 
 def report_from_raw(data: TripData, warehouse: Warehouse) -> DataFrame:
     """Store the enriched trips, unless the data has current ones, and the report on them. Returns that as stored."""
+    source = data.tables if data.has_stored_trips else warehouse
     if not data.has_stored_trips:
         store_transformed_from_raw(data, warehouse)
-    store_report(warehouse, transformed_trips(data.tables if data.has_stored_trips else warehouse))
+    tables = [TripTable(source, name) for name in stage_tables("transformed")]
+    data.warn_of_empty_years(month.year for table in tables for month in table.months())
+    store_report(warehouse, transformed_trips(source, data.rules.years))
     return warehouse.read(REPORT)
 
 
@@ -75,4 +88,5 @@ def decade_emissions_report(
     last_year: int = DECADE_RULES.last_year,
 ) -> DataFrame:
     """The same report over a range of years, across the older and newer file layouts. Periods pool all years."""
-    return report_from_raw(TripData(spark, data_dir, CleaningRules(first_year, last_year)), Warehouse(spark, out_dir))
+    data = TripData.decade(spark, data_dir, CleaningRules(first_year, last_year))
+    return report_from_raw(data, Warehouse(spark, out_dir))

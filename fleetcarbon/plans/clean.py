@@ -1,26 +1,25 @@
 """The clean stage: store each fleet's distinct plausible trips, and account for the rows that were dropped."""
 
 import logging
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData, read_stage
-from fleetcarbon.fleets import Fleet
-from fleetcarbon.operators.cleaning import CleaningRules, clean, drop_repeats, plausible
+from fleetcarbon.fleets import FLEETS, Fleet
+from fleetcarbon.operators.cleaning import CleaningRules, clean, plausible
 from fleetcarbon.operators.columns import ROUTE, TripColumns, as_wall_clock, identity_columns, unify
 from fleetcarbon.operators.frames import fleet_frame, repeat_rows, stack
 from fleetcarbon.quality.checks import DataTestError, cleaning_checks
-from fleetcarbon.session import concurrently, materialize
-from fleetcarbon.sources.deliveries import months_of
+from fleetcarbon.session import concurrently, materialize, side_by_side
+from fleetcarbon.sources.trip_tables import TripTable
 from fleetcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MAX_BYTES_PER_SHUFFLE = 1024**4
+HOLDS_FILE = "holds_"
 QUARANTINE = "rejected_trips"
 MAIN_COLUMNS = ["vehicle_type", "pickup", "dropoff", "passenger_count", "trip_distance", *ROUTE, "total_amount"]
 
@@ -39,54 +38,34 @@ def cleaning_summary(raw: DataFrame, trips: DataFrame, rules: CleaningRules) ->
     )
 
 
-def clean_month_by_month(raw: DataFrame, rules: CleaningRules) -> dict[date, DataFrame]:
-    """The clean trips of each pickup month, as frames with a shuffle each that can be run in turn.
-
-    Copies of a trip share its pickup, so the months don't depend on each other. The few rows that came in
-    another month's file are set aside first; each month then reads only them and its own file.
-    """
-    rows, pickup_month = plausible(raw, rules), F.trunc(TripColumns.of(raw).pickup, "month")
-    strays = materialize(rows.where(~pickup_month.eqNullSafe(F.col("file_month"))))
-    return {
-        month: drop_repeats(stack([rows.where(F.col("file_month") == month), strays]).where(pickup_month == month))
-        for month in months_of(rules.years)
-    }
-
-
-def write_cleaned(
-    data: TripData,
-    warehouse: Warehouse,
-    stage: str,
-    finish: Callable[[DataFrame, Fleet], DataFrame] = lambda trips, fleet: trips,
-    max_bytes_per_shuffle: int = MAX_BYTES_PER_SHUFFLE,
-) -> None:
-    """Replace each fleet's table of a stage by its clean trips, after a last row-by-row step `finish`.
-
-    A very large fleet is cleaned month by month, which needs a twelfth of the shuffle space at a time.
-    Nothing is written if any fleet lacks a required column.
-    """
-    trips = {fleet: finish(clean(raw, data.rules), fleet) for fleet, raw in data.raw_tables.items()}
-
-    def write(fleet: Fleet) -> None:
-        raw = data.raw_tables[fleet]
-        if data.raw_bytes(fleet) > max_bytes_per_shuffle and "file_month" in raw.columns:
-            months = {month: finish(rows, fleet) for month, rows in clean_month_by_month(raw, data.rules).items()}
-            warehouse.write_in_parts(fleet.table(stage), "pickup_month", months)
-        else:
-            warehouse.write(fleet.table(stage), trips[fleet])
-
-    concurrently(data.spark, write, trips)
+def write_stage(warehouse: Warehouse, stage: str, trips: Mapping[Fleet, DataFrame]) -> None:
+    """Replace each fleet's table of a stage, partitioned by pickup month."""
+    concurrently(warehouse.spark, lambda fleet: TripTable(warehouse, fleet.table(stage)).write(trips[fleet]), trips)
 
 
 def store_clean(data: TripData, warehouse: Warehouse) -> list[Row]:
-    """Replace the `FLEET_clean` tables, which keep the raw column names, and return their `cleaning_summary`."""
-    write_cleaned(data, warehouse, "clean")
+    """Replace the `FLEET_clean` tables, which keep the raw column names, and return their `cleaning_summary`.
+
+    Nothing is written if any fleet lacks a required column.
+    """
+    write_stage(warehouse, "clean", {fleet: clean(raw, data.rules) for fleet, raw in data.raw_tables.items()})
+    note_cleaned_files(data, warehouse)
     summary = sorted(cleaning_summary(data.raw(), read_stage(warehouse, "clean"), data.rules).collect())
     for row in summary:
         log.info("Cleaned: %s", ", ".join(f"{name} = {value}" for name, value in row.asDict().items()))
     return summary
 
 
+def note_cleaned_files(data: TripData, warehouse: Warehouse) -> None:
+    """Mark the clean tables with the loaded files that they cover, so that a later merge skips those."""
+    marks = [
+        (fleet.table("clean"), f"{HOLDS_FILE}{month}")
+        for fleet in FLEETS
+        for month in data.tables.partition_values(fleet.table("trips"), "file_month")
+    ]
+    concurrently(data.spark, lambda mark: warehouse.mark(*mark), marks)
+
+
 def failed_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """The raw rows that fail a test, with the names of all tests they fail in `reasons`."""
     failures = rules.failures(TripColumns.of(raw))
@@ -112,10 +91,13 @@ def store_clean_and_rejected(data: TripData, warehouse: Warehouse) -> None:
     tallies = concurrently(data.spark, materialize, [tally_copies(rows, data.rules) for rows in raw.values()])
     tables, dropped = {}, {}
     for (fleet, rows), tally in zip(raw.items(), tallies):
-        tables[fleet.table("clean")] = tally.where("is_first").select(*identity_columns(rows))
+        tables[fleet] = tally.where("is_first").select(*identity_columns(rows))
         copies = repeat_rows(tally.drop("is_first"), "surplus").withColumn("reasons", F.lit("duplicate"))
         dropped[fleet] = stack([failed_rows(rows, data.rules), copies])
-    warehouse.write_all({**tables, QUARANTINE: unify(dropped)})
+    side_by_side(
+        data.spark, lambda: write_stage(warehouse, "clean", tables), lambda: warehouse.write(QUARANTINE, unify(dropped))
+    )
+    note_cleaned_files(data, warehouse)
     reconcile(data.raw(), read_stage(warehouse, "clean"), warehouse.read(QUARANTINE))
 
 

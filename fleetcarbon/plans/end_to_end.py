@@ -1,21 +1,22 @@
 """Load, clean, transform and analysis as one job that can be stopped and started again."""
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcarbon.dataset import LOOKUP, TripData, read_stage
-from fleetcarbon.fleets import stage_tables
+from fleetcarbon.dataset import LOOKUP, TripData
+from fleetcarbon.fleets import FLEETS, Fleet, stage_tables
 from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules
 from fleetcarbon.operators.frames import stack
 from fleetcarbon.plans.analysis import REPORT, analyse
-from fleetcarbon.plans.clean import store_clean
-from fleetcarbon.plans.load import RAW_TABLES, files_of, load_trips
-from fleetcarbon.plans.transform import store_transformed
-from fleetcarbon.quality.checks import DataTestError, cleaning_checks, co2_check, enforce
+from fleetcarbon.plans.clean import note_cleaned_files
+from fleetcarbon.plans.factors import apply_revisions
+from fleetcarbon.plans.load import RAW_TABLES, files_of, load_changed_files
+from fleetcarbon.plans.months import refresh_fleet
+from fleetcarbon.plans.reissues import swap_in_reissues
+from fleetcarbon.quality.checks import co2_check, enforce
 from fleetcarbon.reports.monthly import SERIES
 from fleetcarbon.session import concurrently, side_by_side
 from fleetcarbon.sources.deliveries import Landing
@@ -24,32 +25,53 @@ from fleetcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+HISTORY = "refresh_history"
+
 
 def run(
     landing: Landing, warehouse: Warehouse, rules: CleaningRules = STANDARD_RULES, allow_gaps: bool = False
 ) -> DataFrame:
     """Take the delivered files to a stored report, and return the accounts of all nine tables.
 
-    When a stage has been stored and verified, its tables are marked with a digest of its input files and
-    rules. A later run skips the stages whose tables carry the present digest, and redoes the others. New
-    factors alone thus cost neither a load nor the shuffle of cleaning.
+    Only new and changed files are loaded, and only the pickup months whose rows they change are cleaned and
+    priced again. A new factor costs the transform of its own fleet. Reissues and revisions stay in place.
     """
-    spark, files = warehouse.spark, files_of(landing, rules.years, allow_gaps)
-    paths = [landing.path(fleet, month) for fleet in files for month in files[fleet]]
-    lookup = landing.read_factors()
-    trip_files, factor_file = concurrently(spark, partial(fingerprint, spark), [paths, [landing.factor_path]])
-    _build(warehouse, stage_tables("trips"), trip_files, lambda: load_trips(landing, warehouse, files))
-    _build(warehouse, [LOOKUP], factor_file, lambda: warehouse.write(LOOKUP, lookup))
+    _load(landing, warehouse, rules, allow_gaps)
     return refresh(warehouse, rules)
 
 
+def keep_current(
+    landing: Landing,
+    warehouse: Warehouse,
+    reissues: Mapping[Fleet, DataFrame] | None = None,
+    revisions: DataFrame | None = None,
+    rules: CleaningRules = STANDARD_RULES,
+    refresh_no: int | None = None,
+) -> DataFrame:
+    """Apply whatever is new among files, reissues and revisions. Returns the history of the monthly totals.
+
+    The totals enter the history under `refresh_no`, such as a scheduler's run number. Without one they get
+    the next number, unless nothing has changed.
+    """
+    _load(landing, warehouse, rules, allow_gaps=True)
+    for fleet, issues in (reissues or {}).items():
+        swap_in_reissues(warehouse, fleet, issues)
+    if revisions is not None:
+        apply_revisions(warehouse, revisions)
+    version = _derive(warehouse, rules)
+
+    last_no, _, last_version = max(warehouse.marks(HISTORY), default="0_").partition("_")
+    if refresh_no is not None or version != last_version:
+        number = int(last_no) + 1 if refresh_no is None else refresh_no
+        totals = warehouse.read(SERIES).drop("label").withColumn("refresh_no", F.lit(number).cast("bigint"))
+        warehouse.replace_partitions(HISTORY, totals.coalesce(1), ["refresh_no"])
+        warehouse.mark(HISTORY, f"{number:012d}_{version}")
+    return warehouse.read(HISTORY)
+
+
 def refresh(warehouse: Warehouse, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The stages after the load: bring the derived tables up to date with the raw ones, however those got there."""
-    data = TripData(warehouse.spark, warehouse.root, rules)
-    raw_version, version = side_by_side(data.spark, partial(data.version, with_factors=False), data.version)
-    _build(warehouse, stage_tables("clean"), raw_version, lambda: _clean_and_verify(data, warehouse))
-    _build(warehouse, stage_tables("transformed"), version, lambda: _transform_and_verify(data, warehouse))
-    _build(warehouse, [REPORT, SERIES], version, lambda: analyse(warehouse))
+    _derive(warehouse, rules)
     return accounts(warehouse)
 
 
@@ -66,6 +88,33 @@ def accounts(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _load(landing: Landing, warehouse: Warehouse, rules: CleaningRules, allow_gaps: bool) -> None:
+    spark, files, lookup = warehouse.spark, files_of(landing, rules.years, allow_gaps), landing.read_factors()
+
+    def load_lookup() -> None:
+        warehouse.recover(LOOKUP)
+        _build(warehouse, [LOOKUP], fingerprint(spark, [landing.factor_path]), lambda: warehouse.write(LOOKUP, lookup))
+
+    side_by_side(spark, lambda: load_changed_files(landing, warehouse, files), load_lookup)
+
+
+def _derive(warehouse: Warehouse, rules: CleaningRules) -> str:
+    """Update the trips, the report and the series, and return the version that they then have."""
+    data = TripData(warehouse.spark, warehouse.root, rules)
+    factors = data.factors
+    concurrently(data.spark, lambda fleet: refresh_fleet(data, warehouse, fleet, factors), FLEETS)
+    note_cleaned_files(data, warehouse)
+
+    def verify_and_report() -> None:
+        enforce(data.stored_trips(), [co2_check()])
+        analyse(warehouse, rules.years)
+
+    version = data.stored_version()
+    _build(warehouse, [REPORT, SERIES], version, verify_and_report)
+    data.certify_stored_trips()
+    return version
+
+
 def _build(warehouse: Warehouse, tables: Sequence[str], version: str, stage: Callable[[], object]) -> None:
     if all(warehouse.has(name) and warehouse.is_marked(name, version) for name in tables):
         log.info("Up to date: %s", ", ".join(tables))
@@ -73,15 +122,3 @@ def _build(warehouse: Warehouse, tables: Sequence[str], version: str, stage: Cal
     stage()
     for name in tables:
         warehouse.mark(name, version)
-
-
-def _clean_and_verify(data: TripData, warehouse: Warehouse) -> None:
-    checks = [check.name for check in cleaning_checks(data.rules)]
-    for row in store_clean(data, warehouse):
-        if any(row[name] for name in checks):
-            raise DataTestError(f"Cleaning left violations behind: {row}")
-
-
-def _transform_and_verify(data: TripData, warehouse: Warehouse) -> None:
-    store_transformed(warehouse, data.factors)
-    enforce(read_stage(warehouse, "transformed"), [co2_check()])

@@ -1,6 +1,7 @@
 """Carrying revised emission factors into the stored lookup and the stored trips."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,24 +28,29 @@ def apply_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
     """Upsert a batch of revisions into the stored lookup, set unusable ones aside, and return the lookup.
 
     The lookup stays marked with the CSV it was loaded from, so the end-to-end job does not load that again.
+    Revisions that are all known already change no file.
     """
-    loaded_from = warehouse.marks(LOOKUP)
-    warehouse.update(LOOKUP, lambda lookup: revise_lookup(lookup, revisions))
-    for digest in loaded_from:
-        warehouse.mark(LOOKUP, digest)
+    _update_if_changed(warehouse, LOOKUP, lambda lookup: revise_lookup(lookup, revisions))
     warehouse.recover(UNUSABLE)
     if warehouse.has(UNUSABLE):
-        warehouse.update(UNUSABLE, lambda known: stack([known, unusable(revisions)]).distinct())
+        _update_if_changed(warehouse, UNUSABLE, lambda known: stack([known, unusable(revisions)]).distinct())
     else:
         warehouse.write(UNUSABLE, unusable(revisions))
     return warehouse.read(LOOKUP)
 
 
+def _update_if_changed(warehouse: Warehouse, name: str, upsert: Callable[[DataFrame], DataFrame]) -> None:
+    warehouse.recover(name)
+    stored = warehouse.read(name)
+    if upsert(stored).dtypes != stored.dtypes or not upsert(stored).subtract(stored).isEmpty():
+        warehouse.update(name, upsert)
+
+
 def restate(warehouse: Warehouse, factors: Factors) -> DataFrame:
     """Recompute `trip_co2_kgs` in the stored enriched trips, and return the monthly CO2 before and after.
 
     The new value comes from the distance and not from the old value, so a repeat changes nothing. A
-    fleet's table is only rewritten if one of its rows is out of date.
+    fleet's table is written once, and only if one of its rows is out of date.
     """
     for fleet in FLEETS:
         warehouse.recover(fleet.table("transformed"))

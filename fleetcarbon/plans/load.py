@@ -1,10 +1,10 @@
 """The load stage: from delivered files to raw tables, in full or file by file. No row is changed."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcarbon.catalog import query
@@ -13,7 +13,7 @@ from fleetcarbon.fleets import FLEETS, Fleet, stage_tables
 from fleetcarbon.functions.periods import year_of
 from fleetcarbon.operators.cleaning import STANDARD_RULES
 from fleetcarbon.operators.frames import fit_to_table, local_frame
-from fleetcarbon.session import concurrently
+from fleetcarbon.session import concurrently, side_by_side
 from fleetcarbon.sources.deliveries import Landing, months_of
 from fleetcarbon.sources.warehouse import Warehouse
 
@@ -21,9 +21,12 @@ log = logging.getLogger(__name__)
 
 RAW_TABLES = [*stage_tables("trips"), LOOKUP]
 LOADED_FILES = "loaded_files"
+RECORD_COLUMNS = {"vehicle_type": "string", "file_month": "date", "digest": "string", "load_run": "bigint"}
+ISSUE_MARK = "issue_"
 ALL_FLEETS = "all_trips"
 CARD_PAYMENT = 1
 
+File = tuple[Fleet, date]
 Files = Mapping[Fleet, Sequence[date]]
 
 
@@ -43,8 +46,14 @@ def load_trips(landing: Landing, warehouse: Warehouse, files: Files) -> None:
     """Replace the fleets' raw tables, partitioned by `file_month`. Nothing is written if a file lacks a column."""
     spark = warehouse.spark
     rows = concurrently(spark, lambda fleet: landing.read_months(fleet, files[fleet]), FLEETS)
-    warehouse.write_all(dict(zip(stage_tables("trips"), rows)), partition_by=["file_month"])
-    warehouse.write(LOADED_FILES, _record(spark, files, run=1), partition_by=["load_run"])
+    if warehouse.has(LOADED_FILES):
+        warehouse.write(LOADED_FILES, _record(spark, {}, run=1), partition_by=["load_run"])
+    digests, _ = side_by_side(
+        spark,
+        lambda: landing.fingerprints(files),
+        lambda: warehouse.write_all(dict(zip(stage_tables("trips"), rows)), partition_by=["file_month"]),
+    )
+    warehouse.write(LOADED_FILES, _record(spark, digests, run=1), partition_by=["load_run"])
     log.info("Loaded %d monthly files", sum(map(len, files.values())))
 
 
@@ -64,32 +73,77 @@ def load_new_files(landing: Landing, warehouse: Warehouse) -> Files:
     Each file owns one partition and is recorded only once that is stored. After a stop at any point the
     unrecorded files are simply written over their partitions again, so no row is lost or doubled.
     """
-    record = warehouse.read(LOADED_FILES).collect() if warehouse.has(LOADED_FILES) else []
-    new = {}
-    for fleet in FLEETS:
-        loaded = {row.file_month for row in record if row.vehicle_type == fleet.vehicle_type}
-        if loaded:
-            warehouse.require([fleet.table("trips")])
-        if months := sorted(set(landing.delivered(fleet)) - loaded):
-            new[fleet] = months
-    if new:
-        concurrently(warehouse.spark, lambda fleet: _add_files(landing, warehouse, fleet, new[fleet]), new)
-        run = max((row.load_run for row in record), default=0) + 1
-        warehouse.replace_partitions(LOADED_FILES, _record(warehouse.spark, new, run), ["load_run"])
-    log.info("Loaded %d new files", sum(map(len, new.values())))
-    return new
-
-
-def _add_files(landing: Landing, warehouse: Warehouse, fleet: Fleet, months: Sequence[date]) -> None:
-    name, rows = fleet.table("trips"), landing.read_months(fleet, months)
-    if warehouse.has(name):
-        rows = fit_to_table(rows, warehouse.read(name))
-    warehouse.replace_partitions(name, rows, ["file_month"])
-
-
-def _record(spark: SparkSession, files: Files, run: int) -> DataFrame:
-    rows = [(fleet.vehicle_type, month, run) for fleet, months in files.items() for month in months]
-    return local_frame(spark, rows, {"vehicle_type": "string", "file_month": "date", "load_run": "bigint"}).coalesce(1)
+    record = _read_record(warehouse)
+    warehouse.require({fleet.table("trips") for fleet, _ in record})
+    new = {fleet: [month for month in landing.delivered(fleet) if (fleet, month) not in record] for fleet in FLEETS}
+
+    def fit(name: str, rows: DataFrame) -> DataFrame:
+        return fit_to_table(rows, warehouse.read(name))
+
+    return _add_files(landing, warehouse, landing.fingerprints(new), record, fit)
+
+
+def load_changed_files(landing: Landing, warehouse: Warehouse, files: Files) -> Files:
+    """Load those of some files that are new or were delivered again, and return which those were.
+
+    All other partitions stay as they are, and with them any reissues. A table is widened if a file needs it.
+    """
+    for name in stage_tables("trips"):
+        warehouse.recover(name)
+    if any(warehouse.partition_columns(name) != ["file_month"] for name in stage_tables("trips")):
+        load_trips(landing, warehouse, files)
+        return files
+    record, digests = _read_record(warehouse), landing.fingerprints(files)
+    changed = {file: digest for file, digest in digests.items() if file not in record or record[file].digest != digest}
+    return _add_files(landing, warehouse, changed, record, warehouse.widen_for)
+
+
+def _read_record(warehouse: Warehouse) -> dict[File, Row]:
+    """The latest entry for every loaded file."""
+    fleets = {fleet.vehicle_type: fleet for fleet in FLEETS}
+    entries = warehouse.read(LOADED_FILES).collect() if warehouse.has(LOADED_FILES) else []
+    return {(fleets[row.vehicle_type], row.file_month): row for row in sorted(entries, key=lambda row: row.load_run)}
+
+
+def _add_files(
+    landing: Landing,
+    warehouse: Warehouse,
+    digests: Mapping[File, str],
+    record: Mapping[File, Row],
+    fit: Callable[[str, DataFrame], DataFrame],
+) -> Files:
+    files = {fleet: [month for owner, month in digests if owner == fleet] for fleet, _ in digests}
+
+    def add(fleet: Fleet) -> None:
+        name = fleet.table("trips")
+        # An original that turns up after its own reissue is recorded, but must not undo that.
+        months = [
+            month for month in files[fleet] if (fleet, month) in record or not applied_issues(warehouse, fleet, month)
+        ]
+        if not months:
+            return
+        rows = landing.read_months(fleet, months)
+        warehouse.replace_partitions(name, fit(name, rows) if warehouse.has(name) else rows, ["file_month"])
+        for month in months:
+            if (fleet, month) in record and landing.read_months(fleet, [month]).isEmpty():
+                warehouse.empty_partition(name, "file_month", month)
+
+    if files:
+        concurrently(warehouse.spark, add, files)
+        run = max((row.load_run for row in record.values()), default=0) + 1
+        warehouse.replace_partitions(LOADED_FILES, _record(warehouse.spark, digests, run), ["load_run"])
+    log.info("Loaded %d new or changed files", len(digests))
+    return files
+
+
+def applied_issues(warehouse: Warehouse, fleet: Fleet, month: date) -> list[str]:
+    """The time stamps of the reissues that have replaced a file in a fleet's raw table, earliest first."""
+    return warehouse.marks(fleet.table("trips"), f"{ISSUE_MARK}{month}_")
+
+
+def _record(spark: SparkSession, digests: Mapping[File, str], run: int) -> DataFrame:
+    rows = [(fleet.vehicle_type, month, digest, run) for (fleet, month), digest in digests.items()]
+    return local_frame(spark, rows, RECORD_COLUMNS).coalesce(1)
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:
@@ -99,7 +153,7 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
     contents = rows.agg(
         F.count("*").alias("row_count"), F.min("pickup").alias("first_pickup"), F.max("pickup").alias("last_pickup")
     )
-    return warehouse.read(LOADED_FILES).join(contents, file)
+    return warehouse.read(LOADED_FILES).drop("digest").join(contents, file)
 
 
 def control_totals(raw: DataFrame) -> DataFrame:

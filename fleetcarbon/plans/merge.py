@@ -1,11 +1,12 @@
 """Keeping the clean tables current by merging in monthly files, so that a resent trip is stored once.
 
-A merged clean table is partitioned by the `file_month` that first brought each trip. A merge writes its
-files' partitions and then records its counts in `FLEET_merges`; only recorded files count as merged.
+A merge writes a file's new trips as a draft, records its counts in `FLEET_merges`, and then renames the
+draft's files into the table's months. The record decides: the draft of a recorded merge is always moved in the
+end, and that of an unrecorded one never.
 """
 
 import logging
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,19 @@ from pyspark.sql import functions as F
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
 from fleetcarbon.fleets import Fleet
+from fleetcarbon.functions.clock import is_one_of_dates
 from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, plausible
-from fleetcarbon.operators.columns import TripColumns, as_wall_clock, identity_columns
+from fleetcarbon.operators.columns import PICKUP_MONTH, TripColumns, as_wall_clock, identity_columns
 from fleetcarbon.operators.frames import fit_to_table, local_frame, stack
 from fleetcarbon.operators.increments import new_trips
+from fleetcarbon.plans.clean import HOLDS_FILE
 from fleetcarbon.session import concurrently
-from fleetcarbon.sources.warehouse import Warehouse
+from fleetcarbon.sources.trip_tables import TripTable, by_pickup_month
+from fleetcarbon.sources.warehouse import DATA_ENTRIES, Warehouse, draft_of
 
 log = logging.getLogger(__name__)
 
-# Every merge reads the stored trips again, so a backlog is worked off several files at a time.
-FILES_PER_MERGE = 4
-
+MERGED = "merged"
 MERGE_COLUMNS = {
     "vehicle_type": "string",
     "file_month": "date",
@@ -39,35 +41,29 @@ class CleanTable:
         self.warehouse, self.fleet, self.rules = warehouse, fleet, rules
         self.name, self.record = fleet.table("clean"), fleet.table("merges")
 
-    def catch_up(self, raw: DataFrame, files_per_merge: int = FILES_PER_MERGE) -> DataFrame:
-        """Merge, in month order, the files of `raw` that are not merged yet, and return the whole record.
-
-        The table and the counts come out the same for any `files_per_merge`.
-        """
+    def catch_up(self, raw: DataFrame) -> DataFrame:
+        """Merge in month order each file of `raw` that the table does not cover, and return the whole record."""
         raw = as_wall_clock(raw)
         merged = self._open(raw)
-        stored = sum(row.inserted for row in merged)
-        backlog = self._describe(raw.where(~F.col("file_month").isin([row.file_month for row in merged])))
-        next_number = max((row.merge_no for row in merged), default=0) + 1
-        for number, first in enumerate(range(0, len(backlog), files_per_merge), start=next_number):
-            stored = self._merge(raw, backlog[first : first + files_per_merge], stored, number)
+        cleaned = map(date.fromisoformat, self.warehouse.marks(self.name, HOLDS_FILE))
+        backlog = raw.where(~is_one_of_dates("file_month", [*cleaned, *(row.file_month for row in merged)]))
+        stored = self.warehouse.read(self.name).count()
+        for number, file in enumerate(self._describe(backlog), start=len(merged) + 1):
+            stored = self._merge(raw.where(F.col("file_month") == file.file_month), file, stored, number)
         return self.warehouse.read(self.record).drop("merge_no")
 
     def _open(self, raw: DataFrame) -> list[Row]:
-        """The recorded merges, after undoing whatever a stopped merge wrote without recording it.
-
-        A table from the clean stage does not say which files it holds, so merging starts it afresh.
-        """
-        warehouse = self.warehouse
-        if warehouse.partition_columns(self.name) != ["file_month"]:
-            log.info("Starting %s empty", self.name)
+        """The recorded merges, after finishing the last. A table from the clean stage is taken over as it is."""
+        warehouse, table = self.warehouse, TripTable(self.warehouse, self.name)
+        if not table.exists():
+            table.write(raw.select(*identity_columns(raw)).limit(0))
+        if not warehouse.is_marked(self.name, MERGED):
             warehouse.write(self.record, local_frame(warehouse.spark, [], MERGE_COLUMNS), ["merge_no"])
-            warehouse.write(self.name, raw.select(*identity_columns(raw), "file_month").limit(0), ["file_month"])
+            warehouse.mark(self.name, MERGED)
             return []
         merged = warehouse.read(self.record).collect()
-        recorded = {str(row.file_month) for row in merged}
-        for month in set(warehouse.partition_values(self.name, "file_month")) - recorded:
-            warehouse.empty_partition(self.name, "file_month", month)
+        if warehouse.is_marked(draft_of(self.name), f"merge_{len(merged)}"):
+            self._publish()
         return merged
 
     def _describe(self, raw: DataFrame) -> list[Row]:
@@ -76,34 +72,37 @@ class CleanTable:
         files = raw.groupBy("file_month").agg(F.count("*").alias("raw_rows"), rejected.alias("rejected"))
         return sorted(files.collect())
 
-    def _merge(self, raw: DataFrame, files: Sequence[Row], stored: int, number: int) -> int:
-        """Store and record the new trips of some files, and return how many trips the table then holds."""
-        in_files = F.col("file_month").isin([file.file_month for file in files])
-        table = self.warehouse.read(self.name)
-        arriving = fit_to_table(plausible(raw.where(in_files), self.rules), table)
-        trips = new_trips(arriving, table if stored else None)
-        self.warehouse.replace_partitions(self.name, trips, ["file_month"])
-
-        inserted = dict(self.warehouse.read(self.name).where(in_files).groupBy("file_month").count().collect())
-        counts = []
-        for month, raw_rows, rejected in files:
-            new = inserted.get(month, 0)
-            repeats = raw_rows - rejected - new
-            stored += new
-            counts.append((self.fleet.vehicle_type, month, raw_rows, rejected, new, repeats, stored, number))
-            log.info("Merged the file of %s into %s: %d new trips", f"{month:%Y-%m}", self.name, new)
+    def _merge(self, rows: DataFrame, file: Row, stored: int, number: int) -> int:
+        """Store and record the new trips of one file, and return how many trips the table then holds."""
+        warehouse, draft = self.warehouse, draft_of(self.name)
+        table = warehouse.read(self.name)
+        layout = table.drop(PICKUP_MONTH).withColumn("file_month", F.lit(file.file_month))
+        trips = new_trips(fit_to_table(plausible(rows, self.rules), layout), table if stored else None)
+        warehouse.write(draft, by_pickup_month(trips.drop("file_month")), [PICKUP_MONTH])
+        warehouse.mark(draft, f"merge_{number}")
+
+        new = warehouse.read(draft).count()
+        counts = (self.fleet.vehicle_type, *file, new, file.raw_rows - file.rejected - new, stored + new, number)
         # Not an append, which would also commit the leftovers of an attempt that was killed.
-        entry = local_frame(self.warehouse.spark, counts, MERGE_COLUMNS).coalesce(1)
-        self.warehouse.replace_partitions(self.record, entry, ["merge_no"])
-        return stored
+        warehouse.replace_partitions(self.record, local_frame(warehouse.spark, [counts], MERGE_COLUMNS), ["merge_no"])
+        self._publish()
+        log.info("Merged the file of %s into %s: %d new trips", f"{file.file_month:%Y-%m}", self.name, new)
+        return stored + new
+
+    def _publish(self) -> None:
+        """Move the draft's remaining files. Their months first lose the versions that they were cleaned with."""
+        warehouse, draft = self.warehouse, self.warehouse.path(draft_of(self.name))
+        for month, file in warehouse.files.nested_names(draft, f"{PICKUP_MONTH}=*/{DATA_ENTRIES}"):
+            warehouse.mark_partition(self.name, *month.split("="), MERGED)
+            warehouse.files.rename(f"{draft}/{month}/{file}", f"{warehouse.path(self.name)}/{month}/{file}")
 
 
-def merge_new_files(data: TripData, warehouse: Warehouse, files_per_merge: int = FILES_PER_MERGE) -> DataFrame:
+def merge_new_files(data: TripData, warehouse: Warehouse) -> DataFrame:
     """Bring every fleet's clean table up to date with its raw table, and return the counts of all merges."""
     raw = data.raw_tables
 
     def catch_up(fleet: Fleet) -> DataFrame:
-        return CleanTable(warehouse, fleet, data.rules).catch_up(raw[fleet], files_per_merge)
+        return CleanTable(warehouse, fleet, data.rules).catch_up(raw[fleet])
 
     return stack(concurrently(data.spark, catch_up, raw))
 

@@ -1,7 +1,7 @@
 """Swapping corrected monthly files into a fleet's stored tables."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,85 +11,76 @@ from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
 from fleetcarbon.fleets import YELLOW, Fleet
 from fleetcarbon.functions.aggregates import total_co2, trip_count
-from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, clean, plausible
-from fleetcarbon.operators.columns import TripColumns
-from fleetcarbon.operators.enrichment import Factors, enrich_fleet
+from fleetcarbon.functions.clock import is_one_of_dates
+from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules
+from fleetcarbon.operators.enrichment import Factors
 from fleetcarbon.operators.frames import fit_to_table, local_frame, stack
+from fleetcarbon.plans.load import ISSUE_MARK, applied_issues
+from fleetcarbon.plans.months import refresh_fleet
 from fleetcarbon.session import checkpoint
+from fleetcarbon.sources.deliveries import months_of
+from fleetcarbon.sources.trip_tables import TripTable
 from fleetcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MONTH = "month_of_year"
 ISSUE = {"file_month": "date", "issued_at": "timestamp_ntz"}
 
 
+def latest_issues(reissues: DataFrame) -> dict[date, datetime]:
+    """When each reissued file was last issued."""
+    return dict(reissues.groupBy("file_month").agg(F.max("issued_at")).collect())
+
+
+def _rows_of(reissues: DataFrame, issues: Mapping[date, datetime]) -> DataFrame:
+    one_row_per_month = local_frame(reissues.sparkSession, list(issues.items()), ISSUE)
+    return reissues.join(F.broadcast(one_row_per_month), list(ISSUE)).drop("issued_at")
+
+
+def as_reissued(raw: DataFrame, reissues: DataFrame) -> DataFrame:
+    """Raw rows in which the latest issue of each reissued file stands for the original."""
+    issues = latest_issues(reissues)
+    return stack([raw.where(~is_one_of_dates("file_month", issues)), _rows_of(reissues, issues)])
+
+
+def swap_in_reissues(warehouse: Warehouse, fleet: Fleet, reissues: DataFrame) -> None:
+    """Replace each reissued file in a fleet's raw table by its latest issue, unless that or a later one is in place.
+
+    An issue is marked as applied only once it is stored, so a stopped run writes the month again in full.
+    """
+    name = fleet.table("trips")
+    due = {
+        month: issued_at
+        for month, issued_at in latest_issues(reissues).items()
+        if _stamp(issued_at) > max(applied_issues(warehouse, fleet, month), default="")
+    }
+    if due:
+        warehouse.replace_partitions(name, fit_to_table(_rows_of(reissues, due), warehouse.read(name)), ["file_month"])
+    for month, issued_at in due.items():
+        warehouse.mark(name, f"{ISSUE_MARK}{month}_{_stamp(issued_at)}")
+        log.info("Replaced %s in %s by the issue of %s", f"{month:%Y-%m}", name, issued_at)
+
+
 class FleetTables:
-    """A fleet's raw table by file month, its enriched trips by pickup month, and its monthly totals."""
+    """One fleet's raw, clean and transformed tables, and its monthly totals."""
 
     def __init__(self, warehouse: Warehouse, fleet: Fleet, factors: Factors, rules: CleaningRules = STANDARD_RULES):
         self.warehouse, self.fleet, self.factors, self.rules = warehouse, fleet, factors, rules
         self.raw, self.enriched, self.totals = map(fleet.table, ("trips", "transformed", "monthly_totals"))
 
     def apply_reissues(self, reissues: DataFrame) -> None:
-        """Replace each reissued month by its latest issue, and redo the pickup months that this can change.
-
-        Those pickup months are marked on the raw table before it is touched, and an issue is marked as
-        applied last of all. A stopped run is thus repeated in full, even if the old rows are gone.
-        """
-        warehouse, due = self.warehouse, self._unapplied(reissues)
-        if not due:
-            return
-        stored = warehouse.read(self.raw)
-        one_row_per_month = local_frame(warehouse.spark, list(due.items()), ISSUE)
-        new_rows = fit_to_table(reissues.join(F.broadcast(one_row_per_month), list(ISSUE)).drop("issued_at"), stored)
-        old_rows = stored.where(F.col("file_month").isin(list(due)))
-        for file_month, pickup_month in self._pickup_months(stack([old_rows, new_rows])):
-            warehouse.mark(self.raw, f"reaches_{file_month}_{pickup_month}")
-        reached = {int(month) for file in due for month in warehouse.marks(self.raw, f"reaches_{file}_")}
-
-        warehouse.replace_partitions(self.raw, new_rows, ["file_month"])
-        self.refresh(reached)
-        for month, issued_at in due.items():
-            warehouse.mark(self.raw, f"issue_{month}_{_stamp(issued_at)}")
-            log.info("Replaced %s in %s by the issue of %s", f"{month:%Y-%m}", self.raw, issued_at)
-
-    def refresh(self, months: Collection[int] | None = None) -> None:
-        """Derive the enriched trips of some pickup months, or of all, from the raw table; then the totals.
-
-        Copies of a trip share its pickup, so a pickup month can be cleaned apart from the others.
-        """
+        """Swap in corrected files and redo the pickup months that they change. Safe to stop and to repeat."""
+        swap_in_reissues(self.warehouse, self.fleet, reissues)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Bring the clean trips, the enriched trips and the totals up to date with the raw table."""
         warehouse = self.warehouse
-        raw = warehouse.read(self.raw)
-        if months is None or warehouse.partition_columns(self.enriched) != [MONTH]:
-            warehouse.write(self.enriched, self._derive(raw), [MONTH])
-        else:
-            affected = raw.where(F.month(TripColumns.of(raw).pickup).isin(list(months)))
-            holdings = self._pickup_months(affected)
-            in_those_files = F.col("file_month").isin([*{file_month for file_month, _ in holdings}])
-            warehouse.replace_partitions(self.enriched, self._derive(affected.where(in_those_files)), [MONTH])
-            for month in set(months) - {month for _, month in holdings}:
-                warehouse.empty_partition(self.enriched, MONTH, month)
-        by_month = warehouse.read(self.enriched).groupBy(F.col(MONTH).alias("month"))
+        refresh_fleet(TripData(warehouse.spark, warehouse.root, self.rules), warehouse, self.fleet, self.factors)
+        trips = TripTable(warehouse, self.enriched).read(months_of(self.rules.years))
+        by_month = trips.groupBy(F.col("month_of_year").alias("month"))
         warehouse.write(self.totals, by_month.agg(trip_count(), total_co2()))
 
-    def _unapplied(self, reissues: DataFrame) -> dict[date, datetime]:
-        """Each month's latest issue, unless that or a later one is in place already."""
-        return {
-            month: issued_at
-            for month, issued_at in reissues.groupBy("file_month").agg(F.max("issued_at")).collect()
-            if _stamp(issued_at) > max(self.warehouse.marks(self.raw, f"issue_{month}_"), default="")
-        }
-
-    def _derive(self, raw: DataFrame) -> DataFrame:
-        # Without the hint every task would write a sliver of every month. A large month is still split.
-        return enrich_fleet(clean(raw, self.rules), self.fleet, self.factors).hint("rebalance", MONTH)
-
-    def _pickup_months(self, raw: DataFrame) -> list[tuple]:
-        """The pairs of file month and pickup month that have trips."""
-        pickup_month = F.month(TripColumns.of(raw).pickup)
-        return plausible(raw, self.rules).select("file_month", pickup_month).distinct().collect()
-
 
 def _stamp(issued_at: datetime) -> str:
     return f"{issued_at:%Y%m%dT%H%M%S%f}"
@@ -106,7 +97,7 @@ def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
 def replace_reissued_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Swap corrected monthly files into a stored copy of the yellow tables, and show how the totals change."""
     data, warehouse = TripData(spark, data_dir), Warehouse(spark, out_dir)
-    tables = FleetTables(warehouse, YELLOW, data.factors)
+    tables = FleetTables(warehouse, YELLOW, data.factors, data.rules)
     warehouse.copy_from(data.tables, tables.raw, ["file_month"])
     tables.refresh()
     before = checkpoint(warehouse.read(tables.totals))

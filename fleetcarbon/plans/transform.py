@@ -14,9 +14,10 @@ from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData, read_stage
 from fleetcarbon.fleets import FLEETS, stage_tables
 from fleetcarbon.functions.periods import iso_week_of
-from fleetcarbon.operators.columns import tag_fleet
+from fleetcarbon.operators.cleaning import clean
+from fleetcarbon.operators.columns import PICKUP_MONTH, tag_fleet
 from fleetcarbon.operators.enrichment import FEATURE_COLUMNS, Factors, enrich, enrich_fleet
-from fleetcarbon.plans.clean import MAIN_COLUMNS, store_clean, write_cleaned
+from fleetcarbon.plans.clean import MAIN_COLUMNS, store_clean, write_stage
 from fleetcarbon.quality.checks import ACCEPTED_WEEKS, co2_check, enforce, week_check
 from fleetcarbon.sources.warehouse import Warehouse
 
@@ -26,12 +27,9 @@ log = logging.getLogger(__name__)
 def store_transformed(warehouse: Warehouse, factors: Factors) -> dict[str, int]:
     """Replace the transformed tables by the stored clean trips plus six columns. Returns their row counts."""
     warehouse.require(stage_tables("clean"))
-    tables = {
-        fleet.table("transformed"): enrich_fleet(warehouse.read(fleet.table("clean")), fleet, factors)
-        for fleet in FLEETS
-    }
-    warehouse.write_all(tables)
-    counts = dict(warehouse.row_counts(tables).collect())
+    trips = {fleet: enrich_fleet(warehouse.read(fleet.table("clean")), fleet, factors) for fleet in FLEETS}
+    write_stage(warehouse, "transformed", trips)
+    counts = dict(warehouse.row_counts(stage_tables("transformed")).collect())
     for name, count in counts.items():
         log.info("Stored %s: %d rows", name, count)
     return counts
@@ -39,7 +37,8 @@ def store_transformed(warehouse: Warehouse, factors: Factors) -> dict[str, int]:
 
 def store_transformed_from_raw(data: TripData, warehouse: Warehouse) -> None:
     """Clean and transform in one go, for jobs that have no use for the clean tables in between."""
-    write_cleaned(data, warehouse, "transformed", lambda trips, fleet: enrich_fleet(trips, fleet, data.factors))
+    trips = {fleet: enrich_fleet(clean(raw, data.rules), fleet, data.factors) for fleet, raw in data.raw_tables.items()}
+    write_stage(warehouse, "transformed", trips)
 
 
 def transformed_model(staged: DataFrame, factors: Factors) -> DataFrame:
@@ -56,9 +55,9 @@ def build_models(warehouse: Warehouse, factors: Factors, accepted_weeks: Collect
     tables = {}
     for fleet in FLEETS:
         staged = tag_fleet(warehouse.read(fleet.table("clean")), fleet)
-        staged.createOrReplaceTempView(fleet.table("staging"))
-        tables[fleet.table("transformed")] = transformed_model(staged, factors)
-    warehouse.write_all(tables)
+        staged.drop(PICKUP_MONTH).createOrReplaceTempView(fleet.table("staging"))
+        tables[fleet] = transformed_model(staged, factors)
+    write_stage(warehouse, "transformed", tables)
     enforce(read_stage(warehouse, "transformed"), [co2_check(), week_check(accepted_weeks)])
     log.info("Built and tested %s", ", ".join(stage_tables("transformed")))
 

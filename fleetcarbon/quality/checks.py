@@ -11,7 +11,7 @@ from fleetcarbon.dataset import TripData
 from fleetcarbon.functions.aggregates import sum_if, sum_or_zero
 from fleetcarbon.functions.clock import seconds_between
 from fleetcarbon.functions.periods import iso_week_of, year_of, zero_based_week_of
-from fleetcarbon.operators.cleaning import DECADE_RULES, STANDARD_RULES, CleaningRules
+from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules
 from fleetcarbon.operators.columns import identity_columns
 from fleetcarbon.operators.frames import fleet_frame, stack
 
@@ -107,7 +107,7 @@ def audit_rows(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFr
 def verify_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rule violations and duplicates before and after cleaning. It reports and never fails."""
     data = TripData(spark, data_dir)
-    audits = {"raw": audit_rows(data.raw()), "clean": audit_rows(data.clean())}
+    audits = {"raw": audit_rows(data.raw(), data.rules), "clean": audit_rows(data.stored_clean(), data.rules)}
     return stack(
         audit.select("vehicle_type", F.lit(stage).alias("stage"), *audit.columns[1:]) for stage, audit in audits.items()
     )
@@ -116,7 +116,7 @@ def verify_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def check_trip_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model tests on ten years of trips, under both week numberings. ISO week 53 fails its test."""
-    trips = TripData(spark, data_dir, DECADE_RULES).enriched().withColumn("year", year_of("pickup"))
+    trips = TripData.decade(spark, data_dir).enriched().withColumn("year", year_of("pickup"))
     checks = [
         co2_check(),
         accepted_values("iso_week_accepted", iso_week_of("pickup"), ACCEPTED_WEEKS),

@@ -11,7 +11,6 @@ from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
 from fleetcarbon.fleets import YELLOW, stage_tables
 from fleetcarbon.functions.aggregates import sum_if
-from fleetcarbon.operators.cleaning import DECADE_RULES
 from fleetcarbon.operators.columns import identity_columns
 from fleetcarbon.operators.frames import fleet_frame, local_frame, stack
 from fleetcarbon.session import materialize
@@ -127,7 +126,8 @@ def _profile_cells(cells: DataFrame, kind: str) -> DataFrame:
 @query
 def monthly_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten years of deliveries, checked for missing monthly files and rows dated outside their file's month."""
-    return file_coverage(TripData(spark, data_dir, DECADE_RULES).raw(), DECADE_RULES.years)
+    data = TripData.decade(spark, data_dir)
+    return file_coverage(data.raw(), data.rules.years)
 
 
 @query

@@ -9,7 +9,6 @@ from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
 from fleetcarbon.functions.aggregates import trip_count
 from fleetcarbon.functions.periods import month_of, year_of
-from fleetcarbon.operators.cleaning import DECADE_RULES
 from fleetcarbon.operators.columns import ROUTE, has_route
 from fleetcarbon.operators.enrichment import FEATURE_COLUMNS
 from fleetcarbon.operators.ranking import top_rows, with_fleet_total
@@ -89,7 +88,7 @@ def sample_by_month(trips: DataFrame, size: int = 200, seed: int = 2024) -> Data
 @query
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of CO2 per trip, estimated for every year and the whole decade."""
-    return co2_quantiles(TripData(spark, data_dir, DECADE_RULES).enriched())
+    return co2_quantiles(TripData.decade(spark, data_dir).enriched())
 
 
 @query
@@ -103,7 +102,7 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str, out_dir: str | No
 @query
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that cause a notable share of a fleet's CO2 over ten years."""
-    return heavy_routes(TripData(spark, data_dir, DECADE_RULES).enriched())
+    return heavy_routes(TripData.decade(spark, data_dir).enriched())
 
 
 @query

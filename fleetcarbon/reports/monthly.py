@@ -111,8 +111,10 @@ def decade_monthly_totals(
     last_year: int = DECADE_RULES.last_year,
 ) -> DataFrame:
     """Each fleet's monthly CO2 totals over a range of years, written out in calendar order."""
-    trips = TripData(spark, data_dir, CleaningRules(first_year, last_year)).enriched()
-    return store_series(Warehouse(spark, out_dir), totals_by_month(trips))
+    data = TripData.decade(spark, data_dir, CleaningRules(first_year, last_year))
+    series = store_series(Warehouse(spark, out_dir), totals_by_month(data.enriched()))
+    data.warn_of_empty_years(row.year for row in series.select("year").collect())
+    return series
 
 
 @query
@@ -124,13 +126,13 @@ def monthly_totals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's CO2 against a year earlier, split into number of trips and CO2 per trip."""
-    return change_on_last_year(totals_by_month(TripData(spark, data_dir, DECADE_RULES).enriched()))
+    return change_on_last_year(totals_by_month(TripData.decade(spark, data_dir).enriched()))
 
 
 @query
 def iso_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten years of CO2 by true calendar week, so that late December is not mixed with the January before."""
-    return totals_by_iso_week(TripData(spark, data_dir, DECADE_RULES).enriched())
+    return totals_by_iso_week(TripData.decade(spark, data_dir).enriched())
 
 
 @query

@@ -17,16 +17,20 @@ NORMAL_95_PERCENT = 1.96
 
 
 def by_period(
-    trips: DataFrame, *measures: Column, grains: Sequence[Grain] = GRAINS, overall: str | None = None
+    trips: DataFrame,
+    *measures: Column,
+    grains: Sequence[Grain] = GRAINS,
+    overall: str | None = None,
+    by: Sequence[str] = ("vehicle_type",),
 ) -> DataFrame:
-    """Aggregate enriched trips by `vehicle_type`, `grain` and `period`, all grains in one pass.
+    """Aggregate enriched trips by some columns, `grain` and `period`, all grains in one pass.
 
-    If `overall` is given, each fleet also gets a row of that grain, without a period, over all its trips.
+    If `overall` is given, each group also gets a row of that grain, without a period, over all its trips.
     """
     columns = [grain.column for grain in grains]
-    sets = [["vehicle_type", column] for column in columns] + ([["vehicle_type"]] if overall else [])
+    sets = [[*by, column] for column in columns] + ([list(by)] if overall else [])
     name = F.coalesce(*[F.when(F.grouping(grain.column) == 0, grain.name) for grain in grains], F.lit(overall))
-    grouped = trips.groupingSets(sets, "vehicle_type", *columns).agg(name.alias("grain"), *measures)
+    grouped = trips.groupingSets(sets, *by, *columns).agg(name.alias("grain"), *measures)
     return grouped.withColumn("period", F.coalesce(*columns)).drop(*columns)
 
 
@@ -77,11 +81,12 @@ def report(trips: DataFrame) -> DataFrame:
     )
 
 
-def report_lines(answers: DataFrame) -> list[str]:
-    """The rows of `report` as labelled lines of text, in reading order."""
+def report_lines(answers: DataFrame, vehicle_types: Sequence[str] = ()) -> list[str]:
+    """The rows of `report` as labelled lines in reading order, then a line for each of some fleets that has none."""
     order = [SINGLE_TRIP, *(grain.name for grain in GRAINS)]
     rows = sorted(answers.collect(), key=lambda row: (row.vehicle_type, order.index(row.grain), row.extreme))
-    return [_line(row) for row in rows]
+    silent = sorted(set(vehicle_types) - {row.vehicle_type for row in rows})
+    return [*map(_line, rows), *(f"{name}: no data (no trips, or no emission factor)" for name in silent)]
 
 
 def _line(row: Row) -> str:

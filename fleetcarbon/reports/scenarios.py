@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import LOOKUP, REVISIONS, TripData
 from fleetcarbon.fleets import VEHICLE_TYPES
-from fleetcarbon.functions.aggregates import sum_if, trip_count
+from fleetcarbon.functions.aggregates import sum_if, sum_or_zero, total_co2, trip_count
 from fleetcarbon.functions.clock import SECONDS_PER_MINUTE, whole_seconds
 from fleetcarbon.functions.emissions import co2_kg
 from fleetcarbon.functions.periods import year_of
-from fleetcarbon.operators.cleaning import DECADE_RULES
 from fleetcarbon.operators.columns import ROUTE, has_route
 from fleetcarbon.operators.frames import stack
+from fleetcarbon.operators.key_filter import KeyFilter
 from fleetcarbon.operators.ranking import running_totals
 from fleetcarbon.operators.revisions import factor_history
+from fleetcarbon.session import materialize
 
 
 def swap_vehicles(trips: DataFrame, lookup: DataFrame, own_factor: Column) -> DataFrame:
@@ -43,21 +44,23 @@ def pool_rides(trips: DataFrame, slot_minutes: int = 10, seats: int = 4) -> Data
     """
     kg, n = F.col("trip_co2_kgs"), F.col("n")
     pool = ["vehicle_type", "month_of_year", *ROUTE, "slot"]
-    alike = (
-        trips.withColumn("slot", F.floor(whole_seconds("pickup") / (slot_minutes * SECONDS_PER_MINUTE)))
-        .groupBy(*pool, kg)
-        .agg(trip_count(), F.sum(F.col("passenger_count").cast("double")).alias("riders"))
-    )
-    beyond_cabs = F.col("n_through") - F.ceil(F.col("riders_total") / seats)
-    saved = F.when(has_route() & (beyond_cabs > 0), F.least(n, beyond_cabs)).otherwise(0)
+    slotted = trips.withColumn("slot", F.floor(whole_seconds("pickup") / (slot_minutes * SECONDS_PER_MINUTE)))
+    slotted = materialize(slotted.select(*pool, kg, F.col("passenger_count").cast("double").alias("riders")))
+    load = trip_count(), F.sum("riders").alias("riders")
+    # Few pools need fewer cabs than they have trips, and only those have to be ranked.
+    thrifty = slotted.where(has_route()).groupBy(*pool).agg(*load).where(n > F.ceil(F.col("riders") / seats))
+    alike = KeyFilter(thrifty, pool).passing(slotted.where(has_route())).groupBy(*pool, kg).agg(*load)
+    saved = F.greatest(F.least(n, F.col("n_through") - F.ceil(F.col("riders_total") / seats)), F.lit(0))
+
+    month = ["vehicle_type", F.col("month_of_year").alias("month")]
+    ranked = running_totals(alike, pool, kg.desc(), ["n", "riders"])
+    savings = ranked.select(*month, saved.alias("saved_trips"), (saved * kg).alias("saved_kg"))
     return (
-        running_totals(alike, pool, kg.desc(), ["n", "riders"])
-        .groupBy("vehicle_type", F.col("month_of_year").alias("month"))
+        stack([slotted.groupBy(*month).agg(trip_count(), total_co2()), savings])
+        .groupBy("vehicle_type", "month")
         .agg(
-            F.sum(n).alias("n"),
-            F.sum(n * kg).alias("total_co2_kg"),
-            F.sum(saved).alias("saved_trips"),
-            F.sum(saved * kg).alias("saved_kg"),
+            *[F.sum(name).alias(name) for name in ("n", "total_co2_kg")],
+            *[sum_or_zero(name).alias(name) for name in ("saved_trips", "saved_kg")],
         )
     )
 
@@ -122,12 +125,12 @@ def ride_pooling_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def dated_factor_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten years of CO2 by the factor in force on each trip's day, instead of one factor for all years."""
-    data = TripData(spark, data_dir, DECADE_RULES)
+    data = TripData.decade(spark, data_dir)
     return apply_dated_factors(data.clean(), data.tables.read(REVISIONS), data.factor()).drop("miles")
 
 
 @query
 def co2_change_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year's change in CO2 came from fewer trips, from shorter trips and from cleaner cabs."""
-    data = TripData(spark, data_dir, DECADE_RULES)
+    data = TripData.decade(spark, data_dir)
     return split_yearly_change(apply_dated_factors(data.clean(), data.tables.read(REVISIONS), data.factor()))

@@ -2,17 +2,16 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetcarbon.fleets import Fleet
 from fleetcarbon.operators.columns import TripColumns, as_wall_clock
 from fleetcarbon.operators.frames import stack
-from fleetcarbon.sources.files import FileSystem
+from fleetcarbon.sources.files import FileSystem, fingerprints
 
 FACTOR_FILE = "vehicle_emissions.csv"
 
@@ -37,7 +36,8 @@ def months_of(years: Iterable[int]) -> list[date]:
 
 def month_of_file() -> Column:
     """The month in the name of the file that a row is being read from."""
-    return F.substring(F.substring_index("_metadata.file_path", "_tripdata_", -1), 1, len("YYYY-MM")).cast("date")
+    month = F.substring(F.substring_index("_metadata.file_path", "_tripdata_", -1), 1, len("YYYY-MM"))
+    return month.cast("date").alias("file_month")
 
 
 class Landing:
@@ -71,24 +71,27 @@ class Landing:
         if missing:
             raise FileNotFoundError(f"Not delivered: {', '.join(missing)}")
 
-    def latest_schema(self, fleet: Fleet) -> StructType:
-        """The layout of a fleet's latest delivery."""
-        months = self.delivered(fleet)
+    def fingerprints(self, files: Mapping[Fleet, Sequence[date]]) -> dict[tuple[Fleet, date], str]:
+        """A digest of each of some deliveries, which changes when it is delivered again."""
+        paths = {(fleet, month): self.path(fleet, month) for fleet, months in files.items() for month in months}
+        found = fingerprints(self.spark, list(paths.values()), rf".*/(\w+{_MONTH_IN_NAME})") if paths else {}
+        return {file: found.get(path.rpartition("/")[2], "") for file, path in paths.items()}
+
+    def read_months(self, fleet: Fleet, months: Sequence[date]) -> DataFrame:
+        """The rows of some monthly deliveries, each with the `file_month` that brought it."""
         if not months:
             raise FileNotFoundError(f"Not delivered: {self.pattern(fleet)}")
-        return self.spark.read.parquet(self.path(fleet, months[-1])).schema
+        paths = [self.path(fleet, month) for month in months]
+        self.require(paths)
+        return self.read_files(paths)
 
-    def read_months(self, fleet: Fleet, months: Sequence[date]) -> DataFrame:
-        """The rows of some monthly files, each with the `file_month` that brought it.
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some deliveries of one fleet, or of parts of them.
 
         Layouts drift over the years, and one Parquet scan cannot read a column as two types. So files
         are scanned layout by layout and stacked by column name: numbers widen, absent columns are null.
         A file that lacks a required column is refused, as cleaning would silently drop all its rows.
         """
-        if not months:
-            raise FileNotFoundError(f"Not delivered: {self.pattern(fleet)}")
-        paths = [self.path(fleet, month) for month in months]
-        self.require(paths)
         layouts = defaultdict(list)
         for path in reversed(paths):
             layouts[self.files.parquet_layout(path)].append(path)

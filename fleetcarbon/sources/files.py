@@ -31,6 +31,11 @@ class FileSystem:
         """The sorted names of a folder's entries that match a glob; none if there is no such folder."""
         return sorted(entry.getPath().getName() for entry in self._matches(f"{folder}/{pattern}"))
 
+    def nested_names(self, folder: str, pattern: str) -> list[tuple[str, str]]:
+        """The subfolder and name of each entry that matches a glob of two levels."""
+        paths = (entry.getPath().toString() for entry in self._matches(f"{folder}/{pattern}"))
+        return sorted(tuple(path.split("/")[-2:]) for path in paths)
+
     def size_of(self, pattern: str) -> int:
         """The bytes in and below everything that a path or glob matches."""
         return sum(self._hadoop.getContentSummary(match.getPath()).getLength() for match in self._matches(pattern))
@@ -79,11 +84,22 @@ class FileSystem:
         return self._hadoop.globStatus(self._path(pattern)) or []
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str], settings: object = None) -> str:
-    """A digest of the names, sizes and times of all data files under `paths`, and of a job's settings.
+def digest(*values: object) -> str:
+    """A short name for some plain values, which changes whenever they do."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:24]
+
+
+def fingerprints(spark: SparkSession, paths: Sequence[str], group: str) -> dict[str, str]:
+    """Digests of the names, sizes and times of the data files under `paths`, by what a pattern captures of a name.
 
     No file is opened, and the listing is summed up by Spark however long it is.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    summary = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return hashlib.sha256(repr((tuple(summary), settings)).encode()).hexdigest()[:24]
+    groups = listing.groupBy(F.regexp_extract("path", group, 1))
+    summaries = groups.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect()
+    return {name: digest(*summary) for name, *summary in summaries}
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str], settings: object = None) -> str:
+    """One digest of all data files under `paths`, and of a job's settings."""
+    return digest(fingerprints(spark, paths, "()"), settings)

@@ -13,6 +13,7 @@ from fleetcarbon.sources.files import FileSystem
 
 DESCRIPTION_FILE = "_table.json"
 MARK_PREFIX = "_mark_"
+DATA_ENTRIES = "[!_.]*"
 
 
 class Warehouse:
@@ -58,7 +59,8 @@ class Warehouse:
         """A table written here or by anyone else. Fails if it is missing, or a stopped write left only a part."""
         description = self._description(name)
         if not description:
-            if not self.files.exists(self.path(name)) or self.files.exists(f"{self.path(name)}/_temporary"):
+            is_unfinished = self.files.exists(f"{self.path(name)}/_temporary") or self.has(draft_of(name))
+            if is_unfinished or not self.files.exists(self.path(name)):
                 self.require([name])
             return self.spark.read.parquet(self.path(name))
         schema = StructType.fromJson(description["schema"])
@@ -84,15 +86,6 @@ class Warehouse:
         """Store several tables side by side, replacing earlier ones."""
         concurrently(self.spark, lambda name: self.write(name, tables[name], partition_by), tables)
 
-    def write_in_parts(self, name: str, column: str, parts: Mapping[object, DataFrame]) -> None:
-        """Store a table with one job per part, replacing an earlier one. `column` only names the parts' folders."""
-        schema = next(iter(parts.values())).schema
-        nothing = self.spark.range(0).withColumn(column, F.lit(0)).write.partitionBy(column)
-        nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
-        for value, rows in parts.items():
-            self.write_partition(name, column, value, rows)
-        self.declare(name, schema)
-
     def copy_from(self, source: "Warehouse", name: str, partition_by: Sequence[str] = ()) -> None:
         """Store a working copy of another warehouse's table."""
         if self.files.qualified(self.root) == source.files.qualified(source.root):
@@ -105,29 +98,41 @@ class Warehouse:
             raise ValueError(f"{self.path(name)} is not partitioned by {', '.join(partition_by)}")
         self._overwrite(name, rows, partition_by, "dynamic")
 
-    def write_partition(self, name: str, column: str, value: object, rows: DataFrame) -> None:
-        """Replace one partition by some rows, which lack the partition column."""
-        rows.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+    def write_partition(self, name: str, column: str, value: object, rows: DataFrame, *within: str) -> None:
+        """Replace one partition by some rows, which lack its column. `within` are further partition columns."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*within).parquet(f"{self.path(name)}/{column}={value}")
 
     def empty_partition(self, name: str, column: str, value: object) -> None:
         """Replace one partition by no rows."""
         self.write_partition(name, column, value, self.read(name).drop(column).limit(0))
 
     def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a table by a function of itself.
+        """Replace a table by a function of itself, keeping its tags.
 
-        The new rows are stored as a draft first, so that one complete copy exists at every moment.
+        The new rows are written once, as a draft, and then renamed into place. No stop can lose a row.
         """
         self.recover(name)
-        self.write(_draft(name), change(self.read(name)), self.partition_columns(name))
+        self.write(draft_of(name), change(self.read(name)), self.partition_columns(name))
+        for tag in self.marks(name):
+            self.mark(draft_of(name), f"tag_{tag}")
         self._publish_draft(name)
 
     def recover(self, name: str) -> None:
-        """Finish an update that was stopped while it overwrote the table."""
-        draft = _draft(name)
+        """Finish an update that was stopped while it replaced the table."""
+        draft = draft_of(name)
         if not self.has(name) and self.has(draft) and not self.is_marked(draft, "published"):
             self._publish_draft(name)
 
+    def widen_for(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows in a table's layout. A table that lacks a column or has a narrower type is rewritten first."""
+        self.recover(name)
+        table = self.read(name)
+        fitted = stack([table.limit(0), rows])
+        if fitted.dtypes != table.dtypes:
+            self.update(name, lambda stored: stack([stored, rows.limit(0)]))
+        return fitted
+
     def mark(self, name: str, tag: str) -> None:
         """Attach a tag to a table. It lasts until the whole table is next replaced."""
         self.files.create_text(f"{self.path(name)}/{MARK_PREFIX}{tag}")
@@ -139,6 +144,17 @@ class Warehouse:
         """A table's tags that start with a prefix, sorted and without that prefix."""
         return self._suffixes(name, MARK_PREFIX + prefix)
 
+    def mark_partition(self, name: str, column: str, value: object, tag: str) -> None:
+        """Attach a tag to one partition. It lasts until that partition is next replaced."""
+        self.files.create_text(f"{self.path(name)}/{column}={value}/{MARK_PREFIX}{tag}")
+
+    def partition_marks(self, name: str, column: str) -> dict[str, list[str]]:
+        """The tags of a table's partitions, by the partition's value as text."""
+        marks: dict[str, list[str]] = {}
+        for folder, entry in self.files.nested_names(self.path(name), f"{column}=*/{MARK_PREFIX}*"):
+            marks.setdefault(folder.partition("=")[2], []).append(entry.removeprefix(MARK_PREFIX))
+        return marks
+
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """`table_name` and `row_count` of stored tables. Parquet answers this from its footers."""
         return stack(
@@ -160,9 +176,19 @@ class Warehouse:
         self.declare(name, rows.schema, partition_by)
 
     def _publish_draft(self, name: str) -> None:
-        self.write(name, self.read(_draft(name)), self.partition_columns(_draft(name)))
-        self.mark(_draft(name), "published")
-
-
-def _draft(name: str) -> str:
+        draft = draft_of(name)
+        if not self.is_marked(draft, "moving"):
+            no_files = self.spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+            no_files.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
+            self.mark(draft, "moving")
+        for entry in self.files.names_in(self.path(draft), DATA_ENTRIES):
+            self.files.rename(f"{self.path(draft)}/{entry}", f"{self.path(name)}/{entry}")
+        for tag in self.marks(draft, "tag_"):
+            self.mark(name, tag)
+        self.declare(name, StructType.fromJson(self._description(draft)["schema"]), self.partition_columns(draft))
+        self.mark(draft, "published")
+
+
+def draft_of(name: str) -> str:
+    """The table in which rows wait until they are moved into another."""
     return f"drafts/{name}"

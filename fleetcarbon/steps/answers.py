@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
 from fleetcarbon.functions.periods import GRAINS, HOUR, MONTH, WEEK, WEEKDAY, Grain
-from fleetcarbon.operators.cleaning import DECADE_RULES
 from fleetcarbon.reports.monthly import totals_by_month
-from fleetcarbon.reports.periods import SINGLE_TRIP, extremes, period_means, ranked_periods, report
+from fleetcarbon.reports.periods import extremes, period_means, ranked_periods
 
 
 def _means(spark: SparkSession, data_dir: str, grains: Sequence[Grain] = GRAINS) -> DataFrame:
@@ -20,8 +19,10 @@ def _means(spark: SparkSession, data_dir: str, grains: Sequence[Grain] = GRAINS)
 @query
 def largest_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CO2 and the distance of each fleet's largest trip."""
-    answer = report(TripData(spark, data_dir).enriched()).where(F.col("grain") == SINGLE_TRIP)
-    return answer.select("vehicle_type", F.col("co2_kg").alias("trip_co2_kgs"), "trip_distance")
+    priced = TripData(spark, data_dir).enriched().where(F.col("trip_co2_kgs").isNotNull())
+    return priced.groupBy("vehicle_type").agg(
+        F.max("trip_co2_kgs").alias("trip_co2_kgs"), F.max_by("trip_distance", "trip_co2_kgs").alias("trip_distance")
+    )
 
 
 @query
@@ -99,7 +100,7 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def multi_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet's trips and CO2 in each of ten years, and in how many of its months."""
-    months = totals_by_month(TripData(spark, data_dir, DECADE_RULES).enriched())
+    months = totals_by_month(TripData.decade(spark, data_dir).enriched())
     return months.groupBy("vehicle_type", "year").agg(
         F.count("*").alias("months"), F.sum("n").alias("n"), F.sum("total_co2_kg").alias("total_co2_kg")
     )

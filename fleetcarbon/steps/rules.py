@@ -58,14 +58,15 @@ def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def check_cleaning_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many clean trips still have no passengers or no distance, or are too far or too long."""
-    return run_checks(TripData(spark, data_dir).clean(), cleaning_checks())
+    """How many rows of the clean tables still have no passengers or no distance, or are too far or too long."""
+    data = TripData(spark, data_dir)
+    return run_checks(data.stored_clean(), cleaning_checks(data.rules))
 
 
 @query
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many clean trips still repeat another."""
-    return audit_rows(TripData(spark, data_dir).clean()).select("vehicle_type", "row_count", "duplicates")
+    """How many rows of the clean tables still repeat another."""
+    return audit_rows(TripData(spark, data_dir).stored_clean()).select("vehicle_type", "row_count", "duplicates")
 
 
 @query

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import LOOKUP, TripData
 from fleetcarbon.fleets import stage_tables
-from fleetcarbon.operators.cleaning import DECADE_RULES, clean
+from fleetcarbon.operators.cleaning import clean
 from fleetcarbon.operators.columns import TripColumns, tag_fleet
 from fleetcarbon.operators.frames import stack
 from fleetcarbon.plans.clean import store_clean
@@ -31,7 +31,7 @@ def scan_table(spark: SparkSession, data_dir: str, name: str = "green_trips") ->
 @query
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of all years and fleets, stacked by column name with their repeats."""
-    return TripData(spark, data_dir, DECADE_RULES).raw()
+    return TripData.decade(spark, data_dir).raw()
 
 
 @query

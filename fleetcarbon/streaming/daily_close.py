@@ -41,9 +41,11 @@ class DailyClose:
         self.warehouse = warehouse
 
     def book(self, batch: Batch) -> None:
-        """The sink for `follow_trips`, whose feed must not split a monthly file over several batches."""
+        """The sink for `follow_trips`, whose feed must bring each monthly delivery within one batch."""
         new = batch.trips_since(batch.last_recorded(ADJUSTMENTS))
-        self.warehouse.declare(ADJUSTMENTS, new.schema)
+        self.warehouse.recover(ADJUSTMENTS)
+        self.warehouse.declare(ADJUSTMENTS, new.withColumn("batch", F.lit(0).cast("bigint")).schema, ["batch"])
+        self.warehouse.widen_for(ADJUSTMENTS, new)
         for name in (CLOSED_DAYS, OPEN_DAYS):
             self.warehouse.declare(name, StructType.fromDDL(DAY_LAYOUT), ["batch"])
         if batch.is_recorded(ADJUSTMENTS):
@@ -51,7 +53,7 @@ class DailyClose:
         if self.warehouse.is_marked(CLOSED_DAYS, YEAR_END):
             self.warehouse.write_partition(ADJUSTMENTS, "batch", batch.number, new)
         else:
-            self._close_days(new, batch.number)
+            self._close_days(new, batch.number, {name: batch.latest_file(name) for name in VEHICLE_TYPES})
         batch.record(ADJUSTMENTS)
 
     def close_year(self) -> None:
@@ -67,13 +69,13 @@ class DailyClose:
         totals = [sum_or_zero(name).alias(name) for name in ("closed_trips", "closed_kg", "late_trips", "late_kg")]
         return stack([closed, late]).groupBy(*DAY).agg(*totals)
 
-    def _close_days(self, new: DataFrame, batch: int) -> None:
-        """Book new trips and close the days that their files complete. The calendar bounds their daily sums."""
+    def _close_days(self, new: DataFrame, batch: int, latest_files: Mapping[str, date]) -> None:
+        """Book new trips and close the days that the files read so far complete. The calendar bounds the daily sums."""
         warehouse = self.warehouse
         sums = new.groupBy(*DAY, "file_month").agg(F.count("*").alias("trips"), F.sum("trip_co2_kgs").alias("kg"))
         days = sums.collect()
         before = self._closed_through(before_batch=batch)
-        after = dict(before)
+        after = {name: max(month, latest_files[name]) for name, month in before.items()}
         for day in days:
             after[day.vehicle_type] = max(after[day.vehicle_type], day.file_month)
 

@@ -1,60 +1,86 @@
 """The stream of raw rows from all fleets."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetcarbon.fleets import FLEETS
 from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules
-from fleetcarbon.operators.columns import unify
+from fleetcarbon.operators.columns import tag_fleet, unify
+from fleetcarbon.operators.frames import stack
 from fleetcarbon.sources.deliveries import Landing, month_of_file
 from fleetcarbon.sources.warehouse import Warehouse
 
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """One batch of raw `rows`, with common column names, `vehicle_type` and `file_month`.
+
+    `latest_files` has, by vehicle type, the month of the latest delivery that the batch read, even an empty one.
+    """
+
+    rows: DataFrame
+    latest_files: Mapping[str, date] = field(default_factory=dict)
+
 
 @dataclass(frozen=True)
 class Feed:
-    """Raw rows as their files arrive, with common column names, `vehicle_type` and `file_month`.
+    """A `stream` of newly arrived files, how to `unpack` a batch of it, and the `layout` of the rows known so far.
 
     Without an `interval` a job works off the files that are there and ends. With one, such as
     "5 minutes", it keeps looking for more.
     """
 
-    rows: DataFrame
+    stream: DataFrame
+    layout: DataFrame
+    unpack: Callable[[DataFrame], Arrivals] = Arrivals
     interval: str | None = None
     rules: CleaningRules = STANDARD_RULES
 
     @classmethod
     def of_tables(cls, tables: Warehouse, **options: object) -> "Feed":
         """Follow the files of the raw tables. `options` go to Spark's file source, such as `maxBytesPerTrigger`."""
-        streams = {}
-        for fleet in FLEETS:
+        layouts, streams = {fleet: tables.read(fleet.table("trips")) for fleet in FLEETS}, {}
+        for fleet, layout in layouts.items():
             name = fleet.table("trips")
-            reader = tables.spark.readStream.schema(tables.read(name).schema).options(**options)
+            reader = tables.spark.readStream.schema(layout.schema).options(**options)
             # A file source takes a folder or a glob, so a table that is one file is named by a glob.
             is_file = tables.files.is_file(tables.path(name))
             streams[fleet] = reader.parquet(tables.path(f"{{{name}}}" if is_file else name))
-        return cls(unify(streams))
+        return cls(unify(streams), unify(layouts).limit(0))
 
     @classmethod
     def of_landing(cls, landing: Landing, **options: object) -> "Feed":
-        """Follow the monthly deliveries, which must share the layout of each fleet's latest one."""
-        streams = {}
-        for fleet in FLEETS:
-            reader = landing.spark.readStream.schema(landing.latest_schema(fleet)).options(**options)
-            streams[fleet] = reader.parquet(landing.pattern(fleet)).withColumn("file_month", month_of_file())
-        return cls(unify(streams))
-
-    def start(
-        self,
-        rows: DataFrame,
-        store: Callable[[DataFrame, int], None],
-        warehouse: Warehouse,
-        name: str,
-        output_mode: str = "append",
-    ) -> StreamingQuery:
-        """Hand each batch of `rows` to `store`, resuming from the progress kept beside the job's tables."""
+        """Follow the monthly deliveries.
+
+        One file source has one schema, but any delivery may bring a new layout. So the stream tracks the files,
+        and each batch reads its files layout by layout, as the load stage does.
+        """
+        reader = landing.spark.readStream.format("binaryFile").schema(FILE_LISTING).options(**options)
+        listings = [
+            tag_fleet(reader.load(landing.pattern(fleet)).select("_metadata.file_path", month_of_file()), fleet)
+            for fleet in FLEETS
+        ]
+        layout = unify({fleet: landing.read_months(fleet, landing.delivered(fleet)) for fleet in FLEETS}).limit(0)
+
+        def unpack(listing: DataFrame) -> Arrivals:
+            files, tables, latest = listing.collect(), {}, {}
+            for fleet in FLEETS:
+                if own := [file for file in files if file.vehicle_type == fleet.vehicle_type]:
+                    tables[fleet] = landing.read_files([unquote(file.file_path) for file in own])
+                    latest[fleet.vehicle_type] = max(file.file_month for file in own)
+            return Arrivals(unify(tables) if tables else layout, latest)
+
+        return cls(stack(listings), layout, unpack)
+
+    def start(self, store: Callable[[Arrivals, int], None], warehouse: Warehouse, name: str) -> StreamingQuery:
+        """Hand each batch and its number to `store`, resuming from the progress kept beside the job's tables."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{warehouse.root}/progress/{name}").start()
+        writer = self.stream.writeStream.foreachBatch(lambda batch, number: store(self.unpack(batch), number))
+        return writer.trigger(**trigger).option("checkpointLocation", f"{warehouse.root}/progress/{name}").start()

@@ -4,6 +4,7 @@ Every job resumes from its checkpoint, and every sink can take the same batch tw
 point loses no trip and counts none twice, and the final tables don't depend on order or batching.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,15 @@ from fleetcarbon.functions.aggregates import total_co2, trip_count
 from fleetcarbon.geography.zones import with_borough
 from fleetcarbon.operators.enrichment import FEATURE_COLUMNS
 from fleetcarbon.reports.periods import by_period, extremes
-from fleetcarbon.session import SHUFFLE_PARTITIONS, temporary_settings
 from fleetcarbon.sources.warehouse import Warehouse
-from fleetcarbon.streaming.feed import Feed
+from fleetcarbon.streaming.feed import Arrivals, Feed
 from fleetcarbon.streaming.trips import ENRICHED, Batch, Sink, follow_trips
 
 MONTHLY_TOTALS = "live_monthly_totals"
 EXTREMES = "live_period_extremes"
 BOROUGH_WINDOWS = "live_borough_windows"
 QUALITY = "live_quality"
+QUALITY_BY_BATCH = "running_totals/live_quality"
 
 SUMS = {"n": F.sum, "total_co2_kg": F.sum}
 
@@ -64,10 +65,10 @@ def refresh_borough_windows(batch: Batch, zones: DataFrame, length: str = "1 hou
     batch.warehouse.write(BOROUGH_WINDOWS, windows.agg(*[F.sum(measure).alias(measure) for measure in SUMS]))
 
 
-def monitor_quality(feed: Feed, warehouse: Warehouse, state_partitions: int = 8) -> StreamingQuery:
+def monitor_quality(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep counts of the raw rows that fail each cleaning test, by fleet, monthly file and meter vendor.
 
-    Only each task's partial counts are shuffled, so the state needs far fewer partitions than trips do.
+    Each batch's counts are stored apart and then added up, so a batch that is replayed counts once.
     """
     fails = feed.rules.failures()
     flaws = {
@@ -77,21 +78,27 @@ def monitor_quality(feed: Feed, warehouse: Warehouse, state_partitions: int = 8)
         "bad_year": fails["year"],
         "rejected": F.greatest(*fails.values()),
     }
-    counts = feed.rows.groupBy("vehicle_type", "file_month", "vendorid").agg(
-        F.count("*").alias("row_count"), *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()]
-    )
-
-    def refresh(current: DataFrame, batch: int) -> None:
+    key = ["vehicle_type", "file_month", "vendorid"]
+    counts = {"row_count": F.count("*"), **{name: F.count_if(flaw) for name, flaw in flaws.items()}}
+
+    def refresh(arrivals: Arrivals, number: int) -> None:
+        own = arrivals.rows.groupBy(*key).agg(*[count.alias(name) for name, count in counts.items()])
+        own = own.withColumns({"vendorid": F.col("vendorid").cast("bigint"), "batch": F.lit(number)})
+        warehouse.replace_partitions(QUALITY_BY_BATCH, own, ["batch"])
+        current = warehouse.read(QUALITY_BY_BATCH).groupBy(*key).agg(*[F.sum(name).alias(name) for name in counts])
         warehouse.write(QUALITY, current.withColumn("rejected_share", F.col("rejected") / F.col("row_count")))
 
-    with temporary_settings(warehouse.spark, {SHUFFLE_PARTITIONS: str(state_partitions)}):
-        return feed.start(counts, refresh, warehouse, QUALITY, output_mode="complete")
+    return feed.start(refresh, warehouse, QUALITY)
+
+
+def _feed(data: TripData) -> Feed:
+    return replace(Feed.of_tables(data.tables), rules=data.rules)
 
 
 def _catch_up(data: TripData, out_dir: str | None, *sinks: Sink) -> Warehouse:
     """Stream the files of the raw tables that the output folder has not seen yet."""
     warehouse = Warehouse(data.spark, out_dir)
-    follow_trips(Feed.of_tables(data.tables), data.factors, warehouse, sinks).awaitTermination()
+    follow_trips(_feed(data), data.factors, warehouse, sinks).awaitTermination()
     return warehouse
 
 
@@ -126,5 +133,5 @@ def stream_borough_windows(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_quality_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count rule violations per monthly file and meter vendor as rows arrive, to catch a bad delivery early."""
     warehouse = Warehouse(spark, out_dir)
-    monitor_quality(Feed.of_tables(Warehouse(spark, data_dir)), warehouse).awaitTermination()
+    monitor_quality(_feed(TripData(spark, data_dir)), warehouse).awaitTermination()
     return warehouse.read(QUALITY)

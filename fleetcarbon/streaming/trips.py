@@ -7,22 +7,27 @@ the memory instead. A batch is checked against the stored trips that share its p
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetcarbon.operators.cleaning import plausible
-from fleetcarbon.operators.enrichment import Factors, enrich
+from fleetcarbon.operators.columns import PICKUP_MONTH
+from fleetcarbon.operators.enrichment import FEATURE_COLUMNS, Factors, enrich
 from fleetcarbon.operators.frames import stack
 from fleetcarbon.operators.increments import new_trips
 from fleetcarbon.session import concurrently
+from fleetcarbon.sources.trip_tables import by_pickup_month
 from fleetcarbon.sources.warehouse import Warehouse
-from fleetcarbon.streaming.feed import Feed
+from fleetcarbon.streaming.feed import Arrivals, Feed
 
 ENRICHED = "live_trips"
 BATCH_MARK = "batch_"
+FILE_MARK = "file_"
 NO_BATCH = -1
+DERIVED = ["pickup_date", *FEATURE_COLUMNS, "batch"]
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,12 @@ class Batch:
     def trips_since(self, earlier: int) -> DataFrame:
         """The trips that came after an earlier batch, up to and including this one."""
         stored = self.warehouse.read(ENRICHED)
-        return stored.where(F.col("batch").between(earlier + 1, self.number)).drop("batch")
+        return stored.where(F.col("batch").between(earlier + 1, self.number)).drop("batch", PICKUP_MONTH)
+
+    def latest_file(self, vehicle_type: str) -> date:
+        """The month of a fleet's latest delivery that this batch or an earlier one has read."""
+        marks = [mark.split("_") for mark in self.warehouse.marks(ENRICHED, f"{FILE_MARK}{vehicle_type}_")]
+        return max((date.fromisoformat(month) for batch, month in marks if int(batch) <= self.number), default=date.min)
 
     def last_recorded(self, table: str) -> int:
         """The latest batch before this one that was recorded on a table."""
@@ -72,26 +82,31 @@ def follow_trips(feed: Feed, factors: Factors, warehouse: Warehouse, sinks: Sequ
     """Start or resume the stream. Each batch's new trips become one partition of the enriched table.
 
     A sink may be given the latest batch again, and is on every start, so one added later catches up.
+    A file with a new column or a wider type widens the table.
     """
-    arrivals = plausible(feed.rows, feed.rules).withColumn("pickup_date", F.to_date("pickup"))
-    warehouse.declare(ENRICHED, enrich(arrivals, factors).schema.add("batch", "long"), ["batch"])
+
+    def enriched(trips: DataFrame) -> DataFrame:
+        return by_pickup_month(enrich(trips.withColumn("pickup_date", F.to_date("pickup")), factors))
 
     def publish(batch: Batch) -> None:
         concurrently(warehouse.spark, lambda sink: sink(batch), sinks)
 
-    def store(arriving: DataFrame, number: int) -> None:
+    def store(arrivals: Arrivals, number: int) -> None:
         batch = Batch(warehouse, number)
         if not batch.is_recorded(ENRICHED):
-            earlier = Batch(warehouse, number - 1).trips_since(NO_BATCH).select(*arriving.columns) if number else None
-            # Sorted files let later batches skip the row groups of days that they don't touch.
-            new = new_trips(arriving, earlier).sortWithinPartitions("pickup")
-            warehouse.write_partition(ENRICHED, "batch", number, enrich(new, factors))
+            arriving = warehouse.widen_for(ENRICHED, plausible(arrivals.rows, feed.rules)).drop(*DERIVED, PICKUP_MONTH)
+            earlier = warehouse.read(ENRICHED).where(F.col("batch") < number).drop(*DERIVED) if number else None
+            warehouse.write_partition(ENRICHED, "batch", number, enriched(new_trips(arriving, earlier)), PICKUP_MONTH)
+            for vehicle_type, month in arrivals.latest_files.items():
+                warehouse.mark(ENRICHED, f"{FILE_MARK}{vehicle_type}_{number}_{month}")
             batch.record(ENRICHED)
         publish(batch)
 
+    warehouse.recover(ENRICHED)
+    warehouse.declare(ENRICHED, enriched(feed.layout).schema.add("batch", "long"), ["batch", PICKUP_MONTH])
     if stored := _recorded(warehouse, ENRICHED):
         publish(Batch(warehouse, max(stored)))
-    return feed.start(arrivals, store, warehouse, ENRICHED)
+    return feed.start(store, warehouse, ENRICHED)
 
 
 def _recorded(warehouse: Warehouse, table: str) -> list[int]:

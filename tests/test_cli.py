@@ -38,7 +38,7 @@ def test_the_stages_one_by_one_and_then_new_factors(spark, command, landing, sma
 
 
 def test_the_incremental_route_gives_the_same_report(command, landing, small_city, warehouse):
-    for words in (["append", "--landing", landing], ["merge", "--files-per-merge", 12], ["transform"], ["report"]):
+    for words in (["append", "--landing", landing], ["merge"], ["audit"], ["repair"], ["transform"], ["report"]):
         assert command(*words) == 0
     assert_same_rows(warehouse.read(REPORT), run_sql(small_city, plain_sql(emissions_report)))
 
@@ -77,6 +77,23 @@ def test_a_named_query_with_options(spark, small_city, capsys):
     assert main([*words, "colour=red"]) == 1
 
 
+def test_any_query_takes_the_years(spark, small_city, capsys):
+    assert main(["query", "pickup_year", "--warehouse", small_city, "--first-year", "2016", "--last-year", "2016"]) == 0
+    shown = capsys.readouterr().out
+    assert "|2016" in shown and "|2024" not in shown
+    assert TripData(spark, small_city).rules.first_year == 2024
+
+
+def test_updates_and_backfills_share_a_warehouse(command, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "tables", yellow_trips=[trip(), trip("2023-12-31 23:00:00")])
+    update = ["update", "--landing", deliver(folder, tmp_path / "in")]
+    update += ["--yellow-reissues", f"{folder}/yellow_reissues.parquet"]
+    for words in (update, ["backfill", "--first-year", 2023, "--last-year", 2023], update):
+        assert command(*words) == 0
+    assert warehouse.read("yellow_transformed").count() == 2
+    assert warehouse.read(REPORT).where("grain = 'month'").first().label == "May"
+
+
 def test_a_missing_input_is_an_error_status(command, tmp_path, caplog):
     assert command("run", "--landing", tmp_path) == 1
     assert "yellow_tripdata_2024-01.parquet" in caplog.text

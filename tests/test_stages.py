@@ -1,6 +1,8 @@
 """The stored stages of the yearly run, alone and as one restartable job."""
 
 import logging
+import re
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,14 +10,16 @@ import pytest
 
 from fleetcarbon.dataset import TripData, read_stage
 from fleetcarbon.operators.cleaning import CleaningRules
+from fleetcarbon.operators.columns import PICKUP_MONTH
 from fleetcarbon.operators.enrichment import FEATURE_COLUMNS
 from fleetcarbon.plans import analysis, end_to_end
-from fleetcarbon.plans.clean import QUARANTINE, reconcile, store_clean, store_clean_and_rejected, write_cleaned
+from fleetcarbon.plans.clean import QUARANTINE, reconcile, store_clean, store_clean_and_rejected
 from fleetcarbon.plans.transform import build_models, store_transformed
 from fleetcarbon.quality.checks import DataTestError
 from fleetcarbon.reports.monthly import SERIES, decade_monthly_totals
 from fleetcarbon.reports.periods import report
 from fleetcarbon.sources.deliveries import Landing
+from fleetcarbon.sources.trip_tables import TripTable
 from fleetcarbon.sources.warehouse import Warehouse
 from fleetcarbon.steps.answers import sort_months, sort_periods_by_avg
 from tests.compare import assert_same_rows
@@ -30,18 +34,43 @@ def test_stored_tables_keep_their_raw_column_names(spark, awkward, warehouse):
     data = TripData(spark, awkward)
     green, _ = store_clean(data, warehouse)
     counts = store_transformed(warehouse, data.factors)
-    raw = data.tables.read("green_trips")
-    assert warehouse.read("green_clean").dtypes == raw.drop("file_month").dtypes
-    assert warehouse.read("green_transformed").columns == raw.drop("file_month").columns + FEATURE_COLUMNS
+    raw, clean = data.tables.read("green_trips"), warehouse.read("green_clean")
+    assert clean.dtypes == [*raw.drop("file_month").dtypes, (PICKUP_MONTH, "date")]
+    assert warehouse.read("green_transformed").columns == [*clean.columns[:-1], *FEATURE_COLUMNS, PICKUP_MONTH]
     assert green == ("green_taxi", raw.count(), counts["green_transformed"], 0, 0, 0, 0)
+    assert_same_rows(read_stage(warehouse, "clean"), data.clean())
 
 
-def test_cleaning_month_by_month_stores_the_same_tables(spark, awkward, warehouse):
-    data = TripData(spark, awkward)
-    write_cleaned(data, warehouse, "clean")
-    write_cleaned(data, warehouse, "clean", max_bytes_per_shuffle=0)
-    assert len(warehouse.partition_values("yellow_clean", "pickup_month")) == 12
-    assert_same_rows(read_stage(warehouse, "clean"), data.clean())
+def test_stored_trips_declare_their_months_and_are_pruned_by_them(spark, awkward, warehouse, capsys):
+    store_clean(TripData(spark, awkward), warehouse)
+    store_transformed(warehouse, FACTORS)
+    for name in ("yellow_clean", "green_transformed"):
+        assert warehouse.partition_columns(name) == [PICKUP_MONTH]
+        assert spark.read.parquet(warehouse.path(name)).dtypes == warehouse.read(name).dtypes
+        march = TripTable(warehouse, name).read([date(2024, 3, 1)])
+        march.explain(mode="formatted")
+        assert re.search(r"PartitionFilters: .*pickup_month\S* = 2024-03-01", capsys.readouterr().out)
+        assert 0 < march.count() < warehouse.read(name).count()
+
+
+def test_the_report_is_the_same_after_either_build_and_names_an_unpriced_fleet(spark, awkward, warehouse):
+    store_clean(TripData(spark, awkward), warehouse)
+    build_models(warehouse, FACTORS)
+    after_models = analysis.analyse(warehouse)
+    store_transformed(warehouse, {"yellow_taxi": FACTORS["yellow_taxi"]})
+    *yellow, green = analysis.analyse(warehouse)
+    assert yellow == [line for line in after_models if line.startswith("yellow")]
+    assert green.startswith("green_taxi: no data")
+
+
+def test_any_range_of_years_reads_both_tables_and_names_empty_years(spark, tmp_path, caplog):
+    sent_early = trip("2024-01-01 00:01:00", file_month=date(2023, 12, 1))
+    folder = write_tables(tmp_path / "in", yellow_trips=[trip("2024-01-05 10:00:00")], yellow_archive=[sent_early])
+    with caplog.at_level(logging.WARNING):
+        for first_year in (2022, 2024):
+            assert [row.n for row in decade_monthly_totals(spark, folder, first_year=first_year).collect()] == [2]
+    assert "has a trip of 2022, 2023" in caplog.text
+    assert analysis.decade_emissions_report(spark, folder, first_year=2024).where("grain = 'month'").first().n == 2
 
 
 def test_nothing_is_cleaned_if_one_fleet_lacks_a_column(spark, tmp_path, warehouse):
@@ -76,7 +105,8 @@ def test_models_fail_on_a_week_that_is_not_accepted(spark, tmp_path, warehouse):
         build_models(warehouse, FACTORS)
     build_models(warehouse, FACTORS, accepted_weeks=range(1, 54))
     assert spark.table("green_staging").first().vehicle_type == "green_taxi"
-    assert warehouse.read("green_transformed").columns == spark.table("green_staging").columns + FEATURE_COLUMNS
+    model = warehouse.read("green_transformed")
+    assert model.columns == [*spark.table("green_staging").columns, *FEATURE_COLUMNS, PICKUP_MONTH]
 
 
 def test_analysis_skips_a_missing_fleet_and_says_so(spark, awkward, warehouse, caplog):

@@ -4,10 +4,14 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetcarbon.crosscheck import plain_sql
+from fleetcarbon.fleets import YELLOW
+from fleetcarbon.operators.cleaning import clean
+from fleetcarbon.operators.columns import unify
 from fleetcarbon.plans.load import load_new_files
 from fleetcarbon.sources.deliveries import Landing
 from fleetcarbon.streaming import jobs
@@ -15,7 +19,7 @@ from fleetcarbon.streaming.daily_close import ADJUSTMENTS, CLOSED_DAYS, DailyClo
 from fleetcarbon.streaming.feed import Feed
 from fleetcarbon.streaming.trips import ENRICHED, follow_trips
 from tests.compare import assert_same_rows, from_relations, run_sql
-from tests.tables import FACTORS, ZONES, deliver, frame, trip, write_tables
+from tests.tables import FACTORS, ZONES, arrow_table, deliver, frame, trip, write_tables
 
 QUERY_OF_TABLE = {
     ENRICHED: jobs.stream_enriched_trips,
@@ -120,3 +124,32 @@ def test_an_overdue_file_is_booked_as_adjustments(tmp_path, warehouse, catch_up)
     catch_up([6], [books.book], folder)
     days = books.statement().selectExpr("month(pickup_date)", "closed_trips", "late_trips")
     assert sorted(days.collect()) == [(4, 0, 1), (5, 1, 0), (6, 0, 1)]
+
+
+def test_files_of_different_layouts_stream_to_the_batch_result(spark, tmp_path, warehouse):
+    landing = Landing(spark, deliver(write_tables(tmp_path / "tables"), tmp_path / "in", [5]))
+    deliveries = [
+        {5: ("yellow_trips", [trip(airport_fee=1.0), trip(airport_fee=2.0), trip()])},
+        {6: ("yellow_trips", [trip(airport_fee=3.0)]), 7: ("yellow_archive", [trip(), trip(passenger_count=1.5)])},
+    ]
+    for files in deliveries:
+        for month, (layout, rows) in files.items():
+            path = landing.path(YELLOW, date(2024, month, 1))
+            pq.write_table(arrow_table(layout, rows).drop_columns("file_month"), path)
+        follow_trips(Feed.of_landing(landing), FACTORS, warehouse, [DailyClose(warehouse).book]).awaitTermination()
+    expected = clean(unify({YELLOW: landing.read_months(YELLOW, landing.delivered(YELLOW))}))
+    assert expected.count() == 5
+    assert_same_rows(warehouse.read(ENRICHED).select(expected.columns), expected)
+    assert sorted(row.passenger_count for row in warehouse.read(ADJUSTMENTS).collect()) == [1, 1.5]
+    jobs.monitor_quality(Feed.of_landing(landing), warehouse).awaitTermination()
+    assert sorted(row.row_count for row in warehouse.read(jobs.QUALITY).collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("in_february", [[], [trip("2024-01-05 10:00:00"), trip(passenger_count=0)]])
+def test_a_file_without_a_new_trip_closes_its_month(tmp_path, warehouse, catch_up, in_february):
+    rows = [trip("2024-01-05 10:00:00"), trip("2024-02-05 10:00:00", file_month=date(2024, 1, 1))]
+    rows += [{**row, "file_month": date(2024, 2, 1)} for row in in_february]
+    folder = write_tables(tmp_path / "tables", yellow_trips=rows)
+    for month in (1, 2):
+        catch_up([month], [DailyClose(warehouse).book], folder)
+        assert max(day.pickup_date for day in warehouse.read(CLOSED_DAYS).collect()) == date(2024, month, 5)

@@ -22,22 +22,34 @@ from tests.tables import FACTORS, frame, trip
 JANUARY, MARCH = date(2024, 1, 1), date(2024, 3, 1)
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 20, 1_000_000])
-def test_no_stored_copy_is_overlooked_whatever_may_be_broadcast(spark, awkward, max_broadcast_rows):
+@pytest.mark.parametrize("keys_per_filter", [0, 20, 1_000_000])
+def test_no_stored_copy_is_overlooked_however_small_the_filters(spark, awkward, keys_per_filter):
     raw = TripData(spark, awkward).raw()
     stored, arriving = clean(raw.where("month(file_month) != 2")), plausible(raw.where("month(file_month) = 2"))
-    candidates, rows = possible_copies(stored, arriving, max_broadcast_rows), arriving.drop("file_month")
+    candidates, rows = possible_copies(stored, arriving, keys_per_filter), arriving.drop("file_month")
     assert_same_rows(candidates.intersectAll(rows), stored.intersectAll(rows))
     assert 0 < candidates.count() < stored.count()
 
 
-def test_merging_file_by_file_equals_cleaning_at_once(spark, awkward, warehouse, stop_at):
+@pytest.mark.parametrize("history", [3_000, 90_000])
+def test_the_stored_rows_that_are_shuffled_follow_the_arrivals(spark, history):
+    pickup = f"TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id * 259200 div {history})"
+    columns = f"{pickup} AS pickup", f"{pickup} AS dropoff", "1 AS passenger_count", "id AS trip_distance"
+    stored = spark.range(history).selectExpr(*columns)
+    late = stored.where(f"trip_distance % {history // 30} = 0")
+    assert possible_copies(stored, late, keys_per_filter=0).count() == late.count() == 30
+
+
+@pytest.mark.parametrize("method, table", [("replace_partitions", "yellow_merges"), ("mark_partition", "yellow_clean")])
+def test_merging_file_by_file_equals_cleaning_at_once(spark, awkward, warehouse, stop_at, method, table):
     data = TripData(spark, awkward)
-    with pytest.raises(stop_at("replace_partitions", "yellow_merges", skip=2)):
-        merge_new_files(data, warehouse, files_per_merge=1)
+    with pytest.raises(stop_at(method, table, skip=2)):
+        merge_new_files(data, warehouse)
     for _ in range(2):
         assert_same_rows(merge_new_files(data, warehouse), run_sql(awkward, plain_sql(merge_monthly_clean)))
-        assert_same_rows(read_stage(warehouse, "clean").drop("file_month"), data.clean())
+        assert_same_rows(read_stage(warehouse, "clean"), data.clean())
+    merges = warehouse.read("yellow_merges").orderBy("file_month").collect()
+    assert [row.merge_no for row in merges] == list(range(1, len(merges) + 1))
 
 
 def test_an_unrecorded_merge_is_undone_before_an_overdue_file_comes_in(spark, warehouse, stop_at):
@@ -46,7 +58,7 @@ def test_an_unrecorded_merge_is_undone_before_an_overdue_file_comes_in(spark, wa
         table.catch_up(frame(spark, copies[:1]))
     record = table.catch_up(frame(spark, copies))
     assert sorted(record.select("file_month", "inserted", "repeats").collect()) == [(JANUARY, 1, 0), (MARCH, 0, 1)]
-    assert_same_rows(warehouse.read(table.name).drop("file_month"), clean(frame(spark, copies)))
+    assert_same_rows(warehouse.read(table.name).drop("pickup_month"), clean(frame(spark, copies)))
 
 
 @pytest.mark.parametrize(
@@ -67,14 +79,14 @@ def test_a_stopped_reissue_is_finished_by_the_next_run(spark, warehouse, stop_at
     tables = FleetTables(warehouse, YELLOW, FACTORS)
     warehouse.write(tables.raw, frame(spark, originals), ["file_month"])
     tables.refresh()
-    of_may = [path for folder in ("*=2024-05-01", "*=5") for path in Path(warehouse.root).glob(f"*/{folder}/*.parquet")]
+    of_may = list(Path(warehouse.root).glob("*/*=2024-05-01/*.parquet"))
 
     with pytest.raises(stop_at(method, table)):
         tables.apply_reissues(frame(spark, [outdated, latest], "yellow_reissues"))
     for issues in ([outdated, latest], [latest], [outdated]):
         tables.apply_reissues(frame(spark, issues, "yellow_reissues"))
         assert sorted(warehouse.read(tables.totals).collect()) == [(1, 1, 0.76), (3, 1, 3.8), (5, 1, 0.76)]
-    assert [path.exists() for path in of_may] == [True, True]
+    assert [path.exists() for path in of_may] == [True, True, True]
 
 
 def test_a_reissue_in_an_older_layout_is_matched_by_name(spark, warehouse):
