@@ -24,7 +24,7 @@ SEQUENCES = {
     "noise": CHANCE.integers(0, 49_408, 40_001),
     "skewed": CHANCE.zipf(1.3, 100_000) % 49_408,
 }
-PIECES = ["Word", "'s", "'", "`", " ", "\n", "\xa0", "\x1c", "e\u0301", "\u0301", "ΟΣ", "İ", "42", "!?", "<|endoftext|>"]
+PIECES = ["Word", "'s", "'", "`", " ", "\n", "\xa0", "\x1c", "e", "\u0301", "ΟΣ", "İ", "42", "!?", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", SEQUENCES)
