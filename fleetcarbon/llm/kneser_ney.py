@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 DISCOUNT = 0.75
 
+# The symbol of all words that have none of their own.
+OTHER_WORD = 0
+
 
 @dataclass(frozen=True)
 class BigramModel:
-    """P(symbol | previous) = own share of the bigram + backoff[previous] * continuation[symbol].
+    """P(symbol | previous) = own share of the bigram + backoff[previous] * the next lower order.
 
+    A particular previous word backs off to "after any other word", and that to `continuation`.
     `bigrams` holds `previous * vocabulary size + symbol` in ascending order, then a number beyond all of them.
     """
 
@@ -23,10 +27,14 @@ class BigramModel:
     continuation: np.ndarray
 
     def probabilities(self, previous: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        after_other = self._own_shares(OTHER_WORD, symbols) + self.backoff[OTHER_WORD] * self.continuation[symbols]
+        after_particular = self._own_shares(previous, symbols) + self.backoff[previous] * after_other
+        return np.where(previous == OTHER_WORD, after_other, after_particular)
+
+    def _own_shares(self, previous: np.ndarray | int, symbols: np.ndarray) -> np.ndarray:
         wanted = previous * len(self.continuation) + symbols
         rows = self.bigrams.searchsorted(wanted)
-        own = np.where(self.bigrams[rows] == wanted, self.shares[rows], 0.0)
-        return own + self.backoff[previous] * self.continuation[symbols]
+        return np.where(self.bigrams[rows] == wanted, self.shares[rows], 0.0)
 
 
 def fit_bigram_models(counts: DataFrame, n_classes: int, n_symbols: int, max_bigrams: int) -> list[BigramModel]:

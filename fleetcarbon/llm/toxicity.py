@@ -17,16 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcarbon.llm.columns import text_key, text_of, with_fields
-from fleetcarbon.llm.kneser_ney import BigramModel, fit_bigram_models
+from fleetcarbon.llm.kneser_ney import OTHER_WORD, BigramModel, fit_bigram_models
 from fleetcarbon.llm.scratch import working_tables
 from fleetcarbon.llm.words import LOW_BYTES, NOT_ASCII_PUNCTUATION, Words, eight_bytes_at, mix, shingle_sets
 from fleetcarbon.llm.workers import Batches, map_batches, map_texts, record_array, text_slices
 
 STEM_BYTES = (4, 5, 6, 7)
-OTHER_WORD = 0
 
-# The log-likelihood ratio statistic that chance exceeds once in 10,000 terms.
-MIN_SIGNIFICANCE = 15.1
+# The log-likelihood ratio statistic that chance exceeds once in 1,000 terms.
+MIN_SIGNIFICANCE = 10.8
 
 # These two bound the model, which is broadcast.
 MAX_TERMS = 100_000

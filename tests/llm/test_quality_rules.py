@@ -20,7 +20,7 @@ FAILURES = {
     " ".join(WORDS[:9]): ["too_few_words"],
     " ".join(WORDS[:44] + WORDS[:5]): ["repeated_phrases"],
     "## ".join(WORDS): ["many_symbols"],
-    " 1 ".join(WORDS): ["few_letter_words"],
+    " 1 ".join(WORDS): ["few_letter_words", "one_dominant_word"],
     " ".join(WORDS).upper(): ["shouting"],
     "\nagain\n".join(LINES): ["repeated_lines"],
     "".join(f"- {line}...\n" for line in LINES).replace("- ", "•"): ["mostly_bullets", "many_ellipses"],

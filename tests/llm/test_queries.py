@@ -45,7 +45,9 @@ def test_held_out_toxic_documents_are_found(spark):
     folder = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
     found = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
     flagged, toxic = ({row.doc_id for row in found if row.held_out and row[name]} for name in ("predicted", "toxic"))
-    assert len(flagged & toxic) > 0.93 * max(len(flagged), len(toxic)) > 50
+    assert len(flagged & toxic) > 0.95 * len(flagged) > 50
+    # About one toxic label in fourteen is on a junk text in which no insult is left.
+    assert len(flagged & toxic) > 0.88 * len(toxic)
 
 
 def test_the_command_line_saves_verdicts_that_agree_with_the_labels(spark, city, tmp_path):
