@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcarbon.llm.columns import text_key, text_of, with_fields
+from fleetcarbon.llm.columns import text_of, with_fields, with_sparse_facts
 from fleetcarbon.llm.kneser_ney import OTHER_WORD, BigramModel, fit_bigram_models
-from fleetcarbon.llm.scratch import working_tables
+from fleetcarbon.llm.scratch import Store, working_tables
 from fleetcarbon.llm.words import LOW_BYTES, NOT_ASCII_PUNCTUATION, Words, eight_bytes_at, mix, shingle_sets
 from fleetcarbon.llm.workers import Batches, map_batches, map_texts, record_array, text_slices
 
@@ -26,6 +26,8 @@ STEM_BYTES = (4, 5, 6, 7)
 
 # The log-likelihood ratio statistic that chance exceeds once in 1,000 terms.
 MIN_SIGNIFICANCE = 10.8
+# With many labels even slight differences are significant, so one class must also use a term twice as often.
+MIN_RATE_RATIO = 2
 
 # These two bound the model, which is broadcast.
 MAX_TERMS = 100_000
@@ -33,6 +35,7 @@ MAX_BIGRAMS = 1_000_000
 
 THRESHOLD = 0.5
 FAMILY_SHINGLE_WORDS = 5
+FAMILY_SHINGLES = 16
 SCREEN_BITS = 20
 BYTES_PER_TALLY = 2**21
 
@@ -114,7 +117,7 @@ def fit_toxicity_model(
     """
     spark = labelled.sparkSession
     with working_tables(spark) as store:
-        examples = store(_one_per_family(labelled))
+        examples = _one_per_family(labelled, store)
         vocabulary = _significant_terms(examples, max_terms)
         shared = spark.sparkContext.broadcast(vocabulary)
         counts = _tally(examples, lambda words: _bigram_keys(words, shared.value)).select(
@@ -125,17 +128,26 @@ def fit_toxicity_model(
         return _calibrated(model, examples)
 
 
-def _family_keys(texts: pa.Array) -> pa.Array:
-    """Each text's lowest shingle hash, which two texts share with a probability equal to their similarity."""
-    lowest = [shingles[0] if len(shingles) else 0 for shingles in shingle_sets(texts, FAMILY_SHINGLE_WORDS)]
-    return pa.array(np.array(lowest, dtype=np.uint64).view(np.int64))
+def _lowest_shingles(texts: pa.Array) -> pa.Array:
+    lowest = [shingles[:FAMILY_SHINGLES].view(np.int64) for shingles in shingle_sets(texts, FAMILY_SHINGLE_WORDS)]
+    return pa.array(lowest, pa.list_(pa.int64()))
 
 
-def _one_per_family(labelled: DataFrame) -> DataFrame:
-    family = map_texts(labelled.sparkSession, _family_keys, "bigint", text_of())
-    rows = labelled.select(F.col("label").cast("int"), "text").where(F.col("label").isin(0, 1))
-    rows = rows.select("label", family.alias("family"), text_key().alias("text_key"), text_of().alias("text"))
-    return rows.groupBy("family", "label").agg(F.min_by("text", "text_key").alias("text")).drop("family")
+def _one_per_family(labelled: DataFrame, store: Store) -> DataFrame:
+    """The rows without those that share most of their lowest shingle hashes with earlier rows of the same label."""
+    sample = map_texts(labelled.sparkSession, _lowest_shingles, "array<bigint>", F.col("text"))
+    rows = labelled.select(F.col("label").cast("int"), text_of().alias("text")).where(F.col("label").isin(0, 1))
+    added = {"sample": sample, "turn": F.xxhash64("text"), "row": F.monotonically_increasing_id()}
+    rows = store(rows.withColumns(added))
+
+    # Texts take their turns by hash, so the choice does not depend on how the rows are partitioned.
+    place = F.struct("turn", "row").alias("place")
+    shingles = rows.select("label", place, F.size("sample").alias("size"), F.explode("sample").alias("shingle"))
+    owners = shingles.groupBy("shingle", "label").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    seen = shingles.join(store(owners.where(F.col("n") > 1)), ["shingle", "label"]).where("place != first")
+    variants = seen.groupBy("place.row", "size").count().where(2 * F.col("count") > F.col("size"))
+    marked = with_sparse_facts(rows, F.col("row"), store(variants.select("row")), "variant")
+    return store(marked.where(F.col("variant").isNull()).select("label", "text"))
 
 
 def _tally(examples: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -173,8 +185,11 @@ def _significant_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
     n_ordinary, n_toxic = F.lit(sizes.get(0, 0)), F.lit(sizes.get(1, 0))
     holders = _tally(examples, _distinct_terms).groupBy("key")
     holders = holders.agg(F.sum("n").alias("any"), F.sum(F.col("n") * F.col("label")).alias("toxic"))
-    apart = _log_likelihood(F.col("toxic"), n_toxic) + _log_likelihood(F.col("any") - F.col("toxic"), n_ordinary)
-    tested = holders.withColumn("g", 2 * (apart - _log_likelihood(F.col("any"), n_ordinary + n_toxic)))
+    toxic, ordinary = F.col("toxic"), F.col("any") - F.col("toxic")
+    apart = _log_likelihood(toxic, n_toxic) + _log_likelihood(ordinary, n_ordinary)
+    rates = F.try_divide(toxic, n_toxic), F.try_divide(ordinary, n_ordinary)
+    tested = holders.where(F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates))
+    tested = tested.withColumn("g", 2 * (apart - _log_likelihood(F.col("any"), n_ordinary + n_toxic)))
     chosen = tested.where(F.col("g") >= MIN_SIGNIFICANCE).orderBy(F.desc("g"), "key").limit(max_terms)
     return Vocabulary(chosen.select("key").toArrow()["key"].to_numpy().view(np.uint64))
 

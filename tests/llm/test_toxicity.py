@@ -31,7 +31,8 @@ def test_unseen_and_odd_texts(spark):
     model = fit_toxicity_model(local_frame(spark, examples, LABELLED))
 
     seeds, late_insults = range(1000, 1200, 10), f"{prose('long', 10_000)} {insulting(1, 40_000)}"
-    toxic = [*(insulting(seed, seed % 300) for seed in seeds), "GROBNIK!", "grobnik " * 50, "you snarflers", late_insults]
+    toxic = [insulting(seed, seed % 300) for seed in seeds]
+    toxic += ["GROBNIK!", "grobnik " * 50, "you snarflers", late_insults]
     ordinary = [*(prose(seed, seed % 300) for seed in seeds), "teapot", prose("long", 50_000), *BLANK_TEXTS]
     docs = documents(spark, [(doc_id, text) for text in toxic + ordinary for doc_id in (None, 1, 1)])
     for row in score_toxicity(docs, model).collect():
