@@ -56,7 +56,7 @@ class Element:
     """An element, with what it inherits from its ancestors.
 
     `parent` is the nearest block element above, and `container` the nearest that is not a part of running text.
-    `furniture` holds the marks on the element and its ancestors.
+    `furniture` holds the marks on the element and its ancestors. The fields from `points` on are for scoring.
     """
 
     tag: str
@@ -71,6 +71,8 @@ class Element:
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
+    has_byline: bool = False
+    in_thread: bool = False
 
 
 @dataclass(slots=True)

@@ -5,6 +5,8 @@ An element's points are discounted by the share of its text that lies in links.
 together with those of its siblings that continue it.
 """
 
+from collections import defaultdict
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -24,6 +26,11 @@ ARTICLE_POINTS = 25
 SIBLING_SHARE = 0.3
 MAX_PROSE_LINK_DENSITY = 0.5
 
+POST_TAGS = ("article", "div", "li", "section")
+MAX_BYLINE_CHARS = 60
+SENTENCE_ENDS = ".!?…。"
+THREAD_FACTOR = 0.1
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Append `text`: the article in each row's `html`, without menus, adverts, comments and other furniture.
@@ -42,6 +49,8 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 def main_text(html: str) -> str:
     page = Page(html)
+    _measure(page)
+    _find_threads(page)
     _award_points(page)
     best = max(page.elements, key=_score)
     if not best.points:
@@ -56,13 +65,39 @@ def main_text(html: str) -> str:
     return " ".join(block.text for block in page.blocks if block.element in kept and not _is_link_list(block))
 
 
+def _measure(page: Page) -> None:
+    for block in page.blocks:
+        element = block.element
+        element.chars += len(block.text)
+        element.link_chars += block.link_chars
+        is_label = len(block.text) <= MAX_BYLINE_CHARS and block.text[-1] not in SENTENCE_ENDS
+        element.has_byline |= is_label and (block.link_chars > 0 or element.tag not in TEXT_PARTS)
+    for element in reversed(page.elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+        element.parent.has_byline |= element.has_byline and element.chars <= MAX_BYLINE_CHARS
+
+
+def _find_threads(page: Page) -> None:
+    """Mark comments and teasers that no name gives away: like siblings that each have a byline or a short link."""
+    alike = defaultdict(list)
+    for element in page.elements:
+        if element.tag in POST_TAGS and element.chars:
+            alike[element.parent, element.tag, element.classes].append(element)
+    for posts in alike.values():
+        if len(posts) > 1 and all(post.has_byline for post in posts):
+            for post in posts:
+                post.in_thread = True
+    for element in page.elements[1:]:
+        element.in_thread |= element.parent.in_thread
+
+
 def _award_points(page: Page) -> None:
     for block in page.blocks:
         element, size = block.element, len(block.text)
-        element.chars += size
-        element.link_chars += block.link_chars
         points = min(size / FULL_PARAGRAPH_CHARS, 1) + min(size / CHARS_PER_POINT, MAX_LENGTH_POINTS)
         points = (points + sum(map(block.text.count, COMMAS))) * (1 - block.link_chars / size)
+        points *= THREAD_FACTOR if element.in_thread else 1
         if element.tag in TEXT_PARTS:
             element = element.container
         for share in SHARE_BY_LEVEL:
@@ -70,9 +105,6 @@ def _award_points(page: Page) -> None:
                 break
             element.points += share * points
             element = element.container
-    for element in reversed(page.elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
 
 
 def _link_density(element: Element) -> float:
@@ -81,14 +113,14 @@ def _link_density(element: Element) -> float:
 
 def _score(element: Element) -> float:
     points = element.points
-    if points and element.is_content:
+    if points and element.is_content and not element.in_thread:
         points = CONTENT_FACTOR * points + (ARTICLE_POINTS if element.article is element else CONTENT_POINTS)
     return points * (1 - _link_density(element))
 
 
 def _continues(sibling: Element, best: Element) -> bool:
     """Whether a sibling of the best container is more of the same article. A marked-up article stands alone."""
-    if _link_density(sibling) > MAX_PROSE_LINK_DENSITY:
+    if _link_density(sibling) > MAX_PROSE_LINK_DENSITY or (sibling.in_thread and not best.in_thread):
         return False
     is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
     is_strong = sibling.points >= SIBLING_SHARE * best.points > 0

@@ -10,6 +10,7 @@ from tests.llm.corpus import BLANK_TEXTS, bag, pages, prose
 ONE, TWO, THREE = (f"{prose(seed, 20)}, {prose(-seed, 20)}." for seed in (1, 2, 3))
 STORY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>", f"Title {ONE} {TWO} {THREE}"
 CHATTER = "".join(f"<p>{prose(seed, 60, 'south')}, yes, no, maybe.</p>" for seed in range(8))
+POSTS = "".join(f"<div><div>Reader {seed}, today</div><p>{prose(seed, 60)}, yes.</div>" for seed in range(8))
 LINKS = "<ul>" + "".join(f'<li><a href="/{seed}">{prose(seed, 9, "east")}</a>' for seed in range(30)) + "</ul>"
 FRAGMENTS = [" ", *'< > </ <! <![ ]> <!-- --> <? & &# ; " = / p a div li td svg script x'.split()]
 
@@ -17,6 +18,7 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside>",
     "named divs": f"<div id=sideBar>{CHATTER}</div><div class=post>{STORY}</div><div class=comments>{CHATTER}</div>",
     "bare divs": f"<div>{LINKS}</div><div>Buy now</div><div>{STORY}</div><div>All rights reserved</div>",
+    "unnamed comments": f"<div class=a>{STORY}</div><div class=b>{POSTS}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>",
     "siblings": f'<h1>Title</h1><div class="x"><p>{ONE}<p>{TWO}</div><div>Buy</div><div class="x"><p>{THREE}</div>',
     "wrapped siblings": "<h1>Title</h1>" + "".join(f"<div><div><p>{text}</div></div>" for text in (ONE, TWO, THREE)),
