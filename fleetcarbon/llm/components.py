@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcarbon.llm.scratch import Store
+from fleetcarbon.llm.scratch import Store, for_narrow_rows
 from fleetcarbon.llm.workers import Batches, map_batches, plain_rows
 from fleetcarbon.operators.key_filter import KeyFilter
 
@@ -28,6 +28,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     so chains take logarithmically many passes. Neighbours are only ever reduced to their minimum, and the
     joins are between stored tables, where Spark splits the partition of a hub.
     """
+    store = for_narrow_rows(store)
     ends = F.greatest("node", "label").alias("node"), F.least("node", "label").alias("label")
     links = store(links.select(*ends).where(F.col("node") != F.col("label")).distinct())
     while not _are_stars(links):
@@ -66,7 +67,7 @@ def components_within_groups(members: DataFrame, matcher: Matcher, tile_weight:
     2. In such groups, the members left outside the largest component meet every tile of their group.
     """
     totals = members.groupBy("group").agg(F.count("*").alias("size"), _tile_count(tile_weight).alias("tiles"))
-    shared = store(totals.where(F.col("size") > 1).drop("size"))
+    shared = for_narrow_rows(store)(totals.where(F.col("size") > 1).drop("size"))
     members = store(KeyFilter(shared, ["group"]).passing(members).join(shared, "group"))
 
     dealt = members.withColumn("across", F.explode(F.sequence(F.lit(0), (F.col("tiles") > 1).cast("int"))))
@@ -79,7 +80,7 @@ def components_within_groups(members: DataFrame, matcher: Matcher, tile_weight:
     families = with_label(large, components).groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     outside = F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("outside_tiles")
     split = families.groupBy("group").agg(F.max_by("label", F.struct("weight", "label")).alias("largest"), outside)
-    split = store(split.where(F.col("outside_tiles") > 0))
+    split = for_narrow_rows(store)(split.where(F.col("outside_tiles") > 0))
     if split.isEmpty():
         return components
     large = store(with_label(large, components).join(split, "group"))

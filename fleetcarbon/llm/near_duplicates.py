@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetcarbon.llm.columns import text_key, text_of, with_sparse_facts, with_texts
 from fleetcarbon.llm.components import LinkTest, components_within_groups, with_label
-from fleetcarbon.llm.scratch import Store, keep, working_tables
+from fleetcarbon.llm.scratch import Store, for_narrow_rows, keep, working_tables
 from fleetcarbon.llm.words import mix, shingle_sets, spread_ranges
 from fleetcarbon.llm.workers import map_texts, record_array, text_slices
 from fleetcarbon.operators.frames import fresh_name
@@ -142,8 +142,9 @@ def _linked_nodes(nodes: DataFrame, docs: DataFrame, settings: MinHashSettings,
     likely = components_within_groups(buckets, by_signature, settings.tile_signatures, store)
     clustered = likely.union(likely.select("label", "label").distinct())
     weight = F.greatest("n_shingles", F.lit(MIN_TEXT_WEIGHT)).alias("weight")
-    wanted = store(clustered.join(nodes, "node").select(F.col("label").alias("group"), "node", weight, "text_key"))
-    clusters = store(with_texts(wanted, docs).select("group", "node", "weight", F.col("text").alias("payload")))
+    wanted = clustered.join(nodes, "node").select(F.col("label").alias("group"), "node", weight, "text_key")
+    texts = with_texts(for_narrow_rows(store)(wanted), docs)
+    clusters = store(texts.select("group", "node", "weight", F.col("text").alias("payload")))
     return components_within_groups(clusters, partial(_match_texts, settings=settings), settings.tile_shingles, store)
 
 
@@ -167,6 +168,7 @@ def _groups(sketches: DataFrame, docs: DataFrame, settings: MinHashSettings, sto
     )
     nodes = store(sets.withColumns({"node": F.monotonically_increasing_id(), "text_key": F.col("first.text_key")}))
     components = _linked_nodes(nodes, docs, settings, store)
+    store = for_narrow_rows(store)
     labelled = store(with_label(nodes.select("node", "set_key", "rows", "first"), components))
     groups = labelled.groupBy("label").agg(F.sum("rows").alias("rows"), F.min("first").alias("first"))
     firsts = groups.where(F.col("rows") > 1).select(
@@ -205,7 +207,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = STANDARD_S
         sketches = store(_sketches(docs, settings))
         texts = sketches.select("text_key", "set_key").distinct()
         grouped = texts.join(_groups(sketches, docs, settings, store), "set_key")
-        verdicts = keep(
+        verdicts = for_narrow_rows(keep)(
             grouped.select(
                 F.col("text_key").alias(key),
                 F.col("first_id").alias(first_id),

@@ -6,7 +6,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcarbon.session import scratch_path, shared_folder, temporary_settings
+from fleetcarbon.session import SHUFFLE_PARTITIONS, scratch_path, shared_folder, temporary_settings
 from fleetcarbon.sources.files import FileSystem
 
 Store = Callable[[DataFrame], DataFrame]
@@ -14,6 +14,7 @@ Store = Callable[[DataFrame], DataFrame]
 # Once a table is written, nothing reads the shuffles that led to it.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 * 2**20}
+NARROW_PARTITIONS_PER_TASK = 16
 
 
 def keep(rows: DataFrame) -> DataFrame:
@@ -30,6 +31,20 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
+def for_narrow_rows(store: Store) -> Store:
+    """The same store for rows of a few numbers, of which one task writes several shuffle partitions.
+
+    Partitions are sized for texts. A file for each would hold so few bytes that opening it costs more than reading it.
+    """
+
+    def store_compactly(rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        tasks = int(spark.conf.get(SHUFFLE_PARTITIONS)) // NARROW_PARTITIONS_PER_TASK
+        return store(rows.coalesce(max(tasks, spark.sparkContext.defaultParallelism)))
+
+    return store_compactly
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     with temporary_settings(spark, RELEASE_SHUFFLES):
