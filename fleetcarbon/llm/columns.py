@@ -56,5 +56,6 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 def with_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """The documents that have a label in a column of `labels`, with it as `label`. Of several, the highest counts."""
     given = labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.col(column).cast("int")).dropna()
-    one_each = given.groupBy("doc_id").agg(F.max(column).alias("label"))
+    # Labels grow with the corpus, so they are never broadcast. Hashing them saves sorting the texts.
+    one_each = given.groupBy("doc_id").agg(F.max(column).alias("label")).hint("shuffle_hash")
     return KeyFilter(given, ["doc_id"]).passing(docs.drop("label")).join(one_each, "doc_id")
