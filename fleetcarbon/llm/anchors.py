@@ -73,8 +73,11 @@ class Anchoring:
         """A hash of the symbol of each anchor that a whole window chooses."""
         used = anchors[: firsts.searchsorted(len(data) - self.length, "right")]
         offsets = np.minimum(np.arange(0, self.symbol_bytes, GRAM_BYTES), self.reach)
-        chunks = eight_bytes_at(data)[used[:, None] + offsets]
-        return mix(chunks * GOLDEN_GAMMA + offsets.astype(np.uint64)).sum(axis=1).view(np.int64)
+        chunks, hashes = eight_bytes_at(data), np.empty(len(used), dtype=np.uint64)
+        for first in range(0, len(used), POSITIONS_PER_PASS):
+            some = slice(first, first + POSITIONS_PER_PASS)
+            hashes[some] = mix(chunks[used[some, None] + offsets] * GOLDEN_GAMMA + offsets.view(np.uint64)).sum(axis=1)
+        return hashes.view(np.int64)
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
         """The hashes of each text's symbols, a repeated one no more than twice."""
