@@ -63,7 +63,10 @@ class CleanTable:
             return []
         merged = warehouse.read(self.record).collect()
         if warehouse.is_marked(draft_of(self.name), f"merge_{len(merged)}"):
-            self._publish()
+            last = max(merged, key=lambda row: row.merge_no)
+            # A refresh in between has taken that file in already.
+            if not warehouse.is_marked(self.name, f"{HOLDS_FILE}{last.file_month}"):
+                self._publish()
         return merged
 
     def _describe(self, raw: DataFrame) -> list[Row]:

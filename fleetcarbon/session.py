@@ -32,6 +32,8 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Spreads the few small files of a small fleet over all cores.
     "spark.sql.files.openCostInBytes": "1m",
+    # Ten years are 120 month folders, which are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording Python call sites costs several JVM calls for each column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -59,7 +59,8 @@ class Warehouse:
         """A table written here or by anyone else. Fails if it is missing, or a stopped write left only a part."""
         description = self._description(name)
         if not description:
-            is_unfinished = self.files.exists(f"{self.path(name)}/_temporary") or self.has(draft_of(name))
+            is_moving = self.is_marked(draft_of(name), "moving") and not self.is_marked(draft_of(name), "published")
+            is_unfinished = is_moving or self.files.exists(f"{self.path(name)}/_temporary")
             if is_unfinished or not self.files.exists(self.path(name)):
                 self.require([name])
             return self.spark.read.parquet(self.path(name))

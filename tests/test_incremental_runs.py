@@ -98,6 +98,16 @@ def test_a_merge_after_a_run_adds_only_the_new_file(spark, landing, warehouse):
     assert_as_if_rebuilt(warehouse)
 
 
+def test_a_stopped_merge_that_a_run_overtakes_doubles_no_trip(spark, landing, warehouse, stop_at):
+    send(landing, date(2024, 7, 1), [trip("2024-07-01 10:00:00")])
+    load_new_files(landing, warehouse)
+    with pytest.raises(stop_at("mark_partition", "yellow_clean")):
+        merge_new_files(TripData(spark, warehouse.root), warehouse)
+    run(landing, warehouse)
+    merge_new_files(TripData(spark, warehouse.root), warehouse)
+    assert_as_if_rebuilt(warehouse)
+
+
 def test_a_stopped_revision_is_not_undone_by_the_next_run(spark, landing, warehouse, stop_at):
     before = data_files(warehouse)
     with pytest.raises(stop_at("declare", LOOKUP)):
