@@ -7,6 +7,9 @@ from fleetcarbon.session import build_session
 from fleetcarbon.sources.warehouse import Warehouse
 from tests import tables
 
+# The tables are tiny and the plans many, so the optimising compiler never earns its time back.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +20,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )
