@@ -89,7 +89,7 @@ class ToxicityModel:
     intercept: float = 0.0
     slope: float = 1.0
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def assess(self, texts: pa.Array) -> pa.StructArray:
         words = _words(texts)
         previous, symbols = self.vocabulary.bigrams(words)
         marked, plain = np.flatnonzero(previous | symbols), np.array([OTHER_WORD])
@@ -202,7 +202,7 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the logistic curve by Newton's method, to a histogram of some thousand bins at most."""
-    evidence = _judgement(examples.sparkSession, model)["evidence"]
+    evidence = _assessment(examples.sparkSession, model)["evidence"]
     binned = examples.select(F.round(F.asinh(evidence / EVIDENCE_SCALE), 2).alias("x"), "label")
     histogram = binned.groupBy("x", "label").count().toArrow().sort_by([("x", "ascending"), ("label", "ascending")])
     x, labels, counts = (column.to_numpy() for column in histogram.columns)
@@ -219,9 +219,9 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     return replace(model, intercept=weights[0], slope=weights[1])
 
 
-def _judgement(spark: SparkSession, model: ToxicityModel) -> Column:
+def _assessment(spark: SparkSession, model: ToxicityModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
-    return map_texts(spark, lambda texts: shared.value.judge(texts), "evidence double, score double", text_of())
+    return map_texts(spark, lambda texts: shared.value.assess(texts), "evidence double, score double", text_of())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -230,9 +230,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only `text` is read, all of it. A text that is null or has no words scores 0. Repeated rows get the same score.
     Other columns are passed on, unless they have a result's name, and no rows give no rows.
     """
-    return with_fields(docs, _judgement(docs.sparkSession, model), ["evidence", "score"])
+    return with_fields(docs, _assessment(docs.sparkSession, model), ["evidence", "score"])
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that `score_toxicity` puts below a threshold, with all their columns as they were."""
-    return docs.where(_judgement(docs.sparkSession, model)["score"] < threshold)
+    return docs.where(_assessment(docs.sparkSession, model)["score"] < threshold)

@@ -48,6 +48,7 @@ def test_each_order_is_learned(ids, most_bits):
 def test_damage_to_any_byte_of_a_block_is_noticed():
     block = pack_block(Documents(pa.array([5, None]), np.array([20, 10]), np.arange(30)), 100)
     assert unpack_block(block).doc_ids.to_pylist() == [5, None]
+    # The damage is made up: one bit of each byte in turn.
     for place in range(len(block)):
         with pytest.raises(ValueError, match="checksum"):
             unpack_block(block[:place] + bytes([block[place] ^ 4]) + block[place + 1 :])
