@@ -55,6 +55,7 @@ class CleanTable:
     def _open(self, raw: DataFrame) -> list[Row]:
         """The recorded merges, after finishing the last. A table from the clean stage is taken over as it is."""
         warehouse, table = self.warehouse, TripTable(self.warehouse, self.name)
+        warehouse.recover(self.name)
         if not table.exists():
             table.write(raw.select(*identity_columns(raw)).limit(0))
         if not warehouse.is_marked(self.name, MERGED):
