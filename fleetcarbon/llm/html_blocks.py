@@ -41,6 +41,9 @@ FURNITURE_WORDS = _names(
     "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
+FURNITURE_COMPOUND = re.compile(
+    r"(ad(box|sby|slot|unit)|comment(?!ary)|cookie|menu|promo|sidebar).+|.+(banner|comments?|footer|menu|nav|sidebar)"
+)
 CONTENT_WORDS = _names("article body content entry main post story text")
 # A class such as `has-sidebar` or `tag-social` tells about the page, not about the element.
 DESCRIBING_WORDS = _names("category has no tag with without")
@@ -48,6 +51,7 @@ DESCRIBING_WORDS = _names("category has no tag with without")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # No character has such a number, and Python refuses to read very long ones.
 OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+OPENED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -88,19 +92,32 @@ def _name_words(names: str) -> frozenset[str]:
     return frozenset().union(*(words for words in by_name if not words & DESCRIBING_WORDS))
 
 
+@lru_cache(maxsize=4096)
+def _furniture_marks(tag: str, role: str | None, words: frozenset[str]) -> frozenset[str]:
+    named = {word for word in words if word in FURNITURE_WORDS or FURNITURE_COMPOUND.fullmatch(word)}
+    # On a heading, `header` only means that it heads a section.
+    return (FURNITURE_TAGS & {tag}) | (FURNITURE_ROLES & {role}) | (named - {"header"} if tag in HEADINGS else named)
+
+
 class Page(HTMLParser):
-    """A page's block `elements` in document order, and its visible text `blocks` outside the page furniture."""
+    """A page's block `elements` in document order, and its visible text `blocks` outside the page furniture.
+
+    An element named as both content and furniture, like `related-posts`, is furniture unless the reading is `lenient`.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, lenient: bool = False):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("html")]
         self.blocks: list[Block] = []
+        self._lenient = lenient
         self._open = [self.elements[0]]
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         self.feed(OVERLONG_REFERENCE.sub("\ufffd", html))
-        self.close()
+        # Browsers drop a tag or comment that never ends. Closing would rescan it from each `<`, in quadratic time.
+        if not OPENED_MARKUP.match(self.rawdata):
+            self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -172,8 +189,9 @@ class Page(HTMLParser):
         element.is_content = is_main or is_article or not words.isdisjoint(CONTENT_WORDS)
         if is_main or (element.is_content and above.furniture == {"form"} and not above.article):
             element.furniture = frozenset()
-        if not is_main and (words or role or tag in FURNITURE_TAGS):
-            element.furniture |= (words & FURNITURE_WORDS) | (FURNITURE_TAGS & {tag}) | (FURNITURE_ROLES & {role})
+        if not is_main:
+            trusted = frozenset() if self._lenient and element.is_content else words
+            element.furniture |= _furniture_marks(tag, role, trusted)
         if is_article and not above.article:
             element.article = element
         return element

@@ -28,6 +28,7 @@ MAX_PROSE_LINK_DENSITY = 0.5
 
 POST_TAGS = ("article", "div", "li", "section")
 MAX_BYLINE_CHARS = 60
+MAX_POST_SHARE = 0.8
 SENTENCE_ENDS = ".!?…。"
 THREAD_FACTOR = 0.1
 
@@ -49,6 +50,8 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 def main_text(html: str) -> str:
     page = Page(html)
+    if not page.blocks:
+        page = Page(html, lenient=True)
     _measure(page)
     _find_threads(page)
     _award_points(page)
@@ -85,7 +88,9 @@ def _find_threads(page: Page) -> None:
         if element.tag in POST_TAGS and element.chars:
             alike[element.parent, element.tag, element.classes].append(element)
     for posts in alike.values():
-        if len(posts) > 1 and all(post.has_byline for post in posts):
+        sizes = [post.chars for post in posts]
+        look_like_posts = all(post.has_byline and _link_density(post) <= MAX_PROSE_LINK_DENSITY for post in posts)
+        if look_like_posts and max(sizes) <= MAX_POST_SHARE * sum(sizes):
             for post in posts:
                 post.in_thread = True
     for element in page.elements[1:]:
@@ -126,7 +131,7 @@ def _continues(sibling: Element, best: Element) -> bool:
     is_strong = sibling.points >= SIBLING_SHARE * best.points > 0
     if best.article:
         return is_alike and is_strong
-    return sibling.tag in TEXT_PARTS or is_strong or (is_alike and (bool(best.classes) or best.tag != "div"))
+    return sibling.tag in TEXT_PARTS or is_strong or (is_alike and (bool(best.classes) or best.tag == "section"))
 
 
 def _is_link_list(block: Block) -> bool:

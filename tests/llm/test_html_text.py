@@ -19,7 +19,10 @@ LAYOUTS = {
     "named divs": f"<div id=sideBar>{CHATTER}</div><div class=post>{STORY}</div><div class=comments>{CHATTER}</div>",
     "bare divs": f"<div>{LINKS}</div><div>Buy now</div><div>{STORY}</div><div>All rights reserved</div>",
     "unnamed comments": f"<div class=a>{STORY}</div><div class=b>{POSTS}</div>",
-    "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>",
+    "run-together names": f"<div id=mainnav>{CHATTER}</div><div>{STORY}</div><ol class=commentlist>{CHATTER}</ol>",
+    "layout class": f'<div class="content sidebar-left">{STORY}<div class="sidebar">{CHATTER}</div></div>',
+    "named heading": STORY.replace("<h1>", '<h1 class="section-header" id="related-work">'),
+    "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Buy now<tr><td>All rights reserved</table>",
     "siblings": f'<h1>Title</h1><div class="x"><p>{ONE}<p>{TWO}</div><div>Buy</div><div class="x"><p>{THREE}</div>',
     "wrapped siblings": "<h1>Title</h1>" + "".join(f"<div><div><p>{text}</div></div>" for text in (ONE, TWO, THREE)),
     "sections": f"<article><h1>Title</h1><section><p>{ONE}<p>{TWO}</section><section>{THREE}</section></article>",
@@ -50,8 +53,9 @@ def test_the_article_is_found(layout):
         ("no markup, and 1 < 2", "no markup, and 1 < 2"),
         ("<div><div><p>first</div>-</div><div><div><p>other</div>-</div>", "first"),
         (f"<p>a&#{'9' * 5000};b", "a�b"),
+        ("<p>cut short " + "<a " * 100_000, "cut short"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_small_cases(html, text):
     assert main_text(html) == text
