@@ -12,7 +12,7 @@ from fleetcarbon.operators.cleaning import DECADE_RULES, REPORTING_YEAR, Cleanin
 from fleetcarbon.operators.columns import PICKUP_MONTH, unify
 from fleetcarbon.operators.enrichment import FEATURE_COLUMNS, Factors, enrich, factor_of_fleet, fleet_factors
 from fleetcarbon.operators.frames import stack
-from fleetcarbon.session import concurrently, side_by_side
+from fleetcarbon.session import concurrently, side_by_side, widen_shuffles
 from fleetcarbon.sources.deliveries import months_of
 from fleetcarbon.sources.files import digest, fingerprint
 from fleetcarbon.sources.trip_tables import TripTable
@@ -41,7 +41,8 @@ class TripData:
     these rules, they are read instead of cleaning again. A report then scans a few columns and never
     shuffles whole rows.
 
-    Files are listed on first use. Make a new object to see tables that have changed since.
+    Files are listed on first use. Make a new object to see tables that have changed since. If the session
+    leaves the number of shuffle partitions open, it is raised to fit the raw tables.
     """
 
     def __init__(
@@ -51,6 +52,7 @@ class TripData:
         self.tables = Warehouse(spark, folder)
         self.rules = rules or session_rules(spark)
         self.with_archives = with_archives or self.rules.first_year < REPORTING_YEAR
+        widen_shuffles(spark, (self.tables.path(name) for fleet in FLEETS for name in self.sources(fleet)))
 
     @classmethod
     def decade(cls, spark: SparkSession, folder: str, rules: CleaningRules = DECADE_RULES) -> "TripData":

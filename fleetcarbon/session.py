@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetcarbon.sources.files import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -18,6 +20,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_PARALLEL_ACTIONS = 8
 
+# The partition count that `widen_shuffles` last set, to tell it from one that the user chose.
+WIDENED_PARTITIONS = "spark.fleetcarbon.widenedPartitions"
+
 # Trip rows are about eight times larger in memory than in Parquet, so this yields tasks of about 256 MB.
 PARQUET_BYTES_PER_PARTITION = 32 * 1024**2
 
@@ -52,6 +57,19 @@ def partitions_for(spark: SparkSession, parquet_bytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, min(parquet_bytes // PARQUET_BYTES_PER_PARTITION, MAX_PARTITIONS))
 
 
+def widen_shuffles(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Raise the session's shuffle partitions to what some stored tables need, unless the user chose a number.
+
+    The setting stays and is never lowered, because results are lazy. Spark merges partitions that turn out small.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) not in (None, spark.conf.get(WIDENED_PARTITIONS, None)):
+        return
+    needed = partitions_for(spark, sum(FileSystem(spark, path).size_of(path) for path in paths))
+    if needed > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+        spark.conf.set(WIDENED_PARTITIONS, needed)
+        spark.conf.set(SHUFFLE_PARTITIONS, needed)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, one thread at a time, then put the session back as it was."""

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from fleetcarbon.session import build_session
+from fleetcarbon.session import SHUFFLE_PARTITIONS, WIDENED_PARTITIONS, build_session
 from fleetcarbon.sources.warehouse import Warehouse
 from tests import tables
 
@@ -13,9 +13,9 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A session in a zone with daylight saving, so that any dependence on the zone shows. A task may fail once."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
@@ -28,6 +28,17 @@ def spark():
     return session
 
 
+@pytest.fixture
+def unsized(spark, monkeypatch):
+    """A session that leaves its shuffle partitions open, and to which the sample tables are large."""
+    monkeypatch.setattr("fleetcarbon.session.PARQUET_BYTES_PER_PARTITION", 100)
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    yield spark
+    spark.conf.unset(WIDENED_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, chosen)
+
+
 @pytest.fixture(scope="session")
 def small_city() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -13,7 +13,7 @@ from fleetcarbon.quality.deliveries import monthly_file_coverage
 from fleetcarbon.reports.distributions import top_trips_by_month
 from fleetcarbon.reports.estimates import stratified_trip_sample
 from fleetcarbon.reports.periods import report
-from fleetcarbon.session import CHECKPOINT_SETTING, materialize, shared_folder
+from fleetcarbon.session import CHECKPOINT_SETTING, SHUFFLE_PARTITIONS, materialize, shared_folder
 
 READ_ONLY = [
     name
@@ -61,6 +61,16 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_city, plan_of, query):
     assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, small_city)))
 
 
+def test_shuffles_grow_with_the_tables_unless_the_user_sized_them(unsized, small_city, city):
+    def partitions_after(folder):
+        TripData(unsized, folder)
+        return int(unsized.conf.get(SHUFFLE_PARTITIONS))
+
+    assert 200 < partitions_after(small_city) < partitions_after(city) == partitions_after(small_city)
+    unsized.conf.set(SHUFFLE_PARTITIONS, 5)
+    assert partitions_after(city) == 5
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
