@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetcarbon.llm.columns import with_labels
 from fleetcarbon.llm.mixing import DomainClassifier, Recipe, fit_domain_classifier
+from fleetcarbon.session import widen_shuffles
 
 LOW_QUALITY = "low_quality"
 
@@ -13,7 +14,10 @@ STANDARD_RECIPE = Recipe(shares={LOW_QUALITY: 0.02}, flattening=0.5)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """A table of the folder. If the session leaves the number of shuffle partitions open, it is raised to fit."""
+    path = f"{folder}/{name}.parquet"
+    widen_shuffles(spark, [path])
+    return spark.read.parquet(path)
 
 
 def standard_domain_classifier(spark: SparkSession, folder: str) -> DomainClassifier:

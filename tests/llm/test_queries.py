@@ -12,6 +12,7 @@ from fleetcarbon.llm import queries
 from fleetcarbon.llm.__main__ import main
 from fleetcarbon.llm.scratch import working_tables
 from fleetcarbon.llm.tables import read_table
+from fleetcarbon.session import SHUFFLE_PARTITIONS
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import BLANK_TEXTS, bag, documents, edited, insulting, prose
 
@@ -82,6 +83,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(packed.select("doc_id")) == bag(mixed.select("doc_id"))
 
 
+def test_shuffles_grow_with_the_corpus(unsized, small_city):
+    read_table(unsized, small_city, "documents")
+    assert int(unsized.conf.get(SHUFFLE_PARTITIONS)) > 1000
+
+
 def test_working_tables_are_removed_when_their_block_ends(spark):
     with working_tables(spark) as store:
         files = [Path(name.removeprefix("file:")) for name in store(spark.range(3)).inputFiles()]
