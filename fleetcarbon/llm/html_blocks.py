@@ -37,16 +37,19 @@ FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
 FURNITURE_ROLES = _names("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search")
 FURNITURE_WORDS = _names(
     "ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright discussion disqus foot footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    "comments consent cookie cookies copyright cta discussion disqus foot footer gdpr header login masthead menu "
+    "modal nav navbar navigation newsletter notice overlay pager pagination popup promo recommended related replies "
+    "reply respond share sharing side sidebar signup social sponsor sponsored subscribe teasers toast toolbar topbar "
+    "trending widget"
 )
 FURNITURE_COMPOUND = re.compile(
     r"(ad(box|sby|slot|unit)|comment(?!ary)|cookie|menu|promo|sidebar).+|.+(banner|comments?|footer|menu|nav|sidebar)"
 )
 CONTENT_WORDS = _names("article body content entry main post story text")
-# A class such as `has-sidebar` or `tag-social` tells about the page, not about the element.
-DESCRIBING_WORDS = _names("category has no tag with without")
+# A class such as `has-sidebar`, `tag-social` or `comments-open` tells about the page, not about the element.
+DESCRIBING_WORDS = _names("category closed disabled enabled has no open tag with without")
+# Furniture that stands above the article, and swallows it if its end tag is missing.
+LEADING_FURNITURE = _names("header nav")
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # No character has such a number, and Python refuses to read very long ones.
@@ -76,7 +79,9 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     has_byline: bool = False
+    is_dated: bool = False
     in_thread: bool = False
+    in_reply: bool = False
 
 
 @dataclass(slots=True)
@@ -102,7 +107,8 @@ def _furniture_marks(tag: str, role: str | None, words: frozenset[str]) -> froze
 class Page(HTMLParser):
     """A page's block `elements` in document order, and its visible text `blocks` outside the page furniture.
 
-    An element named as both content and furniture, like `related-posts`, is furniture unless the reading is `lenient`.
+    A `lenient` reading also takes elements named as both content and furniture, like `related-posts`, those hidden
+    only from screen readers, and an article inside a header or menu that never ends.
     """
 
     def __init__(self, html: str, lenient: bool = False):
@@ -110,6 +116,7 @@ class Page(HTMLParser):
         self.elements = [Element("html")]
         self.blocks: list[Block] = []
         self._lenient = lenient
+        self._never_ended = {tag for tag in LEADING_FURNITURE if lenient and f"</{tag}" not in html.lower()}
         self._open = [self.elements[0]]
         self._open_tags = Counter()
         self._pieces: list[str] = []
@@ -129,6 +136,8 @@ class Page(HTMLParser):
             self.handle_data(" ")
         elif tag == "a":
             self.handle_endtag("a")
+        elif tag == "time":
+            self._block_element().is_dated = True
         if tag not in VOID:
             element = self._new_element(tag, dict(attrs))
             self._open.append(element)
@@ -182,12 +191,14 @@ class Page(HTMLParser):
             element.classes = attributes.get("class") or ""
             # The id of a heading is usually made from its text, and says nothing about its role.
             own_id = "" if tag in HEADINGS else attributes.get("id") or ""
-            words = _name_words(f"{element.classes} {own_id}")
+            words = _name_words(f"{element.classes} {own_id} {attributes.get('itemprop') or ''}")
+            element.is_hidden |= attributes.get("aria-hidden") == "true" and tag in BLOCKS and not self._lenient
             element.is_hidden |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
 
         is_main, is_article = "main" in (tag, role), "article" in (tag, role)
         element.is_content = is_main or is_article or not words.isdisjoint(CONTENT_WORDS)
-        if is_main or (element.is_content and above.furniture == {"form"} and not above.article):
+        is_swallowed = is_article and above.furniture <= self._never_ended
+        if is_main or is_swallowed or (element.is_content and above.furniture == {"form"} and not above.article):
             element.furniture = frozenset()
         if not is_main:
             trusted = frozenset() if self._lenient and element.is_content else words

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetcarbon.llm.columns import text_of
-from fleetcarbon.llm.html_blocks import PARAGRAPHS, TEXT_PARTS, Block, Element, Page
+from fleetcarbon.llm.html_blocks import HEADINGS, PARAGRAPHS, TEXT_PARTS, Block, Element, Page
 from fleetcarbon.llm.workers import map_texts
 
 COMMAS = ",،、，"
@@ -39,6 +39,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space becomes single spaces, and blocks are joined in page order by
     one space. Null html, and a page with nothing but furniture, give the empty text. Broken markup is read as far
     as it makes sense, and pages of any length or depth are read whole. Of equally good containers the first wins.
+    Several nested articles or dated posts that follow the article's last prose are taken for comments.
     Rows are independent, so repeated rows stay. Other columns are passed on, and an existing `text` is replaced.
     """
     return pages.withColumn("text", map_texts(pages.sparkSession, _main_texts, "string", text_of("html")))
@@ -49,9 +50,10 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 
 def main_text(html: str) -> str:
-    page = Page(html)
-    if not page.blocks:
-        page = Page(html, lenient=True)
+    return _article_text(Page(html)) or _article_text(Page(html, lenient=True))
+
+
+def _article_text(page: Page) -> str:
     _measure(page)
     _find_threads(page)
     _award_points(page)
@@ -65,7 +67,12 @@ def main_text(html: str) -> str:
     for element in page.elements:
         if element.parent in kept or (element.parent is best.parent and _continues(element, best)):
             kept.add(element)
-    return " ".join(block.text for block in page.blocks if block.element in kept and not _is_link_list(block))
+    blocks = [block for block in page.blocks if block.element in kept and not _is_link_list(block)]
+    return " ".join(block.text for block in _without_replies(blocks))
+
+
+def _is_label(block: Block) -> bool:
+    return len(block.text) <= MAX_BYLINE_CHARS and block.text[-1] not in SENTENCE_ENDS
 
 
 def _measure(page: Page) -> None:
@@ -73,28 +80,52 @@ def _measure(page: Page) -> None:
         element = block.element
         element.chars += len(block.text)
         element.link_chars += block.link_chars
-        is_label = len(block.text) <= MAX_BYLINE_CHARS and block.text[-1] not in SENTENCE_ENDS
-        element.has_byline |= is_label and (block.link_chars > 0 or element.tag not in TEXT_PARTS)
+        element.has_byline |= _is_label(block) and (block.link_chars > 0 or element.tag not in TEXT_PARTS)
     for element in reversed(page.elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
-        element.parent.has_byline |= element.has_byline and element.chars <= MAX_BYLINE_CHARS
+        if element.chars <= MAX_BYLINE_CHARS:
+            element.parent.has_byline |= element.has_byline
+            element.parent.is_dated |= element.is_dated
 
 
 def _find_threads(page: Page) -> None:
-    """Mark comments and teasers that no name gives away: like siblings that each have a byline or a short link."""
+    """Mark comments and teasers that no name gives away: like siblings that each have a byline or a short link.
+
+    The steps of a guide look the same, so only posts that are dated, or articles within an article, count as replies.
+    """
     alike = defaultdict(list)
     for element in page.elements:
         if element.tag in POST_TAGS and element.chars:
             alike[element.parent, element.tag, element.classes].append(element)
     for posts in alike.values():
         sizes = [post.chars for post in posts]
-        look_like_posts = all(post.has_byline and _link_density(post) <= MAX_PROSE_LINK_DENSITY for post in posts)
-        if look_like_posts and max(sizes) <= MAX_POST_SHARE * sum(sizes):
+        if max(sizes) > MAX_POST_SHARE * sum(sizes) or max(map(_link_density, posts)) > MAX_PROSE_LINK_DENSITY:
+            continue
+        are_nested = all(post.tag == "article" and post.article is not post for post in posts)
+        if are_nested or all(post.has_byline for post in posts):
             for post in posts:
-                post.in_thread = True
+                post.in_thread, post.in_reply = True, are_nested or post.is_dated
     for element in page.elements[1:]:
         element.in_thread |= element.parent.in_thread
+        element.in_reply |= element.parent.in_reply
+
+
+def _is_own_prose(block: Block) -> bool:
+    return not (block.element.in_reply or block.element.tag in HEADINGS or _is_label(block))
+
+
+def _without_replies(blocks: list[Block]) -> list[Block]:
+    """Drop the replies after the article's last prose, and their heading. A text that is all replies stays."""
+    prose = [place for place, block in enumerate(blocks) if _is_own_prose(block)]
+    end = prose[-1] + 1 if prose else len(blocks)
+    kept = blocks[:end]
+    for block in blocks[end:]:
+        if not block.element.in_reply:
+            kept.append(block)
+        elif len(kept) > end and kept[-1].element.tag in HEADINGS:
+            kept.pop()
+    return kept
 
 
 def _award_points(page: Page) -> None:

@@ -11,6 +11,8 @@ ONE, TWO, THREE = (f"{prose(seed, 20)}, {prose(-seed, 20)}." for seed in (1, 2,
 STORY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>", f"Title {ONE} {TWO} {THREE}"
 CHATTER = "".join(f"<p>{prose(seed, 60, 'south')}, yes, no, maybe.</p>" for seed in range(8))
 POSTS = "".join(f"<div><div>Reader {seed}, today</div><p>{prose(seed, 60)}, yes.</div>" for seed in range(8))
+REPLIES = "".join(f"<article><p>{prose(seed, 60)}, yes.</article>" for seed in range(8))
+DATED_POSTS = POSTS.replace("today", "<time>today</time>")
 LINKS = "<ul>" + "".join(f'<li><a href="/{seed}">{prose(seed, 9, "east")}</a>' for seed in range(30)) + "</ul>"
 FRAGMENTS = [" ", *'< > </ <! <![ ]> <!-- --> <? & &# ; " = / p a div li td svg script x'.split()]
 
@@ -35,6 +37,16 @@ LAYOUTS = {
     "page-wide wrappers": f'<body class="sidebar"><form><div class="has-sidebar"><main>{STORY}</main></div></form>',
     "scripts": f'<title>Tab</title><script>s = "</p><p>no"</script><div>{STORY}<style>p {{}}</style><!-- no --></div>',
     "deep": "<div>" * 5000 + STORY,
+    "nested articles": f"<article>{STORY}<section><h2>Your views</h2>{REPLIES}</section></article>",
+    "article in a wrapper article": f"<article><article>{STORY}</article></article>",
+    "state classes": f'<div>Buy now</div><div class="nav-closed"><article class="post comments-open">{STORY}</article>',
+    "layout class and a stray link": f'<a href="#top">Skip</a><div class="content sidebar-left">{STORY}</div>',
+    "microdata": f'<div itemprop="articleBody">{STORY}<div itemprop="comment">{CHATTER}</div></div>',
+    "hidden from readers": f'<article>{STORY}<div aria-hidden="true">{CHATTER}</div></article>',
+    "teasers and overlays": f"<main>{STORY}<div class=teasers>{CHATTER}</div><div id=overlay>{CHATTER}</div></main>",
+    "behind a dialog": f'<div aria-hidden="true">{STORY}</div><div role="dialog">{CHATTER}</div>',
+    "menu left open": f"<header><nav>{LINKS}<article>{STORY}</article><footer>{CHATTER}</footer>",
+    "dated posts beside the story": f"<div>{STORY}<div><h2>Your views</h2>{DATED_POSTS}</div></div>",
 }
 
 
@@ -54,8 +66,12 @@ def test_the_article_is_found(layout):
         ("<div><div><p>first</div>-</div><div><div><p>other</div>-</div>", "first"),
         (f"<p>a&#{'9' * 5000};b", "a�b"),
         ("<p>cut short " + "<a " * 100_000, "cut short"),
+        (f"<article><p>{ONE}" + f"<div><div>Step</div><p>{TWO}</div>" * 2, f"{ONE} Step {TWO} Step {TWO}"),
+        (f"<article><h1>Live!</h1><article><p>{ONE}</article><article><p>{TWO}</article>", f"Live! {ONE} {TWO}"),
+        (f"<article><p>{ONE}<article><p>{TWO}<p>{THREE}</article>", f"{ONE} {TWO} {THREE}"),
+        (f"<aside><article>{CHATTER}</article></aside><div id=comments><article>{CHATTER}</article></div>", ""),
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_small_cases(html, text):
     assert main_text(html) == text
