@@ -5,6 +5,9 @@ which it reads labels and benchmark items. All but the last return rows of their
 were, whatever extra columns there are. All read whole texts, and give no rows for no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcarbon.llm.columns import with_labels
@@ -15,9 +18,12 @@ from fleetcarbon.llm.queries import describe_token_files
 from fleetcarbon.llm.tables import STANDARD_RECIPE, read_table, standard_domain_classifier
 from fleetcarbon.llm.token_files import write_token_files
 from fleetcarbon.llm.toxicity import drop_toxic, fit_toxicity_model
-from fleetcarbon.session import scratch_path
+from fleetcarbon.session import build_session, scratch_path
+from fleetcarbon.sources.files import fingerprint
 from fleetcarbon.sources.warehouse import Warehouse
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Null, empty and repeated rows stay."""
@@ -59,11 +65,34 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next to read.
 
-    The results, and the token files in `tokens`, go to a new folder `out_dir` or else to the shared folder.
+    The results, and the token files in `tokens`, go to `out_dir` or else to the shared folder. Given the same
+    `out_dir` again, it skips the stages that were finished from the same input files. Token files are never
+    replaced: those of a stopped run, or of other input, raise FileExistsError before any stage starts.
     """
     results, docs = Warehouse(spark, out_dir), read_table(spark, sf_dir, "documents")
+    version = fingerprint(spark, [f"{sf_dir}/{name}.parquet" for name in INPUT_TABLES])
+    tokens, (last_stage, _) = f"{results.root}/tokens", STAGES[-1]
+    if results.files.names_in(tokens) and not results.is_marked(last_stage, version):
+        raise FileExistsError(f"{tokens} is left from a stopped run or from other input; remove it and run again")
     for name, stage in STAGES:
-        options = {"folder": f"{results.root}/tokens"} if stage is pack_tokens else {}
-        results.write(name, stage(spark, docs, sf_dir, **options))
+        if not results.is_marked(name, version):
+            options = {"folder": tokens} if stage is pack_tokens else {}
+            results.write(name, stage(spark, docs, sf_dir, **options))
+            results.mark(name, version)
         docs = results.read(name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and show how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder of documents, labels and benchmark, each NAME.parquet")
+    parser.add_argument("out_dir", help="folder for the stages' results and the token files")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    run(spark, args.tables, args.out_dir)
+    Warehouse(spark, args.out_dir).row_counts(name for name, _ in STAGES).show()
+
+
+if __name__ == "__main__":
+    main()

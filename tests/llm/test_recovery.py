@@ -1,10 +1,11 @@
-"""Tasks that write files or number rows give the same result when they are lost and run again."""
+"""Lost tasks and stopped pipelines give the same result when they run again."""
 
 from itertools import islice
 
 import pytest
 from pyspark import TaskContext
 
+import corpus_pipeline
 from fleetcarbon.llm import queries
 from tests.llm.corpus import bag
 
@@ -44,3 +45,21 @@ def test_repeated_tasks_neither_lose_nor_double_a_row(spark, small_city, monkeyp
         monkeypatch.setattr(frame_type, "mapInArrow", disturbed)
         assert bag(query(spark, small_city)) == expected
         assert any(log.iterdir())
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, small_city, city, stop_at, tmp_path, capsys):
+    def stored_files():
+        return set(tmp_path.glob("*/part-*"))
+
+    with pytest.raises(stop_at("write", "decontamination")):
+        corpus_pipeline.run(spark, small_city, str(tmp_path))
+    before_the_stop = stored_files()
+    corpus_pipeline.main([small_city, str(tmp_path)])
+    finished = stored_files()
+    assert before_the_stop and before_the_stop < finished
+    assert "near_duplicates" in capsys.readouterr().out
+
+    assert bag(corpus_pipeline.run(spark, small_city, str(tmp_path))) == bag(corpus_pipeline.run(spark, small_city))
+    with pytest.raises(FileExistsError, match="other input"):
+        corpus_pipeline.run(spark, city, str(tmp_path))
+    assert stored_files() == finished
