@@ -35,10 +35,14 @@ STEPS_PER_TABLE = 8
 class Recipe:
     """The wanted mixture.
 
-    `shares` fixes the share of tokens of some domains. The others divide the rest by their size to the power of
+    `shares` fixes the share of tokens of some domains. One in `ceilings` starts from its share of the corpus, and
+    its target never exceeds the given share of the mixture. The others divide the rest by their size to the power of
     `flattening`: 1 keeps their proportions and 0 makes them equal. Domains without tokens are left out and the
-    shares scaled to add up to 1. No document is drawn more than `max_rate` times in expectation. Without a
-    `budget` of tokens, it is the corpus's size, or less if a domain would need over `max_use` of what it can give.
+    shares scaled to add up to 1. No document is drawn more than `max_rate` times in expectation.
+
+    A domain that cannot fill its share of the `budget` of tokens gives what it can, and the others make up for it
+    as far as they can. Without a `budget` it is the corpus's size; then no domain gives over `max_use` of what it
+    can, nor over its entry in `shares` of that size, and `flattening` only shows if `max_rate` allows repeats.
     The fit ends when a step moves no domain by more than `tolerance` of the budget.
     """
 
@@ -49,22 +53,53 @@ class Recipe:
     max_use: float = 0.9
     tolerance: float = 2e-4
     seed: int = 0
+    ceilings: Mapping[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
-        if min(self.shares.values(), default=0) < 0 or self.max_rate <= 0 or self.tolerance <= 0:
-            raise ValueError("Shares must not be negative, and max_rate and tolerance must be positive")
+        if min([0, *self.shares.values(), *self.ceilings.values()]) < 0 or self.max_rate <= 0 or self.tolerance <= 0:
+            raise ValueError("Shares and ceilings must not be negative, and max_rate and tolerance must be positive")
 
     def targets(self, available: Mapping[str, float]) -> dict[str, float]:
         """The tokens wanted of each domain, given those that there are."""
-        present = {domain: tokens for domain, tokens in available.items() if tokens > 0}
-        shares = {domain: share for domain, share in self.shares.items() if domain in present}
+        shares, size = self._filled_shares(available), sum(available.values())
+        limits = {domain: self.max_rate * available[domain] for domain in shares}
+        if self.budget is None:
+            fixed = {domain: shares[domain] * size for domain in shares if domain in self.shares}
+            limits = {domain: min(self.max_use * limit, fixed.get(domain, size)) for domain, limit in limits.items()}
+        ceilings = {domain: self.ceilings[domain] for domain in shares if domain in self.ceilings}
+        budget = min(size if self.budget is None else self.budget, _largest_mixture(limits, ceilings))
+        limits |= {domain: min(limits[domain], ceiling * budget) for domain, ceiling in ceilings.items()}
+        return dict.fromkeys(available, 0.0) | _spread(budget, shares, limits)
+
+    def _filled_shares(self, available: Mapping[str, float]) -> dict[str, float]:
+        present = {domain: n for domain, n in available.items() if n > 0 and self.ceilings.get(domain) != 0}
+        size = sum(present.values())
+        shares = {name: min(top, present[name] / size) for name, top in self.ceilings.items() if name in present}
+        shares |= {domain: share for domain, share in self.shares.items() if domain in present}
         sizes = {domain: tokens**self.flattening for domain, tokens in present.items() if domain not in shares}
         rest = max(0.0, 1 - sum(shares.values()))
         shares |= {domain: rest * size / sum(sizes.values()) for domain, size in sizes.items()}
-        shares = {domain: share / sum(shares.values()) for domain, share in shares.items() if share > 0}
-        limits = [self.max_use * self.max_rate * present[domain] / share for domain, share in shares.items()]
-        budget = min([sum(present.values()), *limits]) if self.budget is None else self.budget
-        return {domain: budget * shares.get(domain, 0.0) for domain in available}
+        return {domain: share / sum(shares.values()) for domain, share in shares.items() if share > 0}
+
+
+def _largest_mixture(limits: Mapping[str, float], ceilings: Mapping[str, float]) -> float:
+    """The most tokens that the domains can give together while none exceeds its ceiling's share of them."""
+    total, free, room = sum(limits.values()), dict(limits), 1.0
+    for domain in sorted(ceilings, key=lambda name: limits[name] / ceilings[name], reverse=True):
+        del free[domain]
+        room -= ceilings[domain]
+        if round(room, 12) > 0:
+            total = min(total, sum(free.values()) / room)
+    return total
+
+
+def _spread(budget: float, shares: Mapping[str, float], limits: Mapping[str, float]) -> dict[str, float]:
+    """Divide a budget by shares. The scarcest domains go first, so what they cannot give falls to the others."""
+    order, targets = sorted(shares, key=lambda name: limits[name] / shares[name]), {}
+    for place, domain in enumerate(order):
+        targets[domain] = min(limits[domain], budget * (shares[domain] / sum(shares[name] for name in order[place:])))
+        budget -= targets[domain]
+    return targets
 
 
 @dataclass(frozen=True)

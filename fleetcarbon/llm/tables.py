@@ -9,8 +9,8 @@ from fleetcarbon.session import widen_shuffles
 
 LOW_QUALITY = "low_quality"
 
-# Poor text is held to 2% of the tokens, and the languages share the rest by the root of their size.
-STANDARD_RECIPE = Recipe(shares={LOW_QUALITY: 0.02}, flattening=0.5)
+# Poor text gets at most 2% of the tokens. Languages share the rest by the root of their size, as far as they last.
+STANDARD_RECIPE = Recipe(ceilings={LOW_QUALITY: 0.02}, flattening=0.5)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Fitted rates meet the targets in expectation, stay within their bounds, and are drawn as stated."""
 
+from dataclasses import replace
+
 import pytest
 
 from fleetcarbon.llm.mixing import MAX_DOMAINS, Recipe, draw_mixture, fit_domain_classifier, fit_mixture, with_rates
+from fleetcarbon.llm.tables import LOW_QUALITY, STANDARD_RECIPE
 from fleetcarbon.operators.frames import local_frame
 from tests.llm.corpus import BLANK_TEXTS, SYLLABLES, bag, documents, prose
 
@@ -47,12 +50,41 @@ def test_a_target_out_of_reach_is_approached_within_the_bounds(spark, classifier
 
 
 def test_shares_are_filled_in_and_scaled():
-    targets = Recipe({"junk": 0.1, "absent": 0.5}).targets({"large": 900, "small": 100, "junk": 500, "absent": 0})
+    recipe, available = Recipe({"junk": 0.1, "absent": 0.5}), {"large": 900, "small": 100, "junk": 500, "absent": 0}
+    assert recipe.targets(available) == pytest.approx({"large": 810, "small": 90, "junk": 150, "absent": 0})
+    targets = replace(recipe, budget=400).targets(available)
     assert targets == pytest.approx({"large": 270, "small": 90, "junk": 40, "absent": 0})
     with pytest.raises(ValueError, match="negative"):
         Recipe({"junk": -1})
 
 
+def test_what_a_scarce_domain_cannot_give_is_spread_over_the_others():
+    targets = Recipe({"a": 0.3, "b": 0.2, "rare": 0.5}, budget=1000).targets({"a": 5000, "b": 5000, "rare": 10})
+    assert targets == pytest.approx({"a": 594, "b": 396, "rare": 10})
+
+
+@pytest.mark.parametrize(
+    ("ceilings", "junk", "wanted"),
+    [({"junk": 0.02}, 1, 0.9), ({"junk": 0.02}, 5000, 18), ({"junk": 0}, 1, 0), ({"junk": 0.5, "good": 1}, 5000, 882)],
+)
+def test_a_ceiling_lowers_only_its_own_domain(ceilings, junk, wanted):
+    targets = Recipe(ceilings=ceilings).targets({"good": 980, "junk": junk})
+    assert targets == pytest.approx({"good": 882, "junk": wanted})
+
+
+@pytest.mark.parametrize(("n_rare", "n_poor"), [(0, 0), (1, 0), (1, 100)])
+def test_clean_texts_are_kept_when_a_language_is_rare_or_poor_text_is_absent(spark, n_rare, n_poor):
+    # The made-up eastern language stands for poor text.
+    domains = {"north": "north", "south": "south", "east": LOW_QUALITY}
+    labelled = [(prose(-seed, 200, language), domains[language]) for language in domains for seed in range(1, 20)]
+    sizes = {"north": 300, "south": n_rare, "east": n_poor}
+    docs = documents(spark, enumerate(prose(seed, 100, name) for name, size in sizes.items() for seed in range(size)))
+    mixture = fit_mixture(docs, fit_domain_classifier(local_frame(spark, labelled, LABELLED)), STANDARD_RECIPE)
+    clean = with_rates(docs, mixture).where(f"doc_id < {300 + n_rare}").collect()
+    assert [row.rate for row in clean] == pytest.approx([0.9] * (300 + n_rare), abs=0.001)
+    assert mixture.expected[LOW_QUALITY] / sum(mixture.expected.values()) == pytest.approx(n_poor and 0.02, abs=1e-4)
+
+
 def test_without_labels_all_texts_are_one_domain_and_too_many_domains_are_refused(spark):
     mixture = fit_mixture(documents(spark, ROWS[:3]), fit_domain_classifier(local_frame(spark, [], LABELLED)), Recipe())
     assert [row.rate for row in mixture.rates.collect()] == [0.9] * 3
