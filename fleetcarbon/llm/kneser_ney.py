@@ -4,9 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetcarbon.llm.scratch import keep
+
 DISCOUNT = 0.75
 
 # The symbol of all words that have none of their own.
@@ -80,3 +82,70 @@ def _discounted(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
         return lower_order
     own = np.maximum(counts - DISCOUNT, 0) / counts.sum()
     return own + (1 - own.sum()) * lower_order
+
+
+@dataclass(frozen=True)
+class BigramTables:
+    """The models of all classes as stored tables of any size, with a column for the class at each index i.
+
+    `shares` has `share_i` by `previous` and `symbol`, `backoffs` has `backoff_i` by `previous`, and `after_other`
+    has `after_other_i`, the probability after any other word, by `symbol`.
+    """
+
+    n_classes: int
+    shares: DataFrame
+    backoffs: DataFrame
+    after_other: DataFrame
+
+    def with_probabilities(self, bigrams: DataFrame) -> DataFrame:
+        """Append `p_i`, the probability of `symbol` after `previous` in class i."""
+        rows = bigrams.join(self.shares, ["previous", "symbol"], "left").join(self.backoffs, "previous", "left")
+        rows = rows.join(self.after_other, "symbol", "left")
+
+        def probability(i: int) -> Column:
+            lower = F.col(f"after_other_{i}")
+            after_particular = F.coalesce(f"share_{i}", F.lit(0.0)) + F.coalesce(f"backoff_{i}", F.lit(1.0)) * lower
+            return F.when(F.col("previous") == OTHER_WORD, lower).otherwise(after_particular).alias(f"p_{i}")
+
+        return rows.select(*bigrams.columns, *map(probability, range(self.n_classes)))
+
+
+def fit_bigram_tables(counts: DataFrame, n_classes: int, symbols: DataFrame) -> BigramTables:
+    """The estimates of `fit_bigram_models` for every bigram, computed and kept on the cluster.
+
+    `symbols` lists each `symbol` once, `OTHER_WORD` too. They may be any numbers.
+    """
+    classes = range(n_classes)
+    own = [F.when(F.col("label") == i, F.col("n")) for i in classes]
+    histories = counts.groupBy("previous").agg(
+        *[F.sum(own[i]).alias(f"total_{i}") for i in classes],
+        *[F.coalesce(DISCOUNT * F.count(own[i]) / F.sum(own[i]), F.lit(1.0)).alias(f"backoff_{i}") for i in classes],
+    )
+    histories = keep(histories)
+    shares = counts.join(histories, "previous").groupBy("previous", "symbol")
+    shares = keep(shares.agg(*[F.max((own[i] - DISCOUNT) / F.col(f"total_{i}")).alias(f"share_{i}") for i in classes]))
+
+    contexts = {f"contexts_{i}": F.count(own[i]) for i in classes} | {"pooled": F.count_distinct("previous")}
+    seen = counts.groupBy("symbol").agg(*[n.alias(name) for name, n in contexts.items()])
+    rows = symbols.join(seen, "symbol", "left").fillna(0)
+    totals = rows.agg(
+        F.count("*").alias("n_symbols"),
+        *[F.struct(F.sum(name), F.count_if(F.col(name) > 0)).alias(name) for name in contexts],
+    ).first()
+
+    def discounted(name: str, lower_order: Column) -> Column:
+        total, n_seen = totals[name]
+        if not total:
+            return lower_order
+        return (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + DISCOUNT * n_seen * lower_order) / total
+
+    shared = discounted("pooled", F.lit(1 / totals["n_symbols"]))
+    other = histories.where(F.col("previous") == OTHER_WORD).first()
+    after_other = {
+        f"after_other_{i}": F.coalesce(f"share_{i}", F.lit(0.0))
+        + (other[f"backoff_{i}"] if other else 1.0) * discounted(f"contexts_{i}", shared)
+        for i in classes
+    }
+    rows = rows.join(shares.where(F.col("previous") == OTHER_WORD), "symbol", "left").withColumns(after_other)
+    backoffs = histories.select("previous", *[f"backoff_{i}" for i in classes])
+    return BigramTables(n_classes, shares, backoffs, keep(rows.select("symbol", *after_other)))

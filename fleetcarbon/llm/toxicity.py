@@ -13,14 +13,15 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcarbon.llm.columns import text_of, with_fields, with_sparse_facts
-from fleetcarbon.llm.kneser_ney import OTHER_WORD, BigramModel, fit_bigram_models
-from fleetcarbon.llm.scratch import Store, working_tables
+from fleetcarbon.llm.columns import text_key, text_of, with_fields, with_sparse_facts
+from fleetcarbon.llm.kneser_ney import OTHER_WORD, BigramModel, BigramTables, fit_bigram_models, fit_bigram_tables
+from fleetcarbon.llm.scratch import Store, keep, working_tables
 from fleetcarbon.llm.words import LOW_BYTES, NOT_ASCII_PUNCTUATION, Words, eight_bytes_at, mix, shingle_sets
 from fleetcarbon.llm.workers import Batches, map_batches, map_texts, record_array, text_slices
+from fleetcarbon.operators.frames import fresh_name
 
 STEM_BYTES = (4, 5, 6, 7)
 
@@ -29,7 +30,7 @@ MIN_SIGNIFICANCE = 10.8
 # With many labels even slight differences are significant, so one class must also use a term twice as often.
 MIN_RATE_RATIO = 2
 
-# These two bound the model, which is broadcast.
+# A model within both bounds is broadcast. A larger one stays in tables that are joined, and gives the same scores.
 MAX_TERMS = 100_000
 MAX_BIGRAMS = 1_000_000
 
@@ -80,6 +81,10 @@ class Vocabulary:
         previous[words.bounds] = OTHER_WORD
         return previous[:-1], symbols
 
+    def keys(self, symbols: np.ndarray) -> np.ndarray:
+        """The signed hashes of some symbols' terms, which are the same in every vocabulary. `OTHER_WORD` stays."""
+        return np.concatenate([[OTHER_WORD], self._terms.view(np.int64)])[symbols]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -99,33 +104,116 @@ class ToxicityModel:
         score = _logistic(self.intercept + self.slope * np.arcsinh(evidence / EVIDENCE_SCALE))
         return record_array(evidence=evidence, score=np.where(words.counts > 0, score, 0.0))
 
+    def with_assessment(self, docs: DataFrame, name: str) -> DataFrame:
+        """Append a struct of each row's `evidence` and `score`."""
+        spark, fields = docs.sparkSession, "evidence double, score double"
+        shared = spark.sparkContext.broadcast(self)
+        return docs.withColumn(name, map_texts(spark, lambda texts: shared.value.assess(texts), fields, text_of()))
+
     def _log_ratios(self, previous: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         return np.log(self.toxic.probabilities(previous, symbols) / self.ordinary.probabilities(previous, symbols))
 
 
+@dataclass(frozen=True)
+class StoredToxicityModel:
+    """A model too large to broadcast. `terms` has each term's hash as `key`, which is also its symbol in `bigrams`."""
+
+    terms: DataFrame
+    bigrams: BigramTables
+    intercept: float = 0.0
+    slope: float = 1.0
+
+    def with_assessment(self, docs: DataFrame, name: str) -> DataFrame:
+        """Append a struct of each row's `evidence` and `score`."""
+        with working_tables(docs.sparkSession) as store:
+            texts = store(docs.select(text_key().alias("id"), text_of().alias("text")).dropDuplicates(["id"]))
+            bigrams = self.bigrams.with_probabilities(_joined_bigrams(texts, self.terms, "id"))
+            evidence = F.sum(F.col("n") * F.log(F.col("p_1") / F.col("p_0"))) / F.sum("n")
+            found = keep(bigrams.groupBy("id").agg(evidence.alias("evidence")))
+        logit = float(self.intercept) + float(self.slope) * F.asinh(F.col("evidence") / EVIDENCE_SCALE)
+        key, score = fresh_name(), (0.5 + 0.5 * F.tanh(logit / 2)).alias("score")
+        found = found.select(F.col("id").alias(key), F.struct("evidence", score).alias(name))
+        wordless = F.struct(F.lit(0.0).alias("evidence"), F.lit(0.0).alias("score"))
+        joined = docs.withColumn(key, text_key()).join(found, key, "left").drop(key)
+        return joined.withColumn(name, F.coalesce(name, wordless))
+
+
+Model = ToxicityModel | StoredToxicityModel
+
+
 def _logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def fit_toxicity_model(
-    labelled: DataFrame, max_terms: int = MAX_TERMS, max_bigrams: int = MAX_BIGRAMS
-) -> ToxicityModel:
+def fit_toxicity_model(labelled: DataFrame, max_terms: int = MAX_TERMS, max_bigrams: int = MAX_BIGRAMS) -> Model:
     """Learn from all rows of a table of `text` and `label`, which is 1 for toxic and 0 for ordinary texts.
 
     Rows with another or no label are skipped. Copies and close variants count once per label, or the rare words
     of one much-copied text would pass for toxic. With no toxic row, or no rows at all, nothing is found toxic.
+    Every significant term and every bigram counts; the two bounds only decide whether the model is broadcast.
     """
-    spark = labelled.sparkSession
-    with working_tables(spark) as store:
+    with working_tables(labelled.sparkSession) as store:
         examples = _one_per_family(labelled, store)
-        vocabulary = _significant_terms(examples, max_terms)
-        shared = spark.sparkContext.broadcast(vocabulary)
-        counts = _tally(examples, lambda words: _bigram_keys(words, shared.value)).select(
-            "label", F.expr(f"key div {len(vocabulary)} AS previous"), F.expr(f"key % {len(vocabulary)} AS symbol"), "n"
-        )
-        counts = store(counts.groupBy("label", "previous", "symbol").agg(F.sum("n").alias("n")))
-        model = ToxicityModel(vocabulary, *fit_bigram_models(counts, 2, len(vocabulary), max_bigrams))
-        return _calibrated(model, examples)
+        terms = store(_significant_terms(examples))
+        model = _broadcast_model(examples, terms, max_terms, max_bigrams, store)
+        return _calibrated(model or _stored_model(examples, terms, store), examples)
+
+
+def _broadcast_model(
+    examples: DataFrame, terms: DataFrame, max_terms: int, max_bigrams: int, store: Store
+) -> ToxicityModel | None:
+    """The whole model in memory, or None if it exceeds a bound."""
+    if terms.count() > max_terms:
+        return None
+    vocabulary = Vocabulary(terms.toArrow()["key"].to_numpy().view(np.uint64))
+    shared = examples.sparkSession.sparkContext.broadcast(vocabulary)
+    counts = _tally(examples, lambda words: _bigram_keys(words, shared.value)).select(
+        "label", F.expr(f"key div {len(vocabulary)} AS previous"), F.expr(f"key % {len(vocabulary)} AS symbol"), "n"
+    )
+    counts = store(_summed(counts))
+    if counts.count() > max_bigrams:
+        return None
+    return ToxicityModel(vocabulary, *fit_bigram_models(counts, 2, len(vocabulary), max_bigrams))
+
+
+def _stored_model(examples: DataFrame, terms: DataFrame, store: Store) -> StoredToxicityModel:
+    counts = store(_summed(_joined_bigrams(examples, terms, "label")))
+    symbols = terms.union(examples.sparkSession.range(OTHER_WORD, OTHER_WORD + 1)).toDF("symbol")
+    return StoredToxicityModel(keep(terms), fit_bigram_tables(counts, 2, symbols))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("label", "previous", "symbol").agg(F.sum("n").alias("n"))
+
+
+def _joined_bigrams(texts: DataFrame, terms: DataFrame, owner: str) -> DataFrame:
+    """Each text's distinct bigrams: its column `owner`, the keys `previous` and `symbol`, and their count `n`.
+
+    `texts` is a stored table of a unique `id` and `text`. A join finds which terms each text holds, so a task
+    needs only the vocabulary of the texts at hand.
+    """
+
+    def candidates(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                owners, hashes = _distinct_terms(_words(batch["text"][part]))
+                yield pa.record_batch({"id": batch["id"][part].take(owners), "key": hashes.view(np.int64)})
+
+    def bigrams(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                vocabulary = Vocabulary(batch["terms"][part].flatten().unique().to_numpy().view(np.uint64))
+                pairs = np.stack(_bigram_keys(_words(batch["text"][part]), vocabulary))
+                (owners, keys), n = np.unique(pairs, axis=1, return_counts=True)
+                previous, symbols = map(vocabulary.keys, np.divmod(keys, len(vocabulary)))
+                columns = {owner: batch[owner][part].take(owners), "previous": previous, "symbol": symbols, "n": n}
+                yield pa.record_batch(columns)
+
+    types = dict(texts.dtypes)
+    held = map_batches(texts.select("id", "text"), candidates, f"id {types['id']}, key bigint")
+    held = held.join(terms, "key", "semi").groupBy("id").agg(F.collect_list("key").alias("terms"))
+    schema = f"{owner} {types[owner]}, previous bigint, symbol bigint, n bigint"
+    return map_batches(texts.join(held, "id", "left"), bigrams, schema)
 
 
 def _lowest_shingles(texts: pa.Array) -> pa.Array:
@@ -147,7 +235,7 @@ def _one_per_family(labelled: DataFrame, store: Store) -> DataFrame:
     seen = shingles.join(store(owners.where(F.col("n") > 1)), ["shingle", "label"]).where("place != first")
     variants = seen.groupBy("place.row", "size").count().where(2 * F.col("count") > F.col("size"))
     marked = with_sparse_facts(rows, F.col("row"), store(variants.select("row")), "variant")
-    return store(marked.where(F.col("variant").isNull()).select("label", "text"))
+    return store(marked.where(F.col("variant").isNull()).select(F.col("row").alias("id"), "label", "text"))
 
 
 def _tally(examples: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -179,8 +267,8 @@ def _distinct_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return owners[firsts], hashes[firsts]
 
 
-def _significant_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
-    """Choose terms by a G-test on the number of texts of each class that hold them."""
+def _significant_terms(examples: DataFrame) -> DataFrame:
+    """The `key` of every term that passes a G-test on the number of texts of each class that hold it."""
     sizes = dict(examples.groupBy("label").count().collect())
     n_ordinary, n_toxic = F.lit(sizes.get(0, 0)), F.lit(sizes.get(1, 0))
     holders = _tally(examples, _distinct_terms).groupBy("key")
@@ -190,8 +278,7 @@ def _significant_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
     rates = F.try_divide(toxic, n_toxic), F.try_divide(ordinary, n_ordinary)
     tested = holders.where(F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates))
     tested = tested.withColumn("g", 2 * (apart - _log_likelihood(F.col("any"), n_ordinary + n_toxic)))
-    chosen = tested.where(F.col("g") >= MIN_SIGNIFICANCE).orderBy(F.desc("g"), "key").limit(max_terms)
-    return Vocabulary(chosen.select("key").toArrow()["key"].to_numpy().view(np.uint64))
+    return tested.where(F.col("g") >= MIN_SIGNIFICANCE).select("key")
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
@@ -200,10 +287,10 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
     return hit + miss - whole
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+def _calibrated(model: Model, examples: DataFrame) -> Model:
     """Fit the logistic curve by Newton's method, to a histogram of some thousand bins at most."""
-    evidence = _assessment(examples.sparkSession, model)["evidence"]
-    binned = examples.select(F.round(F.asinh(evidence / EVIDENCE_SCALE), 2).alias("x"), "label")
+    scored = score_toxicity(examples, model)
+    binned = scored.select(F.round(F.asinh(F.col("evidence") / EVIDENCE_SCALE), 2).alias("x"), "label")
     histogram = binned.groupBy("x", "label").count().toArrow().sort_by([("x", "ascending"), ("label", "ascending")])
     x, labels, counts = (column.to_numpy() for column in histogram.columns)
     if not labels.any():
@@ -219,20 +306,17 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     return replace(model, intercept=weights[0], slope=weights[1])
 
 
-def _assessment(spark: SparkSession, model: ToxicityModel) -> Column:
-    shared = spark.sparkContext.broadcast(model)
-    return map_texts(spark, lambda texts: shared.value.assess(texts), "evidence double, score double", text_of())
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Append `evidence`, the log-likelihood ratio per word, and `score`, the probability of being toxic.
 
     Only `text` is read, all of it. A text that is null or has no words scores 0. Repeated rows get the same score.
     Other columns are passed on, unless they have a result's name, and no rows give no rows.
     """
-    return with_fields(docs, _assessment(docs.sparkSession, model), ["evidence", "score"])
+    name = fresh_name()
+    return with_fields(model.with_assessment(docs, name), F.col(name), ["evidence", "score"]).drop(name)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that `score_toxicity` puts below a threshold, with all their columns as they were."""
-    return docs.where(_assessment(docs.sparkSession, model)["score"] < threshold)
+    name = fresh_name()
+    return model.with_assessment(docs, name).where(F.col(name)["score"] < threshold).drop(name)

@@ -41,6 +41,22 @@ def test_unseen_and_odd_texts(spark):
     assert bag(drop_toxic(docs, model)) == bag(row for row in docs.collect() if row.text in ordinary)
 
 
+@pytest.mark.parametrize("bound", [{"max_terms": 1}, {"max_bigrams": 1}])
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, bound):
+    examples = [(prose(seed, 60), 0) for seed in range(100)] + [(None, 0), ("grobnik is a word", 0)]
+    examples += [(f"snarfle {insulting(-seed, 60)}", 1) for seed in range(1, 40)]
+    labelled = local_frame(spark, examples, LABELLED)
+    texts = [make(seed, 40) for make in (prose, insulting) for seed in range(1000, 1006)]
+    texts += ["GROBNIK grobnik snarflers blixgut", texts[0], *BLANK_TEXTS]
+    docs = documents(spark, enumerate(texts))
+    small, large = fit_toxicity_model(labelled), fit_toxicity_model(labelled, **bound)
+    wanted, found = (score_toxicity(docs, model).orderBy("doc_id").collect() for model in (small, large))
+    for one, other in zip(found, wanted, strict=True):
+        assert one.asDict() == pytest.approx(other.asDict(), abs=1e-9)
+    kept = docs.where(docs.doc_id.isin([row.doc_id for row in wanted if row.score < 0.5]))
+    assert bag(drop_toxic(docs, large)) == bag(kept) < bag(docs)
+
+
 def test_without_a_toxic_example_nothing_is_toxic(spark):
     model = fit_toxicity_model(local_frame(spark, [(prose(1, 50), 0)], LABELLED))
     assert drop_toxic(documents(spark, [(1, insulting(1, 50))]), model).count() == 1
