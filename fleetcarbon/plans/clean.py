@@ -2,19 +2,21 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import astuple
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData, read_stage
 from fleetcarbon.fleets import FLEETS, Fleet
 from fleetcarbon.operators.cleaning import CleaningRules, clean, plausible
-from fleetcarbon.operators.columns import ROUTE, TripColumns, as_wall_clock, identity_columns, unify
-from fleetcarbon.operators.frames import fleet_frame, repeat_rows, stack
+from fleetcarbon.operators.columns import DELIVERY_COLUMNS, ROUTE, TripColumns, as_wall_clock, identity_columns, unify
+from fleetcarbon.operators.frames import fleet_frame, fresh_name, repeat_rows, stack
+from fleetcarbon.operators.key_filter import KeyFilter
 from fleetcarbon.quality.checks import DataTestError, cleaning_checks
 from fleetcarbon.session import concurrently, materialize, side_by_side
-from fleetcarbon.sources.trip_tables import TripTable
+from fleetcarbon.sources.trip_tables import TripTable, by_pickup_month, pickup_month_of
 from fleetcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,9 @@ HOLDS_FILE = "holds_"
 QUARANTINE = "rejected_trips"
 MAIN_COLUMNS = ["vehicle_type", "pickup", "dropoff", "passenger_count", "trip_distance", *ROUTE, "total_amount"]
 
+# About 700 KB of Parquet. Trips that would make smaller files where they lie are regrouped instead.
+MIN_ROWS_PER_FILE = 32_768
+
 
 def cleaning_summary(raw: DataFrame, trips: DataFrame, rules: CleaningRules) -> DataFrame:
     """Per fleet: `rows_before` and `rows_after` cleaning, and how many of the latter still break each rule."""
@@ -38,6 +43,32 @@ def cleaning_summary(raw: DataFrame, trips: DataFrame, rules: CleaningRules) ->
     )
 
 
+def clean_by_month(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The clean trips with their `pickup_month`, ready to be written. Few whole rows are shuffled.
+
+    Most rows come once, in the file of their own month, and are written by the task that reads them. A count of
+    hashes proves which those are. All others are compared whole and regrouped, so a collision changes no trip.
+    """
+    if "file_month" not in raw.columns or not _fills_files(raw):
+        return by_pickup_month(clean(raw, rules))
+    rows, key = plausible(raw, rules), fresh_name()
+    rows = rows.withColumn(key, F.xxhash64(*astuple(TripColumns.of(rows))))
+    keys = rows.groupBy(key).agg(((F.count("*") == 1) & F.bool_and(_is_on_time(rows))).alias("stays"))
+    moving = KeyFilter(materialize(keys.where(~F.col("stays")).select(key)), [key])
+    in_place = moving.failing(rows).drop(key, *DELIVERY_COLUMNS).select("*", pickup_month_of(rows))
+    return stack([in_place, by_pickup_month(clean(moving.passing(rows).drop(key), rules))])
+
+
+def _is_on_time(raw: DataFrame) -> Column:
+    return F.col("file_month").eqNullSafe(pickup_month_of(raw))
+
+
+def _fills_files(raw: DataFrame) -> bool:
+    """Whether a task reads, on average, enough rows of each of its months for a file of their own."""
+    runs = raw.where(_is_on_time(raw)).groupBy(F.spark_partition_id(), "file_month").count()
+    return (runs.agg(F.avg("count")).first()[0] or 0) >= MIN_ROWS_PER_FILE
+
+
 def write_stage(warehouse: Warehouse, stage: str, trips: Mapping[Fleet, DataFrame]) -> None:
     """Replace each fleet's table of a stage, partitioned by pickup month."""
     concurrently(warehouse.spark, lambda fleet: TripTable(warehouse, fleet.table(stage)).write(trips[fleet]), trips)

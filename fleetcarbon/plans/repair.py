@@ -6,12 +6,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcarbon.dataset import read_stage
-from fleetcarbon.fleets import Fleet
+from fleetcarbon.fleets import FLEETS, Fleet
 from fleetcarbon.functions.aggregates import sum_if, sum_or_zero
-from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, clean, plausible
+from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, plausible
 from fleetcarbon.operators.columns import PICKUP_MONTH, identity_columns, unify
 from fleetcarbon.operators.frames import stack
+from fleetcarbon.plans.clean import clean_by_month
 from fleetcarbon.quality.checks import DataTestError
 from fleetcarbon.session import checkpoint, concurrently
 from fleetcarbon.sources.trip_tables import TripTable, pickup_month_of
@@ -31,14 +31,22 @@ def audit_clean_tables(
     `invalid` rows fail a rule, `duplicates` are surplus copies of valid rows, `stale` are distinct valid rows that
     no delivery holds, and `missing` are delivered trips that are not stored. Nothing is changed and nothing raised.
     """
-    stored, trips = read_stage(warehouse, "clean"), plausible(unify(delivered), rules)
-    both = stack([stored.withColumn("is_stored", F.lit(True)), trips.withColumn("is_stored", F.lit(False))])
+    return stack(_audit_fleet(warehouse, fleet, delivered.get(fleet), rules) for fleet in FLEETS)
+
+
+def _audit_fleet(warehouse: Warehouse, fleet: Fleet, raw: DataFrame | None, rules: CleaningRules) -> DataFrame:
+    """One fleet's audit. Its rows are compared whole, but carry neither a tag nor the columns of other fleets."""
+    stored = unify({fleet: warehouse.read(fleet.table("clean"))}).drop(PICKUP_MONTH)
+    sides = [stored.withColumn("is_stored", F.lit(True))]
+    if raw is not None:
+        sides.append(plausible(unify({fleet: raw}), rules).withColumn("is_stored", F.lit(False)))
+    both = stack(sides).drop("vehicle_type")
     records = both.groupBy(*identity_columns(both.drop("is_stored"))).agg(
         F.count_if("is_stored").alias("copies"), F.bool_or(~F.col("is_stored")).alias("is_trip")
     )
     is_valid, is_stored, is_trip = rules.passes().eqNullSafe(True), F.col("copies") > 0, F.col("is_trip")
     month = F.when(rules.tests()["year"], pickup_month_of(records)).alias(PICKUP_MONTH)
-    return records.groupBy("vehicle_type", month).agg(
+    return records.groupBy(F.lit(fleet.vehicle_type).alias("vehicle_type"), month).agg(
         F.sum("copies").alias("stored_rows"),
         sum_if(~is_valid, "copies").alias("invalid"),
         (sum_if(is_valid, "copies") - F.count_if(is_valid & is_stored)).alias("duplicates"),
@@ -68,10 +76,11 @@ def repair(
         if not n_trips:
             return
         if None in n_trips or not table.exists():
-            table.write(clean(raw, rules))
+            table.write(clean_by_month(raw, rules))
         else:
             filled = [month for month, n in n_trips.items() if n]
-            table.replace(clean(raw.where(pickup_month_of(raw).isin(filled)), rules), filled, n_trips.keys() - filled)
+            trips = clean_by_month(raw.where(pickup_month_of(raw).isin(filled)), rules)
+            table.replace(trips, filled, n_trips.keys() - filled)
         log.info("Repaired %d months of %s", len(n_trips), table.name)
 
     concurrently(warehouse.spark, rewrite, delivered)
