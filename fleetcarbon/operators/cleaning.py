@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcarbon.functions.clock import SECONDS_PER_DAY, midnight, seconds_between
-from fleetcarbon.operators.columns import DELIVERY_COLUMNS, TripColumns, as_wall_clock, identity_columns
+from fleetcarbon.operators.columns import DELIVERY_COLUMNS, TripColumns, as_wall_clock, identity_columns, ride_columns
+from fleetcarbon.operators.portions import in_portions
 
 REPORTING_YEAR = 2024
 DISTANCE_TESTS = ("min_distance", "max_distance")
@@ -85,10 +86,10 @@ def plausible(raw: DataFrame, rules: CleaningRules = STANDARD_RULES, waive: Coll
 def drop_repeats(rows: DataFrame) -> DataFrame:
     """One copy of every row, whichever files brought it.
 
-    This is the one shuffle of whole rows. Copies collapse before it, so a record that was sent a
+    This is the one shuffle of whole rows. Frequent copies collapse before it, so a record that was sent a
     billion times crosses the network once per task.
     """
-    return rows.drop(*DELIVERY_COLUMNS).distinct()
+    return in_portions(rows.drop(*DELIVERY_COLUMNS), ride_columns(rows), lambda portion: portion.distinct())
 
 
 def clean(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

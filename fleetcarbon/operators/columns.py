@@ -56,6 +56,12 @@ def identity_columns(trips: DataFrame) -> list[str]:
     return [name for name in trips.columns if name.lower() not in DELIVERY_COLUMNS]
 
 
+def ride_columns(trips: DataFrame) -> list[str]:
+    """A few identity columns that tell most trips apart: the required ones, or all if a table has none of them."""
+    required = {name for names in ACCEPTED_NAMES.values() for name in names}
+    return [name for name in trips.columns if name.lower() in required] or identity_columns(trips)
+
+
 def has_route() -> Column:
     """Whether both zones of a trip are known."""
     return F.expr(" AND ".join(f"{zone} IS NOT NULL" for zone in ROUTE))
