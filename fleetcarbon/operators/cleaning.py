@@ -99,7 +99,8 @@ def clean(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
 
 def first_arrivals(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The clean trips, each with the earliest `file_month` that holds it."""
-    return plausible(raw, rules).groupBy(*identity_columns(raw)).agg(F.min("file_month").alias("file_month"))
+    record, earliest = identity_columns(raw), F.min("file_month").alias("file_month")
+    return in_portions(plausible(raw, rules), ride_columns(raw), lambda rows: rows.groupBy(*record).agg(earliest))
 
 
 def rides(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

@@ -19,6 +19,7 @@ N_TRIPS = 3_000
 # How many groupings of nearly all trips each query makes.
 GROUPINGS = {
     "dedupe_trips": 1,
+    "late_trip_restatements": 1,
 }
 
 
