@@ -20,6 +20,7 @@ N_TRIPS = 3_000
 GROUPINGS = {
     "dedupe_trips": 1,
     "late_trip_restatements": 1,
+    "append_columns": 1,
 }
 
 
