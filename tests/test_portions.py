@@ -21,6 +21,7 @@ GROUPINGS = {
     "dedupe_trips": 1,
     "late_trip_restatements": 1,
     "append_columns": 1,
+    "approx_distinct_routes": 1,
 }
 
 
