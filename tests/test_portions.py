@@ -22,6 +22,7 @@ GROUPINGS = {
     "late_trip_restatements": 1,
     "append_columns": 1,
     "approx_distinct_routes": 1,
+    "avg_mph": 1,
 }
 
 
