@@ -23,6 +23,7 @@ GROUPINGS = {
     "append_columns": 1,
     "approx_distinct_routes": 1,
     "avg_mph": 1,
+    "day_of_week": 1,
 }
 
 
