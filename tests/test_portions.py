@@ -24,6 +24,7 @@ GROUPINGS = {
     "approx_distinct_routes": 1,
     "avg_mph": 1,
     "day_of_week": 1,
+    "duration_seconds": 1,
 }
 
 
