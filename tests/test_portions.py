@@ -25,6 +25,7 @@ GROUPINGS = {
     "avg_mph": 1,
     "day_of_week": 1,
     "duration_seconds": 1,
+    "enrich_tagged_trips": 1,
 }
 
 
