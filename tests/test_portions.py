@@ -26,6 +26,7 @@ GROUPINGS = {
     "day_of_week": 1,
     "duration_seconds": 1,
     "enrich_tagged_trips": 1,
+    "factor_scalar_lookup": 1,
 }
 
 
