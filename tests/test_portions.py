@@ -27,6 +27,7 @@ GROUPINGS = {
     "duration_seconds": 1,
     "enrich_tagged_trips": 1,
     "factor_scalar_lookup": 1,
+    "hour_label": 1,
 }
 
 
