@@ -28,6 +28,7 @@ GROUPINGS = {
     "enrich_tagged_trips": 1,
     "factor_scalar_lookup": 1,
     "hour_label": 1,
+    "hour_of_day": 1,
 }
 
 
