@@ -29,6 +29,7 @@ GROUPINGS = {
     "factor_scalar_lookup": 1,
     "hour_label": 1,
     "hour_of_day": 1,
+    "month_label": 1,
 }
 
 
