@@ -30,6 +30,7 @@ GROUPINGS = {
     "hour_label": 1,
     "hour_of_day": 1,
     "month_label": 1,
+    "month_of_year": 1,
 }
 
 
