@@ -31,6 +31,7 @@ GROUPINGS = {
     "hour_of_day": 1,
     "month_label": 1,
     "month_of_year": 1,
+    "pickup_year": 1,
 }
 
 
