@@ -13,6 +13,7 @@ from fleetcarbon.functions.periods import year_of
 from fleetcarbon.operators.columns import ROUTE, has_route
 from fleetcarbon.operators.frames import stack
 from fleetcarbon.operators.key_filter import KeyFilter
+from fleetcarbon.operators.portions import in_portions
 from fleetcarbon.operators.ranking import running_totals
 from fleetcarbon.operators.revisions import factor_history
 from fleetcarbon.session import materialize
@@ -47,8 +48,9 @@ def pool_rides(trips: DataFrame, slot_minutes: int = 10, seats: int = 4) -> Data
     slotted = trips.withColumn("slot", F.floor(whole_seconds("pickup") / (slot_minutes * SECONDS_PER_MINUTE)))
     slotted = materialize(slotted.select(*pool, kg, F.col("passenger_count").cast("double").alias("riders")))
     load = trip_count(), F.sum("riders").alias("riders")
+    pools = in_portions(slotted.where(has_route()), pool, lambda rows: rows.groupBy(*pool).agg(*load))
     # Few pools need fewer cabs than they have trips, and only those have to be ranked.
-    thrifty = slotted.where(has_route()).groupBy(*pool).agg(*load).where(n > F.ceil(F.col("riders") / seats))
+    thrifty = pools.where(n > F.ceil(F.col("riders") / seats))
     alike = KeyFilter(thrifty, pool).passing(slotted.where(has_route())).groupBy(*pool, kg).agg(*load)
     saved = F.greatest(F.least(n, F.col("n_through") - F.ceil(F.col("riders_total") / seats)), F.lit(0))
 

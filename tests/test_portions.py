@@ -32,6 +32,7 @@ GROUPINGS = {
     "month_label": 1,
     "month_of_year": 1,
     "pickup_year": 1,
+    "ride_pooling_savings": 2,
 }
 
 
