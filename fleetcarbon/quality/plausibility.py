@@ -11,6 +11,7 @@ from fleetcarbon.functions.emissions import co2_kg
 from fleetcarbon.functions.periods import month_of
 from fleetcarbon.operators.cleaning import rides
 from fleetcarbon.operators.columns import ROUTE, has_route
+from fleetcarbon.operators.portions import in_portions
 from fleetcarbon.operators.ranking import lower_medians
 from fleetcarbon.session import materialize
 
@@ -40,7 +41,9 @@ def detours(trips: DataFrame, factor: Column, min_trips: int = 5, ratio: float =
     """
     shown = ["vehicle_type", "pickup", *ROUTE, "trip_distance"]
     routed = materialize(trips.where(has_route()).select(*shown))
-    medians = lower_medians(routed.groupBy(*ROUTE, "trip_distance").agg(trip_count()), ROUTE, "trip_distance")
+    length = [*ROUTE, "trip_distance"]
+    counts = in_portions(routed, length, lambda rows: rows.groupBy(*length).agg(trip_count()))
+    medians = lower_medians(counts, ROUTE, "trip_distance")
     usual = materialize(medians.where(F.col("n") >= min_trips))
     miles, median = F.col("trip_distance"), F.col("median")
     return (

@@ -33,6 +33,7 @@ GROUPINGS = {
     "month_of_year": 1,
     "pickup_year": 1,
     "ride_pooling_savings": 2,
+    "route_distance_outliers": 2,
 }
 
 
