@@ -34,6 +34,7 @@ GROUPINGS = {
     "pickup_year": 1,
     "ride_pooling_savings": 2,
     "route_distance_outliers": 2,
+    "select_alias": 1,
 }
 
 
