@@ -35,6 +35,7 @@ GROUPINGS = {
     "ride_pooling_savings": 2,
     "route_distance_outliers": 2,
     "select_alias": 1,
+    "trip_co2_kgs": 1,
 }
 
 
