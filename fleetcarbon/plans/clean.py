@@ -56,7 +56,7 @@ def clean_by_month(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     keys = rows.groupBy(key).agg(((F.count("*") == 1) & F.bool_and(_is_on_time(rows))).alias("stays"))
     moving = KeyFilter(materialize(keys.where(~F.col("stays")).select(key)), [key])
     in_place = moving.failing(rows).drop(key, *DELIVERY_COLUMNS).select("*", pickup_month_of(rows))
-    return stack([in_place, by_pickup_month(clean(moving.passing(rows).drop(key), rules))])
+    return stack([in_place, by_pickup_month(clean(materialize(moving.passing(rows).drop(key)), rules))])
 
 
 def _is_on_time(raw: DataFrame) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fleetcarbon.fleets import FLEETS, Fleet
 from fleetcarbon.functions.aggregates import sum_if, sum_or_zero
 from fleetcarbon.operators.cleaning import STANDARD_RULES, CleaningRules, plausible
-from fleetcarbon.operators.columns import PICKUP_MONTH, identity_columns, unify
+from fleetcarbon.operators.columns import PICKUP_MONTH, identity_columns, ride_columns, unify
 from fleetcarbon.operators.frames import stack
+from fleetcarbon.operators.portions import in_portions
 from fleetcarbon.plans.clean import clean_by_month
 from fleetcarbon.quality.checks import DataTestError
 from fleetcarbon.session import checkpoint, concurrently
@@ -41,9 +42,9 @@ def _audit_fleet(warehouse: Warehouse, fleet: Fleet, raw: DataFrame | None, rule
     if raw is not None:
         sides.append(plausible(unify({fleet: raw}), rules).withColumn("is_stored", F.lit(False)))
     both = stack(sides).drop("vehicle_type")
-    records = both.groupBy(*identity_columns(both.drop("is_stored"))).agg(
-        F.count_if("is_stored").alias("copies"), F.bool_or(~F.col("is_stored")).alias("is_trip")
-    )
+    record = identity_columns(both.drop("is_stored"))
+    tallies = F.count_if("is_stored").alias("copies"), F.bool_or(~F.col("is_stored")).alias("is_trip")
+    records = in_portions(both, ride_columns(both), lambda rows: rows.groupBy(*record).agg(*tallies))
     is_valid, is_stored, is_trip = rules.passes().eqNullSafe(True), F.col("copies") > 0, F.col("is_trip")
     month = F.when(rules.tests()["year"], pickup_month_of(records)).alias(PICKUP_MONTH)
     return records.groupBy(F.lit(fleet.vehicle_type).alias("vehicle_type"), month).agg(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetcarbon.catalog import named_queries
 from fleetcarbon.crosscheck import plain_sql
+from fleetcarbon.dataset import TripData
 from fleetcarbon.operators.cleaning import drop_repeats
 from fleetcarbon.operators.portions import in_portions
+from fleetcarbon.plans.repair import audit_clean_tables
 from fleetcarbon.session import materialize
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import trip, write_tables
@@ -99,3 +101,16 @@ def test_values_that_count_as_equal_meet(spark, copies):
 def test_odd_tables_lose_only_their_repeats(spark, request, tables):
     folder, query = request.getfixturevalue(tables), named_queries()["dedupe_trips"]
     assert_same_rows(query(spark, folder), run_sql(folder, plain_sql(query)))
+
+
+def test_an_audit_compares_whole_rows_in_portions(spark, crowded, warehouse, dealt):
+    raw = TripData(spark, crowded).raw_tables
+    recharged = F.when(F.col("trip_distance") != 1.001, F.col("total_amount"))
+    spoiled = {fleet: rows.drop("file_month").withColumn("total_amount", recharged) for fleet, rows in raw.items()}
+    warehouse.write_all({fleet.table("clean"): rows for fleet, rows in spoiled.items()})
+    assert sorted(audit_clean_tables(warehouse, raw).collect()) == [
+        ("green_taxi", date(2024, 5, 1), 1, 0, 0, 0, 0),
+        ("yellow_taxi", date(2024, 5, 1), N_TRIPS + 5 * PORTION + 1, 0, 5 * PORTION + 1, 1, 1),
+    ]
+    assert len(dealt) == 1
+    assert max(dealt) < 2 * PORTION
