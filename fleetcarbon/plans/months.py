@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from fleetcarbon.dataset import TripData
 from fleetcarbon.fleets import Fleet
 from fleetcarbon.functions.clock import is_one_of_dates
-from fleetcarbon.operators.cleaning import clean, plausible
+from fleetcarbon.operators.cleaning import plausible
 from fleetcarbon.operators.columns import identity_columns, unify
 from fleetcarbon.operators.enrichment import Factors, enrich_fleet
+from fleetcarbon.plans.clean import clean_by_month
 from fleetcarbon.quality.checks import Check, cleaning_checks, enforce
 from fleetcarbon.session import concurrently
 from fleetcarbon.sources.files import digest, fingerprints
@@ -54,7 +55,7 @@ def refresh_fleet(data: TripData, warehouse: Warehouse, fleet: Fleet, factors: F
     def cleaned(months: Collection[date]) -> DataFrame:
         files = {date.fromisoformat(share.file_month) for month in months for share in by_month[month]}
         rows = raw.where(is_one_of_dates("file_month", files)).withColumn("_month", pickup_month_of(raw))
-        return clean(rows.where(is_one_of_dates("_month", months)).drop("_month"), data.rules)
+        return clean_by_month(rows.where(is_one_of_dates("_month", months)).drop("_month"), data.rules)
 
     def priced(months: Collection[date]) -> DataFrame:
         return enrich_fleet(TripTable(warehouse, fleet.table("clean")).read(months), fleet, factors)

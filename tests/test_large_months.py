@@ -8,6 +8,7 @@ from fleetcarbon.dataset import TripData, read_stage
 from fleetcarbon.fleets import FLEETS, YELLOW
 from fleetcarbon.operators import cleaning
 from fleetcarbon.plans.clean import clean_by_month
+from fleetcarbon.plans.months import refresh_fleet
 from fleetcarbon.plans.repair import audit_clean_tables, repair
 from fleetcarbon.sources.trip_tables import by_pickup_month
 from tests.compare import assert_same_rows
@@ -54,6 +55,15 @@ def test_a_repair_regroups_only_late_rows_and_possible_copies(spark, busy_may, w
     assert_same_rows(read_stage(warehouse, "clean"), data.clean())
 
 
+def test_a_refresh_regroups_only_late_rows_and_possible_copies(spark, busy_may, warehouse, compared):
+    data = TripData(spark, busy_may)
+    for fleet in FLEETS:
+        refresh_fleet(data, warehouse, fleet, data.factors)
+    assert compared == [5, 1]
+    assert_same_rows(read_stage(warehouse, "clean"), data.clean())
+    assert_same_rows(read_stage(warehouse, "transformed").select(data.enriched().columns), data.enriched())
+
+
 def test_the_trips_of_a_fleet_without_deliveries_are_stale(spark, busy_may, warehouse):
     data = TripData(spark, busy_may)
     spoil(data, warehouse)
