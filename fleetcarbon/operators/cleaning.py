@@ -89,7 +89,8 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
     This is the one shuffle of whole rows. Frequent copies collapse before it, so a record that was sent a
     billion times crosses the network once per task.
     """
-    return in_portions(rows.drop(*DELIVERY_COLUMNS), ride_columns(rows), lambda portion: portion.distinct())
+    records = rows.drop(*DELIVERY_COLUMNS)
+    return in_portions(records, records.columns, lambda portion: portion.distinct(), try_first=ride_columns(rows))
 
 
 def clean(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
@@ -100,7 +101,8 @@ def clean(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
 def first_arrivals(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The clean trips, each with the earliest `file_month` that holds it."""
     record, earliest = identity_columns(raw), F.min("file_month").alias("file_month")
-    return in_portions(plausible(raw, rules), ride_columns(raw), lambda rows: rows.groupBy(*record).agg(earliest))
+    trips = plausible(raw, rules)
+    return in_portions(trips, record, lambda rows: rows.groupBy(*record).agg(earliest), try_first=ride_columns(raw))
 
 
 def rides(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

@@ -18,7 +18,9 @@ SAMPLES_PER_PORTION = 200
 MAX_SIZED_FILES = 64
 
 
-def in_portions(rows: DataFrame, by: Sequence[str], summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_portions(
+    rows: DataFrame, by: Sequence[str], summarise: Callable[[DataFrame], DataFrame], try_first: Sequence[str] = ()
+) -> DataFrame:
     """The result of `summarise(rows)`, which must only combine rows that are equal in the columns `by`.
 
     Spark groups all that a task reads before it shuffles, which holds a whole file split in memory if few rows
@@ -26,11 +28,15 @@ def in_portions(rows: DataFrame, by: Sequence[str], summarise: Callable[[DataFra
     values frequent enough to crowd a portion are combined where they are read.
 
     A sample is drawn at once to find those values and the number of portions. It never changes the result.
+
+    `try_first` may name a few of the columns `by`, which are cheaper to sample. They deal the rows unless one of
+    their values is frequent: the rows that share it may all differ elsewhere, and then would not combine.
     """
     if rows.isStreaming or not _reads_much(rows):
         return summarise(rows)
-    key, n = F.xxhash64(*by), F.col("count")
-    sampled = rows.select(*by).sample(min(SAMPLES_PER_PORTION / ROWS_PER_PORTION, 1.0), seed=0)
+    columns = [f"`{name}`" for name in try_first or by]
+    key, n = F.xxhash64(*columns), F.col("count")
+    sampled = rows.select(*columns).sample(min(SAMPLES_PER_PORTION / ROWS_PER_PORTION, 1.0), seed=0)
     counts = sampled.groupBy(key.alias("key")).count()
     n_sampled, frequent = counts.agg(F.sum(n), F.collect_list(F.when(2 * n > SAMPLES_PER_PORTION, counts.key))).first()
     n_portions = min((n_sampled or 0) // SAMPLES_PER_PORTION + 1, MAX_PARTITIONS)
@@ -38,9 +44,11 @@ def in_portions(rows: DataFrame, by: Sequence[str], summarise: Callable[[DataFra
         return summarise(rows)
     n_tasks = max(n_portions, rows.sparkSession.sparkContext.defaultParallelism)
     if not frequent:
-        return summarise(rows.repartition(n_tasks, *by))
+        return summarise(rows.repartition(n_tasks, *columns))
+    if try_first:
+        return in_portions(rows, by, summarise)
     is_frequent = key.isin(frequent)
-    return stack(map(summarise, [rows.where(~is_frequent).repartition(n_tasks, *by), rows.where(is_frequent)]))
+    return stack(map(summarise, [rows.where(~is_frequent).repartition(n_tasks, *columns), rows.where(is_frequent)]))
 
 
 def _reads_much(rows: DataFrame) -> bool:

@@ -44,7 +44,7 @@ def _audit_fleet(warehouse: Warehouse, fleet: Fleet, raw: DataFrame | None, rule
     both = stack(sides).drop("vehicle_type")
     record = identity_columns(both.drop("is_stored"))
     tallies = F.count_if("is_stored").alias("copies"), F.bool_or(~F.col("is_stored")).alias("is_trip")
-    records = in_portions(both, ride_columns(both), lambda rows: rows.groupBy(*record).agg(*tallies))
+    records = in_portions(both, record, lambda rows: rows.groupBy(*record).agg(*tallies), try_first=ride_columns(both))
     is_valid, is_stored, is_trip = rules.passes().eqNullSafe(True), F.col("copies") > 0, F.col("is_trip")
     month = F.when(rules.tests()["year"], pickup_month_of(records)).alias(PICKUP_MONTH)
     return records.groupBy(F.lit(fleet.vehicle_type).alias("vehicle_type"), month).agg(

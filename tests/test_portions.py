@@ -1,5 +1,6 @@
 """Large tables are grouped in portions of a bounded size, with the same results as small ones."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -40,6 +41,13 @@ GROUPINGS = {
     "trip_co2_kgs": 1,
 }
 
+# Queries that group whole rows to find their repeats.
+COMPARE_WHOLE_ROWS = [
+    "dedupe_trips",
+    "late_trip_restatements",
+    "append_columns",
+]
+
 
 @pytest.fixture(autouse=True)
 def small_portions(monkeypatch):
@@ -57,6 +65,32 @@ def crowded(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("crowded trips"), yellow_trips=trips + again, green_trips=[trip()])
 
 
+@pytest.fixture(scope="module")
+def lookalikes(tmp_path_factory) -> str:
+    """Made-up trips that differ only in their charge. The first is repeated many times, the second once."""
+    trips = [trip(total_amount=n / 4) for n in range(N_TRIPS)]
+    again = [trips[0]] * 5 * PORTION + [trips[1]]
+    return write_tables(tmp_path_factory.mktemp("lookalikes"), yellow_trips=trips + again, green_trips=[trip()])
+
+
+@pytest.fixture
+def held(monkeypatch) -> list[int]:
+    """How many different rows each task was given to group, whether they were dealt to it or read by it."""
+    sizes = []
+
+    def measuring(rows, by, summarise, **options):
+        def measured(portion):
+            placed = set(portion.withColumn("task", F.spark_partition_id()).collect())
+            sizes.extend(Counter(row.task for row in placed).values())
+            return summarise(portion)
+
+        return in_portions(rows, by, measured, **options)
+
+    monkeypatch.setattr("fleetcarbon.operators.cleaning.in_portions", measuring)
+    monkeypatch.setattr("fleetcarbon.plans.repair.in_portions", measuring)
+    return sizes
+
+
 @pytest.fixture
 def dealt(spark, monkeypatch) -> list[int]:
     """The rows in the fullest task, for each time that rows were dealt out."""
@@ -83,6 +117,26 @@ def test_no_task_groups_much_more_than_a_portion(spark, crowded, dealt, name):
         assert_same_rows(rows, run_sql(crowded, statement))
 
 
+@pytest.mark.parametrize("name", COMPARE_WHOLE_ROWS)
+def test_trips_that_only_look_alike_are_grouped_in_portions(spark, lookalikes, held, name):
+    query = named_queries()[name]
+    rows = query(spark, lookalikes)
+    assert max(held) < 2 * PORTION
+    assert_same_rows(rows, run_sql(lookalikes, plain_sql(query)))
+
+
+def test_frequent_copies_among_lookalikes_are_not_dealt_to_one_task(spark, lookalikes, dealt):
+    assert TripData(spark, lookalikes).clean().count() == N_TRIPS + 1
+    assert max(dealt) < 2 * PORTION
+
+
+@pytest.mark.parametrize("copies", [2, PORTION])
+def test_lookalikes_with_charges_that_count_as_equal_meet(spark, copies):
+    charges = [0.0, -0.0, float("nan"), -float("nan"), None] * copies + [n + 0.5 for n in range(3 * PORTION)]
+    rows = spark.createDataFrame([(2.0, charge) for charge in charges], "trip_distance double, `fare.total` double")
+    assert drop_repeats(materialize(rows)).count() == 3 + 3 * PORTION
+
+
 def test_frequent_values_stay_in_the_tasks_that_read_them(spark):
     rows = materialize(spark.range(0, 2_000, 1, 4).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("value")))
     placed = in_portions(rows, ["value"], lambda portion: portion.withColumn("task", F.spark_partition_id()))
@@ -114,3 +168,13 @@ def test_an_audit_compares_whole_rows_in_portions(spark, crowded, warehouse, dea
     ]
     assert len(dealt) == 1
     assert max(dealt) < 2 * PORTION
+
+
+def test_an_audit_compares_lookalikes_in_portions(spark, lookalikes, warehouse, held):
+    raw = TripData(spark, lookalikes).raw_tables
+    warehouse.write_all({fleet.table("clean"): rows.drop("file_month") for fleet, rows in raw.items()})
+    assert sorted(audit_clean_tables(warehouse, raw).collect()) == [
+        ("green_taxi", date(2024, 5, 1), 1, 0, 0, 0, 0),
+        ("yellow_taxi", date(2024, 5, 1), N_TRIPS + 5 * PORTION + 1, 0, 5 * PORTION + 1, 0, 0),
+    ]
+    assert max(held) < 2 * PORTION
