@@ -125,6 +125,12 @@ def test_trips_that_only_look_alike_are_grouped_in_portions(spark, lookalikes, h
     assert_same_rows(rows, run_sql(lookalikes, plain_sql(query)))
 
 
+def test_routes_of_lookalikes_are_counted_from_portions(spark, lookalikes, held):
+    months = named_queries()["approx_distinct_routes"](spark, lookalikes)
+    assert max(held) < 2 * PORTION
+    assert sorted(months.collect()) == [("green_taxi", 5, 1, 1, 1), ("yellow_taxi", 5, N_TRIPS, 1, 1)]
+
+
 def test_frequent_copies_among_lookalikes_are_not_dealt_to_one_task(spark, lookalikes, dealt):
     assert TripData(spark, lookalikes).clean().count() == N_TRIPS + 1
     assert max(dealt) < 2 * PORTION
