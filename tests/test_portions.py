@@ -46,6 +46,7 @@ COMPARE_WHOLE_ROWS = [
     "dedupe_trips",
     "late_trip_restatements",
     "append_columns",
+    "avg_mph",
 ]
 
 
