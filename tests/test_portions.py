@@ -47,6 +47,7 @@ COMPARE_WHOLE_ROWS = [
     "late_trip_restatements",
     "append_columns",
     "avg_mph",
+    "day_of_week",
 ]
 
 
