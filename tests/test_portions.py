@@ -48,6 +48,7 @@ COMPARE_WHOLE_ROWS = [
     "append_columns",
     "avg_mph",
     "day_of_week",
+    "duration_seconds",
 ]
 
 
