@@ -49,6 +49,7 @@ COMPARE_WHOLE_ROWS = [
     "avg_mph",
     "day_of_week",
     "duration_seconds",
+    "enrich_tagged_trips",
 ]
 
 
