@@ -50,6 +50,7 @@ COMPARE_WHOLE_ROWS = [
     "day_of_week",
     "duration_seconds",
     "enrich_tagged_trips",
+    "factor_scalar_lookup",
 ]
 
 
