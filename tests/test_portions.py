@@ -51,6 +51,7 @@ COMPARE_WHOLE_ROWS = [
     "duration_seconds",
     "enrich_tagged_trips",
     "factor_scalar_lookup",
+    "hour_label",
 ]
 
 
