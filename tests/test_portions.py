@@ -52,6 +52,7 @@ COMPARE_WHOLE_ROWS = [
     "enrich_tagged_trips",
     "factor_scalar_lookup",
     "hour_label",
+    "hour_of_day",
 ]
 
 
