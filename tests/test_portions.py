@@ -53,6 +53,7 @@ COMPARE_WHOLE_ROWS = [
     "factor_scalar_lookup",
     "hour_label",
     "hour_of_day",
+    "month_label",
 ]
 
 
