@@ -54,6 +54,7 @@ COMPARE_WHOLE_ROWS = [
     "hour_label",
     "hour_of_day",
     "month_label",
+    "month_of_year",
 ]
 
 
