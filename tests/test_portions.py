@@ -55,6 +55,7 @@ COMPARE_WHOLE_ROWS = [
     "hour_of_day",
     "month_label",
     "month_of_year",
+    "pickup_year",
 ]
 
 
