@@ -56,6 +56,7 @@ COMPARE_WHOLE_ROWS = [
     "month_label",
     "month_of_year",
     "pickup_year",
+    "select_alias",
 ]
 
 
