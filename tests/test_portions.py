@@ -57,6 +57,7 @@ COMPARE_WHOLE_ROWS = [
     "month_of_year",
     "pickup_year",
     "select_alias",
+    "trip_co2_kgs",
 ]
 
 
