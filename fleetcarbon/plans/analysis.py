@@ -13,8 +13,8 @@ from fleetcarbon.operators.cleaning import DECADE_RULES, CleaningRules
 from fleetcarbon.operators.columns import unify
 from fleetcarbon.plans.transform import store_transformed_from_raw
 from fleetcarbon.reports.monthly import store_series, totals_by_month
-from fleetcarbon.reports.periods import report, report_lines
-from fleetcarbon.session import side_by_side
+from fleetcarbon.reports.periods import hourly_summary, report, report_lines
+from fleetcarbon.session import checkpoint, side_by_side
 from fleetcarbon.sources.deliveries import months_of
 from fleetcarbon.sources.trip_tables import TripTable
 from fleetcarbon.sources.warehouse import Warehouse
@@ -41,9 +41,11 @@ def transformed_trips(warehouse: Warehouse, years: Iterable[int] | None = None)
     return unify(tables).withColumn(WEEK.column, zero_based_week_of("pickup"))
 
 
-def store_report(warehouse: Warehouse, trips: DataFrame, fleets: Iterable[Fleet] = FLEETS) -> list[str]:
+def store_report(
+    warehouse: Warehouse, trips: DataFrame, fleets: Iterable[Fleet] = FLEETS, summarised: bool = False
+) -> list[str]:
     """Replace the report table, and return its answers as labelled lines; `no data` for a fleet without any."""
-    warehouse.write(REPORT, report(trips))
+    warehouse.write(REPORT, report(trips, summarised))
     lines = report_lines(warehouse.read(REPORT), [fleet.vehicle_type for fleet in fleets])
     for line in lines:
         log.info(line)
@@ -52,12 +54,13 @@ def store_report(warehouse: Warehouse, trips: DataFrame, fleets: Iterable[Fleet]
 
 def analyse(warehouse: Warehouse, years: Iterable[int] | None = None) -> list[str]:
     """Replace the report and the monthly series, over some or all stored years, and return the report's lines."""
-    trips = transformed_trips(warehouse, years)
+    # A fleet's year has at most 8,784 hours however many trips it has, so one task can finish each table.
+    hours = checkpoint(hourly_summary(transformed_trips(warehouse, years))).coalesce(1)
     fleets = [fleet for fleet in FLEETS if warehouse.has(fleet.table("transformed"))]
     lines, _ = side_by_side(
         warehouse.spark,
-        lambda: store_report(warehouse, trips, fleets),
-        lambda: store_series(warehouse, totals_by_month(trips)),
+        lambda: store_report(warehouse, hours, fleets, summarised=True),
+        lambda: store_series(warehouse, totals_by_month(hours, summarised=True)),
     )
     return lines
 

@@ -1,7 +1,9 @@
 """Checks that prove cleaning and enrichment did their work. They measure rows and trust no earlier stage."""
 
+import operator
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,8 +84,12 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ("v
 
 
 def enforce(rows: DataFrame, checks: Sequence[Check]) -> None:
-    """Raise DataTestError, naming each fleet and check, unless all checks pass."""
-    failed = run_checks(rows, checks).where(~F.col("passed")).collect()
+    """Raise DataTestError, naming each fleet and check, unless all checks pass.
+
+    Only offending rows are asked for, so a scan can skip the row groups whose statistics rule them out.
+    """
+    offending = rows.where(reduce(operator.or_, (check.offends for check in checks)))
+    failed = run_checks(offending, checks).where(~F.col("passed")).collect()
     if failed:
         details = (f"{row.vehicle_type} fails {row.check_name} in {row.failing_rows} rows" for row in sorted(failed))
         raise DataTestError("; ".join(details))

@@ -16,11 +16,15 @@ from fleetcarbon.sources.warehouse import Warehouse
 SERIES = "monthly_series"
 
 
-def totals_by_month(trips: DataFrame) -> DataFrame:
-    """Trips and CO2 by fleet, pickup year and pickup month. Months without trips are absent."""
+def totals_by_month(trips: DataFrame, summarised: bool = False) -> DataFrame:
+    """Trips and CO2 by fleet, pickup year and pickup month. Months without trips are absent.
+
+    If `summarised`, the trips are given as their `hourly_summary`.
+    """
     months = trips.groupBy("vehicle_type", year_of("pickup").alias("year"), F.col("month_of_year").alias("month"))
     label = label_month(F.col("month")).alias("label")
-    return months.agg(trip_count(), total_co2()).select("vehicle_type", "year", "month", label, "n", "total_co2_kg")
+    totals = [F.sum(name).alias(name) for name in ("n", "total_co2_kg")] if summarised else [trip_count(), total_co2()]
+    return months.agg(*totals).select("vehicle_type", "year", "month", label, "n", "total_co2_kg")
 
 
 def store_series(warehouse: Warehouse, totals: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcarbon.catalog import query
 from fleetcarbon.dataset import TripData
-from fleetcarbon.functions.aggregates import comparable, mean_co2, trip_count
+from fleetcarbon.functions.aggregates import comparable, mean_co2, total_co2, trip_count
 from fleetcarbon.functions.periods import GRAINS, Grain, label_period
 from fleetcarbon.operators.ranking import top_rows
 
@@ -57,16 +57,37 @@ def extremes(means: DataFrame) -> DataFrame:
     return top_rows(ends, ["vehicle_type", "grain", "extreme"], [best_first, "period"], 1).drop("place")
 
 
-def report(trips: DataFrame) -> DataFrame:
-    """Nine answers per fleet from one pass: its largest trip and both extremes of the four grains."""
-    stats = by_period(
-        trips,
+def hourly_summary(trips: DataFrame) -> DataFrame:
+    """Enriched trips summed up by fleet, `pickup` day and hour: all that the report and the monthly totals need."""
+    day = F.col("pickup").cast("date").alias("pickup")
+    hours = trips.groupBy("vehicle_type", day, *[grain.column for grain in GRAINS])
+    return hours.agg(*_trip_measures(), total_co2(), F.count("trip_co2_kgs").alias("n_priced"))
+
+
+def _trip_measures() -> list[Column]:
+    return [
         trip_count(),
         mean_co2(),
         F.max("trip_co2_kgs").alias("max_co2"),
         F.max_by("trip_distance", "trip_co2_kgs").alias("its_distance"),
-        overall=SINGLE_TRIP,
-    )
+    ]
+
+
+def _summary_measures() -> list[Column]:
+    return [
+        F.sum("n").alias("n"),
+        F.try_divide(F.sum(F.col("avg_co2") * F.col("n_priced")), F.sum("n_priced")).alias("avg_co2"),
+        F.max("max_co2").alias("max_co2"),
+        F.max_by("its_distance", "max_co2").alias("its_distance"),
+    ]
+
+
+def report(trips: DataFrame, summarised: bool = False) -> DataFrame:
+    """Nine answers per fleet from one pass: its largest trip and both extremes of the four grains.
+
+    If `summarised`, the trips are given as their `hourly_summary`.
+    """
+    stats = by_period(trips, *(_summary_measures() if summarised else _trip_measures()), overall=SINGLE_TRIP)
     is_trip = F.col("grain") == SINGLE_TRIP
     answers = extremes(stats).where(~is_trip | (F.col("extreme") == "heaviest"))
     return answers.select(
