backfill_years: store trips without sorting whole splits

Symptom: Large backfills spilled to disk while they wrote the clean and transformed tables.
Evidence: Spark sorted each task's whole file split by month before writing it. On ten times sf0.1 these were the largest tasks, at 108 and 117 MB, and they grow with the split.
Fix: During a backfill, rows go straight to the open files of up to a year of months, and splits are at most 32 MB for tasks that meet more months and still sort. The session's settings are put back afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1490 -> 1503 s, shuffle 1.83 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 10.44 -> 10.44 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 839 -> 268 MB; at 6 GB of input CPU 5324 -> 4970 s, shuffle 6.54 -> 10.52 GB, spill 8.54 -> 0.00 GB, read 66.13 -> 62.53 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 1372 -> 1466 s, shuffle 1.84 -> 1.76 GB, spill 0.24 -> 0.00 GB, read 10.43 -> 10.44 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -17,7 +17,7 @@ from fleetcarbon.operators.frames import fleet_frame, stack
 from fleetcarbon.plans.months import refresh_fleet
 from fleetcarbon.reports.monthly import totals_by_month
 from fleetcarbon.reports.periods import SINGLE_TRIP, by_period
-from fleetcarbon.session import concurrently
+from fleetcarbon.session import bounded_writes, concurrently
 from fleetcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,8 @@ def _store_years(source: Warehouse, warehouse: Warehouse, rules: CleaningRules)
     under_way = _fleet_years(spark, rules.years).withColumn("status", F.lit(UNDER_WAY))
     warehouse.replace_partitions(YEARLY_REPORTS, stack([layout, under_way]), ["year"])
 
-    concurrently(spark, lambda fleet: refresh_fleet(data, warehouse, fleet, data.factors), FLEETS)
+    with bounded_writes(spark):
+        concurrently(spark, lambda fleet: refresh_fleet(data, warehouse, fleet, data.factors), FLEETS)
     trips = read_stage(warehouse, "transformed", rules.years)
     for year in set(map(int, warehouse.partition_values(YEARLY_SERIES, "year"))) & set(rules.years):
         warehouse.write_partition(YEARLY_SERIES, "year", year, totals_by_month(trips).drop("year").limit(0))

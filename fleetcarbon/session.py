@@ -18,8 +18,13 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 MAX_PARALLEL_ACTIONS = 8
 
+# A task that has opened this many files sorts its remaining rows. The months of one year stay just below.
+MAX_OPEN_FILES = 13
+
 # The partition count that `widen_shuffles` last set, to tell it from one that the user chose.
 WIDENED_PARTITIONS = "spark.fleetcarbon.widenedPartitions"
 
@@ -87,6 +92,19 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def bounded_writes(spark: SparkSession) -> Iterator[None]:
+    """Limit what a task holds while it stores whole trips by month, for the length of a block.
+
+    Spark would sort a task's whole file split before it writes the first row. Here rows go straight to the open
+    files of their months, and splits are small enough for a task that meets too many months and sorts after all.
+    """
+    split_bytes = min(spark._jconf.filesMaxPartitionBytes(), PARQUET_BYTES_PER_PARTITION)
+    settings = {SPLIT_BYTES: str(split_bytes), OPEN_FILES: spark.conf.get(OPEN_FILES, str(MAX_OPEN_FILES))}
+    with temporary_settings(spark, settings):
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 
