@@ -1,6 +1,7 @@
 """Grouping rows that are nearly all different, with a bounded number of groups in each task."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,19 @@ SAMPLES_PER_PORTION = 200
 MAX_SIZED_FILES = 64
 
 
+class Census(NamedTuple):
+    """How many rows are to be grouped, and how many of them the largest group has."""
+
+    rows: int
+    largest_group: int
+
+
 def in_portions(
-    rows: DataFrame, by: Sequence[str], summarise: Callable[[DataFrame], DataFrame], try_first: Sequence[str] = ()
+    rows: DataFrame,
+    by: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    try_first: Sequence[str] = (),
+    census: Census | None = None,
 ) -> DataFrame:
     """The result of `summarise(rows)`, which must only combine rows that are equal in the columns `by`.
 
@@ -27,13 +39,17 @@ def in_portions(
     repeat. So large tables are first dealt into portions, however many shuffle partitions the session has. Only
     values frequent enough to crowd a portion are combined where they are read.
 
-    A sample is drawn at once to find those values and the number of portions. It never changes the result.
+    A sample is drawn at once to find those values and the number of portions. It never changes the result. A `census`
+    from an earlier pass spares that scan, if it shows that no value is frequent.
 
     `try_first` may name a few of the columns `by`, which are cheaper to sample. They deal the rows unless one of
     their values is frequent: the rows that share it may all differ elsewhere, and then would not combine.
     """
     if rows.isStreaming or not _reads_much(rows):
         return summarise(rows)
+    if census and 2 * census.largest_group <= ROWS_PER_PORTION:
+        n_tasks = max(census.rows // ROWS_PER_PORTION + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        return summarise(rows.repartition(min(n_tasks, MAX_PARTITIONS), *[f"`{name}`" for name in by]))
     columns = [f"`{name}`" for name in try_first or by]
     key, n = F.xxhash64(*columns), F.col("count")
     sampled = rows.select(*columns).sample(min(SAMPLES_PER_PORTION / ROWS_PER_PORTION, 1.0), seed=0)

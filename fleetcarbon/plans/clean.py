@@ -12,7 +12,7 @@ from fleetcarbon.dataset import TripData, read_stage
 from fleetcarbon.fleets import FLEETS, Fleet
 from fleetcarbon.operators.cleaning import CleaningRules, clean, plausible
 from fleetcarbon.operators.columns import DELIVERY_COLUMNS, ROUTE, TripColumns, as_wall_clock, identity_columns, unify
-from fleetcarbon.operators.frames import fleet_frame, fresh_name, repeat_rows, stack
+from fleetcarbon.operators.frames import fleet_frame, fresh_name, local_frame, repeat_rows, stack
 from fleetcarbon.operators.key_filter import KeyFilter
 from fleetcarbon.quality.checks import DataTestError, cleaning_checks
 from fleetcarbon.session import concurrently, materialize, side_by_side
@@ -43,18 +43,27 @@ def cleaning_summary(raw: DataFrame, trips: DataFrame, rules: CleaningRules) ->
     )
 
 
-def clean_by_month(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+def ride_key(trips: DataFrame) -> Column:
+    """A hash of the required columns. Copies of a trip share it, in all tables that give those the same types."""
+    return F.xxhash64(*astuple(TripColumns.of(trips)))
+
+
+def clean_by_month(raw: DataFrame, rules: CleaningRules, repeated: DataFrame | None = None) -> DataFrame:
     """The clean trips with their `pickup_month`, ready to be written. Few whole rows are shuffled.
 
     Most rows come once, in the file of their own month, and are written by the task that reads them. A count of
     hashes proves which those are. All others are compared whole and regrouped, so a collision changes no trip.
+
+    `repeated` spares that count. Its one column must hold the `ride_key` of every trip that comes more than once.
     """
     if "file_month" not in raw.columns or not _fills_files(raw):
         return by_pickup_month(clean(raw, rules))
     rows, key = plausible(raw, rules), fresh_name()
-    rows = rows.withColumn(key, F.xxhash64(*astuple(TripColumns.of(rows))))
-    keys = rows.groupBy(key).agg(((F.count("*") == 1) & F.bool_and(_is_on_time(rows))).alias("stays"))
-    moving = KeyFilter(materialize(keys.where(~F.col("stays")).select(key)), [key])
+    if repeated is None:
+        repeated = materialize(rows.groupBy(ride_key(rows).alias(key)).count().where(F.col("count") > 1).select(key))
+    # Rows in the file of another month get the null key, which always moves.
+    rows = rows.withColumn(key, F.when(_is_on_time(rows), ride_key(rows)))
+    moving = KeyFilter(local_frame(raw.sparkSession, [[None]], {key: "bigint"}).union(repeated), [key])
     in_place = moving.failing(rows).drop(key, *DELIVERY_COLUMNS).select("*", pickup_month_of(rows))
     return stack([in_place, by_pickup_month(clean(materialize(moving.passing(rows).drop(key)), rules))])
 

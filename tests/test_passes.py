@@ -1,7 +1,7 @@
 """The upkeep jobs go over the trips as few times as they can, with the same results."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +11,32 @@ from fleetcarbon.fleets import YELLOW
 from fleetcarbon.operators.enrichment import enrich_fleet
 from fleetcarbon.plans import analysis
 from fleetcarbon.plans.clean import write_stage
+from fleetcarbon.plans.repair import audit_clean_tables, repair
 from fleetcarbon.plans.transform import store_transformed_from_raw
 from fleetcarbon.quality import checks
 from fleetcarbon.reports.monthly import SERIES, totals_by_month
 from fleetcarbon.reports.periods import report
 from tests.compare import assert_same_rows
-from tests.tables import FACTORS, frame, trip
+from tests.tables import FACTORS, frame, trip, write_tables
+
+MAY, JUNE = date(2024, 5, 1), date(2024, 6, 1)
+PORTION = 100
+ORDINARY = [trip(datetime(2024, 5, 1) + timedelta(minutes=minute)) for minute in range(10 * PORTION)]
+RESENT = [ORDINARY[0], {**ORDINARY[1], "file_month": JUNE}]
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Make small tables take the paths of large ones: dealt into portions, and cleaned in place."""
+    monkeypatch.setattr("fleetcarbon.operators.portions.PARQUET_BYTES_PER_PARTITION", 0)
+    monkeypatch.setattr("fleetcarbon.operators.portions.ROWS_PER_PORTION", PORTION)
+    monkeypatch.setattr("fleetcarbon.operators.portions.SAMPLES_PER_PORTION", PORTION)
+    monkeypatch.setattr("fleetcarbon.plans.clean.MIN_ROWS_PER_FILE", 0)
+
+
+def spoil(data, warehouse, change=lambda rows: rows):
+    tables = {fleet.table("clean"): change(rows.drop("file_month")) for fleet, rows in data.raw_tables.items()}
+    warehouse.write_all(tables)
 
 
 def counted(rows):
@@ -75,3 +95,48 @@ def test_the_co2_test_asks_the_scan_only_for_trips_without_co2(spark, awkward, w
     with pytest.raises(checks.DataTestError, match=f"^green_taxi fails co2_not_null in {n_green} rows$"):
         checks.enforce(read_stage(warehouse, "transformed"), [checks.co2_check()])
     assert re.findall(r"PushedFilters: (.*)", capsys.readouterr().out) == ["[IsNull(trip_co2_kgs)]"] * 2
+
+
+def test_a_repair_counts_the_delivered_repeats_once(spark, tmp_path, warehouse, as_if_large):
+    data = TripData(spark, write_tables(tmp_path / "tables", yellow_trips=ORDINARY + RESENT))
+    spoil(data, warehouse)
+    delivered, reads = counted(data.raw_tables[YELLOW])
+    audit = repair(warehouse, {YELLOW: delivered}).collect()
+    assert audit == [("yellow_taxi", MAY, len(ORDINARY) + 2, 0, 2, 0, 0, len(ORDINARY))]
+    assert reads.value <= 6 * len(ORDINARY + RESENT)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_odd_tables_are_repaired_as_audited(spark, request, warehouse, as_if_large, tables):
+    data = TripData(spark, request.getfixturevalue(tables))
+    spoil(data, warehouse)
+    expected = audit_clean_tables(warehouse, data.raw_tables).toArrow()
+    assert_same_rows(repair(warehouse, data.raw_tables).drop("rows_after"), expected)
+    assert_same_rows(read_stage(warehouse, "clean"), data.clean())
+
+
+def test_repeats_are_removed_from_a_table_with_other_types(spark, tmp_path, warehouse, as_if_large):
+    rows = ORDINARY[:5] + RESENT
+    data = TripData(spark, write_tables(tmp_path / "tables", yellow_trips=rows, green_trips=rows))
+    spoil(data, warehouse, lambda rows: rows.withColumn("passenger_count", F.col("passenger_count").cast("double")))
+    repair(warehouse, data.raw_tables)
+    assert_same_rows(read_stage(warehouse, "clean"), data.clean())
+
+
+@pytest.mark.parametrize("charges", [[12.0] * 5 * PORTION, range(5 * PORTION)], ids=["copies", "lookalikes"])
+def test_one_crowded_ride_fills_no_task_of_a_repair(spark, tmp_path, warehouse, as_if_large, monkeypatch, charges):
+    frame_type, fullest = type(spark.range(0)), []
+    original = frame_type.repartition
+
+    def measuring(rows, *args):
+        dealt = original(rows, *args)
+        fullest.append(dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0)
+        return dealt
+
+    monkeypatch.setattr(frame_type, "repartition", measuring)
+    crowd = [trip(total_amount=float(charge)) for charge in charges]
+    data = TripData(spark, write_tables(tmp_path / "tables", yellow_trips=ORDINARY + crowd))
+    spoil(data, warehouse)
+    audit = repair(warehouse, data.raw_tables).first()
+    assert audit.rows_after == len(ORDINARY) + len(set(charges) - {12})
+    assert max(fullest) < 2 * PORTION
